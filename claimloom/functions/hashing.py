@@ -15,13 +15,15 @@ FINGERPRINT_SEPARATOR = "||"
 FINGERPRINT_NULL = "<null>"
 
 
-def fingerprint(columns: Iterable[ColumnOrName]) -> Column:
-    """Hex SHA-256 of the values as text.
-
-    Values are not escaped, so rows can collide if a value holds the separator or the null token.
-    """
+def row_text(columns: Iterable[ColumnOrName]) -> Column:
+    """The values as one text. They are not escaped, so a value with the separator or null token is ambiguous."""
     values = [F.coalesce(as_column(column).cast("string"), F.lit(FINGERPRINT_NULL)) for column in columns]
-    return F.sha2(F.concat_ws(FINGERPRINT_SEPARATOR, *values), 256)
+    return F.concat_ws(FINGERPRINT_SEPARATOR, *values)
+
+
+def fingerprint(columns: Iterable[ColumnOrName]) -> Column:
+    """Hex SHA-256 of the `row_text` of the values."""
+    return F.sha2(row_text(columns), 256)
 
 
 def md5_mod(key: ColumnOrName, modulus: int) -> Column:

@@ -23,10 +23,10 @@ def high_watermark(frame: DataFrame, clock: str) -> Column:
     return F.timestamp_micros(F.lit(frame.agg(F.unix_micros(F.max(clock))).first()[0]).cast("long"))
 
 
-def changed_since(frame: DataFrame, clock: str, watermark: Column) -> DataFrame:
-    """The rows stamped strictly after the watermark, or all rows if it is null."""
+def is_after(clock: str, watermark: Column) -> Column:
+    """Whether a row is stamped strictly after the watermark. Every row is, if the watermark is null."""
     before_everything = F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")
-    return frame.where(F.col(clock) > F.coalesce(watermark, before_everything))
+    return F.col(clock) > F.coalesce(watermark, before_everything)
 
 
 def impacted_claims(claims: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,16 +34,15 @@ def impacted_claims(claims: DataFrame, changed: Mapping[str, DataFrame]) -> Data
 
     `changed` holds, for each feed, rows with the ids that changed.
     """
-    flagged = claims.select(*FEED_IDS.values()).where("claim_id IS NOT NULL")
-    for feed, flag in _CHANGE_FLAGS.items():
-        ids = changed[feed].select(FEED_IDS[feed]).dropna().distinct()
-        flagged = lookup(flagged, ids.withColumn(flag, F.lit(True)), [FEED_IDS[feed]], "left")
-    flags = _CHANGE_FLAGS.values()
-    return (
-        flagged.where(F.coalesce(*flags))
-        .groupBy("claim_id")
-        .agg(*((F.count(flag) > 0).alias(flag) for flag in flags))
-    )
+    return _flags_by_claim(_flag_changed_ids(claims, changed))
+
+
+def impacted_since(bronze: Mapping[str, DataFrame], watermark: Column) -> DataFrame:
+    """`impacted_claims` without a list of changes: a row has changed if it was ingested after the watermark."""
+    is_changed = is_after("ingested_at", watermark)
+    claims = bronze["claims"].withColumn(_CHANGE_FLAGS["claims"], F.when(is_changed, True))
+    changed = {feed: bronze[feed].where(is_changed) for feed in ("members", "providers")}
+    return _flags_by_claim(_flag_changed_ids(claims, changed))
 
 
 def impacted_months(before: DataFrame, after: DataFrame, claim_ids: DataFrame) -> DataFrame:
@@ -98,3 +97,19 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
             dollars(paid_after - paid_before).alias("paid_change"),
         )
     )
+
+
+def _flag_changed_ids(claims: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
+    for feed, rows in changed.items():
+        ids = rows.select(FEED_IDS[feed]).dropna().distinct()
+        claims = lookup(claims, ids.withColumn(_CHANGE_FLAGS[feed], F.lit(True)), [FEED_IDS[feed]], "left")
+    return claims
+
+
+def _flags_by_claim(flagged: DataFrame) -> DataFrame:
+    flags = _CHANGE_FLAGS.values()
+    return (
+        flagged.where(F.isnotnull("claim_id") & F.coalesce(*flags))
+        .groupBy("claim_id")
+        .agg(*((F.count(flag) > 0).alias(flag) for flag in flags))
+    )

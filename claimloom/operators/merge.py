@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.hashing import row_text
 from claimloom.operators.joins import having_keys, lookup
 from claimloom.schemas import FEED_IDS, feed_schema
 
@@ -31,6 +32,16 @@ def if_content_changed(stored: Column, incoming: Column) -> Column:
     return incoming["follows_a_change"] | (stored["record_hash"] != incoming["record_hash"])
 
 
+def if_values_changed(values: Sequence[str]) -> ReplaceIf:
+    """`if_content_changed` for rows without fingerprints: it compares the text that would be hashed."""
+
+    def is_changed(stored: Column, incoming: Column) -> Column:
+        old, new = (row_text(row[name] for name in values) for row in (stored, incoming))
+        return incoming["follows_a_change"] | (old != new)
+
+    return is_changed
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """Delivered rows, sorted into those to apply and those to reject.
@@ -59,16 +70,16 @@ class Deliveries:
         grain = [*self.keys, self.arrival]
         content = [name for name in self.content if name not in grain]
         others = [name for name in self.rows.columns if name not in (*grain, *content)]
-        values = F.struct(*content)
+        kept_content = ", ".join(f"kept.`{name}`" for name in content)
         return (
             self.rows.dropna(subset=list(self.keys))
             .groupBy(*grain)
             .agg(
                 F.min(F.struct(*content, *others)).alias("kept"),
+                F.max(F.struct(*content)).alias("greatest"),
                 F.count("*").alias("copies"),
-                (F.min(values) != F.max(values)).alias("conflicting"),
             )
-            .selectExpr(*grain, "kept.*", "copies", "conflicting")
+            .selectExpr(*grain, "kept.*", "copies", f"greatest <> struct({kept_content}) AS conflicting")
         )
 
     def accepted(self) -> DataFrame:
@@ -94,11 +105,12 @@ def net_changes(deliveries: Deliveries) -> DataFrame:
     by_arrival = Window.partitionBy(*deliveries.keys).orderBy(deliveries.arrival)
     last_changes = (
         deliveries.accepted()
-        .withColumn("previous_hash", F.lag("record_hash").over(by_arrival))
-        .where("previous_hash IS DISTINCT FROM record_hash")
-        .withColumn("next_hash", F.lead("record_hash").over(by_arrival))
-        .where("next_hash IS NULL")
-        .selectExpr(*deliveries.rows.columns, "previous_hash IS NOT NULL AS follows_a_change")
+        .withColumn("text", row_text(deliveries.content))
+        .withColumn("previous_text", F.lag("text").over(by_arrival))
+        .where("previous_text IS DISTINCT FROM text")
+        .withColumn("next_change", F.lead(deliveries.arrival).over(by_arrival))
+        .where("next_change IS NULL")
+        .selectExpr(*deliveries.rows.columns, "previous_text IS NOT NULL AS follows_a_change")
     )
     return last_changes.unionByName(deliveries.keyless(), allowMissingColumns=True)
 

@@ -45,9 +45,11 @@ def _burst_shares(claims: DataFrame, burst_claims: int) -> DataFrame:
 
 
 def _next_scores(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    members = lookup(edges, scores, ["provider_id"]).groupBy("member_id").agg(F.avg("risk_score").alias("risk"))
+    """One pass. Every edge finds its match; the joins are outer so that the edges are never the hashed side."""
+    scored_edges = lookup(edges, scores, ["provider_id"], "left")
+    members = scored_edges.groupBy("member_id").agg(F.avg("risk_score").alias("risk"))
     surroundings = (
-        lookup(edges, members, ["member_id"])
+        lookup(edges, members, ["member_id"], "left")
         .groupBy("provider_id")
         .agg(F.count("*").alias("member_count"), F.avg("risk").alias("member_risk"))
     )

@@ -12,16 +12,21 @@ from claimloom.operators.joins import union_all
 from claimloom.operators.profiles import billed_distribution, value_frequencies
 from claimloom.operators.sampling import sample_rows
 from claimloom.session import side_by_side
+from claimloom.sources.exports import CsvExport
 from claimloom.sources.feeds import FeedSource, write_feed
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
+from claimloom.sources.tables import Table
 
 SAMPLE_SIZE = 5_000
 SAMPLE_SEED = 42
 
 
 def convert_export(
-    export: Inputs, sample_size: int | None = None, seed: int = SAMPLE_SEED, status: Column | None = None
+    export: Inputs | CsvExport,
+    sample_size: int | None = None,
+    seed: int = SAMPLE_SEED,
+    status: Column | None = None,
 ) -> dict[str, DataFrame]:
     """All converted claims, or a sample of them, with just the members and providers that they mention."""
     claims = convert_claims(export.read("export_claims"), export.read("export_transactions"), status)
@@ -39,14 +44,19 @@ def write_feeds(feeds: Mapping[str, DataFrame], folder: str) -> dict[str, FeedSo
     return dict(zip(feeds, side_by_side(spark, lambda name: write_feed(feeds[name], name, folder), feeds)))
 
 
-def write_feed_summary(feeds: Mapping[str, DataFrame], folder: str) -> None:
-    """Write row counts, status and plan frequencies and billed statistics as JSON under `<folder>/summary`."""
+def write_feed_summary(feeds: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store row counts, status and plan frequencies and billed statistics as JSON in `<folder>/summary`."""
     claims = feeds["claims"]
+    counts = (rows.selectExpr(f"'{name}' AS feed", "count(*) AS row_count") for name, rows in feeds.items())
     summaries = {
-        "row_counts": union_all(
-            rows.agg(F.lit(name).alias("feed"), F.count("*").alias("row_count")) for name, rows in feeds.items()
-        ),
+        "row_counts": union_all(counts),
         "frequencies": value_frequencies(claim_status=claims, plan_id=feeds["members"]),
         "billed_amounts": billed_distribution(claims),
     }
-    side_by_side(claims.sparkSession, lambda name: summaries[name].write.json(f"{folder}/summary/{name}"), summaries)
+
+    def stored(name: str) -> DataFrame:
+        table = Table(claims.sparkSession, f"{folder}/summary/{name}", summaries[name].schema, "json")
+        table.append(summaries[name])
+        return table.read()
+
+    return dict(zip(summaries, side_by_side(claims.sparkSession, stored, summaries)))

@@ -10,6 +10,8 @@ from claimloom.operators import changes, history
 from claimloom.operators.aggregates import monthly_cost_by_plan_state
 from claimloom.operators.enrich import member_claims
 from claimloom.operators.joins import union_all
+from claimloom.operators.lineage import as_bronze, lineage_listing
+from claimloom.operators.merge import Deliveries
 from claimloom.queries.shared import first_member_claims, latest_bronze, latest_member_claims, new_store
 from claimloom.schemas import FEEDS
 from claimloom.sources.inputs import Inputs
@@ -17,6 +19,12 @@ from claimloom.sources.scratch import stage
 from claimloom.sources.tables import months_in
 
 
+def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member claims touched after the first load: what a consumer that copied it has to fetch again."""
+    watermark = changes.high_watermark(first_member_claims(spark, data_dir), "last_touched_at")
+    return latest_member_claims(spark, data_dir).where(changes.is_after("last_touched_at", watermark))
+
+
 def impacted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims to enrich again because they, their member or their provider changed after the first load."""
     return _impacted_since(first_member_claims(spark, data_dir), latest_bronze(spark, data_dir))
@@ -49,6 +57,12 @@ def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(history.delivery_outcomes(backlog[feed], updates[feed], feed) for feed in FEEDS)
 
 
+def rejected_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, file and time of each delivered row that its own delivery contradicts, for senders to sort out."""
+    delivered = as_bronze(Inputs(spark, data_dir).updates())
+    return lineage_listing({feed: Deliveries.of_bronze(delivered[feed], feed).rejected() for feed in FEEDS})
+
+
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claims move between statuses as corrections arrive, how long that takes and what it costs."""
     inputs = Inputs(spark, data_dir)
@@ -57,5 +71,4 @@ def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _impacted_since(silver: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFrame:
     watermark = changes.high_watermark(silver, "last_touched_at")
-    changed = {feed: changes.changed_since(rows, "ingested_at", watermark) for feed, rows in bronze.items()}
-    return changes.impacted_claims(bronze["claims"], changed).withColumn("watermark", watermark)
+    return changes.impacted_since(bronze, watermark).withColumn("watermark", watermark)

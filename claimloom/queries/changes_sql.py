@@ -11,6 +11,7 @@ from claimloom.queries.shared_sql import (
     FIRST_MEMBER_CLAIMS,
     LATEST_BRONZE,
     LATEST_MEMBER_CLAIMS,
+    bronze_sql,
     exact,
     rows_where,
 )
@@ -61,6 +62,10 @@ def _delivery_outcomes(feed: str) -> str:
     )"""
 
 
+CHANGED_SINCE = f"""
+    SELECT * FROM ({LATEST_MEMBER_CLAIMS})
+    WHERE coalesce(last_touched_at > (SELECT max(last_touched_at) FROM ({FIRST_MEMBER_CLAIMS})), true)"""
+
 IMPACTED_CLAIMS = f"""
     WITH mark AS (SELECT max(last_touched_at) FROM ({FIRST_MEMBER_CLAIMS}))
     SELECT claim_id, bool_or({_is_changed("claims")}) AS claim_changed,
@@ -101,6 +106,13 @@ GOLD_RESTATEMENT = f"""
 
 MERGE_CHANGE_COUNTS = " UNION ALL ".join(_delivery_outcomes(feed) for feed in FEED_VALUES)
 
+REJECTED_DELIVERY_ROWS = " UNION ALL ".join(
+    f"""SELECT record_source, {key} AS business_key, record_hash, source_file, ingested_at
+        FROM ({bronze_sql(feed, FEED_UPDATES[feed])}) WHERE {key} IS NOT NULL
+        QUALIFY count(DISTINCT ({FEED_VALUES[feed]})) OVER (PARTITION BY {key}, ingested_at) > 1"""
+    for feed, key in FEED_KEYS.items()
+)
+
 CLAIM_STATUS_TRANSITIONS = f"""
     WITH versions AS (
         SELECT claim_id, received_at, upper(trim(claim_status, ' ')) AS status,

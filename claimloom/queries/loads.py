@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators import aggregates
+from claimloom.operators import aggregates, enrich
 from claimloom.operators.lineage import lineage_listing
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.bronze import refresh_bronze
@@ -27,6 +27,21 @@ def bronze_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage_listing(store.read("bronze"))
 
 
+def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid claims of the feed, with a parsed service date, its month and a tidy status."""
+    return enrich.clean_claims(Inputs(spark, data_dir).read("claims"))
+
+
+def clean_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member, also one without claims, with a parsed birth date and a tidy address."""
+    return enrich.clean_members(Inputs(spark, data_dir).read("members"))
+
+
+def clean_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider, also one without claims, with a tidy specialty and address."""
+    return enrich.clean_providers(Inputs(spark, data_dir).read("providers"))
+
+
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, build silver from it, and return the stored member claims."""
     store = new_store(spark)

@@ -8,9 +8,12 @@ from claimloom.queries.shared_sql import (
     FEED_KEYS,
     FIRST_BRONZE,
     FIRST_MEMBER_CLAIMS,
+    VALID_CLAIMS,
     bronze_sql,
+    capitalized,
     claim_metrics_sql,
     monthly_cost_sql,
+    parsed_date,
     specialty_summary_sql,
 )
 
@@ -46,6 +49,14 @@ _PARSED_LINES = f"""(
 
 BRONZE_INGEST_CSV = bronze_sql("claims", _PARSED_LINES)
 BRONZE_FIRST_LOAD = lineage_sql(FIRST_BRONZE)
+
+_TIDY_ADDRESS = f"{capitalized('city')} AS city, upper(trim(state, ' ')) AS state"
+CLEAN_CLAIMS = VALID_CLAIMS
+CLEAN_MEMBERS = f"""
+    SELECT * REPLACE ({parsed_date("date_of_birth")} AS date_of_birth, {_TIDY_ADDRESS}) FROM members"""
+CLEAN_PROVIDERS = f"""
+    SELECT * REPLACE ({capitalized("specialty")} AS specialty, {_TIDY_ADDRESS}) FROM providers"""
+
 SILVER_FULL_REFRESH = FIRST_MEMBER_CLAIMS
 CLAIM_QUALITY_METRICS = claim_metrics_sql(FIRST_MEMBER_CLAIMS)
 MONTHLY_COST_BY_PLAN_STATE = monthly_cost_sql(FIRST_MEMBER_CLAIMS)

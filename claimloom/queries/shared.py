@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.enrich import clean_claims, member_claims
 from claimloom.operators.lineage import as_bronze
-from claimloom.operators.merge import Deliveries, if_content_changed, net_changes, upsert
+from claimloom.operators.merge import Deliveries, if_values_changed, net_changes, upsert
 from claimloom.plans.upsert import split_deliveries
+from claimloom.session import side_by_side
 from claimloom.settings import GateMode, Settings
 from claimloom.sources.feeds import FeedSource
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.scratch import new_folder
+from claimloom.sources.scratch import new_folder, stage
 from claimloom.sources.store import Store
 from claimloom.sources.tables import MonthlyTable, Table
 
@@ -59,12 +60,15 @@ def deliveries(spark: SparkSession, data_dir: str) -> Iterator[dict[str, DataFra
 
 
 def latest_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The rows of the three bronze tables after all deliveries, worked out in one step without storing any."""
-    backlog, latest = first_bronze(spark, data_dir), {}
-    for feed, rows in as_bronze(Inputs(spark, data_dir).updates()).items():
-        delivered = Deliveries.of_bronze(rows, feed)
-        latest[feed] = upsert(backlog[feed], net_changes(delivered), delivered.keys, if_content_changed)
-    return latest
+    """The bronze rows after all deliveries, less their fingerprints. Only the net changes get stored."""
+    backlog, updates = first_bronze(spark, data_dir), as_bronze(Inputs(spark, data_dir).updates())
+
+    def merged(feed: str) -> DataFrame:
+        delivered = Deliveries.of_bronze(updates[feed], feed)
+        target, changes = backlog[feed].drop("record_hash"), stage(net_changes(delivered))
+        return upsert(target, changes, delivered.keys, if_values_changed(delivered.content))
+
+    return dict(zip(updates, side_by_side(spark, merged, updates)))
 
 
 def latest_member_claims(spark: SparkSession, data_dir: str) -> DataFrame:

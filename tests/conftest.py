@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import Any, NamedTuple
 
 import pytest
 
@@ -11,6 +12,15 @@ from claimloom.session import build_session
 from claimloom.settings import GateMode, Settings
 from claimloom.sources.store import Store
 from tests.comparing import duckdb_over
+from tests.odd_tables import odd_tables
+from tests.rows import write_inputs
+
+
+class Tables(NamedTuple):
+    """A folder of input tables, and a DuckDB connection with a view of each."""
+
+    folder: str
+    duck: Any
 
 
 def pytest_addoption(parser):
@@ -34,13 +44,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+def generated(request):
+    folder = str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    return Tables(folder, duckdb_over(folder))
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir):
-    return duckdb_over(data_dir)
+def odd(tmp_path_factory):
+    folder = write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return Tables(folder, duckdb_over(folder))
+
+
+@pytest.fixture(params=["generated", "odd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
