@@ -208,9 +208,9 @@ class MonthSet:
         return months_in(self.table.read()) if self.table.exists() else set()
 
     def add(self, months: Collection[Month]) -> None:
-        """Add months. This appends, so a stop at any point keeps those already there."""
-        if months:
-            rows = [{"claim_month": month} for month in months]
+        """Add the months that are missing. This appends, so a stop at any point keeps those already there."""
+        if missing := set(months) - self.read():
+            rows = [{"claim_month": month} for month in missing]
             self.table.append(small_frame(self.table.spark, rows, self.SCHEMA))
 
     def clear(self) -> None:
