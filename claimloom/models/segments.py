@@ -39,6 +39,7 @@ def segment_providers(profiles: DataFrame, segments: int = 6, seed: int = 7) ->
     steps = [
         VectorAssembler(inputCols=FEATURES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment"),
+        # The default solver fails when there are fewer distinct points than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=steps).fit(points).transform(points).select(*profiles.columns, "segment")

@@ -30,7 +30,8 @@ class FeedSource:
     """Where the files of a feed lie and how to read them.
 
     CSV files have a header and bind by position; the option `enforceSchema = "false"` makes a reordered
-    header an error. `landed` files carry `source_file` and `received_at` as columns of their own.
+    header an error. Lines of nothing but white space are skipped. `landed` files carry `source_file` and
+    `received_at` as columns of their own.
     """
 
     path: str

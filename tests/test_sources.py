@@ -16,7 +16,7 @@ from claimloom.sources.feeds import FeedSource, parse_feed_lines, read_feed, wri
 from claimloom.sources.files import has_committed_output
 from claimloom.sources.scratch import Scratch, shared_folder
 from claimloom.sources.tables import MonthlyTable, ReadOnlyTableError
-from tests.comparing import assert_same_rows, tuples, values
+from tests.comparing import tuples, values
 from tests.odd_tables import FILE_LINES
 from tests.rows import day, files_under, frame, member
 
@@ -46,8 +46,10 @@ def test_csv_files_and_a_table_of_their_lines_read_alike(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(texts) + "\n")
     from_files = read_feed(spark, "claims", FeedSource(str(tmp_path)), day(0))
     from_lines = parse_feed_lines(file_lines(spark, texts), "claims")
-    assert_same_rows(from_files.drop("source_file"), from_lines.drop("source_file"))
-    assert from_files.count() == len(FILE_LINES) - 2
+    assert from_lines.count() == len(FILE_LINES) - 2
+    assert from_files.drop("source_file").exceptAll(from_lines.drop("source_file")).isEmpty()
+    # The one difference: to Spark's file reader, a line with nothing but a tab is blank as well.
+    assert values(from_lines.drop("source_file").exceptAll(from_files.drop("source_file")), "claim_id") == ["\t"]
     assert {name.rsplit("/", 1)[1] for name in values(from_files, "source_file")} == {"a.csv"}
 
 
