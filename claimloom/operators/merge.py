@@ -129,23 +129,22 @@ def replace_matches(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], replace_if: ReplaceIf = always
 ) -> DataFrame:
     """The target with its outdated rows replaced. Columns that `incoming` lacks keep their values."""
-    return match(target, incoming, keys, replace_if, "left").selectExpr(
-        [
-            f"IF(replaces, incoming.`{name}`, `{name}`) AS `{name}`"
-            if name in incoming.columns and name not in keys
-            else f"`{name}`"
-            for name in target.columns
-        ]
-    )
+    new_row = F.struct(*(f"incoming.{name}" if name in incoming.columns else name for name in target.columns))
+    row = F.when(F.col("replaces"), new_row).otherwise(F.struct(*target.columns))
+    # Unlike a projection, a generator keeps Spark from copying the comparison into every later filter.
+    return match(target, incoming, keys, replace_if, "left").select(F.inline(F.array(row)))
 
 
-def upsert(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], replace_if: ReplaceIf = always
-) -> DataFrame:
-    """Replace matched rows and add the others. `incoming` holds at most one row per non-null key."""
-    known = having_keys(target.select(*keys), incoming, keys).distinct()
-    inserted = lookup(incoming, known, keys, "left_anti").select(target.columns)
-    return replace_matches(target, incoming, keys, replace_if).unionByName(inserted)
+def mark_new(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows with `is_new`, which tells that no row of the target matches them."""
+    known = having_keys(target.select(*keys), incoming, keys).distinct().withColumn("is_new", F.lit(False))
+    return lookup(incoming, known, keys, "left").fillna({"is_new": True})
+
+
+def upsert(target: DataFrame, marked: DataFrame, keys: Sequence[str], replace_if: ReplaceIf = always) -> DataFrame:
+    """Replace matched rows and add the new ones. `marked` has `is_new` and at most one row per non-null key."""
+    inserted = marked.where("is_new").select(target.columns)
+    return replace_matches(target, marked.where("NOT is_new"), keys, replace_if).unionByName(inserted)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from claimloom.sources.tables import Month
+
 
 @dataclass(frozen=True)
 class Output:
@@ -15,7 +18,9 @@ class Output:
         rows: The delivered rows, the refreshed months, or the whole table after a full build. A job that had
             nothing to do also gives the whole table, so that running it again cannot get past a failed gate.
         source: The rows that these were made from, or None if each source row gave exactly one row.
+        months: The months that were refreshed, or None if the rows are not limited to any.
     """
 
     rows: DataFrame
     source: DataFrame | None = None
+    months: Collection[Month] | None = None

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import month_of, parse_date
 from claimloom.operators.aggregates import claim_quality_metrics
-from claimloom.operators.changes import impacted_claims, impacted_months
+from claimloom.operators.changes import impacted_claims
 from claimloom.operators.enrich import member_claims
 from claimloom.operators.joins import lookup
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.output import Output
 from claimloom.plans.upsert import replace_keys
 from claimloom.schemas import FEEDS
-from claimloom.session import side_by_side, small_frame
+from claimloom.session import at_once, side_by_side, small_frame
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
-from claimloom.sources.tables import Month, in_months, months_in
+from claimloom.sources.tables import Month, collect_months, in_months, month_set, months_in
 
 
 def refresh_silver(store: Store) -> dict[str, Output]:
@@ -31,13 +31,13 @@ def refresh_silver(store: Store) -> dict[str, Output]:
     if missing:
         raise FileNotFoundError(f"Silver needs the bronze tables {missing}; run the bronze layer first")
     bronze = store.read("bronze")
-    can_update = store.settings.incremental and store.member_claims.exists()
-    if not can_update or not store.rebuild_request.is_empty():
-        return _rebuild(store, bronze)
+    can_update = store.settings.incremental and store.member_claims.exists() and store.rebuild_request.is_empty()
+    if not can_update:
+        _rebuild_member_claims(store, bronze)
+        return _finish(store, bronze, None)
     if all(store.changed_ids(feed).is_empty() for feed in FEEDS):
-        unchanged = Output(store.member_claims.read(), bronze["claims"])
-        return {"member_claims": unchanged, "claim_quality_metrics": _refresh_metrics(store, set())}
-    return _update(store, bronze)
+        return _refresh_metrics(store, bronze, set())
+    return _finish(store, bronze, _update_member_claims(store, bronze))
 
 
 def request_rebuild(store: Store) -> None:
@@ -46,20 +46,16 @@ def request_rebuild(store: Store) -> None:
     request.append(small_frame(store.spark, [{"requested": True}], request.schema))
 
 
-def _rebuild(store: Store, bronze: Mapping[str, DataFrame]) -> dict[str, Output]:
-    table = store.member_claims
+def _rebuild_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> None:
     request_rebuild(store)
-    former_months = table.months() | store.unfinished_months.read()
-    _begin(store, former_months)
-    months = table.overwrite(member_claims(**bronze))
+    former_months = store.member_claims.months() | store.unfinished_months.read()
+    _announce(store, former_months)
+    months = store.member_claims.overwrite(member_claims(**bronze))
     store.pending_months.add(months - former_months)
-    metrics = _refresh_metrics(store, None)
-    _finish(store)
-    store.rebuild_request.clear()
-    return {"member_claims": Output(table.read(), bronze["claims"]), "claim_quality_metrics": metrics}
 
 
-def _update(store: Store, bronze: Mapping[str, DataFrame]) -> dict[str, Output]:
+def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[Month]:
+    """Enrich the impacted claims again, and return the months that they were in or are in now."""
     table, claims = store.member_claims, bronze["claims"]
     changed = {feed: store.changed_ids(feed).read() for feed in FEEDS}
     unfinished = store.unfinished_months.read()
@@ -69,31 +65,39 @@ def _update(store: Store, bronze: Mapping[str, DataFrame]) -> dict[str, Output]:
 
     with Scratch(store.spark) as scratch:
         claim_ids = scratch.stage(impacted_claims(claims, changed).select("claim_id"))
-        impacted = lookup(claims, claim_ids, ["claim_id"], "left_semi")
-        enriched = scratch.stage(member_claims(impacted, bronze["members"], bronze["providers"]))
-        months = unfinished | months_in(impacted_months(table.read(), enriched, claim_ids))
-        _begin(store, months)
-        rewritten = replace_keys(table, claim_ids, enriched, months)
-    metrics = _refresh_metrics(store, months)
-    _finish(store)
-
-    output = Output(table.read(rewritten), _served_in(claims, rewritten)) if rewritten else None
-    return {"member_claims": output or Output(table.read(), claims), "claim_quality_metrics": metrics}
+        impacted = {**bronze, "claims": lookup(claims, claim_ids, ["claim_id"], "left_semi")}
+        former_months, (enriched, found) = at_once(
+            store.spark,
+            lambda: months_in(lookup(table.read(), claim_ids, ["claim_id"], "left_semi")),
+            lambda: scratch.stage_and_measure(member_claims(**impacted), months=collect_months("claim_month")),
+        )
+        months = unfinished | former_months | month_set(found["months"])
+        _announce(store, months)
+        replace_keys(table, claim_ids, enriched, months)
+    return months
+
+
+def _refresh_metrics(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
+    """Recompute the metrics of the months, or of all, and tell which rows of both tables are to be checked."""
+    table = store.table("silver", "claim_quality_metrics")
+    metrics = refresh_aggregate(store.member_claims.read(), table, claim_quality_metrics, months)
+    claims = bronze["claims"] if metrics.months is None else _served_in(bronze["claims"], metrics.months)
+    return {"member_claims": Output(metrics.source, claims, metrics.months), "claim_quality_metrics": metrics}
 
 
 def _served_in(claims: DataFrame, months: Collection[Month]) -> DataFrame:
     return claims.where(in_months(month_of(parse_date("service_date")), months))
 
 
-def _refresh_metrics(store: Store, months: Collection[Month] | None) -> Output:
-    metrics = store.table("silver", "claim_quality_metrics")
-    return refresh_aggregate(store.member_claims, metrics, claim_quality_metrics, months)
-
-
-def _begin(store: Store, months: Collection[Month]) -> None:
+def _announce(store: Store, months: Collection[Month]) -> None:
     side_by_side(store.spark, lambda note: note.add(months), [store.unfinished_months, store.pending_months])
 
 
-def _finish(store: Store) -> None:
+def _finish(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
+    """Bring the metrics in line with the changed member claims, and only then withdraw the notes."""
+    outputs = _refresh_metrics(store, bronze, months)
     notes = [store.unfinished_months, *(store.changed_ids(feed) for feed in FEEDS)]
     side_by_side(store.spark, lambda note: note.clear(), notes)
+    if months is None:
+        store.rebuild_request.clear()
+    return outputs

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup, union_all
 from claimloom.operators.merge import Deliveries, ReplaceIf, always, match, replace_matches
+from claimloom.session import at_once
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set
 
@@ -79,8 +80,11 @@ def merge_into(
 
 def upsert_delivery(table: MonthlyTable, delivery: Deliveries, rejected: Table) -> MergeCounts:
     """Let one delivery replace every row that it matches, and add its contradictions to `rejected`."""
-    counts = merge_into(table, delivery.accepted().unionByName(delivery.keyless()), delivery.keys)
-    rejected.append(delivery.rejected())
+    counts, _ = at_once(
+        table.spark,
+        lambda: merge_into(table, delivery.accepted().unionByName(delivery.keyless()), delivery.keys),
+        lambda: rejected.append(delivery.rejected()),
+    )
     return counts
 
 

@@ -33,7 +33,8 @@ def impacted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the months that gold must recompute, and return their impacted claims before and after."""
     before, bronze = first_member_claims(spark, data_dir), latest_bronze(spark, data_dir)
-    months = stage(changes.impacted_months(before, member_claims(**bronze), _impacted_since(before, bronze)))
+    claim_ids = stage(_impacted_since(before, bronze).select("claim_id"))
+    months = stage(changes.impacted_months(before, member_claims(**bronze), claim_ids))
     new_store(spark).pending_months.add(months_in(months))
     return months.dropna(subset=["claim_month"])
 

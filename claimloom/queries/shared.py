@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.enrich import clean_claims, member_claims
 from claimloom.operators.lineage import as_bronze
-from claimloom.operators.merge import Deliveries, if_values_changed, net_changes, upsert
+from claimloom.operators.merge import Deliveries, if_values_changed, mark_new, net_changes, upsert
 from claimloom.plans.upsert import split_deliveries
 from claimloom.session import side_by_side
 from claimloom.settings import GateMode, Settings
@@ -64,8 +64,8 @@ def latest_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     backlog, updates = first_bronze(spark, data_dir), as_bronze(Inputs(spark, data_dir).updates())
 
     def merged(feed: str) -> DataFrame:
-        delivered = Deliveries.of_bronze(updates[feed], feed)
-        target, changes = backlog[feed].drop("record_hash"), stage(net_changes(delivered))
+        target, delivered = backlog[feed].drop("record_hash"), Deliveries.of_bronze(updates[feed], feed)
+        changes = stage(mark_new(target, net_changes(delivered).drop("record_hash"), delivered.keys))
         return upsert(target, changes, delivered.keys, if_values_changed(delivered.content))
 
     return dict(zip(updates, side_by_side(spark, merged, updates)))

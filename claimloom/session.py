@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, and the same ones again for every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -44,6 +47,16 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in futures]
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps `side_by_side`, and return their results in order."""
+    return side_by_side(spark, call, steps)
+
+
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether reading these files makes at least one task for every core."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """Turn a few records, such as a report or a list of months, into a single-partition DataFrame."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

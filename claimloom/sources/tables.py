@@ -5,7 +5,7 @@ Rows are only ever replaced through Spark's own writers. Each table expects one
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, Self
@@ -39,18 +39,19 @@ def in_months(month: ColumnOrName, months: Collection[Month]) -> Column:
 
 
 def collect_months(month: ColumnOrName) -> Column:
-    """Aggregate: the distinct months, null included. The calendar bounds their number."""
-    return F.collect_set(F.struct(month))
+    """Aggregate: the distinct months, and whether a row has none. The calendar bounds their number."""
+    return F.struct(F.collect_set(month).alias("dated"), F.bool_or(F.isnull(month)).alias("any_undated"))
 
 
-def month_set(collected: Iterable[Row]) -> set[Month]:
+def month_set(collected: Row) -> set[Month]:
     """The value of `collect_months` as a set."""
-    return {row[0] for row in collected}
+    dated, any_undated = collected
+    return {*dated, None} if any_undated else set(dated)
 
 
 def months_in(frame: DataFrame, month: ColumnOrName = "claim_month") -> set[Month]:
     """The months in which the frame has rows."""
-    return month_set(frame.select(month).distinct().collect())
+    return {found for (found,) in frame.select(month).distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -152,17 +153,22 @@ class MonthlyTable(Table):
 
     def append(self, frame: DataFrame) -> set[Month]:
         """Add rows and return their months."""
-        return self._write(frame, "append")
+        return self._write(self._arranged(frame), "append")
 
-    def overwrite(self, frame: DataFrame) -> set[Month]:
-        """Replace all rows and return the months of the new ones."""
-        return self._replace(frame, self.months()) if self.exists() else self.append(frame)
+    def overwrite(self, frame: DataFrame, clustered: bool = False) -> set[Month]:
+        """Replace all rows and return the months of the new ones.
+
+        Rows that are `clustered`, with few months to a task, are written where they are, without a shuffle.
+        """
+        rows = self._as_stored(frame) if clustered else self._arranged(frame)
+        return self._replace(rows, self.months()) if self.exists() else self._write(rows, "append")
 
     def replace_months(self, frame: DataFrame, months: Collection[Month]) -> set[Month]:
         """Make each listed month hold exactly the frame's rows of it, and return those that got any."""
         if not months:
             raise ValueError("List at least one month to replace")
-        return self._replace(self.with_month(frame).where(in_months(self.month_column, months)), months)
+        rows = self.with_month(frame).where(in_months(self.month_column, months))
+        return self._replace(self._arranged(rows), months)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().stream_writer(stream).partitionBy(self.month_column)
@@ -171,8 +177,8 @@ class MonthlyTable(Table):
     def _stored_schema(self) -> StructType:
         return schema(self.schema, **{self.month_column: DATE}) if self.month_from else self.schema
 
-    def _replace(self, frame: DataFrame, months: Collection[Month]) -> set[Month]:
-        written = self._write(frame, "overwrite")
+    def _replace(self, rows: DataFrame, months: Collection[Month]) -> set[Month]:
+        written = self._write(rows, "overwrite")
         # Dynamic overwrite reaches only the partitions that receive rows.
         for vacated in set(months) - written:
             self._partition(vacated).clear()
@@ -183,13 +189,16 @@ class MonthlyTable(Table):
         columns = StructType([column for column in self.schema if column.name != self.month_column])
         return Table(self.spark, folder, columns, self.format)
 
+    def _as_stored(self, frame: DataFrame) -> DataFrame:
+        return self.with_month(frame).selectExpr(self._stored_schema.names)
+
     def _arranged(self, frame: DataFrame) -> DataFrame:
         # Rebalancing gathers small months into few files and splits a large month over many tasks.
-        return self.with_month(frame).selectExpr(self._stored_schema.names).hint("rebalance", self.month_column)
+        return self._as_stored(frame).hint("rebalance", self.month_column)
 
-    def _write(self, frame: DataFrame, mode: str) -> set[Month]:
+    def _write(self, rows: DataFrame, mode: str) -> set[Month]:
         written = Observation()
-        rows = self._arranged(frame).observe(written, collect_months(self.month_column).alias("months"))
+        rows = rows.observe(written, collect_months(self.month_column).alias("months"))
         writer = self._writer(rows, mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.month_column).save(self.path)
         return month_set(written.get["months"])
