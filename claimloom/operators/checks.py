@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Check:
-    """A rule about one column, with the aggregate that counts its violations in a table."""
+    """A rule about one column.
+
+    Attributes:
+        violations: The aggregate that counts the violations in a table.
+        holds: Whether a single value keeps the rule, or None if the rule is about the table as a whole.
+    """
 
     check_type: str
     column_name: str
     violations: Callable[[DataFrame], Column]
+    holds: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -78,5 +84,20 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
     ]
 
 
+def row_findings(checks: Sequence[Check]) -> list[Column]:
+    """For each check of single values: its name and the row's value as a struct, or null if the row passes."""
+
+    def finding(check: Check) -> Column:
+        value = F.col(check.column_name)
+        described = F.struct(
+            F.lit(check.check_type).alias("check_type"),
+            F.lit(check.column_name).alias("column_name"),
+            value.cast("string").alias("unexpected_value"),
+        )
+        return F.when(~check.holds(value), described)
+
+    return [finding(check) for check in checks if check.holds]
+
+
 def _every_row(check_type: str, column: str, holds: Callable[[Column], Column]) -> Check:
-    return Check(check_type, column, lambda table: F.count_if(~holds(table[column])))
+    return Check(check_type, column, lambda table: F.count_if(~holds(table[column])), holds)

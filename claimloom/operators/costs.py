@@ -12,6 +12,7 @@ from claimloom.functions.dates import month_of, utc_date
 from claimloom.operators.enrich import is_denied, is_high_cost
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
+from claimloom.sources.scratch import stage
 
 TOP_PERCENTS = (1, 5, 20, 50)
 
@@ -70,6 +71,68 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
+def unreported_reserve(claims: DataFrame, open_months: int = 24) -> DataFrame:
+    """What the latest service months will still cost once their late claims are in, by the chain-ladder method.
+
+    In each further month of delay, a service month's cost is expected to grow by the share by which the older
+    months grew at that delay. Months older than `open_months` at the last arrival count as complete, which
+    also keeps placeholder dates out of the estimate.
+    """
+    triangle = stage(lag_triangle(claims))
+    last_arrival = triangle.agg(F.max(F.add_months("claim_month", "lag_months"))).scalar()
+    aged = triangle.withColumn("age_months", F.months_between(last_arrival, "claim_month").cast("int"))
+    cells = aged.where(F.col("age_months") < open_months)
+
+    paid_earlier = money.total_cents(F.when(F.col("lag_months") < F.col("age_months"), F.col("paid_amount")))
+    later_ages = Window.orderBy("age_months").rowsBetween(1, Window.unboundedFollowing)
+    development = (
+        cells.withColumn("age_months", F.explode(F.sequence(F.lit(0), "age_months")))
+        .withColumn("paid_so_far", F.when(F.col("lag_months") <= F.col("age_months"), F.col("paid_amount")))
+        .groupBy("age_months")
+        .agg(F.try_divide(money.total_cents("paid_so_far"), paid_earlier).alias("growth"))
+        .select("age_months", F.coalesce(F.product("growth").over(later_ages), F.lit(1.0)).alias("growth_to_come"))
+    )
+    return (
+        cells.groupBy("claim_month", "age_months")
+        .agg(money.total("paid_amount").alias("paid_to_date"))
+        .join(development, "age_months")
+        .select("claim_month", "age_months", "paid_to_date", "growth_to_come")
+        .withColumn("reserve", F.col("paid_to_date") * (F.col("growth_to_come") - 1))
+    )
+
+
+def plan_attribution(claims: DataFrame, member_versions: DataFrame) -> DataFrame:
+    """Monthly cost of cleaned claims by the plan held on the day of service, next to the plan held now.
+
+    The gold tables book all of a member's past claims on their current plan; the rows with two different plans
+    show how much money that moves. A member's first known plan also covers the days before it was known.
+
+    This is an as-of join. Claims and plans are reduced to one row per member and day, and meet in a window.
+    """
+    treated = (
+        claims.dropna(subset=["service_date"])
+        .groupBy("member_id", F.col("service_date").alias("day"))
+        .agg(F.count("*").alias("claims"), money.total_cents("paid_amount").alias("paid"))
+    )
+    enrolled = member_versions.groupBy("member_id", utc_date("valid_from").alias("day")).agg(
+        F.max_by(F.struct("plan_id"), "valid_from").alias("enrolment")
+    )
+    until_that_day = Window.partitionBy("member_id").orderBy("day")
+    all_days = until_that_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = F.first("enrolment", ignorenulls=True), F.last("enrolment", ignorenulls=True)
+    plans = {
+        "plan_at_service": F.coalesce(last.over(until_that_day), first.over(all_days))["plan_id"],
+        "current_plan": last.over(all_days)["plan_id"],
+    }
+    return (
+        treated.unionByName(enrolled, allowMissingColumns=True)
+        .withColumns(plans)
+        .where("claims IS NOT NULL")
+        .groupBy(month_of("day").alias("claim_month"), *plans)
+        .agg(F.sum("claims").alias("total_claims"), money.dollars(F.sum("paid")).alias("total_paid_amount"))
+    )
+
+
 def member_year_features(claims: DataFrame) -> DataFrame:
     """Yearly utilization per member, from cleaned claims. No value depends on a later year."""
     # One bit per calendar month counts the active months without a third distinct aggregation.

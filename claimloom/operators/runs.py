@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import seconds_between
+from claimloom.functions.dates import seconds_between, utc_date
 from claimloom.operators.ordering import numbered_top
 
 
@@ -60,6 +60,26 @@ def stage_throughput(runs: DataFrame) -> DataFrame:
     )
 
 
+def daily_stage_trend(runs: DataFrame) -> DataFrame:
+    """Attempts, failures and speed of each stage by the UTC day on which its run began.
+
+    Speed is that of the successful attempts alone, since a failed one spends time without producing rows.
+    """
+    succeeded = F.col("status") == "success"
+    records = F.zeroifnull(F.sum(F.when(succeeded, F.col("records_out"))))
+    seconds = F.sum(F.when(succeeded, F.col("duration_seconds")))
+    return (
+        runs.select(utc_date("started_at").alias("run_date"), F.inline(F.array_compact("stages")))
+        .groupBy("run_date", "stage")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("status") == "failed").alias("failures"),
+            records.alias("records_out"),
+            F.try_divide(records, seconds).alias("records_per_second"),
+        )
+    )
+
+
 def _sum_over_stages(measure: Callable[[Column], Column], kind: str = "long") -> Column:
     return F.aggregate("stages", F.lit(0).cast(kind), lambda sum_, stage: sum_ + F.zeroifnull(measure(stage)))
 

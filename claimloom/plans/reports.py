@@ -5,19 +5,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.operators import costs, dashboard, fraud_flags, profiles, runs
-from claimloom.operators.enrich import invalid_claims
+from claimloom.operators import costs, dashboard, findings, fraud_flags, profiles, runs
+from claimloom.operators.billing_patterns import co_billed_procedures, repeat_episodes
+from claimloom.operators.clipping import clipped_baselines
+from claimloom.operators.enrich import clean_claims, invalid_claims
 from claimloom.operators.integrity import key_issues, reconcile_layers
+from claimloom.operators.lineage import lineage_listing
+from claimloom.operators.propagation import propagate_risk
+from claimloom.operators.rings import billing_rings
 from claimloom.operators.suites import quality_score
 from claimloom.plans.gate import stored_reports
+from claimloom.schemas import FEEDS
 from claimloom.sources.store import Store
 
 
+def store_status(store: Store) -> DataFrame:
+    """One row for a status page: the claim totals, the quality score, and when and how the last run went."""
+    last_run = runs.run_summary(store.latest_run.read())
+    return dashboard.claim_totals(_claims(store)).withColumns(
+        {
+            "quality_score": quality_score(stored_reports(store)).select("quality_score").scalar(),
+            "last_run_at": last_run.select("started_at").scalar(),
+            "last_run_status": F.coalesce(last_run.select("status").scalar(), F.lit("not_run")),
+        }
+    )
+
+
 def _bronze(store: Store, feed: str) -> DataFrame:
     return store.table("bronze", feed).read()
 
 
+def _rejected(store: Store) -> dict[str, DataFrame]:
+    return {feed: store.rejected_rows(feed).read() for feed in FEEDS}
+
+
+def _landed(store: Store) -> DataFrame:
+    return _bronze(store, "claims").selectExpr(*FEEDS["claims"].names, "source_file", "ingested_at AS received_at")
+
+
+def _valid(store: Store) -> DataFrame:
+    """The cleaned claims, each once, however often its member or provider is stored."""
+    return clean_claims(_landed(store))
+
+
 def _claims(store: Store) -> DataFrame:
     return store.member_claims.read()
 
@@ -30,7 +62,9 @@ def _specialties(store: Store) -> DataFrame:
     return store.table("gold", "provider_specialty_summary").read()
 
 
+# A report gives the same columns as the ready-made query of its name.
 REPORTS: dict[str, Callable[[Store], DataFrame]] = {
+    # Costs
     "claim_totals": lambda store: dashboard.claim_totals(_claims(store)),
     "portfolio_kpis": lambda store: dashboard.portfolio_kpis(_costs(store), _specialties(store)),
     "monthly_trend": lambda store: dashboard.monthly_trend(_costs(store)),
@@ -39,20 +73,35 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "top_specialties_by_paid": lambda store: dashboard.top_specialties_by_paid(_specialties(store)),
     "quarterly_cost_report": lambda store: costs.quarterly_costs(_claims(store)),
     "provider_peer_performance": lambda store: costs.peer_performance(_claims(store)),
-    "member_cost_concentration": lambda store: costs.cost_concentration(_claims(store)),
+    "member_year_features": lambda store: costs.member_year_features(_valid(store)),
+    "member_cost_concentration": lambda store: costs.cost_concentration(_valid(store)),
+    "claim_lag_triangle": lambda store: costs.lag_triangle(_valid(store)),
+    # Fraud
     "fraud_flags_report": lambda store: fraud_flags.report_flags(_claims(store)),
     "fraud_summary": lambda store: fraud_flags.summarize_flags(fraud_flags.report_flags(_claims(store))),
     "fraud_flags_feed": lambda store: fraud_flags.feed_flags(_claims(store)),
     "flag_distribution": lambda store: fraud_flags.flag_distribution(fraud_flags.feed_flags(_claims(store))),
     "provider_risk_ranking": lambda store: fraud_flags.provider_risk_ranking(_claims(store)),
+    "clipped_specialty_baselines": lambda store: clipped_baselines(_claims(store)),
+    "repeat_claim_episodes": lambda store: repeat_episodes(_valid(store)),
+    "co_billed_procedure_sets": lambda store: co_billed_procedures(_valid(store)),
+    "duplicate_billing_rings": lambda store: billing_rings(_valid(store)),
+    "provider_risk_propagation": lambda store: propagate_risk(_valid(store)),
+    # Quality
     "profile_claims": lambda store: profiles.profile_claims(_bronze(store, "claims")),
     "profile_members": lambda store: profiles.profile_members(_bronze(store, "members")),
     "profile_providers": lambda store: profiles.profile_providers(_bronze(store, "providers")),
-    "quarantine_invalid_claims": lambda store: invalid_claims(_bronze(store, "claims")),
+    "unexpected_values": lambda store: findings.unexpected_values(store.read("bronze")),
+    "source_file_failures": lambda store: findings.file_failures(store.read("bronze")),
+    "quarantine_invalid_claims": lambda store: invalid_claims(_landed(store)),
+    "rejected_delivery_rows": lambda store: lineage_listing(_rejected(store)),
     "key_integrity_audit": lambda store: key_issues(store.read("bronze")),
     "layer_reconciliation": lambda store: reconcile_layers(store.read("bronze"), _costs(store)),
     "quality_score": lambda store: quality_score(stored_reports(store)),
-    "latest_run": lambda store: runs.run_summary(store.latest_run.read()),
+    # Runs
+    "store_status": store_status,
+    "run_summary": lambda store: runs.run_summary(store.run_history.read()),
     "recent_runs": lambda store: runs.recent_runs(store.run_history.read()),
     "stage_throughput": lambda store: runs.stage_throughput(store.run_history.read()),
+    "daily_stage_trend": lambda store: runs.daily_stage_trend(store.run_history.read()),
 }

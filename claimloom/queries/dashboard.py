@@ -64,6 +64,11 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.recent_runs(Inputs(spark, data_dir).read("run_records"))
 
 
+def daily_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, failures and rows per second of each stage, day by day, to spot loads that get slower."""
+    return runs.daily_stage_trend(Inputs(spark, data_dir).read("run_records"))
+
+
 def _gold_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store_with("gold", name, GOLD_AGGREGATES[name](first_member_claims(spark, data_dir))).register_views()
     return spark.table(f"gold_{name}")

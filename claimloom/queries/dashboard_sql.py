@@ -79,3 +79,14 @@ RECENT_RUNS = f"""
            r.started_at, (epoch_us(finished_at) - epoch_us(r.started_at)) / 1e6 AS duration_seconds,
            records_processed, error_count, status
     FROM run_records r JOIN ({RUN_SUMMARY}) USING (run_id) QUALIFY recency <= 10"""
+
+DAILY_STAGE_TREND = """
+    SELECT run_date, entry.stage, count(*) AS attempts, count(*) FILTER (WHERE entry.status = 'failed') AS failures,
+           CAST(coalesce(sum(entry.records_out) FILTER (WHERE entry.status = 'success'), 0) AS BIGINT) AS records_out,
+           records_out / nullif(sum(entry.duration_seconds) FILTER (WHERE entry.status = 'success'), 0)
+               AS records_per_second
+    FROM (
+        SELECT CAST(make_timestamp(epoch_us(started_at)) AS DATE) AS run_date, unnest(stages) AS entry
+        FROM run_records
+    )
+    WHERE entry IS NOT NULL GROUP BY run_date, entry.stage"""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators import integrity, profiles, suites
+from claimloom.operators import findings, integrity, profiles, suites
 from claimloom.operators.aggregates import GOLD_AGGREGATES, claim_quality_metrics, monthly_cost_by_plan_state
 from claimloom.operators.enrich import invalid_claims
 from claimloom.plans.gate import run_gate, stored_reports
@@ -37,6 +37,16 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.quality_score(_validate(spark, bronze=bronze, silver=_silver(claims), gold=_gold(claims)))
 
 
+def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that fail the bronze checks, with how often and since when each has been sent."""
+    return findings.unexpected_values(first_bronze(spark, data_dir))
+
+
+def source_file_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each delivered file fail a bronze check."""
+    return findings.file_failures(first_bronze(spark, data_dir))
+
+
 def profile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ids and negative payments among the raw claims, by status."""
     return profiles.profile_claims(Inputs(spark, data_dir).read("claims"))

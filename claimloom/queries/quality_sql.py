@@ -14,6 +14,7 @@ from claimloom.queries.shared_sql import (
     FIRST_MEMBER_CLAIMS,
     IS_VALID,
     VALID_CLAIMS,
+    as_text,
     exact,
     exact_mean,
     parsed_date,
@@ -122,6 +123,42 @@ QUALITY_SCORE = f"""
            quality_passed || '/' || quality_total AS quality_score
     FROM ({ALL_CHECKS})"""
 
+_FILLED_IN_FEEDS = {
+    "claims": ("claim_id", "member_id", "provider_id", "service_date", "paid_amount"),
+    "members": ("member_id", "full_name", "plan_id"),
+    "providers": ("provider_id", "provider_name", "specialty", "npi"),
+}
+_FEED_FAULTS = [
+    *((feed, "not_null", column, "IS NULL") for feed, columns in _FILLED_IN_FEEDS.items() for column in columns),
+    ("claims", "in_set", "claim_status", f"NOT IN ({_STATUSES}, {_STATUSES.lower()})"),
+    ("claims", "between", "billed_amount", "< 0"),
+    ("claims", "between", "paid_amount", "< 0"),
+    ("members", "in_set", "gender", "NOT IN ('F', 'M', 'U', 'O')"),
+    ("members", "regex", "state", "NOT SIMILAR TO '[A-Z]{2}'"),
+    ("providers", "regex", "state", "NOT SIMILAR TO '[A-Z]{2}'"),
+    ("providers", "regex", "npi", "NOT SIMILAR TO '[0-9]{10}'"),
+]
+
+
+def _any_fault(wanted_feed: str) -> str:
+    return " OR ".join(f"{column} {fails}" for feed, _, column, fails in _FEED_FAULTS if feed == wanted_feed)
+
+
+UNEXPECTED_VALUES = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS record_source, '{check_type}' AS check_type, '{column}' AS column_name,
+               {as_text(column)} AS unexpected_value, count(*) AS row_count,
+               min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
+        FROM {feed} WHERE {column} {fails} GROUP BY {column}"""
+    for feed, check_type, column, fails in _FEED_FAULTS
+)
+
+SOURCE_FILE_FAILURES = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS record_source, source_file, received_at AS ingested_at, count(*) AS row_count,
+               {rows_where(_any_fault(feed))} AS failed_rows, failed_rows / row_count AS failed_share
+        FROM {feed} GROUP BY source_file, received_at"""
+    for feed in FEED_VALUES
+)
+
 PROFILE_CLAIMS = f"""
     SELECT claim_status, count(*) AS claim_count, {rows_where("claim_id IS NULL")} AS missing_claim_id_count,
            {rows_where("member_id IS NULL")} AS missing_member_id_count,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import costs, sketches
+from claimloom.operators.history import dated_versions
 from claimloom.operators.masking import mask_member_claims
 from claimloom.queries.shared import first_member_claims, publish, valid_claims
+from claimloom.sources.inputs import Inputs
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 MASKING_SECRET_SETTING = "spark.claimloom.masking.secret"
@@ -27,6 +29,18 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.lag_triangle(valid_claims(spark, data_dir))
 
 
+def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money to hold back for claims of the last two years that were served but have not arrived yet."""
+    return costs.unreported_reserve(valid_claims(spark, data_dir))
+
+
+def cost_by_plan_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost by the plan that the member held on the day of service, and by the plan they hold now."""
+    inputs = Inputs(spark, data_dir)
+    versions = dated_versions(inputs.read("members").unionByName(inputs.read("member_updates")), "members")
+    return costs.plan_attribution(valid_claims(spark, data_dir), versions)
+
+
 def member_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return yearly utilization features per member."""
     return publish(costs.member_year_features(valid_claims(spark, data_dir)), "member-year-features")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from claimloom.queries.refreshes_sql import MEMBER_CHANGE_HISTORY
 from claimloom.queries.shared_sql import (
     FIRST_MEMBER_CLAIMS,
     VALID_CLAIMS,
@@ -48,6 +49,46 @@ CLAIM_LAG_TRIANGLE = f"""
         FROM ({VALID_CLAIMS}) WHERE lag_months >= 0 GROUP BY claim_month, lag_months
     )"""
 
+UNREPORTED_CLAIMS_RESERVE = f"""
+    WITH cells AS (
+        SELECT claim_month, lag_months, paid_amount,
+               date_diff('month', claim_month, max(claim_month + to_months(lag_months)) OVER ()) AS age
+        FROM ({CLAIM_LAG_TRIANGLE}) QUALIFY age < 24
+    ),
+    factors AS (
+        SELECT step,
+               (SELECT {exact_sum("paid_amount")} FROM cells WHERE age >= step AND lag_months <= step)
+               / (SELECT nullif({exact_sum("paid_amount")}, 0) FROM cells WHERE age >= step AND lag_months < step)
+               AS growth
+        FROM range(1, 24) steps(step)
+    )
+    SELECT claim_month, CAST(age AS INTEGER) AS age_months, paid_to_date, growth_to_come,
+           paid_to_date * (growth_to_come - 1) AS reserve
+    FROM (
+        SELECT claim_month, age, {exact_sum("paid_amount")} AS paid_to_date,
+               (SELECT coalesce(product(growth ORDER BY step), 1) FROM factors WHERE step > age) AS growth_to_come
+        FROM cells GROUP BY claim_month, age
+    )"""
+
+COST_BY_PLAN_AT_SERVICE = f"""
+    WITH held AS (
+        SELECT member_id, plan_id, CAST(make_timestamp(epoch_us(valid_from)) AS DATE) AS since
+        FROM ({MEMBER_CHANGE_HISTORY})
+        QUALIFY row_number() OVER (PARTITION BY member_id, since ORDER BY valid_from DESC) = 1
+    ),
+    spans AS (
+        SELECT member_id, plan_id, if(row_number() OVER by_day = 1, DATE '-infinity', since) AS first_day,
+               coalesce(lead(since) OVER by_day, DATE 'infinity') AS next_day
+        FROM held WINDOW by_day AS (PARTITION BY member_id ORDER BY since)
+    )
+    SELECT claim_month, earlier.plan_id AS plan_at_service, latest.plan_id AS current_plan,
+           count(*) AS total_claims, {exact_sum("paid_amount")} AS total_paid_amount
+    FROM ({VALID_CLAIMS}) c
+    LEFT JOIN spans earlier
+      ON earlier.member_id = c.member_id AND earlier.first_day <= service_date AND service_date < earlier.next_day
+    LEFT JOIN spans latest ON latest.member_id = c.member_id AND latest.next_day = DATE 'infinity'
+    WHERE service_date IS NOT NULL GROUP BY claim_month, plan_at_service, current_plan"""
+
 MEMBER_YEAR_FEATURES = f"""
     WITH yearly AS (
         SELECT member_id, CAST(year(service_date) AS INTEGER) AS service_year, count(*) AS total_claims,

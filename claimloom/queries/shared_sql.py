@@ -75,10 +75,14 @@ def _amount_text(amount: str) -> str:
     return f"if(abs({amount}) < 1e7, CAST({amount} AS VARCHAR), if({amount} < 0, '-', '') || {scientific})"
 
 
+def as_text(column: str) -> str:
+    """A feed value as it is written for its fingerprint."""
+    return _amount_text(column) if column.endswith("_amount") else column
+
+
 def bronze_sql(feed: str, landed: str) -> str:
     """Landed rows of a feed with their lineage."""
-    texts = (_amount_text(name) if name.endswith("_amount") else name for name in FEED_VALUES[feed].split(", "))
-    written = " || '||' || ".join(f"coalesce({text}, '<null>')" for text in texts)
+    written = " || '||' || ".join(f"coalesce({as_text(name)}, '<null>')" for name in FEED_VALUES[feed].split(", "))
     return f"""
         SELECT {FEED_VALUES[feed]}, source_file, sha256({written}) AS record_hash,
                received_at AS ingested_at, '{feed}' AS record_source

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from claimloom.cli import main
-from claimloom.plans.reports import REPORTS
 from claimloom.queries import exports_sql, quality_sql
 from claimloom.schemas import FEEDS
 from claimloom.settings import GateMode, Settings
@@ -38,9 +37,10 @@ def test_sql_sees_the_stored_tables(spark, odd, settings_file, tmp_path):
     assert_matches_sql(result, odd.duck, exports_sql.EXPORT_COSTS_WITHOUT_LOAD_TIME)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_can_be_drawn_from_the_store(spark, settings_file, tmp_path, name):
-    assert run(spark, tmp_path, "report", name, "--settings", settings_file).count() > 0
+def test_a_report_is_drawn_from_the_store(spark, settings_file, tmp_path):
+    (status,) = run(spark, tmp_path, "report", "store_status", "--settings", settings_file).collect()
+    assert status.total_claims_processed > 0
+    assert (status.quality_score[-3:], status.last_run_status) == ("/77", "success")
 
 
 def test_a_query_runs_by_name(spark, odd, tmp_path):

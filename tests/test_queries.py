@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
 from claimloom.queries import exports, exports_sql, fraud, fraud_sql
-from claimloom.queries.catalog import all_queries
-from tests.comparing import assert_matches_sql, values
-
-
-def sql_of(query):
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
-
-
-QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
+from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, sql_of, values
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
