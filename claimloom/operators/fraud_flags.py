@@ -16,6 +16,7 @@ from claimloom.session import side_by_side
 from claimloom.sources.scratch import stage
 
 FEED_CLAIM_COLUMNS = ("claim_id", "member_id", "provider_id", "service_date", "procedure_code", "billed_amount")
+SCREENED_COLUMNS = (*FEED_CLAIM_COLUMNS, "claim_status", "provider_specialty")
 PAGE_SIZE = 25
 
 

@@ -80,7 +80,7 @@ def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[
 def _refresh_metrics(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
     """Recompute the metrics of the months, or of all, and tell which rows of both tables are to be checked."""
     table = store.table("silver", "claim_quality_metrics")
-    metrics = refresh_aggregate(store.member_claims.read(), table, claim_quality_metrics, months)
+    metrics = refresh_aggregate(store.member_claims, table, claim_quality_metrics, months)
     claims = bronze["claims"] if metrics.months is None else _served_in(bronze["claims"], metrics.months)
     return {"member_claims": Output(metrics.source, claims, metrics.months), "claim_quality_metrics": metrics}
 

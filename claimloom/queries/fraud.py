@@ -11,7 +11,7 @@ from claimloom.operators.clipping import clipped_baselines
 from claimloom.operators.fraud_rules import FEED_RULES, REPORT_RULES
 from claimloom.operators.propagation import propagate_risk
 from claimloom.operators.rings import billing_rings
-from claimloom.queries.shared import first_member_claims, valid_claims
+from claimloom.queries.shared import first_member_claims, screened_claims, valid_claims
 
 _ABOUT_MEMBER = ("claim_id", "member_id", "procedure_code", "service_date", "billed_amount")
 _ABOUT_PROVIDER = ("claim_id", "provider_id", "provider_name", "provider_specialty", "service_date", "billed_amount")
@@ -44,17 +44,17 @@ def specialty_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_flags_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flag of the three report rules in one table."""
-    return fraud_flags.report_flags(first_member_claims(spark, data_dir))
+    return fraud_flags.report_flags(screened_claims(spark, data_dir, "provider_name"))
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's flags and billed money at risk, by pattern and severity."""
-    return fraud_flags.summarize_flags(fraud_flags_report(spark, data_dir))
+    return fraud_flags.summarize_flags(fraud_flags.flags(screened_claims(spark, data_dir), REPORT_RULES))
 
 
 def fraud_flags_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flag of the dashboard's three rules."""
-    return fraud_flags.feed_flags(first_member_claims(spark, data_dir))
+    return fraud_flags.feed_flags(screened_claims(spark, data_dir))
 
 
 def repeat_claims_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def flag_page(
 
 def provider_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked for investigation by the money billed on their flagged claims."""
-    return fraud_flags.provider_risk_ranking(first_member_claims(spark, data_dir))
+    return fraud_flags.provider_risk_ranking(screened_claims(spark, data_dir))
 
 
 def clipped_specialty_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,4 +68,4 @@ def provider_specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store = store_with("silver", "member_claims", first_member_claims(spark, data_dir))
     table, aggregate = store.table("gold", name), aggregates.GOLD_AGGREGATES[name]
-    return refresh_aggregate(store.member_claims.read(), table, aggregate).rows
+    return refresh_aggregate(store.member_claims, table, aggregate).rows

@@ -16,7 +16,7 @@ from claimloom.operators.costs import member_year_features
 from claimloom.operators.fraud_flags import is_flagged, with_evidence
 from claimloom.operators.fraud_rules import REPORT_RULES
 from claimloom.operators.ordering import rank_by_amount
-from claimloom.queries.shared import first_member_claims, valid_claims
+from claimloom.queries.shared import first_member_claims, screened_claims, valid_claims
 from claimloom.sources.scratch import new_folder, stage
 
 TRAINING_ENDS = datetime(2026, 1, 1, tzinfo=UTC)
@@ -60,18 +60,8 @@ def monthly_paid_forecast(spark: SparkSession, data_dir: str, budget_year: int =
 
 def claim_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all claims that the three report rules pass by how unusual they are, with the reason."""
-    claims, folder = first_member_claims(spark, data_dir), new_folder(spark, "anomaly-model")
+    claims, folder = screened_claims(spark, data_dir, "diagnosis_code"), new_folder(spark, "anomaly-model")
     AnomalyModel.train(claims).save(folder)
-    missed = with_evidence(claims, REPORT_RULES).where(~is_flagged(REPORT_RULES))
-    missed = missed.select(
-        "claim_id",
-        "member_id",
-        "provider_id",
-        "service_date",
-        "provider_specialty",
-        "procedure_code",
-        "diagnosis_code",
-        "billed_amount",
-    )
+    missed = with_evidence(claims, REPORT_RULES).where(~is_flagged(REPORT_RULES)).select(claims.columns)
     scored = AnomalyModel.load(spark, folder).score(missed).withColumn("anomaly_score", F.round("anomaly_score", 2))
     return rank_by_amount(stage(scored), "anomaly_score", "anomaly_rank")

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.enrich import clean_claims, member_claims
+from claimloom.operators.fraud_flags import SCREENED_COLUMNS
 from claimloom.operators.lineage import as_bronze
 from claimloom.operators.merge import Deliveries, if_values_changed, mark_new, net_changes, upsert
 from claimloom.plans.upsert import split_deliveries
@@ -54,6 +55,11 @@ def first_member_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_claims(**first_bronze(spark, data_dir))
 
 
+def screened_claims(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
+    """What the fraud rules need of the first member claims. Each rule reads them, so they are joined only once."""
+    return stage(first_member_claims(spark, data_dir).select(*SCREENED_COLUMNS, *extra_columns))
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> Iterator[dict[str, DataFrame]]:
     """The landed rows of each later delivery, oldest first."""
     return split_deliveries(Inputs(spark, data_dir).updates())

@@ -30,6 +30,12 @@ def has_committed_output(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a Hadoop glob pattern."""
+    files, glob = file_system(spark, pattern)
+    return bool(files.globStatus(glob))
+
+
 def has_stream_log(spark: SparkSession, path: str) -> bool:
     """Whether a streaming file sink owns the folder. Spark then reads only the files in the sink's log."""
     files, log = file_system(spark, f"{path}/{_STREAM_LOG}")

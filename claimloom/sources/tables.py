@@ -19,7 +19,7 @@ from claimloom.functions.columns import ColumnOrName, as_column
 from claimloom.functions.dates import month_of, utc_date
 from claimloom.schemas import DATE, schema
 from claimloom.session import small_frame
-from claimloom.sources.files import has_committed_output, has_stream_log
+from claimloom.sources.files import has_committed_output, has_match, has_stream_log
 
 # The first day of a month. Rows without a readable date have the month None, a partition like any other.
 Month = date | None
@@ -96,10 +96,11 @@ class Table:
             raise ValueError(f"A stream would hide the rows that batch jobs wrote to {self.path}")
         return self._arranged(stream).writeStream.format(self.format).option("path", self.path)
 
-    def _load(self, stored: StructType) -> DataFrame:
+    def _load(self, stored: StructType, folders: str | None = None) -> DataFrame:
         if not self.exists():
             return small_frame(self.spark, [], stored)
-        return self.spark.read.format(self.format).schema(stored).load(self.path).selectExpr(stored.names)
+        rows = self.spark.read.load(folders or self.path, self.format, stored, basePath=self.path)
+        return rows.selectExpr(stored.names)
 
     def _arranged(self, frame: DataFrame) -> DataFrame:
         return frame.selectExpr(self.schema.names)
@@ -138,8 +139,9 @@ class MonthlyTable(Table):
 
     def read_with_month(self, months: Collection[Month] | None = None) -> DataFrame:
         """Like `read`, but always with the partition column."""
-        rows = self._load(self._stored_schema)
-        return rows if months is None else rows.where(in_months(self.month_column, months))
+        if months is None:
+            return self._load(self._stored_schema)
+        return self._load(self._stored_schema, self._folders_of(months)).where(in_months(self.month_column, months))
 
     def with_month(self, frame: DataFrame) -> DataFrame:
         """Give new rows their partition column, unless they carry it already."""
@@ -185,9 +187,19 @@ class MonthlyTable(Table):
         return written
 
     def _partition(self, month: Month) -> Table:
-        folder = f"{self.path}/{self.month_column}={month.isoformat() if month else _NULL_PARTITION}"
         columns = StructType([column for column in self.schema if column.name != self.month_column])
-        return Table(self.spark, folder, columns, self.format)
+        return Table(self.spark, f"{self.path}/{self._folder_name(month)}", columns, self.format)
+
+    def _folder_name(self, month: Month) -> str:
+        return f"{self.month_column}={month.isoformat() if month else _NULL_PARTITION}"
+
+    def _folders_of(self, months: Collection[Month]) -> str | None:
+        """A pattern for the months' folders, which spares Spark listing the files of all other months.
+
+        There is none if the table has no such folder, or if only a stream's log tells which files count.
+        """
+        pattern = self.path + "/{" + ",".join(map(self._folder_name, months)) + "}"
+        return pattern if has_match(self.spark, pattern) and not has_stream_log(self.spark, self.path) else None
 
     def _as_stored(self, frame: DataFrame) -> DataFrame:
         return self.with_month(frame).selectExpr(self._stored_schema.names)
