@@ -23,7 +23,7 @@ def quarterly_costs(member_claims: DataFrame) -> DataFrame:
     Exact distinct counts at three levels would copy each claim nine times. The claims are first reduced to
     one row per member and one per provider in each group, and only those are rolled up.
     """
-    group = ["claim_quarter", "plan_id", "member_state"]
+    group, party = ["claim_quarter", "plan_id", "member_state"], ["member_id", "provider_id"]
     sums = {
         "claims": F.count("*"),
         "denied": F.count_if(is_denied()),
@@ -33,22 +33,23 @@ def quarterly_costs(member_claims: DataFrame) -> DataFrame:
     parties = (
         member_claims.dropna(subset=["service_date"])
         .withColumn("claim_quarter", F.trunc("service_date", "quarter"))
-        .groupingSets([[*group, "member_id"], [*group, "provider_id"]], *group, "member_id", "provider_id")
+        .groupingSets([[*group, name] for name in party], *group, *party)
         .agg(*(total.alias(name) for name, total in sums.items()))
     )
+    level = F.when(F.grouping("plan_id") == 1, "quarter").when(F.grouping("member_state") == 1, "plan")
+    parties_by_level = parties.groupingSets([[*group[:depth], *party] for depth in (1, 2, 3)], *group, *party).agg(
+        level.otherwise("state").alias("report_level"), *(F.sum(name).alias(name) for name in sums)
+    )
     # Every claim is counted in a member's row and in a provider's row; the members' rows are added up.
     claims, denied, billed, paid = (F.sum(F.when(F.isnotnull("member_id"), F.col(name))) for name in sums)
-    level = F.when(F.grouping("plan_id") == 1, "quarter").when(F.grouping("member_state") == 1, "plan")
-    report = parties.groupingSets([group, group[:2], group[:1]], *group).agg(
-        level.otherwise("state").alias("report_level"),
+    return parties_by_level.groupBy("report_level", *group).agg(
         claims.alias("total_claims"),
         denied.alias("denied_claims"),
-        F.count_distinct("member_id").alias("distinct_members"),
-        F.count_distinct("provider_id").alias("distinct_providers"),
+        F.count("member_id").alias("distinct_members"),
+        F.count("provider_id").alias("distinct_providers"),
         money.dollars(billed).alias("total_billed_amount"),
         money.dollars(paid).alias("total_paid_amount"),
     )
-    return report.selectExpr("report_level", "* EXCEPT (report_level)")
 
 
 def lag_triangle(claims: DataFrame) -> DataFrame:

@@ -56,6 +56,8 @@ class Settings:
         _require_known("area", self.paths, AREAS)
         _require_known("layer", self.formats, LAYERS)
         _require_known("table", self.read_only, [name for tables in LAYERS.values() for name in tables])
+        if not self.incremental and any(source.new_files_only for source in self.feeds.values()):
+            raise ValueError("A store that is rebuilt on every run cannot read only the new files of a feed")
         for feed, keys in self.merge_keys.items():
             _require_known(f"column of {feed}", keys, FEEDS[feed].names)
             if FEED_IDS[feed] not in keys:

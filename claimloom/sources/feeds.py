@@ -30,25 +30,35 @@ class FeedSource:
     """Where the files of a feed lie and how to read them.
 
     CSV files have a header and bind by position; the option `enforceSchema = "false"` makes a reordered
-    header an error. Lines of nothing but white space are skipped. `landed` files carry `source_file` and
-    `received_at` as columns of their own.
+    header an error. Lines of nothing but white space are skipped.
+
+    Attributes:
+        path: A file, folder or pattern, or a list of them.
+        landed: The files carry `source_file` and `received_at` as columns of their own.
+        new_files_only: Files pile up in the folder, and each is a delivery that arrived when it was last
+            modified. Otherwise the folder holds just the latest delivery, and every run reads all of it.
     """
 
-    path: str
+    path: str | list[str]
     format: str = "csv"
     options: Mapping[str, str] = field(default_factory=dict)
     landed: bool = False
+    new_files_only: bool = False
 
 
-def read_feed(
-    spark: SparkSession, name: str, source: FeedSource, received_at: datetime | None = None
-) -> DataFrame:
-    """Read a feed's files with its declared schema, as having arrived at `received_at` (now by default)."""
+def read_feed(spark: SparkSession, name: str, source: FeedSource, received_at: datetime | None = None) -> DataFrame:
+    """Read a feed's files with its declared schema. A single delivery arrives at `received_at`, or now."""
     return _load(spark.read, name, source, F.lit(received_at or datetime.now(UTC)))
 
 
+def list_feed_files(spark: SparkSession, source: FeedSource) -> DataFrame:
+    """The path and modification time of each of a feed's files. No file is opened."""
+    files = spark.read.format("binaryFile").options(**source.options).load(source.path)
+    return files.select("path", F.unix_micros("modificationTime").alias("modified_micros"))
+
+
 def stream_feed(spark: SparkSession, name: str, source: FeedSource) -> DataFrame:
-    """Watch a feed's folder. Each file is read once, and arrives at the time of its micro-batch."""
+    """Watch a feed's folder. Each file is read once, and by default arrives with its micro-batch."""
     return _load(spark.readStream, name, source, F.current_timestamp())
 
 
@@ -92,7 +102,8 @@ def _load(
     if source.landed:
         stored, landing = schema(stored, LANDING), LANDING.names
     else:
-        landing = [F.col("_metadata.file_path").alias("source_file"), received_at.alias("received_at")]
+        arrival = F.col("_metadata.file_modification_time") if source.new_files_only else received_at
+        landing = [F.col("_metadata.file_path").alias("source_file"), arrival.alias("received_at")]
     files = reader.format(source.format).schema(stored).options(**source.options).load(source.path)
     return files.select(*values, *landing)
 

@@ -7,16 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimloom.schemas import (
-    FEED_IDS,
-    FLAG,
-    LAYERS,
-    QUALITY_REPORT,
-    RUN_RECORD,
-    TEXT,
-    schema,
-    table_schema,
-)
+from claimloom.schemas import COUNT, FEED_IDS, FLAG, LAYERS, QUALITY_REPORT, RUN_RECORD, TEXT, schema, table_schema
 from claimloom.settings import Settings
 from claimloom.sources.tables import MonthlyTable, MonthSet, Table
 
@@ -73,6 +64,10 @@ class Store:
         """The folder in which the stream that writes the named table keeps its progress."""
         return f"{self.settings.folder('system')}/streams/{name}"
 
+    def loaded_files(self, feed: str) -> Table:
+        """The files that bronze has taken in, for a feed of which it reads only new ones."""
+        return self._system_table(f"loaded_files/{feed}", schema(path=TEXT, modified_micros=COUNT))
+
     def changed_ids(self, feed: str) -> Table:
         """Ids whose bronze rows changed since silver was last refreshed."""
         return self._system_table(f"changed_ids/{feed}", schema(**{FEED_IDS[feed]: TEXT}))

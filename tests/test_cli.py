@@ -10,6 +10,7 @@ from claimloom.cli import main
 from claimloom.queries import exports_sql, quality_sql
 from claimloom.schemas import FEEDS
 from claimloom.settings import GateMode, Settings
+from claimloom.sources.feeds import FeedSource
 from tests.comparing import assert_matches_sql
 
 
@@ -63,6 +64,7 @@ def test_the_example_settings_load():
         {"merge_keys": {"claims": []}},
         {"merge_keys": {"claims": ["claim_id", "colour"]}},
         {"read_only": ["claim"]},
+        {"incremental": False, "feeds": {"claims": FeedSource("landing", new_files_only=True)}},
     ],
 )
 def test_wrong_settings_are_refused(wrong):

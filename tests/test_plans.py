@@ -12,11 +12,13 @@ from claimloom.operators.aggregates import monthly_cost_by_plan_state
 from claimloom.operators.enrich import member_claims
 from claimloom.operators.fraud_rules import REPORT_RULES
 from claimloom.operators.lineage import as_bronze
+from claimloom.plans.bronze import refresh_bronze
 from claimloom.queries import dashboard as dashboard_queries
 from claimloom.queries import fraud, quality, reports
 from claimloom.queries.shared import first_member_claims, store_with
+from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
-from tests.rows import claim, landed, member, provider
+from tests.rows import claim, landed, member, provider, write_rows
 
 # Make small tables behave like large ones: no broadcasts, and partitions count as skewed early.
 AS_ON_A_CLUSTER = {
@@ -88,10 +90,19 @@ def test_a_hot_month_is_written_by_many_tasks(skewed, configure):
     assert sum("claim_month=2024-01-01" in file for file in files) > 2
 
 
+def test_a_feed_that_fills_the_cluster_is_written_by_the_tasks_that_read_it(spark, store, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(cores):
+        write_rows(tmp_path / f"claims.parquet/{number}.parquet", "claims", [claim(f"C{number}")] * 2)
+    stored = refresh_bronze(store, {"claims": Inputs(spark, str(tmp_path)).read("claims")})["claims"].rows
+    assert (len(stored.inputFiles()), stored.count()) == (cores, 2 * cores)
+
+
 def test_a_month_filter_prunes_folders(spark, generated, final_plan):
     name, rows = "monthly_cost_by_plan_state", first_member_claims(spark, generated.folder)
     table = store_with("gold", name, monthly_cost_by_plan_state(rows)).table("gold", name)
     assert re.search(r"PartitionFilters: \[[^\]]*2026-01-01", final_plan(table.read([date(2026, 1, 1), None])))
+    assert len(table.read([date(2026, 1, 1), date(1900, 1, 1)]).inputFiles()) == 1
     ranking = final_plan(dashboard.cost_ranking_since(table.read(), date(2026, 1, 1)))
     assert "PartitionFilters: []" not in ranking
 

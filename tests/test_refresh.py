@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -17,6 +18,7 @@ from claimloom.plans.gold import refresh_gold
 from claimloom.plans.refresh import run_daily_tasks, run_layers
 from claimloom.plans.silver import refresh_silver
 from claimloom.settings import GateMode, Settings
+from claimloom.sources.feeds import FeedSource
 from claimloom.sources.store import Store
 from claimloom.sources.tables import ReadOnlyTableError
 from tests.comparing import assert_same_rows, tuples, values
@@ -168,10 +170,45 @@ def test_a_failed_strict_gate_stops_the_day_and_is_recorded(spark, tmp_path):
     feeds = CLEAN | {"providers": [provider(npi="not a number")]}
     with pytest.raises(QualityGateError, match="bronze.providers"):
         run_daily_tasks(spark, store.settings, landed(spark, **feeds))
-    assert not store.member_claims.exists()
+    assert not any(table.exists() for table in (*store.tables("bronze").values(), store.member_claims))
     assert store.run_history.read().count() == 1
     (stage,) = store.latest_run.read().first()["stages"]
-    assert (stage.stage, stage.status, stage.records_out, len(stage.errors)) == ("bronze", "failed", 3, 1)
+    assert (stage.stage, stage.status, len(stage.errors)) == ("bronze", "failed", 1)
+    assert (stage.records_in, stage.records_out) == (3, 0)
+
+
+def test_running_again_does_not_get_past_a_failed_silver_gate(spark, tmp_path):
+    store = Store(spark, Settings(str(tmp_path)))
+    for delivery in (CLEAN | {"claims": [claim(member_id="unknown")]}, {}):
+        with pytest.raises(QualityGateError, match="silver.member_claims"):
+            run_layers(spark, store.settings, landed=landed(spark, **delivery))
+    assert not any(table.exists() for table in store.tables("gold").values())
+
+
+def test_only_new_files_are_read_and_a_refused_one_comes_up_again(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = Store(spark, Settings(str(tmp_path / "store"), {"members": FeedSource(str(landing), new_files_only=True)}))
+
+    def arrive(name, arrival, member_id, state):
+        (landing / name).write_text(f"header\n{member_id},Test Member,1980-05-06,F,Lakeside,{state},PLAN_GOLD\n")
+        os.utime(landing / name, (arrival.timestamp(), arrival.timestamp()))
+
+    def rows_read():
+        return [audit.records_in for audit in run_layers(spark, store.settings, "bronze")]
+
+    arrive("backlog 1.csv", day(0), "M1", "TX")
+    assert (rows_read(), rows_read()) == ([1], [])
+
+    arrive("moved again.csv", day(2), "M1", "NY")
+    arrive("moved.csv", day(1), "M1", "CA")
+    arrive("new.csv", day(-5), "M2", "Texas")
+    with pytest.raises(QualityGateError):
+        rows_read()
+    arrive("new.csv", day(3), "M2", "TX")
+    assert rows_read() == [3]
+    stored = tuples(store.table("bronze", "members").read(), "member_id", "state", "ingested_at")
+    assert stored == [("M1", "NY", day(2)), ("M2", "TX", day(3))]
 
 
 @pytest.mark.parametrize(
