@@ -17,8 +17,8 @@ FINGERPRINT_NULL = "<null>"
 
 def row_text(columns: Iterable[ColumnOrName]) -> Column:
     """The values as one text. They are not escaped, so a value with the separator or null token is ambiguous."""
-    values = [F.coalesce(as_column(column).cast("string"), F.lit(FINGERPRINT_NULL)) for column in columns]
-    return F.concat_ws(FINGERPRINT_SEPARATOR, *values)
+    texts = [F.expr(f"string(`{value}`)") if isinstance(value, str) else value.cast("string") for value in columns]
+    return F.array_join(F.array(texts), FINGERPRINT_SEPARATOR, FINGERPRINT_NULL)
 
 
 def fingerprint(columns: Iterable[ColumnOrName]) -> Column:

@@ -71,7 +71,7 @@ def member_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -
     A claim with an unknown id stays, with null attributes; an id that is stored twice doubles its claims.
     `last_touched_at` is the latest arrival among the joined rows.
     """
-    member_attributes = clean_members(members).selectExpr(
+    member_attributes = clean_members(members.where("member_id IS NOT NULL")).selectExpr(
         "member_id",
         "full_name AS member_name",
         "date_of_birth",
@@ -81,7 +81,7 @@ def member_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -
         "plan_id",
         "ingested_at AS member_ingested_at",
     )
-    provider_attributes = clean_providers(providers).selectExpr(
+    provider_attributes = clean_providers(providers.where("provider_id IS NOT NULL")).selectExpr(
         "provider_id",
         "provider_name",
         "specialty AS provider_specialty",

@@ -17,7 +17,7 @@ from claimloom.operators.enrich import member_claims
 from claimloom.operators.joins import lookup
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.output import Output
-from claimloom.plans.upsert import replace_keys
+from claimloom.plans.upsert import replace_keys, total_bytes
 from claimloom.schemas import FEEDS
 from claimloom.session import at_once, side_by_side, small_frame
 from claimloom.sources.scratch import Scratch
@@ -64,7 +64,9 @@ def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[
         changed["claims"] = changed["claims"].union(_served_in(claims, unfinished).select("claim_id"))
 
     with Scratch(store.spark) as scratch:
-        claim_ids = scratch.stage(impacted_claims(claims, changed).select("claim_id"))
+        claim_ids, measured = scratch.stage_and_measure(
+            impacted_claims(claims, changed).select("claim_id"), size=total_bytes(["claim_id"])
+        )
         impacted = {**bronze, "claims": lookup(claims, claim_ids, ["claim_id"], "left_semi")}
         former_months, (enriched, found) = at_once(
             store.spark,
@@ -73,7 +75,7 @@ def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[
         )
         months = unfinished | former_months | month_set(found["months"])
         _announce(store, months)
-        replace_keys(table, claim_ids, enriched, months)
+        replace_keys(table, claim_ids, enriched, months, measured["size"])
     return months
 
 

@@ -1,11 +1,15 @@
-"""Change the rows of some keys in a stored table, rewriting only the months that hold them."""
+"""Change the rows of some keys in a stored table, rewriting only the months that hold them.
+
+Changes that were measured to be small are broadcast, so that the stored rows are rewritten by the tasks that
+read them. Larger ones meet the stored rows in a shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup, union_all
@@ -14,6 +18,8 @@ from claimloom.session import at_once
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set
 
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -23,6 +29,11 @@ class MergeCounts:
     updated: int
 
 
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: the uncompressed size of the columns, taken from their length as JSON."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
 def split_deliveries(updates: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Split landed rows into deliveries, oldest first. Each holds the feeds that have rows at that time."""
     arrivals = union_all(
@@ -63,16 +74,19 @@ def merge_into(
             months=collect_months("affected_month"),
             inserted=F.count_if("is_new"),
             updated=F.expr("count_if(NOT is_new AND month_no = 0)"),
+            size=total_bytes(incoming.columns),
         )
         counts, months = MergeCounts(found["inserted"], found["updated"]), month_set(found["months"])
         changes = effects.where("month_no = 0")
         if announce and months:
             announce(changes)
 
-        inserted = table.with_month(changes.where("is_new").selectExpr(table.schema.names))
+        inserted, updated = changes.where("is_new").selectExpr(table.schema.names), changes.where("NOT is_new")
         if counts.updated:
-            kept = replace_matches(table.read_with_month(months), changes.where("NOT is_new"), keys, replace_if)
-            table.replace_months(kept.unionByName(inserted), months)
+            is_small = found["size"] <= BROADCAST_LIMIT_BYTES
+            updated = F.broadcast(updated) if is_small else updated
+            kept = replace_matches(table.read_with_month(months), updated, keys, replace_if)
+            _rewrite(table, months, kept, inserted, in_place=is_small)
         elif counts.inserted:
             table.append(inserted)
     return counts
@@ -88,15 +102,24 @@ def upsert_delivery(table: MonthlyTable, delivery: Deliveries, rejected: Table)
     return counts
 
 
-def replace_keys(table: MonthlyTable, keys: DataFrame, rows: DataFrame, months: Collection[Month]) -> set[Month]:
+def replace_keys(
+    table: MonthlyTable, keys: DataFrame, rows: DataFrame, months: Collection[Month], key_bytes: int | None = None
+) -> None:
     """Within the listed months, swap all rows of the keys for new ones, which may be more, fewer or none.
 
-    Returns those of the months that still hold rows.
+    `key_bytes` is the `total_bytes` of the keys, if they were measured.
     """
     if not months:
-        return set()
-    untouched = lookup(table.read(months), keys, keys.columns, "left_anti")
-    return table.replace_months(untouched.unionByName(rows), months)
+        return
+    is_small = key_bytes is not None and key_bytes <= BROADCAST_LIMIT_BYTES
+    kept = lookup(table.read_with_month(months), F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
+    _rewrite(table, months, kept, rows, in_place=is_small)
+
+
+def _rewrite(table: MonthlyTable, months: Collection[Month], kept: DataFrame, added: DataFrame, in_place: bool) -> None:
+    """Replace the months by kept and added rows. Rows kept `in_place` are still clustered as they were stored."""
+    added = table.arranged(added) if in_place else table.with_month(added)
+    table.replace_months(kept.unionByName(added), months, clustered=in_place)
 
 
 def _effects(table: MonthlyTable, incoming: DataFrame, keys: Sequence[str], replace_if: ReplaceIf) -> DataFrame:

@@ -76,13 +76,17 @@ class Table:
         """The stored rows, with the columns in their declared order."""
         return self._load(self.schema)
 
+    def arranged(self, frame: DataFrame) -> DataFrame:
+        """The rows as they are handed to the writer."""
+        return frame.selectExpr(self.schema.names)
+
     def append(self, frame: DataFrame) -> None:
         """Add rows."""
-        self._writer(self._arranged(frame), "append").save(self.path)
+        self._writer(self.arranged(frame), "append").save(self.path)
 
     def overwrite(self, frame: DataFrame) -> None:
         """Replace all rows. The new rows must not be computed from this table."""
-        self._writer(self._arranged(frame), "overwrite").save(self.path)
+        self._writer(self.arranged(frame), "overwrite").save(self.path)
 
     def clear(self) -> None:
         """Leave the table without rows, if it exists."""
@@ -94,7 +98,7 @@ class Table:
         self._require_writable()
         if self.exists() and not has_stream_log(self.spark, self.path):
             raise ValueError(f"A stream would hide the rows that batch jobs wrote to {self.path}")
-        return self._arranged(stream).writeStream.format(self.format).option("path", self.path)
+        return self.arranged(stream).writeStream.format(self.format).option("path", self.path)
 
     def _load(self, stored: StructType, folders: str | None = None) -> DataFrame:
         if not self.exists():
@@ -102,9 +106,6 @@ class Table:
         rows = self.spark.read.load(folders or self.path, self.format, stored, basePath=self.path)
         return rows.selectExpr(stored.names)
 
-    def _arranged(self, frame: DataFrame) -> DataFrame:
-        return frame.selectExpr(self.schema.names)
-
     def _writer(self, frame: DataFrame, mode: str) -> DataFrameWriter:
         self._require_writable()
         if has_stream_log(self.spark, self.path):
@@ -123,6 +124,8 @@ class MonthlyTable(Table):
     The partition column is either declared in the schema, or derived from the timestamp column `month_from`
     and left out of `read`. New files replace old ones only when the whole Spark job has succeeded, so a job
     may rewrite the months that it reads, and one that fails changes nothing.
+
+    Rows are shuffled by month to keep files few, unless they are `clustered` already, with few months to a task.
     """
 
     month_column: str = "claim_month"
@@ -153,24 +156,25 @@ class MonthlyTable(Table):
         """The months that hold rows."""
         return months_in(self.read_with_month(), self.month_column) if self.exists() else set()
 
+    def arranged(self, frame: DataFrame) -> DataFrame:
+        """Cluster the rows by a shuffle that gathers each small month and splits a large one over many tasks."""
+        return self._as_stored(frame).hint("rebalance", self.month_column)
+
     def append(self, frame: DataFrame) -> set[Month]:
         """Add rows and return their months."""
-        return self._write(self._arranged(frame), "append")
+        return self._write(self.arranged(frame), "append")
 
     def overwrite(self, frame: DataFrame, clustered: bool = False) -> set[Month]:
-        """Replace all rows and return the months of the new ones.
-
-        Rows that are `clustered`, with few months to a task, are written where they are, without a shuffle.
-        """
-        rows = self._as_stored(frame) if clustered else self._arranged(frame)
+        """Replace all rows and return the months of the new ones."""
+        rows = self._as_stored(frame) if clustered else self.arranged(frame)
         return self._replace(rows, self.months()) if self.exists() else self._write(rows, "append")
 
-    def replace_months(self, frame: DataFrame, months: Collection[Month]) -> set[Month]:
+    def replace_months(self, frame: DataFrame, months: Collection[Month], clustered: bool = False) -> set[Month]:
         """Make each listed month hold exactly the frame's rows of it, and return those that got any."""
         if not months:
             raise ValueError("List at least one month to replace")
         rows = self.with_month(frame).where(in_months(self.month_column, months))
-        return self._replace(self._arranged(rows), months)
+        return self._replace(self._as_stored(rows) if clustered else self.arranged(rows), months)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().stream_writer(stream).partitionBy(self.month_column)
@@ -204,10 +208,6 @@ class MonthlyTable(Table):
     def _as_stored(self, frame: DataFrame) -> DataFrame:
         return self.with_month(frame).selectExpr(self._stored_schema.names)
 
-    def _arranged(self, frame: DataFrame) -> DataFrame:
-        # Rebalancing gathers small months into few files and splits a large month over many tasks.
-        return self._as_stored(frame).hint("rebalance", self.month_column)
-
     def _write(self, rows: DataFrame, mode: str) -> set[Month]:
         written = Observation()
         rows = rows.observe(written, collect_months(self.month_column).alias("months"))

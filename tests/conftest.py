@@ -68,6 +68,13 @@ def store(spark, tmp_path):
     return Store(spark, Settings(str(tmp_path / "store"), gate=GateMode.REPORT))
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def small_or_large_changes(request, monkeypatch):
+    """Run a test on both ways of rewriting a table."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("claimloom.plans.upsert.BROADCAST_LIMIT_BYTES", 0)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -57,6 +57,7 @@ def random_members(rng, count, days):
     ]
 
 
+@pytest.mark.usefixtures("small_or_large_changes")
 @pytest.mark.parametrize("one_by_one", [True, False])
 def test_merge_equals_the_model_whether_deliveries_come_singly_or_together(spark, store, one_by_one):
     rng = random.Random(5)
@@ -87,6 +88,14 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store):
     assert files_under(table.path) == everything
 
 
+def test_many_small_merges_do_not_pile_up_files(spark, store, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    table = store.table("bronze", "members")
+    for number in range(5):
+        merge_into(table, bronze_members(spark, [member("kept"), member(f"M{number}")]), ["member_id"])
+    assert (table.read().count(), len(table.read().inputFiles())) == (6, 2)
+
+
 def test_a_merge_that_fails_while_rewriting_leaves_the_table_as_it_was(spark, store):
     table = store.table("bronze", "members")
     refresh_bronze(store, landed(spark, members=[member("M1"), member("M2")]))

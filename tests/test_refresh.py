@@ -79,6 +79,7 @@ def delivered(spark, loaded, tmp_path_factory):
     return store
 
 
+@pytest.mark.usefixtures("small_or_large_changes")
 def test_only_the_affected_months_are_refreshed(delivered, tmp_path):
     store = copy_of(delivered, tmp_path / "store")
 
