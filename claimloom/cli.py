@@ -14,7 +14,7 @@ from claimloom.plans.export import SAMPLE_SEED, convert_export, write_feed_summa
 from claimloom.plans.refresh import ALL_LAYERS, LOAD_AUDIT, run_layers
 from claimloom.plans.reports import REPORTS
 from claimloom.plans.silver import request_rebuild
-from claimloom.queries.catalog import all_queries
+from claimloom.queries.catalog import all_queries, describe_queries
 from claimloom.schemas import LAYERS
 from claimloom.session import build_session, small_frame
 from claimloom.settings import Settings
@@ -52,11 +52,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--layer", choices=[*LAYERS, ALL_LAYERS], default=ALL_LAYERS)
     refresh.add_argument("--rebuild", action="store_true", help="build silver from scratch this time")
 
-    command(_report, on_store=True).add_argument("name", choices=sorted(REPORTS))
+    report = command(_report, on_store=True)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+
     command(_sql, on_store=True).add_argument("statement")
 
     query = command(_query, on_store=False)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     query.add_argument("--inputs", required=True, help="folder of the input tables")
 
     convert = command(_convert, on_store=False)

@@ -48,8 +48,8 @@ class AnomalyModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        parts = [part.name for part in fields(self)]
-        side_by_side(self.amounts.sparkSession, lambda part: getattr(self, part).write.parquet(f"{folder}/{part}"), parts)
+        spark, parts = self.amounts.sparkSession, [part.name for part in fields(self)]
+        side_by_side(spark, lambda part: getattr(self, part).write.parquet(f"{folder}/{part}"), parts)
 
     def score(self, member_claims: DataFrame) -> DataFrame:
         """Add the three surprises, their sum `anomaly_score` and the largest one's name as `main_reason`.

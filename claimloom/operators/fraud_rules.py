@@ -110,8 +110,8 @@ class AmountRule(Rule):
         positive_only: Take the baseline from amounts above zero only.
         sample_stddev: Use the sample standard deviation instead of that of the population.
         strictly_above: Do not flag a claim that lies exactly on the threshold.
-        needs_spread: Do not judge a specialty of equal amounts, all of which lie on its threshold.
-        skips_unknown_specialty: Do not judge claims without a specialty. Otherwise they form one group.
+        needs_spread: Leave out a specialty of equal amounts, all of which lie on its threshold.
+        skips_unknown_specialty: Leave out claims without a specialty. Otherwise they form one group.
     """
 
     keys = ("provider_specialty",)

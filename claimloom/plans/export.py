@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.operators.conversion import convert_claims, convert_members, convert_providers
 from claimloom.operators.joins import union_all

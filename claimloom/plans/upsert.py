@@ -51,6 +51,7 @@ def merge_into(
     keys: Sequence[str],
     replace_if: ReplaceIf = always,
     announce: Callable[[DataFrame], None] | None = None,
+    may_replace: ReplaceIf | None = None,
 ) -> MergeCounts:
     """Upsert rows, at most one per non-null key, into a table that is partitioned by month of first arrival.
 
@@ -58,7 +59,8 @@ def merge_into(
     rewritten in a single Spark job, so a failed merge leaves the table as it was. A replaced row stays in its
     month, which lets a second attempt complete a commit that was cut short. A missing table is created.
 
-    `announce` is given the effective rows before the table changes.
+    `announce` is given the effective rows before the table changes. If `replace_if` reads many columns, pass a
+    looser test on fewer as `may_replace`; the scan, and with it the count of updates, then goes by that one.
     """
     if not keys:
         raise ValueError("A merge needs at least one key column")
@@ -70,7 +72,7 @@ def merge_into(
 
     with Scratch(table.spark) as scratch:
         effects, found = scratch.stage_and_measure(
-            _effects(table, incoming, keys, replace_if),
+            _effects(table, incoming, keys, may_replace or replace_if),
             months=collect_months("affected_month"),
             inserted=F.count_if("is_new"),
             updated=F.expr("count_if(NOT is_new AND month_no = 0)"),

@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 A query runs from the inputs to its result by itself. What it stores on the way goes to a new folder under
-`spark.checkpoint.dir`. To keep one store up to date from day to day, use `claimloom.plans.refresh` instead,
-and apply the operators to its tables.
+`spark.checkpoint.dir`, which it names in the log. To keep one store up to date from day to day, use
+`claimloom.plans.refresh` instead, and draw the reports of `claimloom.plans.reports` from it.
 
 Beside each module lies a `*_sql` module that states the same results in plain DuckDB SQL, for the tests.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,25 @@ MODULES = (loads, refreshes, changes, quality, exports, fraud, dashboard, report
 
 def all_queries() -> dict[str, Query]:
     """Every public function that a query module defines."""
+    return {name: query for module in MODULES for name, query in _queries_of(module).items()}
+
+
+def describe_queries() -> str:
+    """The name and purpose of every query, grouped by module."""
+    lines = []
+    for module in MODULES:
+        lines.append(f"\n{_first_line(module.__doc__)}")
+        lines += (f"  {name:<28} {_first_line(query.__doc__)}" for name, query in _queries_of(module).items())
+    return "\n".join(lines)
+
+
+def _queries_of(module: ModuleType) -> dict[str, Query]:
     return {
-        name: function
-        for module in MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def _first_line(docstring: str) -> str:
+    return docstring.splitlines()[0]

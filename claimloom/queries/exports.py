@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from claimloom.operators.conversion import ledger_totals, open_balances
 from claimloom.plans.export import SAMPLE_SEED, SAMPLE_SIZE, convert_export, write_feed_summary, write_feeds
 from claimloom.plans.refresh import run_layers
-from claimloom.queries.shared import new_store
+from claimloom.queries.shared import new_store, output_folder
 from claimloom.sources.feeds import write_feed
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.scratch import new_folder
 
 
 def claim_financials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +42,13 @@ def convert_export_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_claims(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """Write a repeatable extract of converted claims with their members and providers; return the claims."""
     feeds = convert_export(Inputs(spark, data_dir), size, seed)
-    write_feeds(feeds, new_folder(spark, "feeds"))
+    write_feeds(feeds, output_folder(spark, "feeds"))
     return feeds["claims"]
 
 
 def export_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the export to CSV feeds, load them through all layers, and return the gold cost table."""
-    feeds, folder = convert_export(Inputs(spark, data_dir)), new_folder(spark, "feeds")
+    feeds, folder = convert_export(Inputs(spark, data_dir)), output_folder(spark, "feeds")
     store = new_store(spark, write_feeds(feeds, folder))
     write_feed_summary(feeds, folder)
     run_layers(spark, store.settings)
@@ -58,5 +57,5 @@ def export_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _converted_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     feed = convert_export(Inputs(spark, data_dir))[name]
-    write_feed(feed, name, new_folder(spark, "feeds"))
+    write_feed(feed, name, output_folder(spark, "feeds"))
     return feed

@@ -25,7 +25,8 @@ def _posted(text: str, txn_type: str) -> str:
 
 
 def _through_csv(feed: str, rows: str) -> str:
-    values = (name if name.endswith("_amount") else f"nullif({name}, '') AS {name}" for name in FEED_VALUES[feed].split(", "))
+    names = FEED_VALUES[feed].split(", ")
+    values = (name if name.endswith("_amount") else f"nullif({name}, '') AS {name}" for name in names)
     return bronze_sql(feed, f"(SELECT {', '.join(values)}, '' AS source_file, now() AS received_at FROM ({rows}))")
 
 

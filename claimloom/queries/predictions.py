@@ -16,8 +16,8 @@ from claimloom.operators.costs import member_year_features
 from claimloom.operators.fraud_flags import is_flagged, with_evidence
 from claimloom.operators.fraud_rules import REPORT_RULES
 from claimloom.operators.ordering import rank_by_amount
-from claimloom.queries.shared import first_member_claims, screened_claims, valid_claims
-from claimloom.sources.scratch import new_folder, stage
+from claimloom.queries.shared import first_member_claims, output_folder, screened_claims, valid_claims
+from claimloom.sources.scratch import stage
 
 TRAINING_ENDS = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -25,7 +25,7 @@ TRAINING_ENDS = datetime(2026, 1, 1, tzinfo=UTC)
 def denial_risk_model(spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Learn from earlier settled claims which get denied, and score the later ones next to their outcome."""
     claims, is_past = denials.settled(valid_claims(spark, data_dir)), F.col("received_at") < training_ends
-    model = denials.train(claims.where(is_past), new_folder(spark, "denial-model"))
+    model = denials.train(claims.where(is_past), output_folder(spark, "denial-model"))
     scored = denials.score(model, claims.where(~is_past))
     return scored.select("claim_id", "received_at", "is_denied", "denial_probability")
 
@@ -34,7 +34,7 @@ def expected_payment_model(spark: SparkSession, data_dir: str, training_ends: da
     """Learn payment rates from earlier paid claims, and predict the pay of pending and later paid ones."""
     claims = first_member_claims(spark, data_dir).where("billed_amount > 0 AND claim_status IN ('PAID', 'PENDING')")
     is_known = (F.col("claim_status") == "PAID") & (F.col("ingested_at") < training_ends)
-    model = payments.train(claims.where(is_known), new_folder(spark, "payment-model"))
+    model = payments.train(claims.where(is_known), output_folder(spark, "payment-model"))
     scored = payments.score(model, claims.where(~is_known))
     return scored.select("claim_id", "claim_status", "billed_amount", "paid_amount", "expected_paid")
 
@@ -42,7 +42,7 @@ def expected_payment_model(spark: SparkSession, data_dir: str, training_ends: da
 def high_cost_member_model(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Score a year's members for a high-cost claim in the next, having learned from the year before."""
     years = stage(high_cost.with_outcome(member_year_features(valid_claims(spark, data_dir))))
-    model = high_cost.train(years.where(F.col("service_year") == year - 1), new_folder(spark, "member-model"))
+    model = high_cost.train(years.where(F.col("service_year") == year - 1), output_folder(spark, "member-model"))
     scored = high_cost.score(model, years.where(F.col("service_year") == year))
     return scored.select("member_id", "high_cost_next_year", "risk_score")
 
@@ -60,7 +60,7 @@ def monthly_paid_forecast(spark: SparkSession, data_dir: str, budget_year: int =
 
 def claim_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all claims that the three report rules pass by how unusual they are, with the reason."""
-    claims, folder = screened_claims(spark, data_dir, "diagnosis_code"), new_folder(spark, "anomaly-model")
+    claims, folder = screened_claims(spark, data_dir, "diagnosis_code"), output_folder(spark, "anomaly-model")
     AnomalyModel.train(claims).save(folder)
     missed = with_evidence(claims, REPORT_RULES).where(~is_flagged(REPORT_RULES)).select(claims.columns)
     scored = AnomalyModel.load(spark, folder).score(missed).withColumn("anomaly_score", F.round("anomaly_score", 2))

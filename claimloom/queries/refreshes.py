@@ -18,13 +18,12 @@ from claimloom.plans.history import FeedHistory
 from claimloom.plans.refresh import LOAD_AUDIT, run_daily_tasks, run_layers
 from claimloom.plans.silver import refresh_silver
 from claimloom.plans.upsert import split_deliveries, upsert_delivery
-from claimloom.queries.shared import deliveries, first_member_claims, latest_member_claims, new_store
+from claimloom.queries.shared import deliveries, first_member_claims, latest_member_claims, new_store, output_folder
 from claimloom.schemas import FEEDS, feed_schema
 from claimloom.session import small_frame
 from claimloom.settings import GateMode
 from claimloom.sources.feeds import FeedSource
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.scratch import new_folder
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Month, MonthlyTable, ReadOnlyTableError, Table
 
@@ -89,7 +88,7 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of enrolments, keyed by member and plan, in which a delivered row always wins."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "enrolments")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "enrolments")
     members = inputs.read("members")
     enrolments = MonthlyTable.by_arrival(spark, f"{folder}/rows", members.schema, "received_at")
     rejected = Table(spark, f"{folder}/rejected", members.schema)
@@ -113,7 +112,7 @@ def replace_month_partitions(
 def member_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the dated versions of every member, extended delivery by delivery."""
     inputs = Inputs(spark, data_dir)
-    history = FeedHistory(spark, new_folder(spark, "member-history"), "members")
+    history = FeedHistory(spark, output_folder(spark, "member-history"), "members")
     history.add(inputs.read("members"))
     for delivery in split_deliveries({"members": inputs.read("member_updates")}):
         history.add(delivery["members"])

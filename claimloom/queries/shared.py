@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,19 @@ from claimloom.sources.scratch import new_folder, stage
 from claimloom.sources.store import Store
 from claimloom.sources.tables import MonthlyTable, Table
 
+log = logging.getLogger(__name__)
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new place in the shared folder for something that a query stores. The log tells where it is."""
+    folder = new_folder(spark, label)
+    log.info("Writing %s to %s", label, folder)
+    return folder
+
 
 def new_store(spark: SparkSession, feeds: Mapping[str, FeedSource] | None = None) -> Store:
     """An empty store in the shared folder, whose gates only report."""
-    return Store(spark, Settings(new_folder(spark, "store"), feeds or {}, gate=GateMode.REPORT))
+    return Store(spark, Settings(output_folder(spark, "store"), feeds or {}, gate=GateMode.REPORT))
 
 
 def store_with(layer: str, name: str, rows: DataFrame) -> Store:
@@ -35,7 +45,7 @@ def store_with(layer: str, name: str, rows: DataFrame) -> Store:
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows as a table of their own, by claim month if they have one, and read them back."""
     kind = MonthlyTable if "claim_month" in rows.columns else Table
-    table = kind(rows.sparkSession, new_folder(rows.sparkSession, name), rows.schema)
+    table = kind(rows.sparkSession, output_folder(rows.sparkSession, name), rows.schema)
     table.append(rows)
     return table.read()
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.lineage import with_lineage
-from claimloom.queries.shared import first_member_claims, new_store, publish
+from claimloom.queries.shared import first_member_claims, new_store, output_folder, publish
 from claimloom.sources.feeds import parse_feed_lines
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.scratch import new_folder
 from claimloom.sources.tables import MonthlyTable, Table
 from claimloom.streaming import alerts, layers, monitor
 from claimloom.streaming.sinks import catch_up
@@ -23,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of each claim from one stream of claims and corrections."""
-    claims, folder = Inputs(spark, data_dir).stream("claims", "claim_updates"), new_folder(spark, "latest-claims")
+    claims, folder = Inputs(spark, data_dir).stream("claims", "claim_updates"), output_folder(spark, "latest-claims")
     table = MonthlyTable.by_arrival(spark, f"{folder}/rows", claims.schema, "received_at")
     catch_up(layers.keep_latest(claims, "claim_id", table, f"{folder}/checkpoint"))
     return table.read()
@@ -45,7 +44,7 @@ def stream_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repeat_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and revise repeat-claim alerts, also when the earlier claim arrives last."""
-    folder = new_folder(spark, "repeat-alerts")
+    folder = output_folder(spark, "repeat-alerts")
     table = MonthlyTable(spark, f"{folder}/rows", alerts.REPEAT_ALERTS)
     catch_up(alerts.watch_repeats(Inputs(spark, data_dir).stream("claims"), table, f"{folder}/checkpoint"))
     return table.read().drop("claim_month")
@@ -53,7 +52,7 @@ def stream_repeat_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_provider_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a provider's claims for one day reach ten, and escalate it at twenty."""
-    folder = new_folder(spark, "burst-alerts")
+    folder = output_folder(spark, "burst-alerts")
     table = MonthlyTable(spark, f"{folder}/rows", alerts.BURST_ALERTS)
     catch_up(alerts.watch_bursts(Inputs(spark, data_dir).stream("claims"), table, f"{folder}/checkpoint"))
     return table.read().drop("claim_month")
@@ -61,7 +60,7 @@ def stream_provider_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the backlog's specialty baselines, then screen newly delivered claims against them."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "amount-alerts")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "amount-alerts")
     baselines = publish(alerts.SCREENING_RULE.baselines(first_member_claims(spark, data_dir)), "baselines")
     table = Table(spark, f"{folder}/rows", alerts.AMOUNT_ALERTS)
     claims, providers = inputs.stream("claim_updates"), inputs.read("providers")
@@ -71,7 +70,7 @@ def stream_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faulty claims of each arrival day as claims come in."""
-    folder = new_folder(spark, "daily-faults")
+    folder = output_folder(spark, "daily-faults")
     table = Table(spark, f"{folder}/rows", monitor.DAILY_FAULTS)
     catch_up(monitor.watch_quality(Inputs(spark, data_dir).stream("claims"), table, f"{folder}/checkpoint"))
     return table.read()

@@ -5,7 +5,7 @@ A table that a stream writes belongs to that stream. Give streams a store of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.operators.aggregates import COST_GROUP, cost_subtotals, monthly_cost_from_subtotals
@@ -42,7 +42,10 @@ def keep_latest(landed: DataFrame, key: str, table: MonthlyTable, checkpoint: st
     """Keep one row per key: the one received last, whenever it shows up, and among those the greatest."""
     order = ["received_at", *(name for name in landed.columns if name not in (key, "received_at"))]
 
+    def is_not_older(stored: Column, incoming: Column) -> Column:
+        return incoming["received_at"] >= stored["received_at"]
+
     def upsert_batch(batch: DataFrame, _: int) -> None:
-        merge_into(table, latest_versions(batch, [key], order), [key], if_greater(order))
+        merge_into(table, latest_versions(batch, [key], order), [key], if_greater(order), may_replace=is_not_older)
 
     return for_each_batch(landed, upsert_batch, checkpoint)

@@ -22,7 +22,8 @@ def area_under_roc(labels, scores):
 
 def scored_and_simple(tables, result, sql):
     """The model's rows and the simple predictor's, after checking that they differ in the last column only."""
-    assert_matches_sql(result.select(result.columns[:-1]), tables.duck, f"SELECT {', '.join(result.columns[:-1])} FROM ({sql})")
+    copied = result.columns[:-1]
+    assert_matches_sql(result.select(copied), tables.duck, f"SELECT {', '.join(copied)} FROM ({sql})")
     return result.toArrow().to_pandas(), sql_table(tables.duck, sql).to_pandas()
 
 
