@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import lookup
 from claimloom.session import side_by_side
 
-# Log amounts are judged by a Student t distribution, whose heavy tails keep one factor from drowning the rest.
+# Log amounts are scored by a Student t distribution, whose heavy tails keep one factor from drowning the rest.
 _DEGREES_OF_FREEDOM = 4
 _IQR_PER_DEVIATION = 1.349
-# Rare procedures are judged as if this many further claims had varied by this much, and flat fees by the least.
+# Rare procedures are scored as if this many further claims had varied by this much, and flat fees by the least.
 _PRIOR_CLAIMS, _PRIOR_DEVIATION, _LEAST_DEVIATION = 2, 0.5, 0.05
 
 

@@ -35,7 +35,7 @@ def repeat_episodes(claims: DataFrame, max_gap_days: int = 6) -> DataFrame:
         .select(*service, day, F.max("start").over(by_day).alias("first_date"))
     )
     return (
-        lookup(counted, episode_days, [*service, "service_date"])
+        lookup(counted, stage(episode_days), [*service, "service_date"])
         .groupBy(*service, "first_date")
         .agg(
             F.max(day).alias("last_date"),

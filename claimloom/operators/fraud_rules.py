@@ -29,7 +29,7 @@ class Rule(ABC):
 
     @abstractmethod
     def evidence(self, claims: DataFrame) -> DataFrame:
-        """At most one row per value of `keys`, with the figures that the rule judges claims by."""
+        """At most one row per value of `keys`, with the figures that the rule goes by."""
 
     @abstractmethod
     def severity(self) -> Column:
@@ -145,7 +145,7 @@ class AmountRule(Rule):
         return moments.mean() + self.sigmas * moments.stddev(self.sample_stddev)
 
     def usable(self, baselines: DataFrame) -> DataFrame:
-        """The baselines that claims are judged against."""
+        """The baselines that claims are compared with."""
         if self.skips_unknown_specialty:
             baselines = baselines.dropna(subset=["provider_specialty"])
         return baselines.where("specialty_stddev > 0") if self.needs_spread else baselines

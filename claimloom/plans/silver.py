@@ -17,12 +17,12 @@ from claimloom.operators.enrich import member_claims
 from claimloom.operators.joins import lookup
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.output import Output
-from claimloom.plans.upsert import replace_keys, total_bytes
+from claimloom.plans.upsert import months_holding, replace_keys, total_bytes
 from claimloom.schemas import FEEDS
 from claimloom.session import at_once, side_by_side, small_frame
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
-from claimloom.sources.tables import Month, collect_months, in_months, month_set, months_in
+from claimloom.sources.tables import Month, collect_months, in_months, month_set
 
 
 def refresh_silver(store: Store) -> dict[str, Output]:
@@ -67,18 +67,28 @@ def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[
         claim_ids, measured = scratch.stage_and_measure(
             impacted_claims(claims, changed).select("claim_id"), size=total_bytes(["claim_id"])
         )
-        impacted = {**bronze, "claims": lookup(claims, claim_ids, ["claim_id"], "left_semi")}
-        former_months, (enriched, found) = at_once(
+        former_months, (enriched, new_months) = at_once(
             store.spark,
-            lambda: months_in(lookup(table.read(), claim_ids, ["claim_id"], "left_semi")),
-            lambda: scratch.stage_and_measure(member_claims(**impacted), months=collect_months("claim_month")),
+            lambda: months_holding(table, claim_ids),
+            lambda: _enrich_again(store, bronze, claim_ids, scratch),
         )
-        months = unfinished | former_months | month_set(found["months"])
+        months = unfinished | former_months | new_months
         _announce(store, months)
         replace_keys(table, claim_ids, enriched, months, measured["size"])
     return months
 
 
+def _enrich_again(
+    store: Store, bronze: Mapping[str, DataFrame], claim_ids: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, set[Month]]:
+    """The new member claims of the ids, and their months. Only bronze months that hold any are read in full."""
+    table = store.table("bronze", "claims")
+    claims = lookup(table.read(months_holding(table, claim_ids)), claim_ids, ["claim_id"], "left_semi")
+    enriched = member_claims(claims, bronze["members"], bronze["providers"])
+    staged, found = scratch.stage_and_measure(enriched, months=collect_months("claim_month"))
+    return staged, month_set(found["months"])
+
+
 def _refresh_metrics(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
     """Recompute the metrics of the months, or of all, and tell which rows of both tables are to be checked."""
     table = store.table("silver", "claim_quality_metrics")

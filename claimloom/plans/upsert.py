@@ -16,7 +16,7 @@ from claimloom.operators.joins import lookup, union_all
 from claimloom.operators.merge import Deliveries, ReplaceIf, always, match, replace_matches
 from claimloom.session import at_once
 from claimloom.sources.scratch import Scratch
-from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set
+from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set, months_in
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -104,6 +104,11 @@ def upsert_delivery(table: MonthlyTable, delivery: Deliveries, rejected: Table)
     return counts
 
 
+def months_holding(table: MonthlyTable, keys: DataFrame) -> set[Month]:
+    """The months in which the table has rows of the keys, found by a scan of the key columns alone."""
+    return months_in(lookup(table.read_with_month(), keys, keys.columns, "left_semi"), table.month_column)
+
+
 def replace_keys(
     table: MonthlyTable, keys: DataFrame, rows: DataFrame, months: Collection[Month], key_bytes: int | None = None
 ) -> None:

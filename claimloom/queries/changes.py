@@ -40,7 +40,7 @@ def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which the first load's gold lags behind the latest silver, judged by times alone."""
+    """The months in which the first load's gold lags behind the latest silver, going by times alone."""
     gold = monthly_cost_by_plan_state(first_member_claims(spark, data_dir))
     return changes.stale_months(latest_member_claims(spark, data_dir), gold).dropna(subset=["claim_month"])
 

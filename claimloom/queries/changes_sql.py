@@ -42,7 +42,7 @@ def _delivery_outcomes(feed: str) -> str:
             ) AS held
             FROM delivered d LEFT JOIN backlog b ON b.id = d.id
         ),
-        judged AS (
+        outcomes AS (
             SELECT received_at, copies, CASE
                 WHEN id IS NULL THEN 'keyless'
                 WHEN versions > 1 THEN 'rejected'
@@ -58,7 +58,7 @@ def _delivery_outcomes(feed: str) -> str:
                {rows_where("outcome = 'inserted'")} AS inserted_keys,
                {rows_where("outcome = 'updated'")} AS updated_keys,
                {rows_where("outcome = 'unchanged'")} AS unchanged_keys
-        FROM judged GROUP BY received_at
+        FROM outcomes GROUP BY received_at
     )"""
 
 

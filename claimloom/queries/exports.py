@@ -9,6 +9,7 @@ from claimloom.operators.conversion import ledger_totals, open_balances
 from claimloom.plans.export import SAMPLE_SEED, SAMPLE_SIZE, convert_export, write_feed_summary, write_feeds
 from claimloom.plans.refresh import run_layers
 from claimloom.queries.shared import new_store, output_folder
+from claimloom.session import at_once
 from claimloom.sources.feeds import write_feed
 from claimloom.sources.inputs import Inputs
 
@@ -50,8 +51,7 @@ def export_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the export to CSV feeds, load them through all layers, and return the gold cost table."""
     feeds, folder = convert_export(Inputs(spark, data_dir)), output_folder(spark, "feeds")
     store = new_store(spark, write_feeds(feeds, folder))
-    write_feed_summary(feeds, folder)
-    run_layers(spark, store.settings)
+    at_once(spark, lambda: write_feed_summary(feeds, folder), lambda: run_layers(spark, store.settings))
     return store.table("gold", "monthly_cost_by_plan_state").read()
 
 

@@ -72,8 +72,9 @@ def scheduled_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh at its two most awkward points, resume it, and return control totals.
 
-    Making a table read-only stops the run just before that table: once between member claims and their
-    metrics, and once between the two gold tables. Each restart knows only what the store holds.
+    Bronze catches up on all deliveries in one run, which equals merging them one by one. Making a table
+    read-only then stops a run just before that table: once between member claims and their metrics, and once
+    between the two gold tables. Each restart knows only what the store holds.
     """
     store = _loaded_store(spark, data_dir)
     settings = replace(store.settings, gate=GateMode.OFF)

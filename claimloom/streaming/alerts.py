@@ -96,9 +96,9 @@ def screen_amounts(
     """Append an alert for each arriving claim and specialty of its provider whose fixed baseline it exceeds."""
     specialties = clean_providers(providers).selectExpr("provider_id", "specialty AS provider_specialty")
     limits = lookup(specialties.distinct(), rule.usable(baselines), rule.keys)
-    judged = lookup(clean_claims(claims), limits, ["provider_id"])
-    judged = judged.withColumns({"z_score": rule.z_score(), "severity": rule.severity()})
-    return append_to(judged.where("severity IS NOT NULL"), alerts, checkpoint)
+    screened = lookup(clean_claims(claims), limits, ["provider_id"])
+    screened = screened.withColumns({"z_score": rule.z_score(), "severity": rule.severity()})
+    return append_to(screened.where("severity IS NOT NULL"), alerts, checkpoint)
 
 
 def _dated_claims(landed: DataFrame) -> DataFrame:

@@ -103,6 +103,16 @@ def test_nothing_is_written_when_rows_are_only_sent_again(spark, loaded, tmp_pat
     assert files_under(tmp_path) == before
 
 
+def test_a_new_member_without_claims_leaves_no_month_pending(spark, loaded, tmp_path):
+    store = copy_of(loaded, tmp_path / "store")
+    refresh_bronze(store, landed(spark, members=[member("without claims", received_at=day(9))]))
+    before = files_under(store.settings.folder("silver"))
+    refresh_silver(store)
+    assert files_under(store.settings.folder("silver")) == before
+    assert store.changed_ids("members").is_empty()
+    assert store.pending_months.read() == set()
+
+
 @pytest.mark.parametrize("stop_before", ["member_claims", "claim_quality_metrics", *GOLD_AGGREGATES])
 def test_a_stopped_run_is_recorded_and_made_up_for(spark, delivered, tmp_path, stop_before):
     store = copy_of(delivered, tmp_path / "store")
