@@ -44,18 +44,18 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        files, folder = file_system(self._spark, self._folder)
+        files, folder = file_system(self._spark, self.folder)
         files.delete(folder, True)
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute the rows once and return the stored copy."""
-        return _written(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written(frame, f"{self.folder}/{uuid.uuid4().hex}")
 
     def stage_and_measure(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Stage the rows, and evaluate the named aggregates over them during the same pass."""
