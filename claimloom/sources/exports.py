@@ -27,7 +27,10 @@ OPTIONAL_COLUMNS = ("status1", "outstanding1", "outstandingp", "notes")
 
 @dataclass(frozen=True)
 class CsvExport:
-    """Reads the export tables from a folder of CSV files, picking their columns by header."""
+    """Reads the export tables from a folder of CSV files, picking their columns by header.
+
+    Quoted fields may hold line breaks, so one task reads a file. Deliver a large table as a folder of that name.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,7 +38,8 @@ class CsvExport:
     def read(self, name: str) -> DataFrame:
         """One export table. The ledger's `row_no` is not a number here, but sorts in the order of the file."""
         declared = input_schema(name)
-        rows = self.spark.read.options(header="true", **CSV_DIALECT).csv(f"{self.folder}/{FILE_NAMES[name]}")
+        reader = self.spark.read.options(header="true", multiLine="true", **CSV_DIALECT)
+        rows = reader.csv(f"{self.folder}/{FILE_NAMES[name]}")
         headers = {header.lower() for header in rows.columns}
         return rows.select(*(_value(column, headers).alias(column.name) for column in declared))
 

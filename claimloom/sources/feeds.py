@@ -5,14 +5,14 @@ Every reader returns *landed* rows: the feed's declared columns, then `source_fi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from claimloom.functions.text import is_blank, parse_double
 from claimloom.schemas import LANDING, NUMBER, TEXT, feed_schema, schema
@@ -20,17 +20,25 @@ from claimloom.schemas import LANDING, NUMBER, TEXT, feed_schema, schema
 # RFC 4180: a quote inside a quoted field is doubled, a backslash means nothing, and spaces are data.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Spark's CSV parser fails the job on a line with more fields than this.
-_PARSER_FIELD_LIMIT = 20_480
-_ONE_FIELD = r'(?:"[^"]*+")*+[^,]*+,?+'
+# A field and its comma. A quote that does not enclose the whole field is ordinary text.
+_FIELD = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
+
+# Options with which Spark hands over each line after the header as it is: separator and quote are Unicode
+# non-characters, and only the multi-line reader keeps lines of nothing but control characters.
+_WHOLE_LINES = dict(CSV_DIALECT, sep="\ufffe", quote="\uffff", escape="\uffff", multiLine="true", lineSep="\n")
+# Options that pick or decode files. Any other option describes a CSV dialect.
+_FILE_OPTIONS = frozenset(
+    """encoding pathglobfilter recursivefilelookup modifiedbefore modifiedafter ignorecorruptfiles ignoremissingfiles
+    maxfilespertrigger maxbytespertrigger latestfirst maxfileage""".split()
+)
 
 
 @dataclass(frozen=True)
 class FeedSource:
     """Where the files of a feed lie and how to read them.
 
-    CSV files have a header and bind by position; the option `enforceSchema = "false"` makes a reordered
-    header an error. Lines of nothing but white space are skipped.
+    CSV files have a header and are read line by line, one task to a file, by the rules of `parse_feed_lines`.
+    With options for another dialect, such as `sep`, `multiLine` or `enforceSchema`, Spark's CSV parser reads them.
 
     Attributes:
         path: A file, folder or pattern, or a list of them.
@@ -68,16 +76,7 @@ def parse_feed_lines(lines: DataFrame, name: str) -> DataFrame:
     The header and blank lines are skipped. Every other line gives a row: missing fields and unreadable
     amounts are null, and surplus fields are ignored.
     """
-    declared = feed_schema(name)
-    line = F.col("line_text")
-    declared_fields = F.regexp_extract(line, f"^(?:{_ONE_FIELD}){{{len(declared)}}}", 0)
-    parsable = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, line).otherwise(declared_fields)
-    return (
-        lines.where((F.col("line_no") != 1) & ~is_blank(line))
-        .select(F.from_csv(parsable, _as_text(declared).simpleString(), CSV_DIALECT).alias("fields"), "*")
-        .select("fields.*", *LANDING.names)
-        .select(*_from_text(declared), *LANDING.names)
-    )
+    return _parsed(lines.where(F.col("line_no") != 1), feed_schema(name), LANDING.names)
 
 
 def write_feed(frame: DataFrame, name: str, folder: str) -> FeedSource:
@@ -93,27 +92,44 @@ def write_feed(frame: DataFrame, name: str, folder: str) -> FeedSource:
 def _load(
     reader: DataFrameReader | DataStreamReader, name: str, source: FeedSource, received_at: Column
 ) -> DataFrame:
-    declared = feed_schema(name)
-    if source.format == "csv":
-        stored, values = _as_text(declared), _from_text(declared)
-        reader = reader.options(header="true", **CSV_DIALECT)
-    else:
-        stored, values = declared, declared.names
+    declared, landing = feed_schema(name), []
     if source.landed:
-        stored, landing = schema(stored, LANDING), LANDING.names
+        declared = schema(declared, LANDING)
     else:
         arrival = F.col("_metadata.file_modification_time") if source.new_files_only else received_at
         landing = [F.col("_metadata.file_path").alias("source_file"), arrival.alias("received_at")]
-    files = reader.format(source.format).schema(stored).options(**source.options).load(source.path)
-    return files.select(*values, *landing)
 
+    def files(stored: StructType, **defaults: str) -> DataFrame:
+        return reader.options(**defaults).options(**source.options).load(source.path, source.format, stored)
+
+    if source.format != "csv":
+        return files(declared).select(*declared.names, *landing)
+    if _FILE_OPTIONS.issuperset(map(str.lower, source.options)):
+        lines = files(schema(line_text=TEXT), header="true", **_WHOLE_LINES)
+        lines = lines.select(F.regexp_replace("line_text", r"\r\z", "").alias("line_text"), *landing)
+        return _parsed(lines, declared, lines.columns[1:])
+    as_text = files(schema(**dict.fromkeys(declared.names, TEXT)), header="true", **CSV_DIALECT)
+    return as_text.select(*_from_text(declared), *landing)
 
-def _as_text(declared: StructType) -> StructType:
-    return schema(**dict.fromkeys(declared.names, TEXT))
+
+def _parsed(lines: DataFrame, declared: StructType, carried: Sequence[str]) -> DataFrame:
+    def value(position: int) -> Column:
+        field = F.get("fields", position)
+        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD))
+    return (
+        lines.where(~is_blank("line_text"))
+        .select(fields.alias("fields"), *carried)
+        .select(*(value(position).alias(name) for position, name in enumerate(declared.names)), *carried)
+        .select(*_from_text(declared), *carried)
+    )
 
 
 def _from_text(declared: StructType) -> list[Column]:
-    return [
-        parse_double(column.name).alias(column.name) if column.dataType == NUMBER else F.col(column.name)
-        for column in declared
-    ]
+    def typed(column: StructField) -> Column:
+        return parse_double(column.name) if column.dataType == NUMBER else F.col(column.name).try_cast(column.dataType)
+
+    return [typed(column).alias(column.name) for column in declared]

@@ -20,13 +20,14 @@ from tests.comparing import assert_matches_sql, tuples, values
 def test_a_csv_export_is_read_by_header_and_in_file_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1024"})
     charges = [f"{number},E1,CHARGE,0.01,0,{'' if number < 90 else 999 - number}" for number in range(400)]
-    # A made-up export.
+    # A made-up export. Its payment has a note of two lines before the amount.
+    payment = '"paid\nlate",E1,PAYMENT,,9,'
     files = {
         "claims.csv": [
             "Id,PATIENTID,PROVIDERID,DEPARTMENTID,DIAGNOSIS1,SERVICEDATE,STATUS1,OUTSTANDINGP",
             "E1,A1,D1,7,,2025-03-01T10:00:00Z,CLOSED,0.01",
         ],
-        "claims_transactions.csv": ["ID,CLAIMID,TYPE,AMOUNT,PAYMENTS,PROCEDURECODE", *charges, "x,E1,PAYMENT,,9,"],
+        "claims_transactions.csv": ["NOTES,CLAIMID,TYPE,AMOUNT,PAYMENTS,PROCEDURECODE", *charges, payment],
         "patients.csv": ["Id,BIRTHDATE,FIRST,LAST,GENDER,CITY", "A1,1980-01-02,,Test,x,", "A2,,No,Claims,F,"],
         "providers.csv": ["Id,NAME,SPECIALITY,CITY,STATE", "D1,,OB/GYN,Hillview,texas"],
     }
