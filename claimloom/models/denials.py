@@ -29,7 +29,7 @@ def train(settled_claims: DataFrame, folder: str) -> PipelineModel:
     return fit_ridge(
         examples,
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(family="binomial", standardization=False, maxIter=30, tol=1e-4),
+        LogisticRegression(family="binomial", standardization=False, tol=1e-4),
         penalty=5,
         neutral_examples=[{"label": 0.0, "weight": 1}, {"label": 1.0, "weight": 1}],
         folder=folder,

@@ -37,7 +37,7 @@ def train(labelled_years: DataFrame, folder: str) -> PipelineModel:
     return fit_ridge(
         _with_features(labelled_years).select(*FEATURES, label, F.lit(1).alias("weight")),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(family="binomial", maxIter=30, tol=1e-4),
+        LogisticRegression(family="binomial", tol=1e-4),
         penalty=10,
         neutral_examples=[{**inactive, "label": outcome, "weight": 1} for outcome in (0.0, 1.0)],
         folder=folder,

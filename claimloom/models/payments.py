@@ -31,7 +31,7 @@ def train(paid_claims: DataFrame, folder: str) -> PipelineModel:
     return fit_ridge(
         examples,
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
-        LinearRegression(standardization=False, maxIter=30, tol=1e-4),
+        LinearRegression(standardization=False, tol=1e-4),
         penalty=0.2,
         neutral_examples=[{"label": 0.0, "weight": 1}],
         folder=folder,

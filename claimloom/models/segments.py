@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import money
+from claimloom.models.training import fit_to_tolerance
 from claimloom.operators.enrich import is_denied
 from claimloom.sources.scratch import stage
 
@@ -40,6 +40,6 @@ def segment_providers(profiles: DataFrame, segments: int = 6, seed: int = 7) ->
         VectorAssembler(inputCols=FEATURES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         # The default solver fails when there are fewer distinct points than segments.
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment"),
+        KMeans(k=segments, seed=seed, tol=1e-4, solver="row", predictionCol="segment"),
     ]
-    return Pipeline(stages=steps).fit(points).transform(points).select(*profiles.columns, "segment")
+    return fit_to_tolerance(steps, points).transform(points).select(*profiles.columns, "segment")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import warnings
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,9 +18,30 @@ from pyspark.sql import functions as F
 from claimloom.session import small_frame
 from claimloom.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # Codes and ids are hashed into this many weights, so a model's size does not depend on how many there are.
 HASHED_FEATURES = 2**16
 
+# Fits run until they meet their tolerance. This only ends one that never would.
+MAX_ITERATIONS = 5_000
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """A fit was stopped before it met its tolerance."""
+
+
+def fit_to_tolerance(steps: Sequence[Transformer | Estimator], rows: DataFrame) -> PipelineModel:
+    """Fit a pipeline whose last step iterates, and warn if that one does not converge."""
+    *preparing, last = steps
+    model = Pipeline(stages=[*preparing, last.copy({last.maxIter: MAX_ITERATIONS})]).fit(rows)
+    summary = model.stages[-1].summary
+    iterations = summary.numIter if isinstance(last, KMeans) else summary.totalIterations
+    log.info("%s took %d iterations", type(last).__name__, iterations)
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"{type(last).__name__} did not converge in {iterations} iterations", ConvergenceWarning, 2)
+    return model
+
 
 def fit_ridge(
     examples: DataFrame,
@@ -40,7 +64,7 @@ def fit_ridge(
         neutral = small_frame(spark, neutral_examples, examples.schema.toNullable())
         staged, found = scratch.stage_and_measure(examples.union(neutral), rows=F.sum("weight"))
         settings = {estimator.weightCol: "weight", estimator.regParam: penalty / found["rows"]}
-        Pipeline(stages=[features, estimator.copy(settings)]).fit(staged).save(folder)
+        fit_to_tolerance([features, estimator.copy(settings)], staged).save(folder)
     return PipelineModel.load(folder)
 
 

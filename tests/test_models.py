@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from claimloom.models import denials, payments
+from claimloom.models import denials, payments, training
 from claimloom.models.segments import billing_profiles, segment_providers
 from claimloom.queries import predictions, predictions_sql
 from tests.comparing import assert_matches_sql, sql_table, tuples, values
 from tests.rows import claim, cleaned, enriched, provider, write_inputs
 
+pytestmark = pytest.mark.filterwarnings("error::claimloom.models.training.ConvergenceWarning")
+
 
 def area_under_roc(labels, scores):
     positives, negatives = labels.sum(), (~labels).sum()
@@ -118,3 +120,10 @@ def test_planted_anomalies_that_no_rule_flags_rank_first(spark, tmp_path):
     assert ranked.count() == len(claims) - 1
     top = tuples(ranked.where("anomaly_rank <= 3"), "claim_id", "main_reason")
     assert top == [(reason, reason) for reason in ("amount", "diagnosis", "procedure")]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 1)
+    rows = [claim(provider_id=f"P{n % 7}", claim_status="DENIED" if n % 7 < n % 5 else "PAID") for n in range(200)]
+    with pytest.warns(training.ConvergenceWarning, match="LogisticRegression"):
+        denials.train(denials.settled(cleaned(spark, rows)), str(tmp_path / "model"))
