@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import ColumnOrName
 from claimloom.functions.money import cents
 from claimloom.operators.joins import lookup
+from claimloom.sources.scratch import stage
 
+TOP_ROWS_IN_ONE_TASK = 10_000
+
+_PLACE_BITS = 33
 _BAND_BITS = 16
 _SECONDS_PER_SLICE = 3_600
 
@@ -54,8 +58,24 @@ def rank_by_amount(rows: DataFrame, amount: str, rank: str) -> DataFrame:
     return lookup(rows, ranks, ["_cents"]).drop("_cents")
 
 
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], position: str, keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """All rows, numbered from 1 in a new first column. Each range of the order is sorted by a task of its own.
+
+    The sorted rows are staged by `keep`, so that a retried task cannot number them differently.
+    """
+    placed = keep(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", _PLACE_BITS))
+    offsets = running_totals(placed.groupBy("_range").agg(F.count("*").alias("_rows")), "_range", ["_rows"])
+    number = F.col("_rows_before") + F.col("_place") % (1 << _PLACE_BITS) + 1
+    return lookup(placed, keep(offsets), ["_range"]).select(number.alias(position), *rows.columns)
+
+
 def numbered_top(rows: DataFrame, order: Sequence[ColumnOrName], size: int, position: str) -> DataFrame:
-    """The first `size` rows, numbered from 1 in a new first column. Each task keeps only its best rows."""
+    """The first `size` rows of `numbered`. For a few, each task keeps only its best rows and one task merges them."""
+    if size > TOP_ROWS_IN_ONE_TASK:
+        return numbered(rows, order, position).where(F.col(position) <= size)
     number = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(size).select(number.alias(position), "*")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.operators.ordering import numbered_top
+
 _RANDOM_BITS = 52
 
 
@@ -23,18 +25,14 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     groups = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     groups = groups.withColumn("_content", F.to_json(F.struct(*rows.columns)))
     # A group whose earliest copy is not among the first `size` cannot contribute any copy.
-    contenders = groups.orderBy(_gap(seed, F.lit(1)), "_content").limit(size)
+    contenders = numbered_top(groups, [_gap(seed, F.lit(1)), "_content"], size, "_rank")
 
-    copy_numbers = F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))
+    # The groups before a contender take one place each, at least.
+    copy_numbers = F.sequence(F.lit(1), F.least("_copies", size + 1 - F.col("_rank")).cast("int"))
     waiting_time = F.sum(_gap(seed, F.col("_copy"))).over(Window.partitionBy("_content").orderBy("_copy"))
-    return (
-        contenders.repartition("_content")
-        .withColumn("_copy", F.explode(copy_numbers))
-        .withColumn("_waiting_time", waiting_time)
-        .orderBy("_waiting_time", "_content")
-        .limit(size)
-        .select(rows.columns)
-    )
+    copies = contenders.repartition("_content").withColumn("_copy", F.explode(copy_numbers))
+    timed = copies.withColumn("_waiting_time", waiting_time).drop("_rank")
+    return numbered_top(timed, ["_waiting_time", "_content"], size, "_rank").select(rows.columns)
 
 
 def _gap(seed: int, copy: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from claimloom.operators.ordering import rank_by_amount, with_next, with_previous
+from claimloom.operators.ordering import numbered, rank_by_amount, with_next, with_previous
 from claimloom.schemas import COUNT, NUMBER, TEXT, TIME, schema
 from claimloom.session import small_frame
 from tests.comparing import tuples
@@ -36,3 +36,10 @@ def test_neighbours_within_and_across_hours(spark):
     assert tuples(events, "key", "minute", "previous", "next") == [
         (key, *around) for key, own in minutes.items() for around in zip(own, [None, *own], [*own[1:], None])
     ]
+
+
+def test_rows_are_numbered_across_many_sorted_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(1_000).selectExpr("id * 37 % 101 AS value")
+    expected = sorted((number * 37 % 101 for number in range(1_000)), reverse=True)
+    assert tuples(numbered(rows, [F.desc("value")], "position")) == list(enumerate(expected, start=1))
