@@ -7,7 +7,10 @@ tiny spread instead of none. Exact sums have neither problem, and amounts can be
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +31,12 @@ class Moments:
 
     @classmethod
     def aggregate(cls, cents: Column, copies: Column | None = None) -> Moments:
-        """Aggregate the non-null amounts, each occurring `copies` times (once by default)."""
+        """Aggregate the non-null amounts, each occurring `copies` times (once by default).
+
+        Without `copies`, sums that overflow are null.
+        """
         if copies is None:
-            return cls(F.count(cents), F.sum(cents), F.sum(_product(cents, cents)))
+            return cls(F.count(cents), F.try_sum(cents), F.try_sum(_product(cents, cents)))
         return cls(F.sum(copies), F.sum(cents * copies), F.sum(_product(cents * copies, cents)))
 
     @classmethod
@@ -55,14 +61,61 @@ class Moments:
 
     def stddev(self, sample: bool = False) -> Column:
         """The population or sample standard deviation in dollars; null without enough amounts."""
-        count = F.nullifzero(self.count)
-        remainder = self.total % count
-        whole_mean = F.call_function("div", self.total, count)
-        # Squared distances from the whole part of the mean are exact, which avoids cancellation.
-        around_whole_mean = (self.squares - _product(whole_mean, self.total + remainder)).cast("double")
-        around_mean = around_whole_mean - remainder / count * remainder
+        count, (_, remainder, around_whole_mean) = F.nullifzero(self.count), self._around_whole_mean()
+        around_mean = around_whole_mean.cast("double") - remainder / count * remainder
         return dollars(F.sqrt(F.try_divide(around_mean, count - 1 if sample else count)))
 
+    def threshold(self, sigmas: float, sample: bool = False) -> Column:
+        """The mean plus `sigmas` deviations in dollars. Every amount compares with it as with the exact value.
+
+        Rounding can only misplace the nearest whole cent. Integers decide on which side that one lies, and the
+        result is moved by its last digit if need be.
+        """
+
+        def mended(rough: Column) -> Column:
+            nearest = F.rint(rough * 100)
+            side, amount = self._side(nearest.try_cast("long"), Fraction(str(sigmas)) ** 2, sample), dollars(nearest)
+            by_side = F.array(F.greatest(rough, just_above(amount)), amount, F.least(rough, just_below(amount)))
+            return F.coalesce(F.get(by_side, side + 1), rough)
+
+        return F.transform(F.array(self.mean() + sigmas * self.stddev(sample)), mended)[0]
+
+    def _around_whole_mean(self) -> tuple[Column, Column, Column]:
+        """The whole part of the mean, the total's remainder, and the squared distances from that part, all exact."""
+        count = F.nullifzero(self.count)
+        whole_mean, remainder = F.call_function("div", self.total, count), self.total % count
+        return whole_mean, remainder, self.squares - _product(whole_mean, F.try_add(self.total, remainder))
+
+    def _side(self, cents: Column, sigmas_squared: Fraction, sample: bool) -> Column:
+        """-1, 0 or 1 as an amount lies below, on or above the threshold; null if 38 digits do not suffice.
+
+        With n amounts and d = n * x - total, it is the sign of (n or n - 1) * d^2 - k^2 * n * (n * squares - total^2),
+        arranged so that the large terms cancel before they are multiplied by n.
+        """
+        whole_mean, remainder, squares = self._around_whole_mean()
+        top, bottom = F.lit(sigmas_squared.numerator), F.lit(sigmas_squared.denominator)
+        distance = F.try_subtract(_wide_product(self.count, F.try_subtract(cents, whole_mean)), remainder)
+        spread = F.try_subtract(_wide_product(self.count, squares), _wide_product(remainder, remainder))
+        own = _wide_product(bottom, distance, distance)
+        excess = F.try_subtract(own, _wide_product(top, spread))
+        if sample:
+            excess = F.try_subtract(_wide_product(self.count, excess), own)
+        return F.when(distance < 0, -1).otherwise(F.signum(excess).cast("int"))
+
+
+def just_above(value: Column) -> Column:
+    """A double that is greater by its last digit."""
+    return value + F.abs(value) * sys.float_info.epsilon + sys.float_info.min
+
+
+def just_below(value: Column) -> Column:
+    """A double that is smaller by its last digit."""
+    return -just_above(-value)
+
 
 def _product(left: Column, right: Column) -> Column:
     return left.cast(_NARROW) * right.cast(_NARROW)
+
+
+def _wide_product(*factors: Column) -> Column:
+    return reduce(F.try_multiply, (factor.cast(_WIDE) for factor in factors))

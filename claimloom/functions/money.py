@@ -3,6 +3,9 @@
 Amounts are stored as doubles that hold whole cents. Adding doubles depends on the order of the rows, so
 all sums run on 64-bit integer cents and turn back into dollars last. That is exact, the same for any
 partitioning, and several times faster than decimal sums.
+
+A feed may also state an absurd amount, whose cents no integer holds. Totals, means and differences therefore split
+off the multiples of about a billion dollars, which doubles add exactly, and take only the rest in cents.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import ColumnOrName, as_column
 
 _WHOLE = "decimal(19, 0)"
+_BULK_UNIT = 2.0**30
 
 
 def cents(amount: ColumnOrName) -> Column:
@@ -26,9 +30,14 @@ def dollars(amount_in_cents: ColumnOrName) -> Column:
 
 
 def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 0) -> Column:
-    """Divide two integers and round halves away from zero. A zero denominator gives null."""
-    quotient = F.try_divide(as_column(numerator).cast(_WHOLE), as_column(denominator).cast(_WHOLE))
-    return F.round(quotient, places).cast("double")
+    """Divide two whole numbers and round halves away from zero. A zero denominator gives null."""
+    quotient = F.try_divide(as_column(numerator).try_cast(_WHOLE), as_column(denominator).try_cast(_WHOLE))
+    return F.coalesce(F.round(quotient, places).cast("double"), F.round(F.try_divide(numerator, denominator), places))
+
+
+def difference(amount: ColumnOrName, less: ColumnOrName) -> Column:
+    """One amount minus another, exact to the cent."""
+    return _bulk(amount) - _bulk(less) + dollars(cents(_rest(amount)) - cents(_rest(less)))
 
 
 def total_cents(amount: ColumnOrName) -> Column:
@@ -38,19 +47,29 @@ def total_cents(amount: ColumnOrName) -> Column:
 
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum in dollars, null if there is no amount."""
-    return dollars(F.sum(cents(amount)))
+    return F.sum(_bulk(amount)) + dollars(F.sum(cents(_rest(amount))))
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum in dollars, 0 if there is no amount."""
-    return dollars(total_cents(amount))
+    return F.coalesce(total(amount), F.lit(0.0))
 
 
-def mean(amount: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null amounts, rounded to cents with halves away from zero."""
-    return dollars(rounded_quotient(F.sum(cents(amount)), F.count(amount)))
+def mean(amount: ColumnOrName, count: Column | None = None) -> Column:
+    """Aggregate: the sum over the `count`, by default of non-null amounts, in cents with halves away from zero."""
+    in_cents = F.sum(_bulk(amount)) * 100 + F.sum(cents(_rest(amount)))
+    return dollars(rounded_quotient(in_cents, F.count(amount) if count is None else count))
 
 
 def paid_to_billed_ratio(paid: ColumnOrName, billed: ColumnOrName) -> Column:
     """Paid over billed dollars at four places; 0 if nothing was billed and null if that is unknown."""
-    return F.when(as_column(billed) == 0, 0.0).otherwise(rounded_quotient(cents(paid), cents(billed), 4))
+    paid_cents, billed_cents = (F.rint(as_column(amount) * 100) for amount in (paid, billed))
+    return F.when(as_column(billed) == 0, 0.0).otherwise(rounded_quotient(paid_cents, billed_cents, 4))
+
+
+def _bulk(amount: ColumnOrName) -> Column:
+    return F.rint(as_column(amount) / _BULK_UNIT) * _BULK_UNIT
+
+
+def _rest(amount: ColumnOrName) -> Column:
+    return as_column(amount) - _bulk(amount)

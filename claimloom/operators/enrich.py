@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_of, parse_date
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.money import difference
 from claimloom.functions.text import capitalized_words, upper_code
 from claimloom.operators.joins import lookup
 from claimloom.schemas import MEMBER_CLAIMS
@@ -93,7 +93,7 @@ def member_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -
     with_members = lookup(clean_claims(claims), member_attributes, ["member_id"], "left")
     with_both = lookup(with_members, provider_attributes, ["provider_id"], "left")
     measures = {
-        "patient_responsibility": dollars(cents("billed_amount") - cents("paid_amount")),
+        "patient_responsibility": difference("billed_amount", "paid_amount"),
         "is_high_cost_claim": is_high_cost(),
         "last_touched_at": F.greatest("ingested_at", "member_ingested_at", "provider_ingested_at"),
     }

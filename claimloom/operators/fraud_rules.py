@@ -14,8 +14,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.moments import Moments
-from claimloom.functions.money import cents
+from claimloom.functions.moments import Moments, just_below
 from claimloom.operators.enrich import is_denied
 
 
@@ -127,10 +126,31 @@ class AmountRule(Rule):
     critical_level: str = "critical"
 
     def baselines(self, claims: DataFrame) -> DataFrame:
-        """The mean, deviation and threshold of every specialty, unrounded."""
+        """The mean, deviation and both thresholds of every specialty, unrounded.
+
+        A specialty with an amount too absurd for exact sums gets them in floating point.
+        """
         counted = claims.where("billed_amount > 0") if self.positive_only else claims
-        sums = counted.groupBy(*self.keys).agg(Moments.aggregate(cents("billed_amount")).pack().alias("sums"))
-        return sums.select(*self.keys, *self.baseline_columns(Moments.unpack(F.col("sums"))))
+        in_cents = F.rint(F.col("billed_amount") * 100).try_cast("long")
+        is_exact = F.count(in_cents) == F.count("billed_amount")
+        deviation = F.stddev_samp if self.sample_stddev else F.stddev_pop
+        sums = counted.groupBy(*self.keys).agg(
+            F.when(is_exact, Moments.aggregate(in_cents).pack()).alias("sums"),
+            F.avg("billed_amount").alias("mean"),
+            deviation("billed_amount").alias("deviation"),
+        )
+        moments = Moments.unpack(F.col("sums"))
+
+        def limit(sigmas: float) -> Column:
+            return F.coalesce(moments.threshold(sigmas, self.sample_stddev), sums["mean"] + sigmas * sums["deviation"])
+
+        return sums.select(
+            *self.keys,
+            F.coalesce(moments.mean(), "mean").alias("specialty_avg"),
+            F.coalesce(moments.stddev(self.sample_stddev), "deviation").alias("specialty_stddev"),
+            limit(self.sigmas).alias("threshold_3sigma"),
+            limit(self.critical_sigmas).alias("critical_threshold"),
+        )
 
     def baseline_columns(self, moments: Moments) -> list[Column]:
         """The three figures of a baseline."""
@@ -142,7 +162,7 @@ class AmountRule(Rule):
 
     def threshold(self, moments: Moments) -> Column:
         """The billed amount from which a claim stands out among amounts with these moments."""
-        return moments.mean() + self.sigmas * moments.stddev(self.sample_stddev)
+        return moments.threshold(self.sigmas, self.sample_stddev)
 
     def usable(self, baselines: DataFrame) -> DataFrame:
         """The baselines that claims are compared with."""
@@ -155,14 +175,24 @@ class AmountRule(Rule):
 
     def severity(self) -> Column:
         billed, threshold = F.col("billed_amount"), F.col("threshold_3sigma")
-        extreme = billed >= F.col("specialty_avg") + self.critical_sigmas * F.col("specialty_stddev")
+        extreme = billed >= F.col("critical_threshold")
         flagged = billed > threshold if self.strictly_above else billed >= threshold
         return F.when(flagged, F.when(extreme, self.critical_level).otherwise(self.level))
 
-    @staticmethod
-    def z_score() -> Column:
-        """By how many deviations a claim exceeds the mean of its baseline; null without a spread."""
-        return F.try_divide(F.col("billed_amount") - F.col("specialty_avg"), "specialty_stddev")
+    def z_score(self) -> Column:
+        """By how many deviations a claim exceeds the mean of its baseline; null without a spread.
+
+        It reaches `critical_sigmas` exactly if the claim does, whatever the rounding.
+        """
+        billed, critical = F.col("billed_amount"), F.col("critical_threshold")
+        sigmas = F.lit(float(self.critical_sigmas))
+        rough = F.try_divide(billed - F.col("specialty_avg"), "specialty_stddev")
+        return (
+            F.when(rough.isNull(), None)
+            .when(billed > critical, F.greatest(rough, sigmas))
+            .when(billed < critical, F.least(rough, just_below(sigmas)))
+            .otherwise(sigmas)
+        )
 
 
 class RuleSet(NamedTuple):

@@ -39,7 +39,7 @@ def amount_outliers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specialty's billing baseline and outlier threshold."""
-    return REPORT_RULES.amounts.baselines(first_member_claims(spark, data_dir))
+    return REPORT_RULES.amounts.baselines(first_member_claims(spark, data_dir)).drop("critical_threshold")
 
 
 def fraud_flags_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
+from claimloom.operators.clipping import clipped_baselines
 from claimloom.operators.fraud_flags import feed_flags, flag_distribution, flag_page, flags
 from claimloom.operators.fraud_rules import FEED_RULES, REPORT_RULES
-from tests.comparing import tuples
+from claimloom.streaming.alerts import SCREENING_RULE
+from tests.comparing import tuples, values
 from tests.rows import claim, enriched, provider
 
 
@@ -69,12 +72,41 @@ def test_amounts(spark):
     assert flagged(claims, FEED_RULES.amounts) == {(case, "MEDIUM"): 1 for case in in_feed}
 
 
+def exact_ties(spark, *steps):
+    """200 specialties of random amounts that lie the given numbers of steps apart. The last one is the `tie`."""
+    rng, rows = random.Random(len(steps)), []
+    for specialty in range(200):
+        base, size = rng.randrange(1, 10**5), rng.randrange(1, 10 ** rng.randint(1, 8))
+        rows += [("tie" * (step == steps[-1]), str(specialty), (base + step * size) / 100) for step in steps]
+    return spark.createDataFrame(rows, "claim_id string, provider_specialty string, billed_amount double")
+
+
+def test_amounts_exactly_on_a_threshold_fall_on_its_stated_side(spark):
+    three, five = exact_ties(spark, *[0] * 9, 1), exact_ties(spark, *[0] * 25, 1)
+    assert flagged(three, REPORT_RULES.amounts) == {("tie", "high"): 200}
+    assert flagged(five, REPORT_RULES.amounts) == {("tie", "critical"): 200}
+    assert values(clipped_baselines(three), "removed_claims") == [0] * 200
+    screened = flags(five, [SCREENING_RULE]).select(SCREENING_RULE.z_score(), "severity")
+    assert tuples(screened) == [(5.0, "critical")] * 200
+
+    three_of_a_sample = exact_ties(spark, *[0] * 3, *[1] * 9, 4)
+    assert flagged(three_of_a_sample, FEED_RULES.amounts) == {}
+    assert flagged(three_of_a_sample, replace(FEED_RULES.amounts, strictly_above=False)) == {("tie", "MEDIUM"): 200}
+
+
+def test_an_absurd_amount_is_flagged(spark):
+    claims = enriched(spark, [*[claim()] * 30, claim("absurd", billed_amount=1e17)])
+    assert flagged(claims, REPORT_RULES.amounts) == {("absurd", "critical"): 1}
+
+
 def test_every_type_is_listed_even_without_flags(spark):
     distribution = flag_distribution(feed_flags(enriched(spark, [claim()])))
     assert tuples(distribution) == [(name, 0, 0, None) for name in sorted(rule.name for rule in FEED_RULES)]
 
 
-def test_pages_hold_every_flag_once(spark):
+@pytest.mark.parametrize("rows_in_one_task", [1, 100])
+def test_pages_hold_every_flag_once(spark, monkeypatch, rows_in_one_task):
+    monkeypatch.setattr("claimloom.operators.ordering.TOP_ROWS_IN_ONE_TASK", rows_in_one_task)
     claims = enriched(spark, [claim(f"C{number // 2}") for number in range(5)])
     pages = [flag_page(claims, "DUPLICATE_CLAIM", page, size=3) for page in range(3)]
     assert [tuples(page, "flag_position", "claim_id") for page in pages] == [
