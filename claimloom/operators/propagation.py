@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.fraud_rules import FEED_RULES
@@ -12,6 +14,8 @@ from claimloom.operators.joins import lookup
 from claimloom.session import side_by_side
 from claimloom.sources.scratch import Scratch, stage
 
+EDGES_PER_SLICE = 100_000
+
 
 def propagate_risk(
     claims: DataFrame, burst_claims: int = FEED_RULES.bursts.min_claims, tolerance: float = 1e-3
@@ -20,21 +24,23 @@ def propagate_risk(
 
     A member's risk is the mean score of their providers. A provider's score is half its own share of claims
     on burst days, and half the mean risk of its members. The two rules are applied in turn along the
-    provider-member edges, so providers are never paired with each other.
+    provider-member edges, so providers are never paired with each other. The edges are partitioned once for each
+    direction, and a pass moves only scores.
 
     Every score ends up within `tolerance` of its true value *relative to that value*, also the tiny scores
     far from any burst: once pass k changes no score by more than a share e, none is off by more than (k + 1) e.
     """
-    with Scratch(claims.sparkSession) as scratch:
+    with Scratch(claims.sparkSession) as scratch, ExitStack() as cached:
         inputs = [claims.select("provider_id", "member_id").distinct(), _burst_shares(claims, burst_claims)]
         edges, shares = side_by_side(claims.sparkSession, scratch.stage, inputs)
-        scores = shares.withColumn("risk_score", F.col("burst_share"))
+        by_provider, by_member = (cached.enter_context(_partitioned(edges, key)) for key in edges.columns)
+        scores = shares.join(_degrees(edges, "provider_id"), "provider_id").withColumn("risk", F.col("burst_share"))
         for passes in count(1):
-            change = F.abs(F.col("risk_score") - F.col("previous_score"))
+            change = F.abs(F.col("risk") - F.col("previous_score"))
             unsettled = F.count_if(change > F.col("previous_score") * (tolerance / (passes + 1)))
-            scores, found = scratch.stage_and_measure(_next_scores(edges, scores), unsettled=unsettled)
+            scores, found = scratch.stage_and_measure(_next_scores(by_provider, by_member, scores), unsettled=unsettled)
             if not found["unsettled"]:
-                return stage(scores.drop("previous_score"))
+                return stage(scores.selectExpr("provider_id", "degree member_count", "burst_share", "risk risk_score"))
 
 
 def _burst_shares(claims: DataFrame, burst_claims: int) -> DataFrame:
@@ -44,19 +50,37 @@ def _burst_shares(claims: DataFrame, burst_claims: int) -> DataFrame:
     return days.groupBy("provider_id").agg(share.alias("burst_share"))
 
 
-def _next_scores(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """One pass. Every edge finds its match; the joins are outer so that the edges are never the hashed side."""
-    scored_edges = lookup(edges, scores, ["provider_id"], "left")
-    members = scored_edges.groupBy("member_id").agg(F.avg("risk_score").alias("risk"))
-    surroundings = (
-        lookup(edges, members, ["member_id"], "left")
-        .groupBy("provider_id")
-        .agg(F.count("*").alias("member_count"), F.avg("risk").alias("member_risk"))
-    )
-    return surroundings.join(scores.select("provider_id", "burst_share", "risk_score"), "provider_id").selectExpr(
-        "provider_id",
-        "member_count",
-        "burst_share",
-        "(burst_share + member_risk) / 2 AS risk_score",
-        "risk_score AS previous_score",
-    )
+def _degrees(edges: DataFrame, key: str) -> DataFrame:
+    return edges.groupBy(key).agg(F.count("*").alias("degree"))
+
+
+def _slices() -> Column:
+    return F.ceil(F.col("degree") / EDGES_PER_SLICE)
+
+
+@contextmanager
+def _partitioned(edges: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The edges by one end, whose hot values are cut into slices. A lost part of the cache is read again."""
+    sliced = lookup(edges, _degrees(edges, key), [key])
+    sliced = sliced.select(*edges.columns, F.pmod(F.xxhash64(*edges.columns), _slices()).alias("slice"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = sliced.repartition(partitions, key, "slice").sortWithinPartitions(key, "slice").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _next_scores(by_provider: DataFrame, by_member: DataFrame, scores: DataFrame) -> DataFrame:
+    members = _mean_risk(by_provider, scores, "provider_id", "member_id")
+    surroundings = _mean_risk(by_member, members, "member_id", "provider_id")
+    previous = scores.selectExpr("provider_id", "burst_share", "risk AS previous_score")
+    return surroundings.join(previous, "provider_id").withColumn("risk", F.expr("(burst_share + risk) / 2"))
+
+
+def _mean_risk(edges: DataFrame, risks: DataFrame, source: str, target: str) -> DataFrame:
+    """Every edge finds its match; the join is outer so that the edges are never the hashed side."""
+    sent = risks.select(source, "risk", F.explode(F.sequence(F.lit(0), _slices() - 1)).alias("slice"))
+    arrived = edges.join(sent, [source, "slice"], "left").groupBy(target)
+    return arrived.agg(F.count("*").alias("degree"), F.avg("risk").alias("risk"))

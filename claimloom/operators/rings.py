@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.enrich import is_denied
 from claimloom.operators.graph import connected_components
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, union_all
 from claimloom.sources.scratch import Scratch, stage
 
+CROWD = 32
+
 _SERVICE = ("member_id", "procedure_code")
+_CELL = (*_SERVICE, "period")
+_DAYS = ("first_day", "last_day")
 _CARE = ("provider_id", "member_id")
 
 
@@ -29,33 +35,30 @@ def billing_rings(claims: DataFrame, max_gap_days: int = 6) -> DataFrame:
         return stage(lookup(lookup(rings, sizes, ["ring_id"]), degrees, ["provider_id"]))
 
 
-def provider_links(claims: DataFrame, max_gap_days: int, scratch: Scratch) -> DataFrame:
+def provider_links(claims: DataFrame, max_gap_days: int, scratch: Scratch, crowd: int = CROWD) -> DataFrame:
     """Exactly the pairs of providers (`low`, `high`) that share at least two members.
 
-    Pairing up the providers of every member would explode on a placeholder id that everyone bills. This is a
-    prefix-filtered set join instead: each provider's *busiest* member is left out of the pairing. Of two
-    shared members, the less busy one is neither provider's busiest, so no link is missed. Pairs that turn up
-    with a single member are then checked against just the two members that were left out.
+    Pairing up the providers of every member would explode on placeholder ids that everyone bills. So visits in a
+    `crowd` are not paired with each other, and a link is found in one of three ways. Two members may turn up among the
+    pairs of the other visits. A pair that turns up with one is asked whether it also meets in a crowd. And for
+    providers who meet only in crowds, *pairs* of their own visits are joined, which already share two members.
     """
-    visits = scratch.stage(_visits(claims, max_gap_days))
-    member_load = visits.groupBy("member_id").agg(F.count("*").alias("load"))
-    busiest = scratch.stage(
-        lookup(visits, member_load, ["member_id"])
-        .groupBy("provider_id")
-        .agg(F.max(F.struct("load", "member_id"))["member_id"].alias("member_id"))
-    )
-
-    paired = lookup(visits, busiest, _CARE, "left_anti")
+    visits = scratch.stage(_marked_crowds(scratch.stage(_visits(claims, max_gap_days)), crowd))
+    crowded = visits.where("in_crowd").drop("in_crowd")
+    partners = _seen_by_partner(visits.where("NOT in_crowd").drop("in_crowd"))
     candidates = scratch.stage(
-        lookup(paired, _seen_by_partner(paired, [0, 1]), [*_SERVICE, "period"])
+        lookup(visits, partners, _CELL)
         .where(_close_in_time(max_gap_days) & (F.col("provider_id") != F.col("partner_id")))
-        .selectExpr("least(provider_id, partner_id) AS low", "greatest(provider_id, partner_id) AS high", "member_id")
-        .groupBy("low", "high")
-        .agg(F.count_distinct("member_id").alias("shared"))
+        .groupBy(F.expr("least(provider_id, partner_id) AS low"), F.expr("greatest(provider_id, partner_id) AS high"))
+        .agg(F.min("member_id").alias("shared"), F.expr("min(member_id) <> max(member_id) AS is_linked"))
     )
-    doubtful = candidates.where("shared = 1").select("low", "high")
-    confirmed = _sharing_a_busiest_member(doubtful, busiest, visits, max_gap_days)
-    return candidates.where("shared > 1").select("low", "high").unionByName(confirmed)
+    return union_all(
+        [
+            candidates.where("is_linked").select("low", "high"),
+            _also_meeting_in_a_crowd(candidates.where("NOT is_linked"), crowded, max_gap_days),
+            _meeting_in_two_crowds(crowded, max_gap_days),
+        ]
+    ).distinct()
 
 
 def _visits(claims: DataFrame, max_gap_days: int) -> DataFrame:
@@ -69,34 +72,54 @@ def _visits(claims: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def _seen_by_partner(visits: DataFrame, period_shifts: list[int]) -> DataFrame:
-    """Visits under a partner's column names, listed in each period whose visits may be close to them."""
-    names = {"provider_id": "partner_id", "first_day": "partner_first_day", "last_day": "partner_last_day"}
-    periods = F.array(*(F.col("period") + shift for shift in period_shifts))
-    return visits.withColumnsRenamed(names).withColumn("period", F.explode(periods))
+def _marked_crowds(visits: DataFrame, crowd: int) -> DataFrame:
+    """Tell whether each visit is `in_crowd`, with over `crowd` providers in its period.
 
+    It is not if it has fewer of them to be paired with than its provider has crowded visits of other members.
+    """
+    sizes = visits.groupBy(*_CELL).agg(F.count("*").alias("size")).where(F.col("size") > crowd)
+    sized = lookup(visits, sizes, _CELL, "left")
+    by_member = sized.dropna(subset=["size"]).groupBy(*_CARE).agg(F.count("*").alias("own"))
+    by_provider = by_member.groupBy("provider_id").agg(F.sum("own").alias("total"))
+    counted = lookup(sized, lookup(by_member, by_provider, ["provider_id"]), _CARE, "left")
+    return counted.selectExpr(*visits.columns, "coalesce(size > total - own, false) AS in_crowd")
 
-def _close_in_time(max_gap_days: int) -> Column:
-    return F.expr("greatest(first_day - partner_last_day, partner_first_day - last_day)") <= max_gap_days
 
+def _seen_by_partner(visits: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Visits under a partner's column names, listed in each period whose visits may be close to them."""
+    visits = visits.withColumnRenamed("provider_id", "partner_id")
+    for prefix in prefixes:
+        period = F.col(f"{prefix}period")
+        visits = visits.withColumnsRenamed({f"{prefix}{day}": f"partner_{prefix}{day}" for day in _DAYS})
+        visits = visits.withColumn(f"{prefix}period", F.explode(F.sequence(period - 1, period + 1)))
+    return visits
 
-def _sharing_a_busiest_member(
-    pairs: DataFrame, busiest: DataFrame, visits: DataFrame, max_gap_days: int
-) -> DataFrame:
-    """The pairs that share the busiest member of either provider. The side with fewer visits looks it up."""
-    visits = lookup(visits, busiest.select("member_id").distinct(), ["member_id"], "left_semi")
-    visit_counts = visits.groupBy(*_CARE).agg(F.count("*").alias("visits"))
-    either_provider = F.explode(F.array("low", "high"))
 
-    questions = lookup(pairs.withColumn("provider_id", either_provider), busiest, ["provider_id"])
-    both_sides = questions.drop("provider_id").distinct().withColumn("provider_id", either_provider)
+def _close_in_time(max_gap_days: int, prefix: str = "") -> Column:
+    first, last = (f"{prefix}{day}" for day in _DAYS)
+    return F.expr(f"greatest({first} - partner_{last}, partner_{first} - {last})") <= max_gap_days
+
+
+def _also_meeting_in_a_crowd(pairs: DataFrame, crowded: DataFrame, max_gap_days: int) -> DataFrame:
+    """The pairs that share another member than the `shared` one in a crowd. The side with fewer visits asks."""
+    both_sides = pairs.withColumn("provider_id", F.explode(F.array("low", "high")))
     askers = (
-        lookup(both_sides, visit_counts, _CARE)
-        .groupBy("low", "high", "member_id")
-        .agg(F.min(F.struct("visits", "provider_id"))["provider_id"].alias("provider_id"), F.count("*").alias("sides"))
+        lookup(both_sides, crowded.groupBy("provider_id").count(), ["provider_id"])
+        .groupBy("low", "high", "shared")
+        .agg(F.min(F.struct("count", "provider_id"))["provider_id"].alias("provider_id"), F.count("*").alias("sides"))
         .where("sides = 2")
     )
-    probes = _seen_by_partner(lookup(askers, visits, _CARE), [-1, 0, 1])
+    probes = _seen_by_partner(lookup(askers, crowded, ["provider_id"]).where("member_id <> shared"))
     probes = probes.withColumn("provider_id", F.expr("IF(partner_id = low, high, low)"))
-    answers = lookup(probes, visits, ["provider_id", *_SERVICE, "period"])
-    return answers.where(_close_in_time(max_gap_days)).select("low", "high").distinct()
+    return lookup(probes, crowded, ["provider_id", *_CELL]).where(_close_in_time(max_gap_days)).select("low", "high")
+
+
+def _meeting_in_two_crowds(crowded: DataFrame, max_gap_days: int) -> DataFrame:
+    second = crowded.withColumnsRenamed({name: f"second_{name}" for name in (*_CELL, *_DAYS)})
+    doubles = lookup(crowded, second, ["provider_id"]).where("member_id < second_member_id")
+    return (
+        lookup(doubles, _seen_by_partner(doubles, ["", "second_"]), [*_CELL, *(f"second_{name}" for name in _CELL)])
+        .where(_close_in_time(max_gap_days) & _close_in_time(max_gap_days, "second_"))
+        .where("provider_id < partner_id")
+        .selectExpr("provider_id AS low", "partner_id AS high")
+    )

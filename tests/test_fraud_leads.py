@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -10,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from claimloom.operators import propagation
 from claimloom.operators.billing_patterns import co_billed_procedures, repeat_episodes
 from claimloom.operators.clipping import clipped_baselines
 from claimloom.operators.graph import connected_components
@@ -47,12 +49,12 @@ def test_components_of_long_shuffled_chains(spark):
     assert labels == sorted((node, min(chain)) for chain in chains for node in chain)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_links_equal_those_from_comparing_all_claims(spark, seed):
+@pytest.mark.parametrize(("seed", "busy_members", "crowd"), [(1, 1, 32), (2, 1, 4), (3, 3, 4), (4, 2, 0)])
+def test_links_equal_those_from_comparing_all_claims(spark, seed, busy_members, crowd):
     rng = random.Random(seed)
     rows = [
         claim(
-            member_id=f"M{rng.choice([0, rng.randrange(25)])}",
+            member_id=f"M{rng.randrange(rng.choice([busy_members, 25]))}",
             provider_id=f"P{rng.randrange(30)}",
             procedure_code=rng.choice("ab"),
             service_date=f"2025-03-{rng.randint(10, 31)}",
@@ -66,7 +68,7 @@ def test_links_equal_those_from_comparing_all_claims(spark, seed):
             shared[a["provider_id"], b["provider_id"]].add(a["member_id"])
     expected = sorted((low, high) for (low, high), members in shared.items() if low != high and len(members) > 1)
     with Scratch(spark) as scratch:
-        assert tuples(provider_links(cleaned(spark, rows), 6, scratch)) == expected != []
+        assert tuples(provider_links(cleaned(spark, rows), 6, scratch, crowd)) == expected != []
 
 
 def test_a_member_billed_by_everyone_is_never_paired_up(spark):
@@ -76,6 +78,33 @@ def test_a_member_billed_by_everyone_is_never_paired_up(spark):
     assert tuples(billing_rings(cleaned(spark, rows))) == [("P7", "P7", 2, 1), ("P8", "P7", 2, 1)]
 
 
+def test_two_placeholder_members_are_not_paired_up_either(spark):
+    """All providers meet on the first, and on the second, which has more visits, only two do."""
+    rows = [claim(member_id="first", provider_id=f"P{number}") for number in range(40_000)]
+    rows += [claim(member_id="second", provider_id=f"P{n // 2}", procedure_code=str(n)) for n in range(80_000)]
+    rows += [claim(member_id="second", provider_id=name) for name in ("P7", "P8")]
+    assert tuples(billing_rings(cleaned(spark, rows))) == [("P7", "P7", 2, 1), ("P8", "P7", 2, 1)]
+
+
+def test_a_pass_shuffles_no_edges_and_hot_keys_are_sliced(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(propagation, "EDGES_PER_SLICE", 3)
+    next_scores, plans = propagation._next_scores, []
+
+    def record(*arguments):
+        scores = next_scores(*arguments)
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        return scores
+
+    monkeypatch.setattr(propagation, "_next_scores", record)
+    rows = [claim(provider_id="busy", member_id=f"M{number}") for number in range(10)]
+    rows += [claim(provider_id=f"P{number}", member_id="M0") for number in range(10)]
+    scores = dict(tuples(propagate_risk(cleaned(spark, rows), tolerance=0.05), "provider_id", "risk_score"))
+    assert scores == pytest.approx(solved_risk(rows), rel=0.05)
+    down_to_the_edges = re.findall(r"SortMergeJoin \[\w+#\d+, slice(?s:.*?)InMemoryRelation", plans[-1])
+    assert len(down_to_the_edges) == 2 and "Exchange" not in "".join(down_to_the_edges)
+
+
 def test_risk_is_accurate_far_from_a_burst_and_zero_without_a_path(spark):
     rows = [claim(provider_id="P0", member_id="M0")] * 10
     rows += [claim(provider_id=f"P{link + side}", member_id=f"M{link}") for link in range(6) for side in (0, 1)]
