@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.dates import month_of, parse_date
 from claimloom.functions.money import cents, dollars
 from claimloom.operators.aggregates import COST_GROUP
+from claimloom.operators.enrich import is_valid_claim
 from claimloom.operators.joins import lookup
 from claimloom.schemas import FEED_IDS
 
@@ -29,16 +31,29 @@ def is_after(clock: str, watermark: Column) -> Column:
     return F.col(clock) > F.coalesce(watermark, before_everything)
 
 
-def impacted_claims(claims: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
-    """The claim ids to enrich again, with a flag for each reason. One scan of the claims' three ids.
+def claim_locations(claims: DataFrame) -> DataFrame:
+    """Add to bronze claims the `claim_month` in which silver keeps each, provided that it `is_valid`."""
+    return claims.withColumns({"claim_month": month_of(parse_date("service_date")), "is_valid": is_valid_claim()})
 
-    `changed` holds, for each feed, rows with the ids that changed.
+
+def with_changed_ids(claims: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
+    """Add whether any of a claim's ids `is_changed`. `changed` holds, by feed, rows with the ids that changed."""
+    flags = [_CHANGE_FLAGS[feed] for feed in changed]
+    return _flag_changed_ids(claims, changed).withColumn("is_changed", F.coalesce(*flags, F.lit(False))).drop(*flags)
+
+
+def changes_for_copy(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What brings a copy of the member claims `before` up to date: the rows touched since, and the ids that are gone.
+
+    An id that `is_removed` has no other values.
     """
-    return _flags_by_claim(_flag_changed_ids(claims, changed))
+    touched = after.where(is_after("last_touched_at", high_watermark(before, "last_touched_at")))
+    gone = before.select("claim_id").subtract(after.select("claim_id").distinct()).withColumn("is_removed", F.lit(True))
+    return touched.withColumn("is_removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
 
 
 def impacted_since(bronze: Mapping[str, DataFrame], watermark: Column) -> DataFrame:
-    """`impacted_claims` without a list of changes: a row has changed if it was ingested after the watermark."""
+    """The claim ids that a row ingested after the watermark affects, with a flag for each reason."""
     is_changed = is_after("ingested_at", watermark)
     claims = bronze["claims"].withColumn(_CHANGE_FLAGS["claims"], F.when(is_changed, True))
     changed = {feed: bronze[feed].where(is_changed) for feed in ("members", "providers")}

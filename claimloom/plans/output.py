@@ -17,10 +17,12 @@ class Output:
     Attributes:
         rows: The delivered rows, the refreshed months, or the whole table after a full build. A job that had
             nothing to do also gives the whole table, so that running it again cannot get past a failed gate.
-        source: The rows that these were made from, or None if each source row gave exactly one row.
+        source: The rows that these were made from, or None if they need no counting.
         months: The months that were refreshed, or None if the rows are not limited to any.
+        dropped: Without a `source`, how many more rows went in than came out.
     """
 
     rows: DataFrame
     source: DataFrame | None = None
     months: Collection[Month] | None = None
+    dropped: int = 0

@@ -6,110 +6,144 @@ repeated, so after a stop at any point the next run finishes the work.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.functions.dates import month_of, parse_date
 from claimloom.operators.aggregates import claim_quality_metrics
-from claimloom.operators.changes import impacted_claims
-from claimloom.operators.enrich import member_claims
+from claimloom.operators.changes import claim_locations, with_changed_ids
+from claimloom.operators.enrich import is_valid_claim, member_claims
 from claimloom.operators.joins import lookup
 from claimloom.plans.aggregate import refresh_aggregate
+from claimloom.plans.modes import refuse_existing, write_whole
 from claimloom.plans.output import Output
-from claimloom.plans.upsert import months_holding, replace_keys, total_bytes
+from claimloom.plans.upsert import replace_keys, total_bytes
 from claimloom.schemas import FEEDS
-from claimloom.session import at_once, side_by_side, small_frame
+from claimloom.session import side_by_side, small_frame
+from claimloom.settings import GateMode, WriteMode
+from claimloom.sources.notes import MonthSet
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Month, collect_months, in_months, month_set
 
+# Member claims are replaced by these columns, which tell where a row lies and all that it depends on.
+_ROW_KEY = ("claim_id", "member_id", "provider_id", "claim_month")
+
 
 def refresh_silver(store: Store) -> dict[str, Output]:
     """Bring silver up to date: from scratch on a first load, and otherwise only where bronze changed."""
     missing = [name for name, table in store.tables("bronze").items() if not table.exists()]
     if missing:
         raise FileNotFoundError(f"Silver needs the bronze tables {missing}; run the bronze layer first")
-    bronze = store.read("bronze")
-    can_update = store.settings.incremental and store.member_claims.exists() and store.rebuild_request.is_empty()
-    if not can_update:
-        _rebuild_member_claims(store, bronze)
-        return _finish(store, bronze, None)
-    if all(store.changed_ids(feed).is_empty() for feed in FEEDS):
-        return _refresh_metrics(store, bronze, set())
-    return _finish(store, bronze, _update_member_claims(store, bronze))
+    refuse_existing(store.tables("silver").values(), store.settings.write_mode)
+    changes = [store.changes(feed) for feed in FEEDS]
+    with ExitStack() as work:
+        for notes in (store.rebuild_request, *changes):
+            work.enter_context(notes.working_off())
+        can_update = store.settings.incremental and store.member_claims.exists() and store.rebuild_request.is_empty()
+        can_update &= store.unfinished_rebuild.is_empty()
+        if can_update and all(notes.is_empty() for notes in (store.unfinished_months, *changes)):
+            return _refresh_metrics(store, set())
+
+        for notes in _handed_on(store):
+            work.enter_context(notes.changing())
+        if store.settings.write_mode in (WriteMode.APPEND, WriteMode.IGNORE):
+            return _add_to_tables(store)
+        outputs = _update(store) if can_update else _rebuild(store)
+        store.unfinished_months.clear()
+        store.unfinished_rebuild.clear()
+        return outputs
 
 
 def request_rebuild(store: Store) -> None:
     """Make the next silver run rebuild everything, as is needed after the cleaning rules have changed."""
-    request = store.rebuild_request
-    request.append(small_frame(store.spark, [{"requested": True}], request.schema))
+    store.rebuild_request.append(_request(store))
 
 
-def _rebuild_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> None:
-    request_rebuild(store)
-    former_months = store.member_claims.months() | store.unfinished_months.read()
-    _announce(store, former_months)
-    months = store.member_claims.overwrite(member_claims(**bronze))
-    store.pending_months.add(months - former_months)
+def _request(store: Store) -> DataFrame:
+    return small_frame(store.spark, [{"requested": True}], store.rebuild_request.schema)
 
 
-def _update_member_claims(store: Store, bronze: Mapping[str, DataFrame]) -> set[Month]:
-    """Enrich the impacted claims again, and return the months that they were in or are in now."""
-    table, claims = store.member_claims, bronze["claims"]
-    changed = {feed: store.changed_ids(feed).read() for feed in FEEDS}
+def _rebuild(store: Store) -> dict[str, Output]:
+    store.unfinished_rebuild.append(_request(store))
+    former_months = store.member_claims.months() | store.unfinished_months.read()
+    _note(store, [store.unfinished_months, *_handed_on(store)], former_months)
+    months = store.member_claims.overwrite(member_claims(**store.read("bronze")))
+    _note(store, _handed_on(store), months - former_months)
+    return _refresh_metrics(store, None)
+
+
+def _add_to_tables(store: Store) -> dict[str, Output]:
+    """Compute both tables from all of bronze, and keep the rows that they hold already."""
+    bronze, tables, mode = store.read("bronze"), store.tables("silver"), store.settings.write_mode
+    if mode == WriteMode.APPEND or not all(table.exists() for table in tables.values()):
+        with Scratch(store.spark) as scratch:
+            claims, found = scratch.stage_and_measure(member_claims(**bronze), months=collect_months("claim_month"))
+            _note(store, _handed_on(store), month_set(found["months"]))
+            rows = {"member_claims": claims, "claim_quality_metrics": claim_quality_metrics(claims)}
+            side_by_side(store.spark, lambda name: write_whole(tables[name], rows[name], mode), tables)
+    claims, metrics = store.read("silver").values()
+    return {"member_claims": Output(claims, bronze["claims"]), "claim_quality_metrics": Output(metrics, claims)}
+
+
+def _update(store: Store) -> dict[str, Output]:
+    """Enrich the impacted claims again. Of both claims tables, only the months that hold any are read."""
     unfinished = store.unfinished_months.read()
-    if unfinished:
-        # The last run may have stopped while swapping these months' files, so none of their rows is trusted.
-        changed["claims"] = changed["claims"].union(_served_in(claims, unfinished).select("claim_id"))
-
     with Scratch(store.spark) as scratch:
-        claim_ids, measured = scratch.stage_and_measure(
-            impacted_claims(claims, changed).select("claim_id"), size=total_bytes(["claim_id"])
+        impacted, found = scratch.stage_and_measure(
+            _impacted_rows(store, unfinished),
+            size=total_bytes(_ROW_KEY),
+            arrival_months=collect_months("arrival_month"),
+            claim_months=collect_months("claim_month", where=F.col("is_valid")),
         )
-        former_months, (enriched, new_months) = at_once(
-            store.spark,
-            lambda: months_holding(table, claim_ids),
-            lambda: _enrich_again(store, bronze, claim_ids, scratch),
+        keys, months = impacted.select(*_ROW_KEY), unfinished | month_set(found["claim_months"])
+        stored = store.table("bronze", "claims").read(month_set(found["arrival_months"]))
+        claims, cleaned = scratch.stage_and_measure(
+            lookup(claim_locations(stored), keys, _ROW_KEY, "left_semi").select(stored.columns),
+            dropped=F.count_if(~is_valid_claim()),
         )
-        months = unfinished | former_months | new_months
-        _announce(store, months)
-        replace_keys(table, claim_ids, enriched, months, measured["size"])
-    return months
-
-
-def _enrich_again(
-    store: Store, bronze: Mapping[str, DataFrame], claim_ids: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, set[Month]]:
-    """The new member claims of the ids, and their months. Only bronze months that hold any are read in full."""
-    table = store.table("bronze", "claims")
-    claims = lookup(table.read(months_holding(table, claim_ids)), claim_ids, ["claim_id"], "left_semi")
-    enriched = member_claims(claims, bronze["members"], bronze["providers"])
-    staged, found = scratch.stage_and_measure(enriched, months=collect_months("claim_month"))
-    return staged, month_set(found["months"])
-
-
-def _refresh_metrics(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
-    """Recompute the metrics of the months, or of all, and tell which rows of both tables are to be checked."""
+        _note(store, [store.unfinished_months, *_handed_on(store)], months)
+        members, providers = (store.table("bronze", feed).read() for feed in ("members", "providers"))
+        replace_keys(store.member_claims, keys, member_claims(claims, members, providers), months, found["size"])
+    return _refresh_metrics(store, months, cleaned["dropped"])
+
+
+def _impacted_rows(store: Store, unfinished: Collection[Month]) -> DataFrame:
+    """Where the claims to redo lie. Bronze has noted that for changed claims; any other reason takes one narrow scan.
+
+    The last run may have stopped while swapping the files of the `unfinished` months, so none of their rows is trusted.
+    """
+    noted = store.changes("claims").rows()
+    # Under a composite merge key, bronze has not seen all rows of a changed claim id.
+    searched = [feed for feed in FEEDS if feed != "claims" or len(store.settings.keys(feed)) > 1]
+    changed = {feed: store.changes(feed).rows() for feed in searched if not store.changes(feed).is_empty()}
+    if changed or unfinished:
+        claims = with_changed_ids(claim_locations(store.table("bronze", "claims").read_with_month()), changed)
+        impacted = claims.where(F.col("is_changed") | in_months("claim_month", unfinished))
+        noted = noted.union(impacted.select(noted.columns))
+    return noted.distinct()
+
+
+def _refresh_metrics(store: Store, months: set[Month] | None, dropped: int = 0) -> dict[str, Output]:
+    """Recompute the metrics of the months, or of all, and tell which rows of both tables are to be checked.
+
+    Months that have yet to pass a strict gate are taken up again with them.
+    """
+    if months:
+        months = months | store.unchecked_months.read()
     table = store.table("silver", "claim_quality_metrics")
     metrics = refresh_aggregate(store.member_claims, table, claim_quality_metrics, months)
-    claims = bronze["claims"] if metrics.months is None else _served_in(bronze["claims"], metrics.months)
-    return {"member_claims": Output(metrics.source, claims, metrics.months), "claim_quality_metrics": metrics}
-
-
-def _served_in(claims: DataFrame, months: Collection[Month]) -> DataFrame:
-    return claims.where(in_months(month_of(parse_date("service_date")), months))
+    source = store.table("bronze", "claims").read() if metrics.months is None else None
+    claims = Output(metrics.source, source, metrics.months, dropped)
+    return {"member_claims": claims, "claim_quality_metrics": metrics}
 
 
-def _announce(store: Store, months: Collection[Month]) -> None:
-    side_by_side(store.spark, lambda note: note.add(months), [store.unfinished_months, store.pending_months])
+def _handed_on(store: Store) -> list[MonthSet]:
+    is_strict = store.settings.gate == GateMode.STRICT
+    return [store.pending_months, store.unchecked_months] if is_strict else [store.pending_months]
 
 
-def _finish(store: Store, bronze: Mapping[str, DataFrame], months: set[Month] | None) -> dict[str, Output]:
-    """Bring the metrics in line with the changed member claims, and only then withdraw the notes."""
-    outputs = _refresh_metrics(store, bronze, months)
-    notes = [store.unfinished_months, *(store.changed_ids(feed) for feed in FEEDS)]
-    side_by_side(store.spark, lambda note: note.clear(), notes)
-    if months is None:
-        store.rebuild_request.clear()
-    return outputs
+def _note(store: Store, notes: list[MonthSet], months: Collection[Month]) -> None:
+    side_by_side(store.spark, lambda note: note.add(months), notes)

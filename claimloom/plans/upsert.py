@@ -50,30 +50,33 @@ def merge_into(
     incoming: DataFrame,
     keys: Sequence[str],
     replace_if: ReplaceIf = always,
-    announce: Callable[[DataFrame], None] | None = None,
+    announce: Callable[[DataFrame, DataFrame], None] | None = None,
     may_replace: ReplaceIf | None = None,
 ) -> MergeCounts:
     """Upsert rows, at most one per non-null key, into a table that is partitioned by month of first arrival.
 
     A narrow scan finds the rows that change anything and the months that they lie in. These months are
-    rewritten in a single Spark job, so a failed merge leaves the table as it was. A replaced row stays in its
-    month, which lets a second attempt complete a commit that was cut short. A missing table is created.
+    replaced together, so after a failure the table reads either as it was or as merged. A replaced row stays
+    in its month. A missing table is created.
 
-    `announce` is given the effective rows before the table changes. If `replace_if` reads many columns, pass a
-    looser test on fewer as `may_replace`; the scan, and with it the count of updates, then goes by that one.
+    Before the table changes, `announce` is given the new and the former rows of the changed keys, each with the
+    month it lies in. If `replace_if` reads many columns, pass a looser test on fewer as `may_replace`; the scan,
+    and with it the count of updates, then goes by that one.
     """
     if not keys:
         raise ValueError("A merge needs at least one key column")
     if not table.exists():
         if announce:
-            announce(incoming)
+            announce(table.with_month(incoming.selectExpr(table.schema.names)), table.read_with_month())
         table.append(incoming)
         return MergeCounts(inserted=table.read().count(), updated=0)
 
+    table.finish_swap()
     with Scratch(table.spark) as scratch:
         effects, found = scratch.stage_and_measure(
             _effects(table, incoming, keys, may_replace or replace_if),
-            months=collect_months("affected_month"),
+            months=collect_months("key_month", where=F.col("is_affected")),
+            key_months=collect_months("key_month"),
             inserted=F.count_if("is_new"),
             updated=F.expr("count_if(NOT is_new AND month_no = 0)"),
             size=total_bytes(incoming.columns),
@@ -81,7 +84,9 @@ def merge_into(
         counts, months = MergeCounts(found["inserted"], found["updated"]), month_set(found["months"])
         changes = effects.where("month_no = 0")
         if announce and months:
-            announce(changes)
+            stored = table.read_with_month(month_set(found["key_months"]))
+            new = effects.where("is_affected").selectExpr(*table.schema.names, f"key_month AS {table.month_column}")
+            announce(new, lookup(stored, changes.where("NOT is_new").select(*keys), keys, "left_semi"))
 
         inserted, updated = changes.where("is_new").selectExpr(table.schema.names), changes.where("NOT is_new")
         if counts.updated:
@@ -99,11 +104,16 @@ def upsert_delivery(table: MonthlyTable, delivery: Deliveries, rejected: Table)
     counts, _ = at_once(
         table.spark,
         lambda: merge_into(table, delivery.accepted().unionByName(delivery.keyless()), delivery.keys),
-        lambda: rejected.append(delivery.rejected()),
+        lambda: add_rejected(rejected, delivery.rejected(), delivery.rows.columns),
     )
     return counts
 
 
+def add_rejected(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Append the rows, except those that an earlier attempt has stored, going by the `identity` columns."""
+    table.append(lookup(rows, table.read().select(*identity).distinct(), identity, "left_anti"))
+
+
 def months_holding(table: MonthlyTable, keys: DataFrame) -> set[Month]:
     """The months in which the table has rows of the keys, found by a scan of the key columns alone."""
     return months_in(lookup(table.read_with_month(), keys, keys.columns, "left_semi"), table.month_column)
@@ -118,6 +128,7 @@ def replace_keys(
     """
     if not months:
         return
+    table.finish_swap()
     is_small = key_bytes is not None and key_bytes <= BROADCAST_LIMIT_BYTES
     kept = lookup(table.read_with_month(months), F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
     _rewrite(table, months, kept, rows, in_place=is_small)
@@ -130,15 +141,18 @@ def _rewrite(table: MonthlyTable, months: Collection[Month], kept: DataFrame, ad
 
 
 def _effects(table: MonthlyTable, incoming: DataFrame, keys: Sequence[str], replace_if: ReplaceIf) -> DataFrame:
-    """Each incoming row once for every month that it changes, numbered by `month_no`; so not at all if none."""
+    """Each incoming row that changes anything, once for every month that holds its key, numbered by `month_no`."""
+    month = F.col(table.month_column)
     known = (
         match(table.read_with_month(), incoming, keys, replace_if, "inner")
         .groupBy(*keys)
-        .agg(F.collect_set(F.when(F.col("replaces"), F.col(table.month_column))).alias("outdated_months"))
+        .agg(F.collect_set(month).alias("holding"), F.collect_set(F.when(F.col("replaces"), month)).alias("outdated"))
     )
-    months = F.coalesce("outdated_months", F.array(table.month_column))
-    return lookup(table.with_month(incoming), known, keys, "left").select(
-        *incoming.columns,
-        F.isnull("outdated_months").alias("is_new"),
-        F.posexplode(months).alias("month_no", "affected_month"),
+    return (
+        lookup(table.with_month(incoming), known, keys, "left")
+        .where("holding IS NULL OR size(outdated) > 0")
+        .select("*", F.posexplode(F.coalesce("holding", F.array(month))).alias("month_no", "key_month"))
+        .withColumn("is_new", F.isnull("holding"))
+        .withColumn("is_affected", F.expr("is_new OR array_contains(outdated, key_month)"))
+        .select(*incoming.columns, "is_new", "is_affected", "month_no", "key_month")
     )

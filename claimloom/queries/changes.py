@@ -20,9 +20,8 @@ from claimloom.sources.tables import months_in
 
 
 def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member claims touched after the first load: what a consumer that copied it has to fetch again."""
-    watermark = changes.high_watermark(first_member_claims(spark, data_dir), "last_touched_at")
-    return latest_member_claims(spark, data_dir).where(changes.is_after("last_touched_at", watermark))
+    """What a copy of the first member claims has to fetch again, and which claim ids it has to drop."""
+    return changes.changes_for_copy(first_member_claims(spark, data_dir), latest_member_claims(spark, data_dir))
 
 
 def impacted_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,11 @@ def _delivery_outcomes(feed: str) -> str:
 
 
 CHANGED_SINCE = f"""
-    SELECT * FROM ({LATEST_MEMBER_CLAIMS})
-    WHERE coalesce(last_touched_at > (SELECT max(last_touched_at) FROM ({FIRST_MEMBER_CLAIMS})), true)"""
+    SELECT *, false AS is_removed FROM ({LATEST_MEMBER_CLAIMS})
+    WHERE coalesce(last_touched_at > (SELECT max(last_touched_at) FROM ({FIRST_MEMBER_CLAIMS})), true)
+    UNION ALL BY NAME
+    SELECT DISTINCT claim_id, true AS is_removed FROM ({FIRST_MEMBER_CLAIMS})
+    WHERE claim_id NOT IN (SELECT claim_id FROM ({LATEST_MEMBER_CLAIMS}))"""
 
 IMPACTED_CLAIMS = f"""
     WITH mark AS (SELECT max(last_touched_at) FROM ({FIRST_MEMBER_CLAIMS}))

@@ -132,9 +132,10 @@ STAGE_RECORD = schema(
     records_out=COUNT,
     status=TEXT,
     errors=T.ArrayType(TEXT),
+    fields=T.MapType(TEXT, TEXT),
 )
 RUN_RECORD = schema(
-    run_id=TEXT, layer=TEXT, started_at=TIME, finished_at=TIME, stages=T.ArrayType(STAGE_RECORD)
+    run_id=TEXT, layer=TEXT, started_at=TIME, finished_at=TIME, stages=T.ArrayType(STAGE_RECORD), pipeline_name=TEXT
 )
 
 UPDATE_TABLES = {"claims": "claim_updates", "members": "member_updates", "providers": "provider_updates"}
@@ -142,6 +143,7 @@ UPDATE_TABLES = {"claims": "claim_updates", "members": "member_updates", "provid
 INPUT_TABLES = {
     **{name: schema(feed, LANDING) for name, feed in FEEDS.items()},
     **{UPDATE_TABLES[name]: schema(feed, LANDING) for name, feed in FEEDS.items()},
+    "enrollment_changes": schema(FEEDS["members"], LANDING),
     "claim_file_lines": schema(source_file=TEXT, line_no=COUNT, line_text=TEXT, received_at=TIME),
     "export_claims": schema(
         id=TEXT,

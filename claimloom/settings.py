@@ -24,6 +24,15 @@ class GateMode(StrEnum):
     OFF = "off"
 
 
+class WriteMode(StrEnum):
+    """What a run that is not incremental does to a table that exists."""
+
+    OVERWRITE = "overwrite"
+    APPEND = "append"
+    IGNORE = "ignore"
+    ERROR = "error"
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of one store.
@@ -35,7 +44,10 @@ class Settings:
         formats: Spark file format by layer; Parquet if not given.
         merge_keys: Columns that identify a bronze row, by feed; the feed's id if not given.
         incremental: Merge deliveries and recompute only what they touch. If false, every run rebuilds.
+        write_mode: Whether such a rebuild replaces a stored table, adds to it, leaves it alone or stops.
         gate: Whether failed quality checks stop the run, are only reported, or are not evaluated.
+        hold_back: Compute gold only from claims that pass the silver checks, and hold the others until corrected.
+        pipeline_name: The name under which runs are recorded.
         read_only: Tables that must not change. A run stops when it reaches one, and can be resumed later.
         spark: Spark settings for a session started from the command line.
     """
@@ -49,15 +61,23 @@ class Settings:
     gate: GateMode = GateMode.STRICT
     read_only: Collection[str] = ()
     spark: Mapping[str, Any] = field(default_factory=dict)
+    write_mode: WriteMode = WriteMode.OVERWRITE
+    hold_back: bool = False
+    pipeline_name: str = "claimloom"
 
     def __post_init__(self) -> None:
         _require_known("gate mode", [self.gate], [mode.value for mode in GateMode])
+        _require_known("write mode", [self.write_mode], [mode.value for mode in WriteMode])
         _require_known("feed", [*self.feeds, *self.merge_keys], FEEDS)
         _require_known("area", self.paths, AREAS)
         _require_known("layer", self.formats, LAYERS)
         _require_known("table", self.read_only, [name for tables in LAYERS.values() for name in tables])
         if not self.incremental and any(source.new_files_only for source in self.feeds.values()):
             raise ValueError("A store that is rebuilt on every run cannot read only the new files of a feed")
+        if self.incremental and self.write_mode != WriteMode.OVERWRITE:
+            raise ValueError("A write mode applies only to a store that is not incremental")
+        if self.hold_back and self.gate == GateMode.STRICT:
+            raise ValueError("A strict gate stops the load at the claims that were to be held back")
         for feed, keys in self.merge_keys.items():
             _require_known(f"column of {feed}", keys, FEEDS[feed].names)
             if FEED_IDS[feed] not in keys:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,7 @@ _COMMIT_MARKERS = ("_SUCCESS", _STREAM_LOG)
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as it understands it."""
     context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -40,3 +42,19 @@ def has_stream_log(spark: SparkSession, path: str) -> bool:
     """Whether a streaming file sink owns the folder. Spark then reads only the files in the sink's log."""
     files, log = file_system(spark, f"{path}/{_STREAM_LOG}")
     return files.exists(log)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The few characters in a marker file. A missing marker is blank."""
+    files, marker = file_system(spark, path)
+    if not files.exists(marker):
+        return ""
+    with closing(files.open(marker)) as stream:
+        return bytes(spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Set a marker file. A write that is cut short leaves it blank."""
+    files, marker = file_system(spark, path)
+    with closing(files.create(marker, True)) as stream:
+        stream.write(text.encode())

@@ -5,11 +5,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from claimloom.schemas import COUNT, FEED_IDS, FLAG, LAYERS, QUALITY_REPORT, RUN_RECORD, TEXT, schema, table_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from claimloom.schemas import (
+    COUNT,
+    DATE,
+    FEED_IDS,
+    FLAG,
+    LAYERS,
+    MEMBER_CLAIMS,
+    QUALITY_REPORT,
+    RUN_RECORD,
+    TEXT,
+    schema,
+    table_schema,
+)
 from claimloom.settings import Settings
-from claimloom.sources.tables import MonthlyTable, MonthSet, Table
+from claimloom.sources.notes import MonthSet, Notes
+from claimloom.sources.tables import MonthlyTable, Table
+
+_CLAIM_LOCATION = schema(
+    claim_id=TEXT, member_id=TEXT, provider_id=TEXT, claim_month=DATE, arrival_month=DATE, is_valid=FLAG
+)
 
 
 @dataclass(frozen=True)
@@ -68,24 +85,42 @@ class Store:
         """The files that bronze has taken in, for a feed of which it reads only new ones."""
         return self._system_table(f"loaded_files/{feed}", schema(path=TEXT, modified_micros=COUNT))
 
-    def changed_ids(self, feed: str) -> Table:
-        """Ids whose bronze rows changed since silver was last refreshed."""
-        return self._system_table(f"changed_ids/{feed}", schema(**{FEED_IDS[feed]: TEXT}))
+    def changes(self, feed: str) -> Notes:
+        """Ids whose bronze rows changed since silver was last refreshed, and for claims also where their rows lie."""
+        columns = _CLAIM_LOCATION if feed == "claims" else schema(**{FEED_IDS[feed]: TEXT})
+        return Notes(self.spark, self._system_folder(f"changes/{feed}"), columns)
 
     @property
-    def rebuild_request(self) -> Table:
-        """Holds a row while silver needs a full rebuild, as after bronze was loaded anew."""
-        return self._system_table("rebuild_request", schema(requested=FLAG))
+    def rebuild_request(self) -> Notes:
+        """Open while silver needs a full rebuild, as after bronze was loaded anew."""
+        return Notes(self.spark, self._system_folder("rebuild_request"), schema(requested=FLAG))
+
+    @property
+    def unfinished_rebuild(self) -> Notes:
+        """Open from the start of a full rebuild of silver to its end."""
+        return Notes(self.spark, self._system_folder("unfinished_rebuild"), schema(requested=FLAG))
 
     @property
     def unfinished_months(self) -> MonthSet:
         """Months that a silver refresh began to change, and whose metrics it has not recomputed yet."""
-        return MonthSet(self._system_table("unfinished_months", MonthSet.SCHEMA))
+        return MonthSet(self.spark, self._system_folder("unfinished_months"))
+
+    @property
+    def unchecked_months(self) -> MonthSet:
+        """Months that changed in silver and have yet to pass its strict gate."""
+        return MonthSet(self.spark, self._system_folder("unchecked_months"))
 
     @property
     def pending_months(self) -> MonthSet:
         """Months that changed in silver since gold was last refreshed."""
-        return MonthSet(self._system_table("pending_months", MonthSet.SCHEMA))
+        return MonthSet(self.spark, self._system_folder("pending_months"))
+
+    @property
+    def held_claims(self) -> MonthlyTable:
+        """The member claims that are held back from gold, with the checks that each row fails."""
+        path = f"{self.settings.folder('rejected')}/held_claims"
+        columns = schema(MEMBER_CLAIMS, failed_checks=ArrayType(TEXT))
+        return MonthlyTable(self.spark, path, columns)
 
     @property
     def run_history(self) -> Table:
@@ -98,4 +133,7 @@ class Store:
         return self._system_table("latest_run", RUN_RECORD)
 
     def _system_table(self, name: str, columns: StructType) -> Table:
-        return Table(self.spark, f"{self.settings.folder('system')}/{name}", columns)
+        return Table(self.spark, self._system_folder(name), columns)
+
+    def _system_folder(self, name: str) -> str:
+        return f"{self.settings.folder('system')}/{name}"

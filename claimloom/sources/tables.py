@@ -6,7 +6,7 @@ Rows are only ever replaced through Spark's own writers. Each table expects one
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any, Self
 
@@ -19,7 +19,7 @@ from claimloom.functions.columns import ColumnOrName, as_column
 from claimloom.functions.dates import month_of, utc_date
 from claimloom.schemas import DATE, schema
 from claimloom.session import small_frame
-from claimloom.sources.files import has_committed_output, has_match, has_stream_log
+from claimloom.sources.files import has_committed_output, has_match, has_stream_log, read_marker, write_marker
 
 # The first day of a month. Rows without a readable date have the month None, a partition like any other.
 Month = date | None
@@ -38,9 +38,11 @@ def in_months(month: ColumnOrName, months: Collection[Month]) -> Column:
     return listed | month.isNull() if None in months else listed
 
 
-def collect_months(month: ColumnOrName) -> Column:
+def collect_months(month: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the distinct months, and whether a row has none. The calendar bounds their number."""
-    return F.struct(F.collect_set(month).alias("dated"), F.bool_or(F.isnull(month)).alias("any_undated"))
+    counts = F.lit(True) if where is None else where
+    dated = F.collect_set(F.when(counts, as_column(month)))
+    return F.struct(dated.alias("dated"), F.bool_or(counts & F.isnull(month)).alias("any_undated"))
 
 
 def month_set(collected: Row) -> set[Month]:
@@ -107,10 +109,13 @@ class Table:
         return rows.selectExpr(stored.names)
 
     def _writer(self, frame: DataFrame, mode: str) -> DataFrameWriter:
+        self._require_batch_writable()
+        return frame.write.format(self.format).mode(mode)
+
+    def _require_batch_writable(self) -> None:
         self._require_writable()
         if has_stream_log(self.spark, self.path):
             raise ValueError(f"The table at {self.path} belongs to a stream; batch writes would stay invisible")
-        return frame.write.format(self.format).mode(mode)
 
     def _require_writable(self) -> None:
         if self.read_only:
@@ -125,16 +130,23 @@ class MonthlyTable(Table):
     and left out of `read`. New files replace old ones only when the whole Spark job has succeeded, so a job
     may rewrite the months that it reads, and one that fails changes nothing.
 
+    Spark swaps a month by deleting its folder and renaming the new one, and a stop in between loses the month. A table
+    that is the `only_copy` of its rows therefore sets the new months aside first, and notes them. Until the swap is
+    through, readers take these months from there, and the next writer finishes it.
+
+    A flat table, with all months in one folder, can be read but not written.
+
     Rows are shuffled by month to keep files few, unless they are `clustered` already, with few months to a task.
     """
 
     month_column: str = "claim_month"
     month_from: str | None = None
+    only_copy: bool = False
 
     @classmethod
     def by_arrival(cls, spark: SparkSession, path: str, columns: StructType, clock: str, **options: Any) -> Self:
-        """A table partitioned by the month of a timestamp column, as it was when the row was first stored."""
-        return cls(spark, path, columns, month_column="arrival_month", month_from=clock, **options)
+        """The only copy of delivered rows, by the month of a timestamp column as it was when each was first stored."""
+        return cls(spark, path, columns, month_column="arrival_month", month_from=clock, only_copy=True, **options)
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The stored rows of the listed months, or of all."""
@@ -142,9 +154,11 @@ class MonthlyTable(Table):
 
     def read_with_month(self, months: Collection[Month] | None = None) -> DataFrame:
         """Like `read`, but always with the partition column."""
-        if months is None:
-            return self._load(self._stored_schema)
-        return self._load(self._stored_schema, self._folders_of(months)).where(in_months(self.month_column, months))
+        rows = self._load(self._stored_schema, None if months is None else self._folders_of(months))
+        if swapping := self._months_being_swapped():
+            is_swapping = F.coalesce(in_months(self.month_column, swapping), F.lit(False))
+            rows = rows.where(~is_swapping).union(self._set_aside.read_with_month())
+        return rows if months is None else rows.where(in_months(self.month_column, months))
 
     def with_month(self, frame: DataFrame) -> DataFrame:
         """Give new rows their partition column, unless they carry it already."""
@@ -162,6 +176,7 @@ class MonthlyTable(Table):
 
     def append(self, frame: DataFrame) -> set[Month]:
         """Add rows and return their months."""
+        self.finish_swap()
         return self._write(self.arranged(frame), "append")
 
     def overwrite(self, frame: DataFrame, clustered: bool = False) -> set[Month]:
@@ -176,6 +191,11 @@ class MonthlyTable(Table):
         rows = self.with_month(frame).where(in_months(self.month_column, months))
         return self._replace(self._as_stored(rows) if clustered else self.arranged(rows), months)
 
+    def finish_swap(self) -> None:
+        """Complete a swap that was cut short. Call this before reading rows that are to be written back."""
+        if swapping := self._months_being_swapped():
+            self._swap_in(swapping)
+
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().stream_writer(stream).partitionBy(self.month_column)
 
@@ -183,7 +203,34 @@ class MonthlyTable(Table):
     def _stored_schema(self) -> StructType:
         return schema(self.schema, **{self.month_column: DATE}) if self.month_from else self.schema
 
+    @property
+    def _set_aside(self) -> MonthlyTable:
+        return replace(self, path=f"{self.path}/_swap/rows", only_copy=False)
+
+    @property
+    def _swap_note(self) -> str:
+        return f"{self.path}/_swap/months"
+
+    def _months_being_swapped(self) -> set[Month]:
+        names = read_marker(self.spark, self._swap_note).split() if self.only_copy else ()
+        return {None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names}
+
     def _replace(self, rows: DataFrame, months: Collection[Month]) -> set[Month]:
+        if not self.only_copy:
+            return self._overwrite_months(rows, months)
+        self._require_batch_writable()
+        self.finish_swap()
+        months = {*months, *self._set_aside._write(rows, "overwrite", scope="static")}
+        write_marker(self.spark, self._swap_note, " ".join(map(_partition_value, months)))
+        return self._swap_in(months)
+
+    def _swap_in(self, months: Collection[Month]) -> set[Month]:
+        written = self._overwrite_months(self._set_aside.read_with_month(), months)
+        write_marker(self.spark, self._swap_note, "")
+        self._set_aside._write(small_frame(self.spark, [], self._stored_schema), "overwrite", scope="static")
+        return written
+
+    def _overwrite_months(self, rows: DataFrame, months: Collection[Month]) -> set[Month]:
         written = self._write(rows, "overwrite")
         # Dynamic overwrite reaches only the partitions that receive rows.
         for vacated in set(months) - written:
@@ -195,7 +242,7 @@ class MonthlyTable(Table):
         return Table(self.spark, f"{self.path}/{self._folder_name(month)}", columns, self.format)
 
     def _folder_name(self, month: Month) -> str:
-        return f"{self.month_column}={month.isoformat() if month else _NULL_PARTITION}"
+        return f"{self.month_column}={_partition_value(month)}"
 
     def _folders_of(self, months: Collection[Month]) -> str | None:
         """A pattern for the months' folders, which spares Spark listing the files of all other months.
@@ -208,32 +255,18 @@ class MonthlyTable(Table):
     def _as_stored(self, frame: DataFrame) -> DataFrame:
         return self.with_month(frame).selectExpr(self._stored_schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> set[Month]:
+    def _require_writable(self) -> None:
+        super()._require_writable()
+        if has_match(self.spark, f"{self.path}/{{part-*,*.{self.format}}}"):
+            raise ValueError(f"The table at {self.path} is flat; month folders next to its files would hide them")
+
+    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> set[Month]:
         written = Observation()
         rows = rows.observe(written, collect_months(self.month_column).alias("months"))
-        writer = self._writer(rows, mode).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, mode).option("partitionOverwriteMode", scope)
         writer.partitionBy(self.month_column).save(self.path)
         return month_set(written.get["months"])
 
 
-@dataclass(frozen=True)
-class MonthSet:
-    """A stored set of months, through which one job tells another what to recompute."""
-
-    SCHEMA = schema(claim_month=DATE)
-
-    table: Table
-
-    def read(self) -> set[Month]:
-        """The months in the set; none if it was never written."""
-        return months_in(self.table.read()) if self.table.exists() else set()
-
-    def add(self, months: Collection[Month]) -> None:
-        """Add the months that are missing. This appends, so a stop at any point keeps those already there."""
-        if missing := set(months) - self.read():
-            rows = [{"claim_month": month} for month in missing]
-            self.table.append(small_frame(self.table.spark, rows, self.SCHEMA))
-
-    def clear(self) -> None:
-        """Empty the set."""
-        self.table.clear()
+def _partition_value(month: Month) -> str:
+    return month.isoformat() if month else _NULL_PARTITION

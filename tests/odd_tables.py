@@ -50,6 +50,7 @@ def odd_tables(seed=11):
         "claim_file_lines": _file_lines(rng),
         **_export(rng),
         "run_records": [_run(rng, number) for number in range(25)],
+        "enrollment_changes": _members(rng, 40, [day(-200), day(-199), day(20), day(100)]),
     }
 
 

@@ -6,16 +6,20 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from claimloom.operators.lineage import with_lineage
 from claimloom.operators.merge import Deliveries
 from claimloom.plans.bronze import merge_deliveries, refresh_bronze
-from claimloom.plans.upsert import MergeCounts, merge_into, split_deliveries
+from claimloom.plans.upsert import MergeCounts, merge_into, split_deliveries, upsert_delivery
 from claimloom.schemas import FEEDS
+from claimloom.sources.inputs import Inputs
+from claimloom.sources.tables import MonthlyTable, Table
+from claimloom.streaming.layers import keep_latest
+from claimloom.streaming.sinks import catch_up
 from tests.comparing import assert_same_rows, tuples, values
-from tests.rows import day, files_under, frame, landed, member
+from tests.rows import day, files_under, frame, landed, member, write_rows
 
 
 def bronze_members(spark, rows):
@@ -81,7 +85,7 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store):
 
     assert merge_deliveries(store, "members", delivery) == MergeCounts(inserted=1, updated=1)
     assert files_under(f"{table.path}/arrival_month=2024-06-01") == last_year != {}
-    assert values(store.changed_ids("members").read(), "member_id") == ["new", "recent"]
+    assert values(store.changes("members").rows(), "member_id") == ["new", "recent"]
 
     everything = files_under(table.path)
     assert merge_deliveries(store, "members", delivery) == MergeCounts(inserted=0, updated=0)
@@ -93,7 +97,7 @@ def test_many_small_merges_do_not_pile_up_files(spark, store, configure):
     table = store.table("bronze", "members")
     for number in range(5):
         merge_into(table, bronze_members(spark, [member("kept"), member(f"M{number}")]), ["member_id"])
-    assert (table.read().count(), len(table.read().inputFiles())) == (6, 2)
+    assert (table.read().count(), len(table.read().inputFiles())) == (6, 1)
 
 
 def test_a_merge_that_fails_while_rewriting_leaves_the_table_as_it_was(spark, store):
@@ -113,3 +117,44 @@ def test_a_merge_needs_a_key(spark, store):
         merge_into(store.table("bronze", "members"), rows, [])
     with pytest.raises(ValueError, match="at least one key"):
         Deliveries(rows, [], FEEDS["members"].names)
+
+
+@pytest.mark.parametrize("job", ["bronze", "upsert", "stream"])
+def test_a_stop_inside_the_swap_of_a_month_loses_no_row(spark, store, tmp_path, monkeypatch, job):
+    backlog = frame(spark, "members", [member(f"M{number}") for number in range(10)])
+    moved = [member("M3", city="Moved", received_at=day(40))]
+    table = MonthlyTable.by_arrival(spark, str(tmp_path / "rows"), backlog.schema, "received_at")
+    if job == "bronze":
+        table, backlog = store.table("bronze", "members"), with_lineage(backlog, "members")
+    table.append(backlog)
+    write_rows(tmp_path / "members.parquet/moved.parquet", "members", moved)
+
+    def deliver():
+        if job == "bronze":
+            refresh_bronze(store, landed(spark, members=moved))
+        elif job == "upsert":
+            delivery = Deliveries(frame(spark, "members", moved), ["member_id"], FEEDS["members"].names)
+            upsert_delivery(table, delivery, Table(spark, str(tmp_path / "rejected"), backlog.schema))
+        else:
+            stream = Inputs(spark, str(tmp_path)).stream("members")
+            catch_up(keep_latest(stream, "member_id", table, str(tmp_path / "progress")))
+
+    def lose_the_months_and_stop(self, rows, months):
+        for month in months:
+            self._partition(month).clear()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
+        patch.setattr(MonthlyTable, "_overwrite_months", lose_the_months_and_stop)
+        deliver()
+    expected = [(f"M{number}", "Moved" if number == 3 else "Lakeside") for number in range(10)]
+    assert tuples(table.read(), "member_id", "city") == expected
+    deliver()
+    assert tuples(spark.read.parquet(table.path), "member_id", "city") == expected
+
+
+def test_a_delivery_that_is_tried_again_adds_no_rejected_rows(spark, store):
+    refresh_bronze(store, landed(spark, members=[member()]))
+    for _ in range(2):
+        refresh_bronze(store, landed(spark, members=[member(city=city, received_at=day(1)) for city in "AB"]))
+    assert values(store.rejected_rows("members").read(), "city") == ["A", "B"]

@@ -11,16 +11,18 @@ import pytest
 
 from claimloom.operators.aggregates import GOLD_AGGREGATES, claim_quality_metrics
 from claimloom.operators.enrich import member_claims
-from claimloom.operators.runs import recent_runs
+from claimloom.operators.runs import recent_runs, stage_outcomes
+from claimloom.plans import gold, silver
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gate import QualityGateError
 from claimloom.plans.gold import refresh_gold
+from claimloom.plans.journal import recorded_run
 from claimloom.plans.refresh import run_daily_tasks, run_layers
 from claimloom.plans.silver import refresh_silver
 from claimloom.settings import GateMode, Settings
 from claimloom.sources.feeds import FeedSource
 from claimloom.sources.store import Store
-from claimloom.sources.tables import ReadOnlyTableError
+from claimloom.sources.tables import MonthlyTable, ReadOnlyTableError
 from tests.comparing import assert_same_rows, tuples, values
 from tests.rows import claim, day, files_under, landed, member, provider
 
@@ -109,7 +111,7 @@ def test_a_new_member_without_claims_leaves_no_month_pending(spark, loaded, tmp_
     before = files_under(store.settings.folder("silver"))
     refresh_silver(store)
     assert files_under(store.settings.folder("silver")) == before
-    assert store.changed_ids("members").is_empty()
+    assert store.changes("members").is_empty()
     assert store.pending_months.read() == set()
 
 
@@ -234,3 +236,113 @@ def test_only_new_files_are_read_and_a_refused_one_comes_up_again(spark, tmp_pat
 def test_layers_that_cannot_run_are_refused(spark, store, layer, error, message):
     with pytest.raises(error, match=message):
         run_layers(spark, store.settings, layer)
+
+
+def test_a_month_that_failed_the_strict_gate_reaches_gold_only_once_corrected(spark, tmp_path):
+    settings = Settings(str(tmp_path))
+    run_layers(spark, settings, landed=landed(spark, **CLEAN))
+    overpaid = claim("overpaid", paid_amount=500.0, received_at=day(1))
+    in_may = claim("in May", service_date="2025-05-10", received_at=day(2))
+    for layer, delivery in (("all", [overpaid]), ("all", [in_may]), ("gold", [])):
+        with pytest.raises(QualityGateError, match="silver.member_claims"):
+            run_layers(spark, settings, layer, landed(spark, claims=delivery))
+    costs = Store(spark, settings).table("gold", "monthly_cost_by_plan_state")
+    assert values(costs.read(), "total_paid_amount") == [80]
+
+    run_layers(spark, settings, landed=landed(spark, claims=[overpaid | {"paid_amount": 50.0, "received_at": day(3)}]))
+    assert values(costs.read(), "total_paid_amount") == [80, 130]
+
+
+def test_what_is_noted_while_a_job_runs_is_left_for_its_next_run(spark, delivered, tmp_path, monkeypatch):
+    store = copy_of(delivered, tmp_path / "store")
+
+    def overlap(module, step, job):
+        original, jobs = getattr(module, step), [job]
+
+        def run_both(*arguments):
+            result = original(*arguments)
+            while jobs:
+                jobs.pop()()
+            return result
+
+        monkeypatch.setattr(module, step, run_both)
+
+    tomorrow = landed(spark, claims=[claim("tomorrow", service_date="2025-05-11", received_at=day(7))])
+    overlap(silver, "replace_keys", lambda: refresh_bronze(store, tomorrow))
+    refresh_silver(store)
+    assert values(store.changes("claims").rows(), "claim_id") == ["tomorrow"]
+
+    overlap(gold, "side_by_side", lambda: refresh_silver(store))
+    refresh_gold(store)
+    assert store.pending_months.read() == {date(2025, 5, 1)}
+    refresh_gold(store)
+    assert_consistent(store)
+
+
+@pytest.mark.parametrize(("feeds", "whole_scans"), [(["claims"], []), (["claims", "members", "providers"], ["claims"])])
+def test_silver_scans_all_claims_only_for_changed_members_or_providers(
+    spark, loaded, tmp_path, monkeypatch, feeds, whole_scans
+):
+    store = copy_of(loaded, tmp_path / "store")
+    refresh_bronze(store, landed(spark, **{feed: DELIVERY[feed] for feed in feeds}))
+    read, unpruned = MonthlyTable.read_with_month, []
+
+    def watch(table, months=None):
+        unpruned.extend([os.path.basename(table.path)] * (months is None))
+        return read(table, months)
+
+    monkeypatch.setattr(MonthlyTable, "read_with_month", watch)
+    audit, _ = run_layers(spark, replace(store.settings, gate=GateMode.REPORT), "silver")
+    assert sorted(unpruned) == [*whole_scans, "members", "providers"]
+    assert audit.records_dropped == 1
+    refresh_gold(store)
+    assert_consistent(store)
+
+
+def test_a_delivery_is_parsed_once(spark, loaded, tmp_path):
+    store, reads = copy_of(loaded, tmp_path / "store"), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = landed(spark, **DELIVERY)["claims"]
+    counted = {"claims": rows.mapInArrow(count_reads, rows.schema)}
+    run_layers(spark, replace(store.settings, gate=GateMode.REPORT), "bronze", counted)
+    assert reads.value == 1
+
+
+def test_silver_stays_whole_under_a_composite_merge_key(spark, tmp_path):
+    settings = Settings(str(tmp_path), merge_keys={"claims": ["claim_id", "procedure_code"]}, gate=GateMode.OFF)
+    lines = [claim(procedure_code="a", received_at=day(-90)), claim(procedure_code="b")]
+    for feeds in (CLEAN | {"claims": lines}, {"claims": [lines[1] | {"paid_amount": 1.0}]}):
+        run_layers(spark, settings, landed=landed(spark, **feeds))
+    assert_consistent(Store(spark, settings))
+
+
+def test_an_absurd_amount_reaches_gold(spark, tmp_path):
+    store = Store(spark, Settings(str(tmp_path)))
+    feeds = CLEAN | {"claims": [claim(billed_amount=1e17), claim("C2", billed_amount=160.0, paid_amount=0.01)]}
+    run_layers(spark, store.settings, landed=landed(spark, **feeds))
+    assert values(store.member_claims.read(), "patient_responsibility") == [159.99, 1e17 - 80]
+    costs = store.table("gold", "monthly_cost_by_plan_state").read()
+    figures = tuples(costs, "total_billed_amount", "average_paid_amount", "paid_to_billed_ratio")
+    assert figures == [(1e17 + 160, 40.01, 0)]
+
+
+def test_a_job_of_one_s_own_records_fields_and_errors_that_do_not_stop_it(store):
+    with recorded_run(store, "export") as run, run.stage("upload", target="archive") as stage:
+        stage.fields["files"], stage.records_out = 3, 7
+        stage.errors.append("one file was late")
+    names = ("pipeline_name", "fields.target", "fields.files", "stage_status", "run_status", "total_records_processed")
+    outcome = ("claimloom", "archive", "3", "success", "partial_failure", 7)
+    assert tuples(stage_outcomes(store.run_history.read()), *names) == [outcome]
+
+
+@pytest.mark.parametrize(
+    ("settings", "message"),
+    [({"write_mode": "merge"}, "Unknown"), ({"write_mode": "append"}, "incremental"), ({"hold_back": True}, "strict")],
+)
+def test_settings_that_cannot_work_are_refused(settings, message):
+    with pytest.raises(ValueError, match=message):
+        Settings("store", **settings)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from claimloom.schemas import COUNT, DATE, FEEDS, schema
 from claimloom.session import small_frame
-from claimloom.sources.feeds import FeedSource, parse_feed_lines, read_feed, write_feed
+from claimloom.sources.feeds import FeedSource, parse_feed_lines, read_feed, stream_feed, write_feed
 from claimloom.sources.files import has_committed_output
 from claimloom.sources.scratch import Scratch, shared_folder
-from claimloom.sources.tables import MonthlyTable, ReadOnlyTableError
+from claimloom.sources.tables import MonthlyTable, ReadOnlyTableError, Table
+from claimloom.streaming.sinks import append_to, catch_up
 from tests.comparing import tuples, values
 from tests.odd_tables import FILE_LINES
 from tests.rows import day, files_under, frame, member
@@ -41,15 +42,22 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_csv_files_and_a_table_of_their_lines_read_alike(spark, tmp_path):
-    texts = ["whatever,the,header,says", *FILE_LINES]
-    (tmp_path / "a.csv").write_text("\n".join(texts) + "\n")
-    from_files = read_feed(spark, "claims", FeedSource(str(tmp_path)), day(0))
-    from_lines = parse_feed_lines(file_lines(spark, texts), "claims")
-    assert from_lines.count() == len(FILE_LINES) - 2
-    assert from_files.drop("source_file").exceptAll(from_lines.drop("source_file")).isEmpty()
-    # The one difference: to Spark's file reader, a line with nothing but a tab is blank as well.
-    assert values(from_lines.drop("source_file").exceptAll(from_files.drop("source_file")), "claim_id") == ["\t"]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_files_streamed_files_and_a_table_of_their_lines_read_alike(spark, tmp_path, line_end):
+    # Lines corrupted on purpose: very many fields, stray quotes in a short and a long line, and control characters.
+    stray = 'C8,"M1,P"1,"x""y"'
+    texts = ["whatever,the,header,says", *FILE_LINES, "C7" + ",x" * 30_000, stray, stray + "," * 30_000, '\0"\0']
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text(line_end.join(texts) + line_end, newline="")
+    source = FeedSource(str(tmp_path / "landing"))
+    from_files = read_feed(spark, "claims", source, day(0))
+    streamed = Table(spark, str(tmp_path / "streamed"), from_files.schema)
+    catch_up(append_to(stream_feed(spark, "claims", source), streamed, str(tmp_path / "progress")))
+
+    from_lines = tuples(parse_feed_lines(file_lines(spark, texts), "claims"), *FEEDS["claims"].names)
+    assert len(from_lines) == len(texts) - 3
+    assert from_lines.count(("C8", '"M1', 'P"1', 'x"y', *[None] * 5)) == 2 and ("\t", *[None] * 8) in from_lines
+    assert [tuples(rows, *FEEDS["claims"].names) for rows in (from_files, streamed.read())] == [from_lines] * 2
     assert {name.rsplit("/", 1)[1] for name in values(from_files, "source_file")} == {"a.csv"}
 
 
@@ -84,9 +92,14 @@ def test_a_missing_table_reads_as_empty(spark, tmp_path):
     assert (missing.read().schema, missing.read().count(), missing.months()) == (NUMBERS, 0, set())
 
 
-def test_a_table_may_be_stored_flat(spark, tmp_path):
+def test_a_flat_table_is_read_but_never_hidden_behind_month_folders(spark, tmp_path):
     numbers(spark, (JANUARY, 1), (MARCH, 3)).write.parquet(str(tmp_path / "flat"))
-    assert tuples(MonthlyTable(spark, str(tmp_path / "flat"), NUMBERS).read([MARCH])) == [(MARCH, 3)]
+    flat = MonthlyTable(spark, str(tmp_path / "flat"), NUMBERS)
+    assert tuples(flat.read([MARCH])) == [(MARCH, 3)]
+    for write in (flat.append, flat.overwrite, lambda rows: flat.replace_months(rows, [MARCH])):
+        with pytest.raises(ValueError, match="is flat"):
+            write(numbers(spark, (MARCH, 30)))
+    assert tuples(flat.read()) == [(JANUARY, 1), (MARCH, 3)]
 
 
 def test_replacing_months_touches_exactly_the_listed_ones(spark, table):
@@ -120,7 +133,13 @@ def test_pending_months_are_a_set_that_grows_until_cleared(store):
     pending.add([JANUARY])
     pending.add([FEBRUARY, JANUARY, None])
     assert pending.read() == {JANUARY, FEBRUARY, None}
-    assert pending.table.read().count() == 3
+    with pending.working_off():
+        pending.add([JANUARY])
+    assert pending.read() == {JANUARY}
+    with pending.changing():
+        pending.add([MARCH])
+        pending.clear()
+        assert pending.read() == {MARCH}
     pending.clear()
     assert pending.read() == set()
 
