@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from claimloom.functions import money
 
 COST_GROUP = ("claim_month", "plan_id", "member_state")
+# The columns of member claims that the gold tables are computed from.
+GOLD_INPUTS = (
+    *COST_GROUP,
+    *("member_id", "provider_id", "provider_specialty", "provider_state", "last_touched_at"),
+    *("billed_amount", "paid_amount", "patient_responsibility", "is_high_cost_claim"),
+)
 
 
 def claim_quality_metrics(member_claims: DataFrame) -> DataFrame:
@@ -30,19 +36,27 @@ def monthly_cost_by_plan_state(member_claims: DataFrame) -> DataFrame:
     return monthly_cost_from_subtotals(member_claims.withColumn("claims", F.lit(1)))
 
 
-def cost_subtotals(member_claims: DataFrame) -> DataFrame:
-    """Member claims summed as far as possible while distinct members and providers can still be counted."""
-    return member_claims.groupBy(*COST_GROUP, "member_id", "provider_id").agg(
-        F.count("*").alias("claims"),
-        money.total("billed_amount").alias("billed_amount"),
-        money.total("paid_amount").alias("paid_amount"),
-        F.max("last_touched_at").alias("last_touched_at"),
+def cost_subtotals(rows: DataFrame) -> DataFrame:
+    """Reduce rows that each stand for a number of `claims` to what the cost table needs of each group.
+
+    That is one row of totals, and one row without totals for each distinct member and each distinct provider.
+    """
+    totals = {
+        "claims": F.sum("claims"),
+        "billed_amount": money.total("billed_amount"),
+        "paid_amount": money.total("paid_amount"),
+        "last_touched_at": F.max("last_touched_at"),
+    }
+    sets = [[*COST_GROUP, *party] for party in ((), ("member_id",), ("provider_id",))]
+    return (
+        rows.groupingSets(sets, *COST_GROUP, "member_id", "provider_id")
+        .agg(*(F.when(F.grouping_id() == 0b11, total).alias(name) for name, total in totals.items()))
+        .dropna("all", subset=["claims", "member_id", "provider_id"])
     )
 
 
 def monthly_cost_from_subtotals(subtotals: DataFrame) -> DataFrame:
     """The cost table from rows that each stand for a number of `claims`."""
-    average_paid = money.rounded_quotient(money.total_cents("paid_amount"), F.sum("claims"))
     ratio = money.paid_to_billed_ratio("total_paid_amount", "total_billed_amount")
     return (
         subtotals.groupBy(*COST_GROUP)
@@ -52,7 +66,7 @@ def monthly_cost_from_subtotals(subtotals: DataFrame) -> DataFrame:
             F.count_distinct("provider_id").alias("distinct_providers"),
             money.total("billed_amount").alias("total_billed_amount"),
             money.total("paid_amount").alias("total_paid_amount"),
-            money.dollars(average_paid).alias("average_paid_amount"),
+            money.mean("paid_amount", F.sum("claims")).alias("average_paid_amount"),
             F.max("last_touched_at").alias("source_max_last_touched_at"),
         )
         .withColumn("paid_to_billed_ratio", ratio)

@@ -58,14 +58,14 @@ def watch_repeats(
         raise ValueError(f"A stream looks back {_SHORTEST_MONTH_DAYS} days at most")
     day = [*rule.keys, "claim_month"]
 
-    def subtotals(batch: DataFrame) -> DataFrame:
-        return _count_and_bill(_dated_claims(batch).where(rule.applies()), day)
+    def subtotals(rows: DataFrame) -> DataFrame:
+        return _count_and_bill(rows, day)
 
     def repeats(rows: DataFrame) -> DataFrame:
-        return rule.repeated_days(_count_and_bill(rows, day)).withColumnRenamed("billed_amount", "billed_on_day")
+        return rule.repeated_days(subtotals(rows)).withColumnRenamed("billed_amount", "billed_on_day")
 
     table = RestatedTable(alerts, ["member_id", "procedure_code"], subtotals, repeats, looks_back=True)
-    return table.writer(claims, checkpoint)
+    return table.writer(_dated_claims(claims).where(rule.applies()), checkpoint)
 
 
 def watch_bursts(
@@ -74,15 +74,15 @@ def watch_bursts(
     """Keep an alert for each provider and day with a burst, and the arrival time that made it one."""
     day = [*rule.keys, "claim_month"]
 
-    def subtotals(batch: DataFrame) -> DataFrame:
-        return _count_and_bill(_dated_claims(batch), [*day, "received_at"])
+    def subtotals(rows: DataFrame) -> DataFrame:
+        return _count_and_bill(rows, [*day, "received_at"])
 
     def bursts(rows: DataFrame) -> DataFrame:
         totals = _count_and_bill(rows, day).withColumnRenamed("billed_amount", "total_billed")
         flagged = totals.withColumn("severity", rule.severity()).where("severity IS NOT NULL")
         return flagged.join(_burst_reached_at(rows, rule), list(rule.keys))
 
-    return RestatedTable(alerts, rule.keys, subtotals, bursts).writer(claims, checkpoint)
+    return RestatedTable(alerts, rule.keys, subtotals, bursts).writer(_dated_claims(claims), checkpoint)
 
 
 def screen_amounts(

@@ -35,7 +35,8 @@ def track_monthly_cost(
     """Keep the gold cost table current, with exact distinct counts. A late claim restates its month."""
     name = "monthly_cost_by_plan_state"
     costs = RestatedTable(store.table("gold", name), COST_GROUP, cost_subtotals, monthly_cost_from_subtotals)
-    return costs.writer(member_claims(with_lineage(claims, "claims"), members, providers), store.checkpoint(name))
+    enriched = member_claims(with_lineage(claims, "claims"), members, providers)
+    return costs.writer(enriched.selectExpr("*", "1 AS claims"), store.checkpoint(name))
 
 
 def keep_latest(landed: DataFrame, key: str, table: MonthlyTable, checkpoint: str) -> DataStreamWriter:

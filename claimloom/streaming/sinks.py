@@ -7,15 +7,19 @@ Every streaming job returns a configured writer. Start it with any trigger, or p
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, union_all
 from claimloom.plans.upsert import replace_keys
-from claimloom.sources.tables import Month, MonthlyTable, Table
+from claimloom.sources.tables import Month, MonthlyTable, Table, months_in
+
+# Part of the layout of a checkpoint: a running job cannot change it.
+LEDGER_SLOTS = 8
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -40,13 +44,14 @@ class RestatedTable:
     """A result that late rows may revise at any time, so that no event-time watermark could expire its state.
 
     Instead of growing Spark's state store forever, each batch is reduced to subtotals, which are stored by
-    `claim_month` under the batch's number. The keys that the batch touched are then recomputed from the
-    subtotals of their months. A batch that is replayed overwrites its own subtotals, so it counts once.
+    `claim_month` in one of a few slots. The keys that the batch touched are then recomputed from the subtotals of
+    their months. A batch that is replayed overwrites its own slot, so it counts once. Before the slots are used
+    again, they are added into the settled subtotals, so the ledger grows with the keys and not with the batches.
 
     Attributes:
         table: Where the result is kept.
         keys: Columns whose values can be recomputed independently of each other.
-        subtotals: Reduces a batch to rows that can be combined with those of other batches.
+        subtotals: Adds rows up as far as the result allows. It must also take the rows that it returns.
         result: Computes the table's rows from subtotals.
         looks_back: Whether a month's result also depends on the month before it.
     """
@@ -63,19 +68,39 @@ class RestatedTable:
         return for_each_batch(stream, lambda batch, number: self._apply(batch, number, ledger), checkpoint)
 
     def _apply(self, batch: DataFrame, number: int, ledger: str) -> None:
-        subtotals = self.subtotals(batch)
-        this_batch = MonthlyTable(self.table.spark, f"{ledger}/batch={number}", subtotals.schema)
-        all_batches = MonthlyTable(self.table.spark, ledger, subtotals.schema)
-        touched = this_batch.overwrite(subtotals)
+        spark, slot = self.table.spark, number % LEDGER_SLOTS
+        subtotals = self._stamped(batch, number)
+        slots = [MonthlyTable(spark, f"{ledger}/slot-{index}", subtotals.schema) for index in range(LEDGER_SLOTS)]
+        settled = MonthlyTable(spark, f"{ledger}/settled", subtotals.schema, only_copy=True)
+        if number and not slot:
+            self._settle(slots, settled, number)
+        touched = slots[slot].overwrite(subtotals)
+
+        def stored(months: Collection[Month] | None) -> DataFrame:
+            return union_all([settled.read(months), _of_batches(slots, range(number - slot, number + 1), months)])
+
         if not self.table.exists():
-            self.table.append(self.result(all_batches.read()))
+            self.table.append(self.result(stored(None)))
             return
-
         revised = touched | _shifted(touched, 1) if self.looks_back else touched
         needed = revised | _shifted(revised, -1) if self.looks_back else revised
-        keys = this_batch.read().select(*self.keys).distinct()
-        rows = self.result(lookup(all_batches.read(needed), keys, self.keys, "left_semi"))
-        replace_keys(self.table, keys, rows, revised)
+        keys = slots[slot].read().select(*self.keys).distinct()
+        rows = self.result(lookup(stored(needed), keys, self.keys, "left_semi"))
+        replace_keys(replace(self.table, only_copy=True), keys, rows, revised)
+
+    def _settle(self, slots: Sequence[MonthlyTable], settled: MonthlyTable, number: int) -> None:
+        """Add the batches before `number` to the settled subtotals, unless their stamp tells that this was done."""
+        recent = _of_batches(slots, range(number - len(slots), number))
+        settled.finish_swap()
+        if (months := months_in(recent)) and settled.read(months).where(F.col("batch") == number).isEmpty():
+            settled.replace_months(self._stamped(settled.read(months).union(recent), number), months)
+
+    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
+        return self.subtotals(rows).withColumn("batch", F.lit(number).cast("long"))
+
+
+def _of_batches(slots: Sequence[MonthlyTable], numbers: range, months: Collection[Month] | None = None) -> DataFrame:
+    return union_all(slots[number % len(slots)].read(months).where(F.col("batch") == number) for number in numbers)
 
 
 def _shifted(months: Collection[Month], by: int) -> set[Month]:

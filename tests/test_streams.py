@@ -134,3 +134,27 @@ def test_each_csv_file_is_landed_once_in_a_table_that_batch_jobs_cannot_write(sp
     assert values(table.read(), "claim_id") == ["first", "first", "second", "second"]
     with pytest.raises(ValueError, match="belongs to a stream"):
         table.append(with_lineage(frame(spark, "claims", [claim()]), "claims"))
+
+
+@pytest.mark.parametrize(("job", "column"), [(monthly_cost, "total_claims"), (repeat_claims, "claims_on_day")])
+def test_the_ledger_does_not_grow_and_a_replay_settles_it_once(spark, odd, tmp_path, monkeypatch, job, column):
+    monkeypatch.setattr("claimloom.streaming.sinks.LEDGER_SLOTS", 2)
+    landing = Inputs(spark, str(tmp_path / "landing"))
+
+    def arrive_and_run(parts, state):
+        for part in parts:
+            write_rows(f"{landing.path('claims')}/{part}.parquet", "claims", [claim(member_id="x", provider_id="y")])
+        store = Store(spark, Settings(str(tmp_path / "store"), paths={"system": str(tmp_path / state)}))
+        writer, table = job(store, landing.stream("claims", max_bytes_per_batch=1), odd.folder)
+        catch_up(writer)
+        return values(table.read(), column), len(list(tmp_path.glob(f"{state}/streams/*/subtotals/**/*.parquet")))
+
+    counted, files = arrive_and_run([0, 1, 2], "state")
+    assert counted == [3]
+    uncommitted = shutil.ignore_patterns("2", ".2.crc")
+    shutil.copytree(
+        tmp_path / "state",
+        tmp_path / "crashed",
+        ignore=lambda folder, names: uncommitted(folder, names) if folder.endswith("commits") else [],
+    )
+    assert arrive_and_run([3, 4], "crashed") == ([5], files)
