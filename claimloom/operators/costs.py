@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions import money
+from claimloom.functions.columns import ColumnOrName
 from claimloom.functions.dates import month_of, utc_date
 from claimloom.operators.enrich import is_denied, is_high_cost
 from claimloom.operators.joins import lookup
@@ -72,33 +73,52 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def unreported_reserve(claims: DataFrame, open_months: int = 24) -> DataFrame:
-    """What the latest service months will still cost once their late claims are in, by the chain-ladder method.
+def unreported_reserve(claims: DataFrame) -> DataFrame:
+    """What each service month will still cost for claims served by the last arrival, by the chain-ladder method.
 
-    In each further month of delay, a service month's cost is expected to grow by the share by which the older
-    months grew at that delay. Months older than `open_months` at the last arrival count as complete, which
-    also keeps placeholder dates out of the estimate.
-    """
-    triangle = stage(lag_triangle(claims))
-    last_arrival = triangle.agg(F.max(F.add_months("claim_month", "lag_months"))).scalar()
-    aged = triangle.withColumn("age_months", F.months_between(last_arrival, "claim_month").cast("int"))
-    cells = aged.where(F.col("age_months") < open_months)
+    In each further month of delay, cost is expected to grow by the share by which older claims grew at that delay.
+    Delay is counted in months that end on the day of the last arrival, so that the latest one is as complete as all
+    others, whichever day that is.
 
-    paid_earlier = money.total_cents(F.when(F.col("lag_months") < F.col("age_months"), F.col("paid_amount")))
-    later_ages = Window.orderBy("age_months").rowsBetween(1, Window.unboundedFollowing)
+    Services from before the first arrival, such as those with the placeholder date 1970-01-01, get a reserve but do
+    not shape the estimate, because their early development was never seen. A claim that is undated, or dated after
+    its own arrival, belongs to no month.
+    """
+    days = claims.groupBy("claim_month", "service_date", utc_date("received_at").alias("arrival"))
+    days = stage(days.agg(money.total("paid_amount").alias("paid")))
+    opening, today = (F.lit(day).cast("date") for day in days.agg(F.min("arrival"), F.max("arrival")).first())
+    closing_day = F.when(today == F.last_day(today), 31).otherwise(F.day(today))
+
+    def age(day: ColumnOrName) -> Column:
+        return F.months_between(month_of(today), month_of(day)).cast("int") - (F.day(day) > closing_day).cast("int")
+
+    cells = (
+        days.where("service_date <= arrival")
+        .groupBy("claim_month", age("service_date").alias("age"), (age("service_date") - age("arrival")).alias("lag"))
+        .agg(money.total("paid").alias("paid"))
+    )
+    so_far, before = (money.total(F.expr(f"IF(lag {reached} age, paid, 0)")) for reached in ("<=", "<"))
+    later_ages = Window.orderBy("age").rowsBetween(1, Window.unboundedFollowing)
     development = (
-        cells.withColumn("age_months", F.explode(F.sequence(F.lit(0), "age_months")))
-        .withColumn("paid_so_far", F.when(F.col("lag_months") <= F.col("age_months"), F.col("paid_amount")))
-        .groupBy("age_months")
-        .agg(F.try_divide(money.total_cents("paid_so_far"), paid_earlier).alias("growth"))
-        .select("age_months", F.coalesce(F.product("growth").over(later_ages), F.lit(1.0)).alias("growth_to_come"))
+        cells.where(F.col("age") <= age(opening))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "age")))
+        .groupBy("age")
+        .agg(F.try_divide(so_far, before).alias("growth"))
+        .select("age", (F.product("growth").over(later_ages) - 1).alias("share_to_come"))
     )
     return (
-        cells.groupBy("claim_month", "age_months")
-        .agg(money.total("paid_amount").alias("paid_to_date"))
-        .join(development, "age_months")
-        .select("claim_month", "age_months", "paid_to_date", "growth_to_come")
-        .withColumn("reserve", F.col("paid_to_date") * (F.col("growth_to_come") - 1))
+        cells.groupBy("claim_month", "age")
+        .agg(money.total("paid").alias("paid"))
+        .join(development, "age", "left")
+        .groupBy("claim_month")
+        .agg(money.total("paid").alias("paid_to_date"), F.expr("sum(paid * zeroifnull(share_to_come)) AS reserve"))
+        .select(
+            "claim_month",
+            age("claim_month").alias("age_months"),
+            "paid_to_date",
+            F.expr("1 + zeroifnull(try_divide(reserve, paid_to_date)) AS growth_to_come"),
+            "reserve",
+        )
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import seconds_between, utc_date
+from claimloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between, utc_date
+from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import numbered_top
 
 
@@ -80,6 +81,52 @@ def daily_stage_trend(runs: DataFrame) -> DataFrame:
     )
 
 
+def stage_outcomes(runs: DataFrame) -> DataFrame:
+    """Every started stage with its free-form `fields` and its outcome, next to that of its run."""
+    totals = runs.select(
+        "run_id",
+        "pipeline_name",
+        _status().alias("run_status"),
+        _error_count().alias("total_errors"),
+        _records_processed().alias("total_records_processed"),
+        "stages",
+    )
+    stages = totals.select("*", F.inline(F.array_compact("stages"))).drop("stages")
+    counted = stages.withColumn("error_count", F.zeroifnull(F.array_size("errors")).cast("long"))
+    return counted.withColumnRenamed("status", "stage_status")
+
+
+def gold_delays(runs: DataFrame, limit_seconds: float = SECONDS_PER_DAY) -> DataFrame:
+    """How long each successful silver stage waited until a gold stage that started after it had succeeded.
+
+    A stage that still waits is measured up to the end of the latest run. The earliest end among all later gold stages
+    is a running minimum, taken within each day and then over the days, so that no task sorts the whole history.
+    """
+    end = F.unix_micros("started_at") + F.round(F.col("duration_seconds") * MICROS_PER_SECOND).cast("long")
+    events = (
+        runs.select("run_id", F.posexplode("stages").alias("position", "entry"))
+        .selectExpr("run_id", "position + 1 AS stage_no", "entry.*")
+        .withColumn("end", F.timestamp_micros(end))
+        .where("status = 'success' AND stage IN ('silver', 'gold') AND end IS NOT NULL")
+        .withColumn("gold_end", F.expr("IF(stage = 'gold', end, NULL)"))
+        .withColumn("instant", F.expr("IF(stage = 'gold', started_at, end)"))
+        .withColumn("day", utc_date("instant"))
+    )
+    later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("day").agg(F.min("gold_end").alias("gold_end"))
+    days = days.select("day", F.min("gold_end").over(later_days).alias("later_gold_end"))
+    rest_of_day = F.min("gold_end").over(Window.partitionBy("day").orderBy(F.desc("instant")))
+    waited = seconds_between("end", F.coalesce("gold_finished_at", runs.agg(F.max("finished_at")).scalar()))
+    return (
+        lookup(events, days, ["day"])
+        .withColumn("gold_finished_at", F.least(rest_of_day, "later_gold_end"))
+        .where("stage = 'silver'")
+        .withColumn("delay_seconds", F.greatest(waited, F.lit(0.0)))
+        .selectExpr("run_id", "stage_no", "end AS silver_finished_at", "gold_finished_at", "delay_seconds")
+        .withColumn("is_late", F.col("delay_seconds") > limit_seconds)
+    )
+
+
 def _sum_over_stages(measure: Callable[[Column], Column], kind: str = "long") -> Column:
     return F.aggregate("stages", F.lit(0).cast(kind), lambda sum_, stage: sum_ + F.zeroifnull(measure(stage)))
 

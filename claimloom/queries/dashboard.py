@@ -7,9 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import dashboard, runs
-from claimloom.operators.aggregates import GOLD_AGGREGATES, monthly_cost_by_plan_state, provider_specialty_summary
+from claimloom.operators.aggregates import (
+    GOLD_AGGREGATES,
+    GOLD_INPUTS,
+    monthly_cost_by_plan_state,
+    provider_specialty_summary,
+)
 from claimloom.queries.shared import first_member_claims, store_with
 from claimloom.sources.inputs import Inputs
+from claimloom.sources.scratch import Scratch, stage
 
 
 def claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +41,9 @@ def specialty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures over both gold tables."""
-    claims = first_member_claims(spark, data_dir)
-    return dashboard.portfolio_kpis(monthly_cost_by_plan_state(claims), provider_specialty_summary(claims))
+    with Scratch(spark) as scratch:
+        claims = scratch.stage(first_member_claims(spark, data_dir).select(*GOLD_INPUTS))
+        return stage(dashboard.portfolio_kpis(monthly_cost_by_plan_state(claims), provider_specialty_summary(claims)))
 
 
 def cost_ranking_since(spark: SparkSession, data_dir: str, start_month: date = date(2026, 1, 1)) -> DataFrame:
@@ -64,6 +71,11 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.recent_runs(Inputs(spark, data_dir).read("run_records"))
 
 
+def gold_refresh_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each logged silver refresh waited to reach gold, and whether that was over a day."""
+    return runs.gold_delays(Inputs(spark, data_dir).read("run_records"))
+
+
 def daily_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and rows per second of each stage, day by day, to spot loads that get slower."""
     return runs.daily_stage_trend(Inputs(spark, data_dir).read("run_records"))

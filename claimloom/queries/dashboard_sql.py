@@ -90,3 +90,22 @@ DAILY_STAGE_TREND = """
         FROM run_records
     )
     WHERE entry IS NOT NULL GROUP BY run_date, entry.stage"""
+
+GOLD_REFRESH_DELAYS = """
+    WITH listed AS (SELECT run_id, unnest(stages) AS s, generate_subscripts(stages, 1) AS stage_no FROM run_records),
+    done AS (
+        SELECT run_id, stage_no, s.stage, s.started_at,
+               s.started_at + to_microseconds(CAST(round(s.duration_seconds * 1e6) AS BIGINT)) AS ended_at
+        FROM listed WHERE s.status = 'success' AND ended_at IS NOT NULL
+    ),
+    waits AS (
+        SELECT run_id, CAST(stage_no AS INTEGER) AS stage_no, ended_at AS silver_finished_at,
+               (SELECT min(g.ended_at) FROM done g WHERE g.stage = 'gold' AND g.started_at >= s.ended_at)
+               AS gold_finished_at
+        FROM done s WHERE stage = 'silver'
+    )
+    SELECT waits.*,
+           greatest(epoch_us(coalesce(gold_finished_at, latest)) - epoch_us(silver_finished_at), 0) / 1e6
+           AS delay_seconds,
+           delay_seconds > 24 * 3600 AS is_late
+    FROM waits, (SELECT max(finished_at) AS latest FROM run_records)"""

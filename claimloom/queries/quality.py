@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators import findings, integrity, profiles, suites
-from claimloom.operators.aggregates import GOLD_AGGREGATES, claim_quality_metrics, monthly_cost_by_plan_state
+from claimloom.operators.aggregates import (
+    GOLD_AGGREGATES,
+    GOLD_INPUTS,
+    claim_quality_metrics,
+    monthly_cost_by_plan_state,
+)
 from claimloom.operators.enrich import invalid_claims
 from claimloom.plans.gate import run_gate, stored_reports
 from claimloom.queries.shared import first_bronze, first_member_claims, new_store, publish
 from claimloom.session import side_by_side
 from claimloom.sources.inputs import Inputs
+from claimloom.sources.scratch import Scratch
 
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,18 +29,22 @@ def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate member claims and their metrics, store their reports, and return one row per check."""
-    return _check_results(_validate(spark, silver=_silver(first_member_claims(spark, data_dir))))
+    with Scratch(spark) as scratch:
+        return _check_results(_validate(spark, silver=_silver(scratch.stage(first_member_claims(spark, data_dir)))))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both gold tables, store their reports, and return one row per check."""
-    return _check_results(_validate(spark, gold=_gold(first_member_claims(spark, data_dir))))
+    with Scratch(spark) as scratch:
+        claims = scratch.stage(first_member_claims(spark, data_dir).select(*GOLD_INPUTS))
+        return _check_results(_validate(spark, gold=_gold(claims)))
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all seven tables, and tell from the stored reports how many checks pass."""
-    bronze, claims = first_bronze(spark, data_dir), first_member_claims(spark, data_dir)
-    return suites.quality_score(_validate(spark, bronze=bronze, silver=_silver(claims), gold=_gold(claims)))
+    with Scratch(spark) as scratch:
+        bronze, claims = first_bronze(spark, data_dir), scratch.stage(first_member_claims(spark, data_dir))
+        return suites.quality_score(_validate(spark, bronze=bronze, silver=_silver(claims), gold=_gold(claims)))
 
 
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:

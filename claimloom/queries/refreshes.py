@@ -7,15 +7,20 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators.aggregates import claim_quality_metrics
-from claimloom.operators.integrity import monthly_control_totals
+from claimloom.operators.integrity import hold_balance, hold_states, monthly_control_totals, table_totals
+from claimloom.operators.joins import union_all
 from claimloom.operators.lineage import lineage_listing
 from claimloom.operators.merge import Deliveries
+from claimloom.operators.ordering import numbered_top
+from claimloom.operators.runs import run_summary, stage_outcomes
 from claimloom.plans.bronze import refresh_bronze
+from claimloom.plans.gate import QualityGateError
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.history import FeedHistory
-from claimloom.plans.refresh import LOAD_AUDIT, run_daily_tasks, run_layers
+from claimloom.plans.refresh import ALL_LAYERS, LOAD_AUDIT, run_daily_tasks, run_layers
 from claimloom.plans.silver import refresh_silver
 from claimloom.plans.upsert import split_deliveries, upsert_delivery
 from claimloom.queries.shared import deliveries, first_member_claims, latest_member_claims, new_store, output_folder
@@ -24,10 +29,12 @@ from claimloom.session import small_frame
 from claimloom.settings import GateMode
 from claimloom.sources.feeds import FeedSource
 from claimloom.sources.inputs import Inputs
+from claimloom.sources.scratch import Scratch, stage
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Month, MonthlyTable, ReadOnlyTableError, Table
 
 BACKFILL_MONTHS = (date(1970, 1, 1), date(2024, 3, 1), date(2026, 5, 1))
+REHEARSED_WRITE_MODES = ("error", "append", "error", "ignore", "overwrite")
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,49 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_control_totals({"claim_quality_metrics": metrics, **store.read("gold")})
 
 
+def hold_and_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep failing claims out of gold until they are corrected; tell what each load publishes, holds and releases."""
+    store, balances, before = new_store(spark, hold_back=True), [], None
+    with Scratch(spark) as scratch:
+        for number, landed in enumerate((Inputs(spark, data_dir).feeds(), *deliveries(spark, data_dir))):
+            refresh_bronze(store, landed)
+            refresh_silver(store)
+            refresh_gold(store)
+            held, costs = store.held_claims.read(), store.table("gold", "monthly_cost_by_plan_state").read()
+            states = scratch.stage(hold_states(store.member_claims.read(), held))
+            balance = hold_balance(costs, held, states if before is None else before, states)
+            balances.append(stage(balance.select(F.lit(number).alias("load_no"), "*")))
+            before = states
+    return union_all(balances)
+
+
+def load_with_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one store under each write mode in turn, and tell what its bronze and silver tables hold after each run."""
+    inputs, store, figures = Inputs(spark, data_dir), new_store(spark, incremental=False, gate=GateMode.OFF), []
+    for number, mode in enumerate(REHEARSED_WRITE_MODES, start=1):
+        landed = inputs.feeds() if number == 1 else inputs.updates()
+        with suppress(FileExistsError):
+            run_layers(spark, replace(store.settings, write_mode=mode), ["bronze", "silver"], landed)
+        status = run_summary(store.latest_run.read()).select("status").scalar()
+        run = [F.lit(number).alias("run_no"), F.lit(mode).alias("write_mode"), status.alias("status")]
+        figures.append(stage(table_totals(store.read("bronze") | store.read("silver")).select(*run, "*")))
+    return union_all(figures)
+
+
+def record_run_outcomes(spark: SparkSession, data_dir: str, pipeline_name: str = "claims_refresh") -> DataFrame:
+    """Rebuild one store under each gate mode, and return every stage's outcome from the stored run records."""
+    store = new_store(spark, incremental=False, pipeline_name=pipeline_name)
+    for layer, gate in ((ALL_LAYERS, GateMode.REPORT), ("gold", GateMode.OFF), (ALL_LAYERS, GateMode.STRICT)):
+        with suppress(QualityGateError):
+            run_layers(spark, replace(store.settings, gate=gate), layer, Inputs(spark, data_dir).feeds())
+    runs = store.run_history.read()
+    numbers = numbered_top(runs, ["started_at"], 3, "run_no").select("run_no", "run_id")
+    return numbers.join(stage_outcomes(runs), "run_id").select(
+        *("run_no", "pipeline_name", "stage", "fields.gate_mode", "stage_status", "error_count", "records_out"),
+        *("run_status", "total_errors", "total_records_processed"),
+    )
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of enrolments, keyed by member and plan, in which a delivered row always wins."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, "enrolments")

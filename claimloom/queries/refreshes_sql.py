@@ -5,14 +5,19 @@ from __future__ import annotations
 from claimloom.queries.loads_sql import CLAIM_QUALITY_METRICS, lineage_sql
 from claimloom.queries.quality_sql import ALL_CHECKS
 from claimloom.queries.shared_sql import (
+    FEED_UPDATES,
     FEED_VALUES,
     LATEST_BRONZE,
     LATEST_MEMBER_CLAIMS,
+    bronze_sql,
     claim_metrics_sql,
+    exact,
     exact_sum,
+    member_claims_sql,
     monthly_cost_sql,
     rows_where,
     specialty_summary_sql,
+    sum_or_zero,
 )
 
 _MEMBER_VALUES = FEED_VALUES["members"]
@@ -68,12 +73,11 @@ REPLACE_MONTH_PARTITIONS = f"""
     UNION ALL
     SELECT * FROM ({_LATEST_METRICS}) WHERE {_IS_BACKFILLED}"""
 
-MEMBER_CHANGE_HISTORY = f"""
-    WITH received AS (
-        SELECT {_MEMBER_VALUES}, received_at FROM members
-        UNION
-        SELECT {_MEMBER_VALUES}, received_at FROM member_updates
-    ),
+
+def member_versions_sql(*tables: str) -> str:
+    """The dated versions of the members that the tables hold."""
+    return f"""
+    WITH received AS ({" UNION ".join(f"SELECT {_MEMBER_VALUES}, received_at FROM {table}" for table in tables)}),
     undisputed AS (
         SELECT * FROM received WHERE member_id IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY member_id, received_at) = 1
@@ -87,3 +91,52 @@ MEMBER_CHANGE_HISTORY = f"""
            lead(received_at) OVER (PARTITION BY member_id ORDER BY received_at) AS valid_to,
            valid_to IS NULL AS is_current
     FROM starts"""
+
+
+MEMBER_CHANGE_HISTORY = member_versions_sql("members", "member_updates")
+
+
+def _stored_by_a_load(**landed: str) -> str:
+    bronze = {feed: bronze_sql(feed, rows) for feed, rows in landed.items()}
+    claims = member_claims_sql(bronze)
+    tables = bronze | {"member_claims": claims, "claim_quality_metrics": claim_metrics_sql(claims)}
+    paid = {"members": "0", "providers": "0", "claim_quality_metrics": "total_paid_amount"}
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS dataset_name, {name in bronze} AS is_bronze, count(*) AS n,
+                   sum({exact(paid.get(name, "paid_amount"))}) AS paid FROM ({rows})"""
+        for name, rows in tables.items()
+    )
+
+
+_ALL_LANDED = {feed: f"(FROM {feed} UNION ALL FROM {updates})" for feed, updates in FEED_UPDATES.items()}
+LOAD_WITH_WRITE_MODES = f"""
+    WITH parts AS (
+        SELECT if(is_bronze, [1], [1, 2, 3, 4]) AS runs, *
+        FROM ({_stored_by_a_load(**{feed: feed for feed in FEED_UPDATES})})
+        UNION ALL SELECT [2, 3, 4], * FROM ({_stored_by_a_load(**_ALL_LANDED)})
+        UNION ALL SELECT [5], * FROM ({_stored_by_a_load(**FEED_UPDATES)})
+    )
+    SELECT run_no, ['error', 'append', 'error', 'ignore', 'overwrite'][run_no] AS write_mode,
+           if(run_no = 3, 'failed', 'success') AS status, dataset_name, CAST(sum(n) AS BIGINT) AS row_count,
+           {sum_or_zero("paid")} AS total_paid
+    FROM (SELECT unnest(runs) AS run_no, * FROM parts) GROUP BY run_no, dataset_name"""
+
+RECORD_RUN_OUTCOMES = f"""
+    WITH layers AS (
+        SELECT layer, sum(records_out) AS n, sum(checks_failed) AS failed,
+               list_position(['bronze', 'silver', 'gold'], layer) AS step
+        FROM ({REFRESH_ALL_LAYERS}) GROUP BY layer
+    ),
+    stages(run_no, stage, gate_mode, stage_status, errors, n) AS (
+        SELECT 1, layer, 'report', 'success', failed, n FROM layers
+        UNION ALL SELECT 2, layer, 'off', 'success', 0, n FROM layers WHERE layer = 'gold'
+        UNION ALL SELECT 3, layer, 'strict', if(failed > 0, 'failed', 'success'), least(failed, 1), if(failed > 0, 0, n)
+        FROM layers WHERE step <= ALL (SELECT step FROM layers WHERE failed > 0)
+    )
+    SELECT run_no, 'claims_refresh' AS pipeline_name, stage, gate_mode, stage_status,
+           CAST(errors AS BIGINT) AS error_count, CAST(n AS BIGINT) AS records_out,
+           CASE WHEN bool_or(stage_status = 'failed') OVER run THEN 'failed'
+                WHEN sum(errors) OVER run > 0 THEN 'partial_failure' ELSE 'success' END AS run_status,
+           CAST(sum(errors) OVER run AS BIGINT) AS total_errors,
+           CAST(sum(n) OVER run AS BIGINT) AS total_records_processed
+    FROM stages WINDOW run AS (PARTITION BY run_no)"""

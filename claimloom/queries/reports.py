@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators import costs, sketches
+from claimloom.functions.dates import month_of, utc_date
+from claimloom.operators import costs, enrollment, sketches
+from claimloom.operators.changes import high_watermark
 from claimloom.operators.history import dated_versions
+from claimloom.operators.joins import union_all
 from claimloom.operators.masking import mask_member_claims
 from claimloom.queries.shared import first_member_claims, publish, valid_claims
 from claimloom.sources.inputs import Inputs
@@ -30,7 +33,7 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money to hold back for claims of the last two years that were served but have not arrived yet."""
+    """The money to hold back for the claims of each month that were served but have not arrived yet."""
     return costs.unreported_reserve(valid_claims(spark, data_dir))
 
 
@@ -41,6 +44,14 @@ def cost_by_plan_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.plan_attribution(valid_claims(spark, data_dir), versions)
 
 
+def member_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's covered members by month, with cost per member and claims per thousand members."""
+    inputs = Inputs(spark, data_dir)
+    received = union_all(inputs.read(name) for name in ("members", "enrollment_changes", "member_updates"))
+    last_month = month_of(utc_date(high_watermark(inputs.read("claims"), "received_at")))
+    return enrollment.member_month_rates(valid_claims(spark, data_dir), dated_versions(received, "members"), last_month)
+
+
 def member_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return yearly utilization features per member."""
     return publish(costs.member_year_features(valid_claims(spark, data_dir)), "member-year-features")

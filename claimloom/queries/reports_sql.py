@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimloom.queries.refreshes_sql import MEMBER_CHANGE_HISTORY
+from claimloom.queries.refreshes_sql import MEMBER_CHANGE_HISTORY, member_versions_sql
 from claimloom.queries.shared_sql import (
     FIRST_MEMBER_CLAIMS,
     VALID_CLAIMS,
@@ -50,25 +50,53 @@ CLAIM_LAG_TRIANGLE = f"""
     )"""
 
 UNREPORTED_CLAIMS_RESERVE = f"""
-    WITH cells AS (
-        SELECT claim_month, lag_months, paid_amount,
-               date_diff('month', claim_month, max(claim_month + to_months(lag_months)) OVER ()) AS age
-        FROM ({CLAIM_LAG_TRIANGLE}) QUALIFY age < 24
+    WITH dated AS (
+        SELECT claim_month, service_date, paid_amount, CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS arrival,
+               min(arrival) OVER () AS opening, max(arrival) OVER () AS today,
+               if(today = last_day(today), 31, day(today)) AS closing_day
+        FROM ({VALID_CLAIMS})
+    ),
+    cells AS MATERIALIZED (
+        SELECT claim_month, paid_amount, date_diff('month', claim_month, today) AS age_months,
+               date_diff('month', service_date, today) - if(day(service_date) > closing_day, 1, 0) AS age,
+               age - date_diff('month', arrival, today) + if(day(arrival) > closing_day, 1, 0) AS lag,
+               age <= date_diff('month', opening, today) - if(day(opening) > closing_day, 1, 0) AS is_observed
+        FROM dated WHERE service_date <= arrival
     ),
     factors AS (
-        SELECT step,
-               (SELECT {exact_sum("paid_amount")} FROM cells WHERE age >= step AND lag_months <= step)
-               / (SELECT nullif({exact_sum("paid_amount")}, 0) FROM cells WHERE age >= step AND lag_months < step)
-               AS growth
-        FROM range(1, 24) steps(step)
+        SELECT step, {exact_sum("if(lag <= step, paid_amount, 0)")}
+                     / nullif({exact_sum("if(lag < step, paid_amount, 0)")}, 0) AS growth
+        FROM (SELECT *, unnest(range(1, age + 1)) AS step FROM cells WHERE is_observed) GROUP BY step
+    ),
+    grown AS (
+        SELECT claim_month, age_months, {exact_sum("paid_amount")} AS paid,
+               (SELECT coalesce(product(growth ORDER BY step), 1) FROM factors WHERE step > age) AS growth
+        FROM cells GROUP BY claim_month, age_months, age
     )
-    SELECT claim_month, CAST(age AS INTEGER) AS age_months, paid_to_date, growth_to_come,
-           paid_to_date * (growth_to_come - 1) AS reserve
-    FROM (
-        SELECT claim_month, age, {exact_sum("paid_amount")} AS paid_to_date,
-               (SELECT coalesce(product(growth ORDER BY step), 1) FROM factors WHERE step > age) AS growth_to_come
-        FROM cells GROUP BY claim_month, age
-    )"""
+    SELECT claim_month, CAST(age_months AS INTEGER) AS age_months, {exact_sum("paid")} AS paid_to_date,
+           1 + coalesce(sum(paid * (growth - 1)) / nullif(paid_to_date, 0), 0) AS growth_to_come,
+           sum(paid * (growth - 1)) AS reserve
+    FROM grown GROUP BY claim_month, age_months"""
+
+MEMBER_MONTH_RATES = f"""
+    WITH coverage AS (
+        SELECT member_id, CAST(month AS DATE) AS coverage_month, arg_max_null(plan_id, valid_from) AS plan_id
+        FROM (
+            SELECT *, unnest(generate_series(
+                date_trunc('month', make_timestamp(epoch_us(valid_from))),
+                (SELECT make_timestamp(epoch_us(max(received_at))) FROM claims),
+                INTERVAL 1 MONTH
+            )) AS month
+            FROM ({member_versions_sql("members", "enrollment_changes", "member_updates")})
+        )
+        GROUP BY member_id, month
+    )
+    SELECT coverage_month, plan_id, count(DISTINCT m.member_id) AS covered_members,
+           count(DISTINCT c.member_id) AS members_with_claims, count(claim_id) AS total_claims,
+           {sum_or_zero("paid_amount")} AS total_paid, total_paid / covered_members AS paid_per_member,
+           1000 * total_claims / covered_members AS claims_per_1000
+    FROM coverage m LEFT JOIN ({VALID_CLAIMS}) c ON c.member_id = m.member_id AND claim_month = coverage_month
+    GROUP BY coverage_month, plan_id"""
 
 COST_BY_PLAN_AT_SERVICE = f"""
     WITH held AS (

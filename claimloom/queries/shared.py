@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,9 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def new_store(spark: SparkSession, feeds: Mapping[str, FeedSource] | None = None) -> Store:
-    """An empty store in the shared folder, whose gates only report."""
-    return Store(spark, Settings(output_folder(spark, "store"), feeds or {}, gate=GateMode.REPORT))
+def new_store(spark: SparkSession, feeds: Mapping[str, FeedSource] | None = None, **settings: Any) -> Store:
+    """An empty store in the shared folder. Unless the `settings` say otherwise, its gates only report."""
+    return Store(spark, Settings(output_folder(spark, "store"), feeds or {}, **{"gate": GateMode.REPORT} | settings))
 
 
 def store_with(layer: str, name: str, rows: DataFrame) -> Store:

@@ -89,13 +89,13 @@ def bronze_sql(feed: str, landed: str) -> str:
         FROM {landed}"""
 
 
-def _merged_bronze_sql(feed: str) -> str:
+def merged_bronze_sql(feed: str, delivered: str) -> str:
     """Carry every row through the deliveries one by one."""
     key = FEED_KEYS[feed]
     return f"""
         WITH RECURSIVE
         backlog AS ({bronze_sql(feed, feed)}),
-        delivered AS ({bronze_sql(feed, FEED_UPDATES[feed])}),
+        delivered AS ({bronze_sql(feed, delivered)}),
         accepted AS (
             SELECT arg_min(delivered, source_file) AS entry, dense_rank() OVER (ORDER BY ingested_at) AS step
             FROM delivered WHERE {key} IS NOT NULL
@@ -189,6 +189,6 @@ def specialty_summary_sql(member_claims: str) -> str:
 
 VALID_CLAIMS = valid_claims_sql("claims")
 FIRST_BRONZE = {feed: bronze_sql(feed, feed) for feed in FEED_VALUES}
-LATEST_BRONZE = {feed: _merged_bronze_sql(feed) for feed in FEED_VALUES}
+LATEST_BRONZE = {feed: merged_bronze_sql(feed, FEED_UPDATES[feed]) for feed in FEED_VALUES}
 FIRST_MEMBER_CLAIMS = member_claims_sql(FIRST_BRONZE)
 LATEST_MEMBER_CLAIMS = member_claims_sql(LATEST_BRONZE)

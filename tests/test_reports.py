@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +13,9 @@ from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.refresh import run_layers
 from claimloom.plans.reports import REPORTS, store_status
 from claimloom.queries import changes_sql, fraud, fraud_sql
-from claimloom.queries.shared import new_store
+from claimloom.queries.shared import new_store, valid_claims
 from claimloom.sources.inputs import Inputs
-from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, assert_same_rows, sql_of, tuples
+from tests.comparing import QUERIES_WITH_SQL, assert_matches_sql, assert_same_rows, sql_of, tuples, values
 from tests.rows import claim, cleaned, day, frame, member
 
 FIRST_LOAD_REPORTS = sorted(REPORTS.keys() & QUERIES_WITH_SQL.keys() - {"rejected_delivery_rows"})
@@ -57,12 +58,21 @@ def test_young_months_are_expected_to_grow_as_older_ones_did(spark):
     paid += [("2025-05", june, 60), ("2025-06", june, 40), ("1970-01", june, 999)]
     rows = [claim(service_date=month, received_at=time, paid_amount=float(amount)) for month, time, amount in paid]
     assert tuples(unreported_reserve(cleaned(spark, rows))) == [
+        (date(1970, 1, 1), 665, 999.0, 1.0, 0.0),
         (date(2025, 4, 1), 2, 250.0, 1.0, 0.0),
         (date(2025, 5, 1), 1, 120.0, 1.25, 30.0),
         (date(2025, 6, 1), 0, 40.0, 2.5, 60.0),
     ]
 
 
+@pytest.mark.parametrize("cut", ["2025-07-01", "2025-07-03", "2025-07-16"])
+def test_the_reserve_foretells_what_arrived_later_on_any_day_of_the_month(spark, generated, cut):
+    claims = valid_claims(spark, str(Path(generated.folder).with_name("sf0.1")))
+    reserve = sum(values(unreported_reserve(claims.where(f"received_at < '{cut}'")), "reserve"))
+    later = claims.where(f"received_at >= '{cut}' AND service_date < '{cut}' AND year(service_date) > 1970")
+    assert reserve == pytest.approx(sum(values(later, "paid_amount")), rel=0.15)
+
+
 def test_a_plan_counts_from_the_day_it_arrives_and_the_first_reaches_back(spark):
     history = [member(plan_id="first"), member(plan_id=None, received_at=day(30))]
     history.append(member(plan_id="last", received_at=day(61)))
