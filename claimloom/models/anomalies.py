@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup
+from claimloom.operators.sketches import approximate_quantiles
 from claimloom.session import side_by_side
 
 # Log amounts are scored by a Student t distribution, whose heavy tails keep one factor from drowning the rest.
 _DEGREES_OF_FREEDOM = 4
+_QUARTILES = {"low": 25, "middle": 50, "high": 75}
 _IQR_PER_DEVIATION = 1.349
 # Rare procedures are scored as if this many further claims had varied by this much, and flat fees by the least.
 _PRIOR_CLAIMS, _PRIOR_DEVIATION, _LEAST_DEVIATION = 2, 0.5, 0.05
@@ -87,15 +89,14 @@ def _with_surprise(claims: DataFrame, surprises: DataFrame, name: str) -> DataFr
 
 def _usual_amounts(claims: DataFrame) -> DataFrame:
     """Centre and spread of each procedure's log amounts, from quartiles so that outliers cannot hide."""
-    low, middle, high = (F.col("quartiles")[index] for index in range(3))
+    low, middle, high = (F.log(name) for name in _QUARTILES)
     seen_variance = F.pow((high - low) / _IQR_PER_DEVIATION, 2)
     pooled = (F.col("claims") * seen_variance + _PRIOR_CLAIMS * _PRIOR_DEVIATION**2) / (F.col("claims") + _PRIOR_CLAIMS)
     deviation = F.greatest(F.sqrt(pooled), F.lit(_LEAST_DEVIATION))
-    quartiles = F.percentile_approx(F.log("billed_amount"), [0.25, 0.5, 0.75], 1_000)
+    billed = claims.where("billed_amount > 0 AND procedure_code IS NOT NULL")
     return (
-        claims.where("billed_amount > 0 AND procedure_code IS NOT NULL")
-        .groupBy("procedure_code")
-        .agg(F.count("*").alias("claims"), quartiles.alias("quartiles"))
+        approximate_quantiles(billed, "procedure_code", "billed_amount", _QUARTILES)
+        .withColumnRenamed("count", "claims")
         .select("procedure_code", middle.alias("usual_log_amount"), deviation.alias("log_deviation"))
     )
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.sources.scratch import stage
 
 # Theta sketches of 2**14 entries are exact up to that count and have a standard error of 0.8% beyond it.
 SKETCH_LOG_SIZE = 14
-# A quantile's rank is off by at most the number of rows divided by this.
+# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY + 1 / QUANTILE_STEPS of the number of rows.
 QUANTILE_ACCURACY = 10_000
+QUANTILE_STEPS = 2_000
 QUANTILE_PERCENTS = (25, 50, 75, 99)
 
 _TASKS_PER_SKETCH = 256
@@ -49,19 +51,33 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
     )
 
 
+def approximate_quantiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per key, the `count` of the non-null values, and a column for each named percentile, which is one of them.
+
+    Sketches are merged per batch of tasks, so no single task has to merge them all. Each batch then stands for its
+    rows by evenly spaced quantiles.
+    """
+    steps = F.expr(f"array({', '.join(f'{step / QUANTILE_STEPS}D' for step in range(1, QUANTILE_STEPS + 1))})")
+    points = (
+        rows.withColumn("batch", F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH))
+        .groupBy(key, "batch")
+        .agg(F.count(value).alias("weight"), F.percentile_approx(value, steps, QUANTILE_ACCURACY).alias("points"))
+        .select(key, "weight", F.explode("points").alias("point"))
+        .groupBy(key, "point")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    group = Window.partitionBy(key)
+    so_far, overall = (F.sum("weight").over(window) for window in (group.orderBy("point"), group))
+    ranked = points.withColumn("percent", 100 * so_far / overall)
+    quantiles = (F.expr(f"min(IF(percent >= {own}, point, NULL)) AS {name}") for name, own in percents.items())
+    return ranked.groupBy(key).agg(F.expr(f"sum(weight) DIV {QUANTILE_STEPS} AS count"), *quantiles)
+
+
 def billed_quantiles(member_claims: DataFrame) -> DataFrame:
     """Each specialty's quartiles and 99th percentile of positive billed amounts."""
-    shares = [percent / 100 for percent in QUANTILE_PERCENTS]
-    quantiles = [F.col("quantiles")[i].alias(f"p{percent}_billed") for i, percent in enumerate(QUANTILE_PERCENTS)]
-    return (
-        member_claims.where("billed_amount > 0")
-        .groupBy("provider_specialty")
-        .agg(
-            F.count("*").alias("claim_count"),
-            F.percentile_approx("billed_amount", shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select("provider_specialty", "claim_count", *quantiles)
-    )
+    billed, percents = member_claims.where("billed_amount > 0"), {f"p{own}_billed": own for own in QUANTILE_PERCENTS}
+    quantiles = approximate_quantiles(billed, "provider_specialty", "billed_amount", percents)
+    return quantiles.withColumnRenamed("count", "claim_count")
 
 
 def heavy_billers(claims: DataFrame, share: float = 0.001) -> DataFrame:

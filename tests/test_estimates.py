@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from claimloom.operators.sketches import QUANTILE_PERCENTS, distinct_rollup, heavy_billers, monthly_sketches
+from claimloom.operators.sketches import QUANTILE_PERCENTS, approximate_quantiles, distinct_rollup, heavy_billers, monthly_sketches
 from claimloom.queries import reports, reports_sql
 from tests.comparing import assert_same_rows, sql_rows, tuples
 
@@ -52,6 +52,13 @@ def test_quantiles_hold_their_rank(spark, tables):
             assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_quantiles_hold_their_rank_over_unlike_batches_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.sketches._TASKS_PER_SKETCH", 3)
+    rows = spark.range(0, 100_003, numPartitions=10).selectExpr("0 AS key", "id")
+    ((_, count, *quantiles),) = tuples(approximate_quantiles(rows, "key", "id", {"low": 25, "high": 99}))
+    assert (count, quantiles) == (100_003, pytest.approx([25_000, 99_002], abs=60))
+
+
 def assert_heavy_pairs(result, exact):
     total = sum(exact.values())
     reported = {row[:2]: row[2:] for row in tuples(result)}
