@@ -35,8 +35,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute the rows once and return the stored copy, which stays for as long as the shared folder does."""
-    return _written(frame, new_folder(frame.sparkSession, "staged"))
+    """Compute the rows once and return the stored copy, which is removed when the application ends."""
+    path = new_folder(frame.sparkSession, "staged")
+    copy = _written(frame, path)
+    files, folder = file_system(frame.sparkSession, path)
+    files.deleteOnExit(folder)
+    return copy
 
 
 class Scratch:
