@@ -76,6 +76,7 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "member_year_features": lambda store: costs.member_year_features(_valid(store)),
     "member_cost_concentration": lambda store: costs.cost_concentration(_valid(store)),
     "claim_lag_triangle": lambda store: costs.lag_triangle(_valid(store)),
+    "unreported_claims_reserve": lambda store: costs.unreported_reserve(_valid(store)),
     # Fraud
     "fraud_flags_report": lambda store: fraud_flags.report_flags(_claims(store)),
     "fraud_summary": lambda store: fraud_flags.summarize_flags(fraud_flags.report_flags(_claims(store))),
@@ -103,5 +104,6 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "run_summary": lambda store: runs.run_summary(store.run_history.read()),
     "recent_runs": lambda store: runs.recent_runs(store.run_history.read()),
     "stage_throughput": lambda store: runs.stage_throughput(store.run_history.read()),
+    "gold_refresh_delays": lambda store: runs.gold_delays(store.run_history.read()),
     "daily_stage_trend": lambda store: runs.daily_stage_trend(store.run_history.read()),
 }

@@ -39,17 +39,14 @@ def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_by_plan_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost by the plan that the member held on the day of service, and by the plan they hold now."""
-    inputs = Inputs(spark, data_dir)
-    versions = dated_versions(inputs.read("members").unionByName(inputs.read("member_updates")), "members")
-    return costs.plan_attribution(valid_claims(spark, data_dir), versions)
+    return costs.plan_attribution(valid_claims(spark, data_dir), _member_versions(Inputs(spark, data_dir)))
 
 
 def member_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's covered members by month, with cost per member and claims per thousand members."""
     inputs = Inputs(spark, data_dir)
-    received = union_all(inputs.read(name) for name in ("members", "enrollment_changes", "member_updates"))
     last_month = month_of(utc_date(high_watermark(inputs.read("claims"), "received_at")))
-    return enrollment.member_month_rates(valid_claims(spark, data_dir), dated_versions(received, "members"), last_month)
+    return enrollment.member_month_rates(valid_claims(spark, data_dir), _member_versions(inputs), last_month)
 
 
 def member_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +82,8 @@ def approx_billed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_billers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider and procedure pairs with at least 0.1% of all claims, from a frequent-items sketch."""
     return sketches.heavy_billers(valid_claims(spark, data_dir))
+
+
+def _member_versions(inputs: Inputs) -> DataFrame:
+    received = union_all(inputs.read(name) for name in ("members", "enrollment_changes", "member_updates"))
+    return dated_versions(received, "members")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimloom.queries.refreshes_sql import MEMBER_CHANGE_HISTORY, member_versions_sql
+from claimloom.queries.refreshes_sql import member_versions_sql
 from claimloom.queries.shared_sql import (
     FIRST_MEMBER_CLAIMS,
     VALID_CLAIMS,
@@ -12,6 +12,8 @@ from claimloom.queries.shared_sql import (
     sum_or_zero,
 )
 
+_MEMBER_VERSIONS = member_versions_sql("members", "enrollment_changes", "member_updates")
+
 _DENIED_CLAIMS = rows_where("claim_status = 'DENIED'")
 
 QUARTERLY_COST_REPORT = f"""
@@ -87,7 +89,7 @@ MEMBER_MONTH_RATES = f"""
                 (SELECT make_timestamp(epoch_us(max(received_at))) FROM claims),
                 INTERVAL 1 MONTH
             )) AS month
-            FROM ({member_versions_sql("members", "enrollment_changes", "member_updates")})
+            FROM ({_MEMBER_VERSIONS})
         )
         GROUP BY member_id, month
     )
@@ -101,7 +103,7 @@ MEMBER_MONTH_RATES = f"""
 COST_BY_PLAN_AT_SERVICE = f"""
     WITH held AS (
         SELECT member_id, plan_id, CAST(make_timestamp(epoch_us(valid_from)) AS DATE) AS since
-        FROM ({MEMBER_CHANGE_HISTORY})
+        FROM ({_MEMBER_VERSIONS})
         QUALIFY row_number() OVER (PARTITION BY member_id, since ORDER BY valid_from DESC) = 1
     ),
     spans AS (
