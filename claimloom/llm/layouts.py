@@ -36,7 +36,10 @@ class PracticePage:
         above = self._some(0.6, "header", "menu") + self._some(0.4, "notice", "advert")
         below = self._some(0.25, "advert", "notice") + self._some(0.85, "footer")
         body = self._wrapped(above + self._wrapped("".join(columns), "div") + below, "div")
-        if self._chance(0.04):
+        if self._chance(0.08):
+            rows = ([above], columns, [self._furniture("footer")], [below])
+            body = "<table>" + "".join("<tr><td>" + "</td><td>".join(row) + "</td></tr>" for row in rows) + "</table>"
+        elif self._chance(0.04):
             body = f"<form>{body}</form>"
         elif self._chance(0.06):
             self._main.clear()
