@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.components import unite, with_component_ids
 from claimloom.llm.tasks import Batches, Workspace, map_batches
 from claimloom.operators.joins import lookup
-from claimloom.operators.ordering import running_totals
+from claimloom.operators.ordering import numbered
 from claimloom.sources.scratch import stage
 
 MIN_COSINE = 0.9
@@ -35,7 +35,6 @@ SAMPLE_VECTORS = 4_096
 _FAN_OUT_BITS = 5
 _LEAF_VECTORS = 512
 _ROUNDING_MARGIN = 1e-9
-_PARTITION_SHIFT = 33
 _USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
 
 
@@ -68,7 +67,7 @@ def near_duplicate_vectors(
         )
         ranked = _in_grid_order(nodes, _principal_axes(nodes, sample_vectors), epsilon, work)
         block_size = max(1, block_bytes // (8 * (sizes["longest"] or 1)))
-        sequence = ranked.withColumn("block", F.expr(f"rank DIV {block_size}"))
+        sequence = ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
 
         pairs = close_blocks(sequence, epsilon, work)
         members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
@@ -151,19 +150,14 @@ def _principal_axes(nodes: DataFrame, sample_vectors: int) -> dict[int, np.ndarr
 
 
 def _in_grid_order(nodes: DataFrame, axes: dict[int, np.ndarray], epsilon: float, work: Workspace) -> DataFrame:
-    """Add each vector's `point` on the axes and its `rank` in the order of the cells, without a single-task sort."""
+    """Add each vector's `point` on the axes and its `rank` in the order of the cells."""
     projected = map_batches(
         nodes.select("node", "copies", "vector"),
         partial(_with_points, axes=axes),
         "node long, copies long, vector array<double>, point array<double>",
     )
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
-    ordered = projected.orderBy(F.size("vector"), cell, "point", "node")
-    placed = work.stage(ordered.withColumn("place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("part", F.shiftright("place", _PARTITION_SHIFT))
-    offsets = running_totals(placed.groupBy("part").count(), "part", ["count"]).select("part", "count_before")
-    rank = F.col("count_before") + F.col("place") % (1 << _PARTITION_SHIFT)
-    return lookup(placed, work.stage(offsets), ["part"]).select(*projected.columns, rank.alias("rank"))
+    return numbered(projected, [F.size("vector"), cell, "point", "node"], "rank", work.stage)
 
 
 def _with_points(batches: Batches, axes: dict[int, np.ndarray]) -> Batches:
