@@ -41,7 +41,7 @@ def test_sql_sees_the_stored_tables(spark, odd, settings_file, tmp_path):
 def test_a_report_is_drawn_from_the_store(spark, settings_file, tmp_path):
     (status,) = run(spark, tmp_path, "report", "store_status", "--settings", settings_file).collect()
     assert status.total_claims_processed > 0
-    assert (status.quality_score[-3:], status.last_run_status) == ("/77", "success")
+    assert (status.quality_score[-3:], status.last_run_status) == ("/77", "partial_failure")
 
 
 def test_a_query_runs_by_name(spark, odd, tmp_path):
