@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from claimloom.llm import varints
 from claimloom.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from claimloom.llm.documents import text_bytes, words
 from claimloom.llm.sliding import gram_hashes, run_starts
@@ -38,7 +39,7 @@ _ROW_OVERHEAD_BYTES = 16
 _TEXT_BYTES_PER_SHARD_TOKEN = 2
 # Blocks and answers are rows of up to some megabytes, so a reader must not take thousands at once.
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
-_BLOCKS = "doc_ids array<long>, held_out array<boolean>, tokens binary, vocabulary binary"
+_BLOCKS = "doc_ids array<long>, held_out array<boolean>, size long, tokens binary, vocabulary binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -71,7 +72,7 @@ def score_documents(
     with Workspace(docs.sparkSession, _LARGE_ROWS) as work:
         packed = map_batches(texts, partial(_blocks, block_bytes=block_bytes), _BLOCKS)
         blocks, size = work.stage_and_measure(
-            packed.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum(F.length("tokens") / 4)
+            packed.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size")
         )
         shards = waves * math.ceil((size["tokens"] or 1) * _TEXT_BYTES_PER_SHARD_TOKEN / block_bytes / waves)
 
@@ -94,7 +95,7 @@ class _Block:
     """Documents as one stream of token numbers, with the hash of each number's word."""
 
     def __init__(self, tokens: bytes, vocabulary: bytes) -> None:
-        self.tokens, self.vocabulary = np.frombuffer(tokens, np.int32), np.frombuffer(vocabulary, np.uint64)
+        self.tokens, self.vocabulary = varints.decode(tokens).astype(np.int32), np.frombuffer(vocabulary, np.uint64)
         ends = np.flatnonzero(self.tokens == END) + 1
         self.lengths = np.diff(ends, prepend=0)
         self.starts = ends - self.lengths
@@ -133,7 +134,8 @@ def _blocks(batches: Batches, block_bytes: int) -> Batches:
             {
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "held_out": [held_out],
-                "tokens": [tokens.tobytes()],
+                "size": [len(tokens)],
+                "tokens": [varints.encode(tokens)[0].tobytes()],
                 "vocabulary": [vocabulary.tobytes()],
             }
         )
@@ -175,22 +177,22 @@ def _questions(
             "block": np.full(len(cuts), number),
             "shard": shard[cuts],
             "hashes": _packed(distinct, cuts),
-            "counts": _packed(counts.astype(np.int32), cuts),
+            "counts": _packed_counts(counts, cuts),
         }
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """Add up one shard's counts. Its first answer also carries the shard's `total` and `distinct` training n-grams."""
-    _, gram = np.unique(_unpacked(questions["hashes"], np.uint64), return_inverse=True)
-    totals = np.bincount(gram, _unpacked(questions["counts"], np.int32)).astype(np.int64)
+    _, gram = np.unique(np.frombuffer(_joined(questions["hashes"]), np.uint64), return_inverse=True)
+    totals = np.bincount(gram, varints.decode(_joined(questions["counts"]))).astype(np.int64)
     sizes = pc.binary_length(questions["hashes"]).to_numpy() // 8
     is_first = np.arange(len(sizes)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": _packed(totals[gram], np.cumsum(sizes) - sizes),
+            "counts": _packed_counts(totals[gram], np.cumsum(sizes) - sizes),
             "total": is_first * totals.sum(),
             "distinct": is_first * np.count_nonzero(totals),
         }
@@ -200,7 +202,7 @@ def _answers(questions: pa.Table) -> pa.Table:
 def _scores(row: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing, total: int, distinct: int) -> pa.Table:
     block, answers = _Block(row["tokens"][0].as_py(), row["vocabulary"][0].as_py()), answers.sort_by("shard")
     levels = [
-        block.level(length, _unpacked(answers["counts"].filter(pc.equal(answers["length"], length)), np.int64))
+        block.level(length, varints.decode(_joined(answers["counts"].filter(pc.equal(answers["length"], length)))))
         for length in range(1, order + 1)
     ]
     base = (levels[0].count + 1) / (total + distinct + 1)
@@ -224,5 +226,10 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _packed_counts(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    data, starts = varints.encode(counts)
+    return _packed(data, starts[cuts])
+
+
+def _joined(column: pa.ChunkedArray) -> bytes:
+    return b"".join(column.to_pylist())
