@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup, union_all
-from claimloom.operators.merge import Deliveries, ReplaceIf, always, match, replace_matches
+from claimloom.operators.merge import Deliveries, ReplaceIf, always, latest_versions, match, replace_matches
 from claimloom.session import at_once
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set, months_in
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+MOST_DELIVERIES = 32
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,24 @@ def total_bytes(columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
 
 
-def split_deliveries(updates: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
-    """Split landed rows into deliveries, oldest first. Each holds the feeds that have rows at that time."""
+def split_deliveries(
+    updates: Mapping[str, DataFrame], most: int | None = MOST_DELIVERIES
+) -> Iterator[dict[str, DataFrame]]:
+    """Split landed rows into deliveries, oldest first. Each holds the feeds that have rows at that time.
+
+    If there are over `most`, the last holds all that remain. Merging them together equals merging them one by one.
+    """
     arrivals = union_all(
         rows.select(F.unix_micros("received_at").alias("micros"), F.lit(feed).alias("feed"))
         for feed, rows in updates.items()
     )
-    for micros, feeds in sorted(arrivals.groupBy("micros").agg(F.collect_set("feed")).collect()):
-        delivered = F.col("received_at") == F.timestamp_micros(F.lit(micros))
-        yield {feed: rows.where(delivered) for feed, rows in updates.items() if feed in feeds}
+    times = arrivals.groupBy("micros").agg(F.collect_set("feed")).orderBy("micros")
+    for number, (micros, feeds) in enumerate(times.take(most) if most else times.collect(), start=1):
+        time = F.timestamp_micros(F.lit(micros))
+        if number == most:
+            yield {feed: rows.where(F.col("received_at") >= time) for feed, rows in updates.items()}
+        else:
+            yield {feed: updates[feed].where(F.col("received_at") == time) for feed in updates if feed in feeds}
 
 
 def merge_into(
@@ -100,10 +110,12 @@ def merge_into(
 
 
 def upsert_delivery(table: MonthlyTable, delivery: Deliveries, rejected: Table) -> MergeCounts:
-    """Let one delivery replace every row that it matches, and add its contradictions to `rejected`."""
+    """Let each key's latest delivered row replace those that it matches, and add contradictions to `rejected`."""
+    others = [name for name in delivery.rows.columns if name not in (*delivery.keys, delivery.arrival)]
+    latest = latest_versions(delivery.accepted(), delivery.keys, [delivery.arrival, *others])
     counts, _ = at_once(
         table.spark,
-        lambda: merge_into(table, delivery.accepted().unionByName(delivery.keyless()), delivery.keys),
+        lambda: merge_into(table, latest.unionByName(delivery.keyless()), delivery.keys),
         lambda: add_rejected(rejected, delivery.rejected(), delivery.rows.columns),
     )
     return counts

@@ -96,9 +96,9 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hold_and_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep failing claims out of gold until they are corrected; tell what each load publishes, holds and releases."""
-    store, balances, before = new_store(spark, hold_back=True), [], None
+    inputs, store, balances, before = Inputs(spark, data_dir), new_store(spark, hold_back=True), [], None
     with Scratch(spark) as scratch:
-        for number, landed in enumerate((Inputs(spark, data_dir).feeds(), *deliveries(spark, data_dir))):
+        for number, landed in enumerate((inputs.feeds(), *split_deliveries(inputs.updates(), most=None))):
             refresh_bronze(store, landed)
             refresh_silver(store)
             refresh_gold(store)

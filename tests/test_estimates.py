@@ -6,7 +6,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from claimloom.operators.sketches import QUANTILE_PERCENTS, approximate_quantiles, distinct_rollup, heavy_billers, monthly_sketches
+from claimloom.operators.sketches import (
+    QUANTILE_PERCENTS,
+    approximate_quantiles,
+    distinct_rollup,
+    heavy_billers,
+    monthly_sketches,
+)
 from claimloom.queries import reports, reports_sql
 from tests.comparing import assert_same_rows, sql_rows, tuples
 

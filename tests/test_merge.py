@@ -158,3 +158,9 @@ def test_a_delivery_that_is_tried_again_adds_no_rejected_rows(spark, store):
     for _ in range(2):
         refresh_bronze(store, landed(spark, members=[member(city=city, received_at=day(1)) for city in "AB"]))
     assert values(store.rejected_rows("members").read(), "city") == ["A", "B"]
+
+
+def test_a_flood_of_arrival_times_is_caught_up_on_in_the_last_delivery(spark):
+    updates = landed(spark, members=[member(f"M{number}", received_at=day(number)) for number in range(5)])
+    parts = [values(delivery["members"], "member_id") for delivery in split_deliveries(updates, most=3)]
+    assert parts == [["M0"], ["M1"], ["M2", "M3", "M4"]]
