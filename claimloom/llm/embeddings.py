@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.components import unite, with_component_ids
-from claimloom.llm.tasks import Batches, Workspace, map_batches
+from claimloom.llm.tasks import Batches, Workspace, map_batches, sample_by_hash
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import numbered
 from claimloom.sources.scratch import stage
@@ -142,7 +142,7 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray
 
 def _principal_axes(nodes: DataFrame, sample_vectors: int) -> dict[int, np.ndarray]:
     """For each vector length in the sample, the leading principal axes as orthonormal rows."""
-    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(sample_vectors).toArrow()["vector"]
+    sample = sample_by_hash(nodes.select("vector"), ["vector"], sample_vectors).toArrow()["vector"]
     return {
         units.shape[1]: np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:GRID_AXES]
         for _, units in _by_length(sample)

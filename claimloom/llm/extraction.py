@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from claimloom.llm.boosting import BoostedTrees
 from claimloom.llm.forest import Forest
 from claimloom.llm.layouts import PracticePage
-from claimloom.llm.tasks import Batches, derive, lowest_draws, map_batches, slices
+from claimloom.llm.tasks import Batches, derive, map_batches, sample_by_hash, slices
 
 SAMPLE_PAGES = 300
 PRACTICE_PAGES = 1_500
@@ -61,7 +61,7 @@ def fit_extractor(
     drawn by a hash of their id and address, and those that declare their one article are taken at their word.
     """
     labelled = practice_pages(pages.sparkSession) if labelled is None else labelled
-    drawn = lowest_draws(pages, F.xxhash64("page_id", "url"), sample_pages)
+    drawn = sample_by_hash(pages.select("page_id", "url", "html"), ["page_id", "url"], sample_pages)
     examples = labelled.select(_html_bytes(), F.coalesce("text", F.lit("")).alias("text"))
     examples = examples.unionByName(drawn.select(_html_bytes()), allowMissingColumns=True)
     nodes = map_batches(examples, _labelled_nodes, "features binary, label boolean")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from claimloom.llm.documents import text_bytes, words
 from claimloom.llm.factorization import FactorizationMachine, Features
 from claimloom.llm.sliding import gram_hashes, run_starts
-from claimloom.llm.tasks import derive
+from claimloom.llm.tasks import derive, sample_by_hash
+from claimloom.operators.joins import having_keys
+from claimloom.sources.scratch import Scratch
 
 MIN_SCORE = 0.3
 TRAINING_ROWS = 20_000
@@ -76,22 +78,23 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), training_rows: int = TRAINING_ROWS
 ) -> QualityModel:
-    """Learn `labels.quality` (0 or 1, by `doc_id`) from at most `training_rows` documents, drawn by a hash of the id.
+    """Learn `labels.quality` (0 or 1, by `doc_id`) from at most `training_rows` documents, drawn by a hash.
 
     `metadata` holds SQL expressions over the documents' columns, whose values count as categories. Labels that are
     null or have no document are passed over, and a repeated document or label counts once. Without any label, every
     text scores 0.5.
     """
-    known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-    drawn = present.orderBy(F.xxhash64("doc_id"), "quality").limit(training_rows)
-    texts = docs.select("doc_id", text_bytes(), _metadata_buckets(metadata)).join(F.broadcast(drawn), "doc_id")
 
     def packed(data: bytes) -> tuple[bytes, ...]:
         return tuple(part.tobytes() for part in describe(data))
 
-    described = derive(texts, packed, ["data"], "buckets binary, statistics binary").distinct()
-    sample = described.orderBy(F.xxhash64("doc_id"), "quality", "statistics").limit(training_rows).collect()
+    known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")
+    with Scratch(docs.sparkSession) as scratch:
+        present = scratch.stage(having_keys(known, docs, ["doc_id"]).distinct())
+        drawn = F.broadcast(sample_by_hash(present, present.columns, training_rows))
+        texts = docs.select("doc_id", text_bytes(), _metadata_buckets(metadata)).join(drawn, "doc_id")
+        described = derive(texts, packed, ["data"], "buckets binary, statistics binary").distinct()
+        sample = described.orderBy(F.xxhash64("doc_id"), "quality", "statistics").limit(training_rows).collect()
     statistics = np.array([np.frombuffer(row.statistics) for row in sample] or np.zeros((1, _STATISTICS)))
     mean, deviation = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
     rows = [

@@ -10,7 +10,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -131,7 +131,10 @@ def whole_groups(batches: Batches, key: str, rows: int) -> Iterator[pa.RecordBat
         yield pending
 
 
-def lowest_draws(frame: DataFrame, draw: Column, size: int) -> DataFrame:
-    """A repeatable sample: the rows that hold the `size` lowest values of the hash `draw`. No row is shuffled."""
-    draws = frame.select(draw.alias("draw")).orderBy("draw").limit(size)
-    return frame.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0]))
+def sample_by_hash(frame: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """A repeatable sample of at most `size` rows: those whose `columns` have the lowest hashes.
+
+    Tasks pass on only the hashes that are low enough to stand a chance, about twice `size` in all.
+    """
+    draw, share = F.xxhash64(*columns), (2 * size + 100) / max(1, frame.count())
+    return frame.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)

@@ -64,7 +64,8 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_never_sees(spark, gene
     truth = dict(stored_rows(generated, "labels", "doc_id", "quality"))
     scored = queries.quality_scores(spark, generated.folder).collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        is_right = [row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(is_right) > 0.9
 
     docs, labels = (queries.read_table(spark, generated.folder, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("quality", F.abs(F.col("quality") - queries.in_fold(0, 5).cast("int")))
