@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimloom.llm.components import unite, with_component_ids
-from claimloom.llm.documents import IDENTITY, identified, text_bytes, with_findings, word_lists
+from claimloom.llm.documents import IDENTITY, identified, text_bytes, word_lists
 from claimloom.llm.tasks import Batches, Workspace, derive, map_batches, whole_groups
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import stage
@@ -75,9 +75,12 @@ def keep_one_per_class(
     """
     found = near_duplicates(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)).alias("first")
-    keepers = found.groupBy("class_key").agg(first).select("first.doc_id", "first.text_key")
-    repeat_number = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.col("row").cast("string")))
-    return with_findings(docs, keepers, "left_semi").withColumn("n", repeat_number).where("n = 1").select("row.*")
+    key = F.struct(*IDENTITY).alias("key")
+    keepers = found.groupBy("class_key").agg(first).select("first.*").select(key)
+    # Tasks drop their own repeated rows before the window's shuffle, and the join needs no further one.
+    repeat_number = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    rows = identified(docs, F.struct("*").alias("row")).select(key, "row").withColumn("number", repeat_number)
+    return rows.where("number = 1").join(keepers, "key", "left_semi").select("row.*")
 
 
 def fingerprint_classes(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE) -> DataFrame:
