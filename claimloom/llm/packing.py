@@ -31,6 +31,8 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _ROW_OVERHEAD_BYTES = 100
 _SEQUENCE_BITS = 33
+# Beyond this many pools, each task packs several, one after another.
+_MOST_TASKS = 100_000
 _LEAST_GROWTH = 0.004
 
 
@@ -79,7 +81,8 @@ def pack_documents(
 
     texts = identified(docs, text_bytes())
     volume = texts.agg(F.sum(F.length("data").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    pools = texts.repartition(math.ceil(volume / pool_bytes), *IDENTITY).sortWithinPartitions(*IDENTITY)
+    tasks = min(math.ceil(volume / pool_bytes), _MOST_TASKS)
+    pools = texts.repartition(tasks, *IDENTITY).sortWithinPartitions(*IDENTITY)
     return map_batches(pools.select("doc_id", "data"), pack, from_arrow_schema(_PIECES))
 
 
