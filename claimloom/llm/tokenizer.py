@@ -18,6 +18,7 @@ CACHED_WORDS = 1_000_000
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _LONGEST_CACHED_WORD = 64
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(0x250)))), ".,;:!?"
 _SPACING_PROBE = " It's  1\t2,\r\n\nÉté\v(x)\f. y "
 
 
@@ -44,26 +45,52 @@ class Encoder:
 
 
 class _KnownWords(dict):
-    """Ids by word. When it is full it starts afresh, and the frequent words are back at once."""
+    """Ids by word. When it is full it starts afresh, and the frequent words are back at once.
+
+    Most new words are plain: Latin letters, perhaps followed by punctuation. The tokenizer is asked once how it spells
+    each letter and which marks it splits off, so that these words can go straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        letters = "" if any(set(token) <= set(_LETTERS + _MARKS) for token in added) else _LETTERS
+        spelled = {letter: "".join(self._pieces(letter)) for letter in letters}
+        self._letters = {letter for letter, form in spelled.items() if self._pieces(f"a{letter}a") == [f"a{form}a"]}
+        self._spelling = str.maketrans(spelled)
+        self._marks = "".join(mark for mark in _MARKS if self._pieces(f"a{mark}") == ["a", *self._pieces(mark)])
 
     def encode(self, data: bytes) -> bytes:
-        ids = self._tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
+        text = word.decode(errors="replace")
+        stem = text.rstrip(self._marks)
+        if not stem or not self._letters.issuperset(stem):
+            ids = self.encode(word)
+        elif marks := len(text) - len(stem):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(stem.translate(self._spelling))])
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast an `Encoder` for the file, by default `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR` names.
