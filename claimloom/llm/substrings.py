@@ -28,9 +28,9 @@ from claimloom.llm.bwt import suffix_array
 from claimloom.llm.documents import IDENTITY, identified, text_bytes, with_findings
 from claimloom.llm.sliding import gram_hashes, run_starts, window_minima
 from claimloom.llm.tasks import Batches, Workspace, derive, map_batches, whole_groups
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, union_all
 from claimloom.sources.files import file_system
-from claimloom.sources.scratch import stage
+from claimloom.sources.scratch import Scratch, stage
 
 MIN_LENGTH = 100
 COLLECTION_SIZE = 16_384
@@ -101,11 +101,12 @@ def _shared_anchors(texts: DataFrame, min_length: int, work: Workspace) -> DataF
         anchors = np.sort(_fragments(data, min_length)[0])
         return (np.concatenate([anchors[:2], anchors[2:][anchors[2:] != anchors[:-2]]]),)
 
-    listed = work.stage(derive(texts.drop("text_key"), at_most_twice, ["data"], "anchors array<long>"))
-    anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = work.stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
-    held = lookup(anchors, shared, ["anchor"], "left_semi")
-    return work.stage(held.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
+    with Scratch(texts.sparkSession) as own:
+        listed = own.stage(derive(texts.drop("text_key"), at_most_twice, ["data"], "anchors array<long>"))
+        anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
+        shared = own.stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
+        held = lookup(anchors, shared, ["anchor"], "left_semi")
+        return work.stage(held.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, min_length: int) -> DataFrame:
@@ -147,19 +148,25 @@ def _first_occurrences(fragments: DataFrame, min_length: int, collection_size: i
     """Runs [start, end) of the fragments' windows that come before all their equals."""
     distinct = work.stage(_earliest(fragments, "anchor", "fragment"))
     rivals = work.stage(distinct.groupBy("anchor").count().where("count > 1"))
-    counted = work.stage(lookup(distinct, rivals, ["anchor"], "left"))
+    end = F.col("start") + F.length("fragment") - min_length + 1
+    needed = {"end": end, "fragment": F.when(F.isnotnull("count"), F.col("fragment"))}
+    fits = F.col("count") <= collection_size
+    counted, found = work.stage_and_measure(
+        lookup(distinct, rivals, ["anchor"], "left").withColumns(needed), fitting=F.count_if(fits)
+    )
 
     files, folder = file_system(fragments.sparkSession, work.folder)
     uri = files.makeQualified(folder).toUri().toASCIIString()
+    # Indexing takes far longer than reading, so tasks are sized by their work and not by their bytes.
+    tasks = found["fitting"] // max(collection_size, COLLECTION_SIZE) + 1
     indexed = map_batches(
-        counted.where(F.col("count") <= collection_size).repartition("anchor").sortWithinPartitions("anchor"),
+        counted.where(fits).repartition(tasks, "anchor").sortWithinPartitions("anchor"),
         partial(_first_windows, min_length=min_length, collection_size=collection_size, folder=uri),
         "doc_id long, text_key long, start long, end long",
     )
-    crowds = _single_windows(counted.where(F.col("count") > collection_size), min_length)
-    alone = counted.where("count IS NULL").drop("anchor", "count").unionByName(_earliest(crowds, "fragment"))
-    end = F.col("start") + F.length("fragment") - min_length + 1
-    return indexed.unionByName(alone.select(*IDENTITY, "start", end.alias("end")))
+    crowds = _single_windows(counted.where(~fits), min_length)
+    parts = [indexed, counted.where("count IS NULL"), _earliest(crowds, "fragment").withColumn("end", end)]
+    return union_all(part.select(indexed.columns) for part in parts)
 
 
 def _earliest(occurrences: DataFrame, *keys: str) -> DataFrame:
