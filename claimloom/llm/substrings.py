@@ -56,7 +56,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, collection_siz
             .groupBy(*IDENTITY)
             .agg(F.collect_list("start").alias("first_starts"), F.collect_list("end").alias("first_ends"))
         )
-        runs = suspects.select(*IDENTITY, "run_starts", "run_ends").join(firsts, list(IDENTITY), "left")
+        runs = suspects.select(*IDENTITY, "run_starts", "run_ends").distinct().join(firsts, list(IDENTITY), "left")
         cover = partial(_covered_spans, min_length=min_length)
         spans = derive(runs, cover, ["run_starts", "run_ends", "first_starts", "first_ends"], _SPANS)
         return stage(spans.where(F.size("spans") > 0))
@@ -106,7 +106,7 @@ def _shared_anchors(texts: DataFrame, min_length: int, work: Workspace) -> DataF
         anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
         shared = own.stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
         held = lookup(anchors, shared, ["anchor"], "left_semi")
-        return work.stage(held.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
+        return work.stage(held.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, min_length: int) -> DataFrame:

@@ -57,7 +57,7 @@ def test_odd_rows_and_passages_at_the_length_limit(spark):
         (22, f"({passage[:100]})"),
         (23, passage[:50]),
         (24, passage[50:100]),
-        (25, "ab" * 300),
+        *[(25, "ab" * 300)] * 3,
         (26, f"{passage} — {passage}"),
         (2**62, f"é{passage}è"),
     ]
