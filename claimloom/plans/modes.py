@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from claimloom.settings import WriteMode
 from claimloom.sources.tables import Month, MonthlyTable
 
+# Under these modes a table keeps its outdated rows, so what was noted about them stays open.
+KEEPING_MODES = (WriteMode.APPEND, WriteMode.IGNORE)
+
 
 def refuse_existing(tables: Iterable[MonthlyTable], mode: WriteMode) -> None:
     """Under the mode `error`, stop before anything is written if any table of a layer exists."""

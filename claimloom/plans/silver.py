@@ -17,7 +17,7 @@ from claimloom.operators.changes import claim_locations, with_changed_ids
 from claimloom.operators.enrich import is_valid_claim, member_claims
 from claimloom.operators.joins import lookup
 from claimloom.plans.aggregate import refresh_aggregate
-from claimloom.plans.modes import refuse_existing, write_whole
+from claimloom.plans.modes import KEEPING_MODES, refuse_existing, write_whole
 from claimloom.plans.output import Output
 from claimloom.plans.upsert import replace_keys, total_bytes
 from claimloom.schemas import FEEDS
@@ -38,6 +38,8 @@ def refresh_silver(store: Store) -> dict[str, Output]:
     if missing:
         raise FileNotFoundError(f"Silver needs the bronze tables {missing}; run the bronze layer first")
     refuse_existing(store.tables("silver").values(), store.settings.write_mode)
+    if store.settings.write_mode in KEEPING_MODES:
+        return _add_to_tables(store)
     changes = [store.changes(feed) for feed in FEEDS]
     with ExitStack() as work:
         for notes in (store.rebuild_request, *changes):
@@ -49,8 +51,6 @@ def refresh_silver(store: Store) -> dict[str, Output]:
 
         for notes in _handed_on(store):
             work.enter_context(notes.changing())
-        if store.settings.write_mode in (WriteMode.APPEND, WriteMode.IGNORE):
-            return _add_to_tables(store)
         outputs = _update(store) if can_update else _rebuild(store)
         store.unfinished_months.clear()
         store.unfinished_rebuild.clear()

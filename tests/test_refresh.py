@@ -346,3 +346,11 @@ def test_a_job_of_one_s_own_records_fields_and_errors_that_do_not_stop_it(store)
 def test_settings_that_cannot_work_are_refused(settings, message):
     with pytest.raises(ValueError, match=message):
         Settings("store", **settings)
+
+
+def test_a_run_that_leaves_the_tables_alone_does_not_use_up_the_changes(spark, delivered, tmp_path):
+    store = copy_of(delivered, tmp_path / "store")
+    for layer in ("silver", "gold"):
+        run_layers(spark, replace(store.settings, incremental=False, write_mode="ignore"), layer)
+        run_layers(spark, store.settings, layer)
+    assert_consistent(store)
