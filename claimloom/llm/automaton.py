@@ -62,6 +62,7 @@ class BackoffAutomaton:
         self._labels, self._order = len(base), len(levels)
         failures, penalties = [np.array([ROOT])], [np.zeros(1)]
         keys, targets, weights = [], [], []
+        # Each level builds on the `probability` of the shorter n-grams, and on the `target` state that each leads to.
         for length, level in enumerate(levels, 1):
             label = tokens[level.position]
             if length == 1:

@@ -1,6 +1,6 @@
 """What the text operators take a document to be.
 
-They read the columns `doc_id` and `text`, and a null text is an empty one. Other columns may have any name, since
+They read the integer `doc_id` and the `text`, and a null text is an empty one. Other columns may have any name, since
 they are either left behind or carried along inside one struct. Rows that agree in id and text are repeats of one
 document, and rows that share only the id are different documents.
 """

@@ -5,6 +5,7 @@ which are ranges of their 64-bit hashes. A shard adds the counts up and answers
 then builds the part of the backoff automaton that its texts can reach, and runs them through it.
 
 Nothing is pruned. A frequent n-gram reaches its shard once per block, like a rare one, so there are no hot keys.
+Two words or n-grams with the same hash would count as one.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ WAVES = 2
 
 _END_WORD = b""
 _ROW_OVERHEAD_BYTES = 16
-_TEXT_BYTES_PER_SHARD_TOKEN = 2
 # Blocks and answers are rows of up to some megabytes, so a reader must not take thousands at once.
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, size long, tokens binary, vocabulary binary"
@@ -74,7 +74,8 @@ def score_documents(
         blocks, size = work.stage_and_measure(
             packed.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size")
         )
-        shards = waves * math.ceil((size["tokens"] or 1) * _TEXT_BYTES_PER_SHARD_TOKEN / block_bytes / waves)
+        # Adding up half as many n-grams as a block has bytes takes about as much memory as scoring the block.
+        shards = waves * math.ceil((size["tokens"] or 1) / (block_bytes / 2) / waves)
 
         word_answers, seen = work.stage_and_measure(
             _exchange(blocks, 1, shards, range(shards)), total=F.sum("total"), distinct=F.sum("distinct")
