@@ -7,15 +7,18 @@ counts as an empty one, every text is read whole, and an empty table stays empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm import decontamination, packing, queries, simhash, substrings
+from claimloom.session import build_session
 from claimloom.sources.scratch import Scratch, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Repeated rows share their fate, and ids play no part."""
+    """Drop the rows that the quality classifier rejects. Repeated rows share their fate, and a null id is no fault."""
     return queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -25,12 +28,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 100 bytes of earlier text, drop the documents that this empties, and recount `n_chars`."""
+    """Cut out what repeats 100 bytes of earlier text, drop the documents that this empties, and recount `n_chars`.
+
+    Repeated rows are one document and are cut alike. A row without an id stays whole.
+    """
     return substrings.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop every row, whatever its id, that holds ten consecutive words of a benchmark item or all of a shorter one."""
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -56,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in filters:
             docs = scratch.stage(step(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and store its sequences."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
