@@ -26,6 +26,7 @@ from claimloom.llm.tokenizer import ID_BYTES, shared_encoder
 CAPACITY = 2_048
 END_ID = 1
 POOL_BYTES = 16 << 20
+TRIALS = 3
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -54,13 +55,13 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     pool_bytes: int = POOL_BYTES,
-    tight: bool = True,
+    trials: int = TRIALS,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset` and the packed `ids`.
 
-    Differencing needs small pieces to even the sequences out. With `tight`, it gets them from a trial run, whose
-    overflows are cut off: about one document in seven loses a short tail, and padding falls by half or more. Without
-    it, no document that fits a sequence is cut.
+    Differencing needs small pieces to even the sequences out. It gets them from `trials`, runs whose overflows are
+    cut off. Three cut a short tail from about one document in four, and bring padding from some percent to below one.
+    With none, no document that fits a sequence is cut.
 
     A document is its ids followed by `end_id`, so a null or empty text is that id alone. Each id lies in exactly one
     piece, however long the text. A sequence has no gaps and at most `capacity` ids. Sequence ids are unique but not
@@ -76,7 +77,7 @@ def pack_documents(
         sequence_ids = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
         for pool in bundles(rows_of(batches), lambda row: len(row[1]) + _ROW_OVERHEAD_BYTES, 2 * pool_bytes):
             pieces = [piece for doc_id, data in pool for piece in _cut(doc_id, encoder.value(data) + end, capacity)]
-            rows = _placed(_sequences(pieces, capacity, tight), sequence_ids)
+            rows = _placed(_sequences(pieces, capacity, trials), sequence_ids)
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
     texts = identified(docs, text_bytes())
@@ -150,19 +151,21 @@ def _cut(doc_id: int | None, ids: bytes, capacity: int) -> list[_Piece]:
     return [_Piece(doc_id, 0, total, total, ids).part(start, capacity) for start in range(0, total, capacity)]
 
 
-def _sequences(pieces: list[_Piece], capacity: int, tight: bool) -> list[list[_Piece]]:
+def _sequences(pieces: list[_Piece], capacity: int, trials: int) -> list[list[_Piece]]:
     short = [piece for piece in pieces if piece.length < capacity]
-    if tight:
-        short = list(_with_overflows_cut_off(short, capacity))
+    fewest = sum(piece.length for piece in short) / capacity
+    for trial in range(trials):
+        allowed = math.ceil(fewest * (1 + _LEAST_GROWTH) if trial else fewest)
+        short = list(_with_overflows_cut_off(short, allowed, capacity))
     windows = balanced_windows([piece.length for piece in short], capacity)
     full = [[piece] for piece in pieces if piece.length == capacity]
     return full + [[short[position] for position in window] for window in windows]
 
 
-def _with_overflows_cut_off(pieces: list[_Piece], capacity: int) -> Iterator[_Piece]:
-    """Spread the pieces over the fewest windows, and cut what each has too much from the end of its longest piece."""
+def _with_overflows_cut_off(pieces: list[_Piece], windows: int, capacity: int) -> Iterator[_Piece]:
+    """Spread the pieces over the windows, and cut what each has too much from the end of its longest piece."""
     sizes = [piece.length for piece in pieces]
-    for load, window in largest_differencing(sizes, math.ceil(sum(sizes) / capacity)):
+    for load, window in largest_differencing(sizes, windows):
         *others, longest = (pieces[position] for position in sorted(window, key=sizes.__getitem__))
         yield from others
         excess = load - capacity

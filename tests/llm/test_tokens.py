@@ -119,14 +119,14 @@ def test_windows_hold_every_item_once(sizes):
     assert all(0 < sum(sizes[position] for position in window) <= 20 for window in windows)
 
 
-@pytest.mark.parametrize("tight", [False, True])
-def test_packed_pieces_give_the_documents_back(spark, ids_of, tight):
+@pytest.mark.parametrize("trials", [0, 3])
+def test_packed_pieces_give_the_documents_back(spark, ids_of, trials):
     rows = [(doc_id, prose(doc_id, doc_id % 30)) for doc_id in range(200)] + [(200, None), (201, "word " * 250_000)]
-    pieces = pack_documents(frame(spark, rows), capacity=48, pool_bytes=400_000, tight=tight).collect()
+    pieces = pack_documents(frame(spark, rows), capacity=48, pool_bytes=400_000, trials=trials).collect()
     joined = defaultdict(bytearray)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert 4 * piece.start == len(joined[piece.doc_id]) and 4 * piece.length == len(piece.ids)
-        assert tight or piece.start % 48 == 0
+        assert trials or piece.start % 48 == 0
         joined[piece.doc_id] += piece.ids
     assert joined == {doc_id: packed([*ids_of(text), 1]) for doc_id, text in rows}
     assert max(sequence_lengths(pieces)) == 48
