@@ -17,34 +17,42 @@ from claimloom.operators.aggregates import (
 from claimloom.operators.enrich import invalid_claims
 from claimloom.plans.gate import run_gate, stored_reports
 from claimloom.queries.shared import first_bronze, first_member_claims, new_store, publish
-from claimloom.session import side_by_side
+from claimloom.session import at_once, side_by_side
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import Scratch
+from claimloom.sources.store import Store
 
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the three bronze tables, store their reports, and return one row per check."""
-    return _check_results(_validate(spark, bronze=first_bronze(spark, data_dir)))
+    return _check_results(_validate(new_store(spark), bronze=first_bronze(spark, data_dir)))
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate member claims and their metrics, store their reports, and return one row per check."""
     with Scratch(spark) as scratch:
-        return _check_results(_validate(spark, silver=_silver(scratch.stage(first_member_claims(spark, data_dir)))))
+        claims = scratch.stage(first_member_claims(spark, data_dir))
+        return _check_results(_validate(new_store(spark), silver=_silver(claims)))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both gold tables, store their reports, and return one row per check."""
     with Scratch(spark) as scratch:
         claims = scratch.stage(first_member_claims(spark, data_dir).select(*GOLD_INPUTS))
-        return _check_results(_validate(spark, gold=_gold(claims)))
+        return _check_results(_validate(new_store(spark), gold=_gold(claims)))
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all seven tables, and tell from the stored reports how many checks pass."""
-    with Scratch(spark) as scratch:
-        bronze, claims = first_bronze(spark, data_dir), scratch.stage(first_member_claims(spark, data_dir))
-        return suites.quality_score(_validate(spark, bronze=bronze, silver=_silver(claims), gold=_gold(claims)))
+    store = new_store(spark)
+
+    def validate_later_layers() -> None:
+        with Scratch(spark) as scratch:
+            claims = scratch.stage(first_member_claims(spark, data_dir))
+            _validate(store, silver=_silver(claims), gold=_gold(claims))
+
+    at_once(spark, validate_later_layers, lambda: run_gate(store, "bronze", first_bronze(spark, data_dir)))
+    return suites.quality_score(stored_reports(store))
 
 
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +115,10 @@ def _gold(member_claims: DataFrame) -> dict[str, DataFrame]:
     return {name: aggregate(member_claims) for name, aggregate in GOLD_AGGREGATES.items()}
 
 
-def _validate(spark: SparkSession, **layers: Mapping[str, DataFrame]) -> DataFrame:
-    store = new_store(spark)
-    side_by_side(spark, lambda layer: run_gate(store, layer, layers[layer]), layers)
-    return stored_reports(store)
+def _validate(store: Store, **layers: Mapping[str, DataFrame]) -> Store:
+    side_by_side(store.spark, lambda layer: run_gate(store, layer, layers[layer]), layers)
+    return store
 
 
-def _check_results(reports: DataFrame) -> DataFrame:
-    return reports.select("dataset_name", F.inline("checks"))
+def _check_results(store: Store) -> DataFrame:
+    return stored_reports(store).select("dataset_name", F.inline("checks"))
