@@ -100,7 +100,7 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = MAX_DISTANCE, cel
         halfway = in_crowds.select("node", F.explode(_neighbours((max_distance + 1) // 2)).alias("cell"))
         filed = lookup(cells, crowded, ["cell"], "left_anti").unionByName(halfway)
 
-        rows = filed.repartition("cell").sortWithinPartitions("cell").select("*", _pivot_distances())
+        rows = filed.repartition("cell").sortWithinPartitions("cell")
         links = work.stage(map_batches(rows, partial(_links, max_distance=max_distance), "one long, other long"))
         classes = with_component_ids(nodes, links, work)
         return stage(classes.selectExpr("node AS fingerprint", "root AS class_key", "component_id"))
@@ -142,7 +142,7 @@ def _links(batches: Batches, max_distance: int) -> Batches:
     """Links that connect the same fingerprints as all close pairs within the cells, at most one per fingerprint."""
     for rows in whole_groups(batches, "cell", _ROWS_AT_ONCE):
         cells, prints = rows["cell"].to_numpy(), rows["node"].to_numpy()
-        table = rows["distances"].flatten().to_numpy().reshape(-1, len(PIVOTS))
+        table = np.bitwise_count((prints[:, None] ^ PIVOTS).view(np.uint64)).view(np.int8)
         nodes, node_of = np.unique(prints, return_inverse=True)
         roots, left = np.arange(len(nodes)), np.arange(len(cells))
         for gap in count(1):
