@@ -75,12 +75,13 @@ def keep_one_per_class(
     """
     found = near_duplicates(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)).alias("first")
-    key = F.struct(*IDENTITY).alias("key")
+    key = F.concat_ws(" ", *IDENTITY).alias("key")
     keepers = found.groupBy("class_key").agg(first).select("first.*").select(key)
-    # Tasks drop their own repeated rows before the window's shuffle, and the join needs no further one.
+    # Tasks drop their own repeated rows before the window's shuffle, which the join reuses. A semi-join would be moved
+    # in front of the window, and shuffle the texts once more.
     repeat_number = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     rows = identified(docs, F.struct("*").alias("row")).select(key, "row").withColumn("number", repeat_number)
-    return rows.where("number = 1").join(keepers, "key", "left_semi").select("row.*")
+    return rows.where("number = 1").join(keepers, "key").select("row.*")
 
 
 def fingerprint_classes(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE) -> DataFrame:

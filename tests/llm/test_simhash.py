@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from claimloom.llm import documents, queries
 from claimloom.llm.simhash import fingerprint, fingerprint_classes, keep_one_per_class, near_duplicates
+from claimloom.sources.scratch import stage
 from tests.llm.corpus import components, frame, in_any_order, odd_documents, prose, stored_rows
 
 
@@ -68,6 +69,13 @@ def test_one_row_of_each_class_stays(spark):
     assert in_any_order(kept.select("doc_id").collect()) == in_any_order(zip([-3, 0, 1, 2, 3, 5, 5, 40, None]))
 
 
+def test_the_texts_are_shuffled_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = keep_one_per_class(stage(frame(spark, [(1, "a")])))._jdf.queryExecution().executedPlan().toString()
+    down_to_the_texts = plan[: plan.index("FileScan")]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
