@@ -103,6 +103,13 @@ class Moments:
         return F.when(distance < 0, -1).otherwise(F.signum(excess).cast("int"))
 
 
+def rough_moments(cents: Column, copies: Column, sample: bool = False) -> tuple[Column, Column]:
+    """Aggregates: a histogram's mean and deviation in dollars, in floating point, for amounts that are absurd."""
+    count, total = F.sum(copies), F.sum(cents * copies)
+    around_mean = F.greatest(F.sum(cents * cents * copies) - total / count * total, F.lit(0.0))
+    return dollars(total / count), dollars(F.sqrt(F.try_divide(around_mean, count - 1 if sample else count)))
+
+
 def just_above(value: Column) -> Column:
     """A double that is greater by its last digit."""
     return value + F.abs(value) * sys.float_info.epsilon + sys.float_info.min

@@ -5,7 +5,8 @@ all sums run on 64-bit integer cents and turn back into dollars last. That is ex
 partitioning, and several times faster than decimal sums.
 
 A feed may also state an absurd amount, whose cents no integer holds. Totals, means and differences therefore split
-off the multiples of about a billion dollars, which doubles add exactly, and take only the rest in cents.
+off the multiples of about a billion dollars, which doubles add exactly, and take only the rest in cents. Reports
+that rank, compare or accumulate work on `wide_cents`.
 """
 
 from __future__ import annotations
@@ -24,6 +25,16 @@ def cents(amount: ColumnOrName) -> Column:
     return F.rint(as_column(amount) * 100).cast("long")
 
 
+def wide_cents(amount: ColumnOrName) -> Column:
+    """Dollars as whole cents in a double, which no amount overflows. Sums stay exact up to 90 trillion dollars."""
+    return F.rint(as_column(amount) * 100) + 0.0
+
+
+def is_absurd(amount_in_cents: ColumnOrName) -> Column:
+    """Whether an amount is beyond about a billion dollars, and so too large for exact sums of squares."""
+    return F.abs(dollars(amount_in_cents)) > _BULK_UNIT
+
+
 def dollars(amount_in_cents: ColumnOrName) -> Column:
     """Cents as dollars."""
     return as_column(amount_in_cents) / 100
@@ -41,8 +52,8 @@ def difference(amount: ColumnOrName, less: ColumnOrName) -> Column:
 
 
 def total_cents(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum in cents, with nulls and no rows counting as 0."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0))
+    """Aggregate: the sum in `wide_cents`, with nulls and no rows counting as 0."""
+    return F.coalesce(_sum_in_cents(amount), F.lit(0.0))
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -57,16 +68,19 @@ def total_or_zero(amount: ColumnOrName) -> Column:
 
 def mean(amount: ColumnOrName, count: Column | None = None) -> Column:
     """Aggregate: the sum over the `count`, by default of non-null amounts, in cents with halves away from zero."""
-    in_cents = F.sum(_bulk(amount)) * 100 + F.sum(cents(_rest(amount)))
-    return dollars(rounded_quotient(in_cents, F.count(amount) if count is None else count))
+    return dollars(rounded_quotient(_sum_in_cents(amount), F.count(amount) if count is None else count))
 
 
 def paid_to_billed_ratio(paid: ColumnOrName, billed: ColumnOrName) -> Column:
     """Paid over billed dollars at four places; 0 if nothing was billed and null if that is unknown."""
-    paid_cents, billed_cents = (F.rint(as_column(amount) * 100) for amount in (paid, billed))
+    paid_cents, billed_cents = wide_cents(paid), wide_cents(billed)
     return F.when(as_column(billed) == 0, 0.0).otherwise(rounded_quotient(paid_cents, billed_cents, 4))
 
 
+def _sum_in_cents(amount: ColumnOrName) -> Column:
+    return F.sum(_bulk(amount)) * 100 + F.sum(cents(_rest(amount)))
+
+
 def _bulk(amount: ColumnOrName) -> Column:
     return F.rint(as_column(amount) / _BULK_UNIT) * _BULK_UNIT
 

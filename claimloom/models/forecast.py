@@ -22,7 +22,7 @@ def forecast_paid(monthly_cost: DataFrame, first_month: date, history: int = 24,
     number = F.months_between("claim_month", start).cast("int")
     middle = (history - 1) / 2
     spread_of_numbers = history * (history**2 - 1) / 12
-    twice_the_moment = F.sum((2 * number - (history - 1)) * money.cents("total_paid_amount"))
+    twice_the_moment = F.sum((2 * number - (history - 1)) * money.wide_cents("total_paid_amount"))
 
     lines = (
         monthly_cost.where((F.col("claim_month") >= start) & (F.col("claim_month") < F.add_months(start, history)))

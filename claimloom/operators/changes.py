@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_of, parse_date
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.money import dollars, wide_cents
 from claimloom.operators.aggregates import COST_GROUP
 from claimloom.operators.enrich import is_valid_claim
 from claimloom.operators.joins import lookup
@@ -91,7 +91,7 @@ def stale_months(member_claims: DataFrame, aggregate: DataFrame) -> DataFrame:
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The groups of the cost table that were added, removed, or changed in claims or paid total."""
-    figures = F.struct(F.col("total_claims").alias("claims"), cents("total_paid_amount").alias("paid"))
+    figures = F.struct(F.col("total_claims").alias("claims"), wide_cents("total_paid_amount").alias("paid"))
     sides = before.select(*COST_GROUP, figures.alias("old")).unionByName(
         after.select(*COST_GROUP, figures.alias("new")), allowMissingColumns=True
     )

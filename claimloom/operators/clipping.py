@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.moments import Moments
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.moments import Moments, rough_moments
+from claimloom.functions.money import dollars, is_absurd, wide_cents
 from claimloom.operators.fraud_rules import REPORT_RULES, AmountRule
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, union_all
 from claimloom.sources.scratch import Scratch, stage
 
+_TALLIES = ("rounds", "removed_claims")
+
 
 def clipped_baselines(
     member_claims: DataFrame, rule: AmountRule = REPORT_RULES.amounts, reach_dollars: float = 2_500
@@ -20,31 +22,75 @@ def clipped_baselines(
     The claims are read once, into a count per specialty and amount. Clipping always takes the largest amounts,
     so one Spark pass can do it many times over: it walks down the amounts within `reach_dollars` of the current
     cap, at most one entry per cent, and takes them out of exact sums. Passes repeat until no walk runs out.
+
+    Amounts too absurd for exact sums are clipped first, by the same rule in floating point.
     """
     amounts = member_claims.where("billed_amount > 0 AND provider_specialty IS NOT NULL")
+    counts = amounts.groupBy(*rule.keys, wide_cents("billed_amount").alias("cents")).count()
     with Scratch(member_claims.sparkSession) as scratch:
-        histogram = scratch.stage(amounts.groupBy(*rule.keys, cents("billed_amount").alias("cents")).count())
-        first_cap = rule.threshold(_histogram_moments())
-        state = histogram.groupBy(*rule.keys).agg(
-            F.sum("count").alias("claims"),
-            first_cap.alias("cap"),
-            (dollars(F.max("cents")) > first_cap).cast("int").alias("clips"),
-        )
-        unsettled = True
-        while unsettled:
-            walked = _walk_down(histogram, state, rule, reach_dollars)
-            state, found = scratch.stage_and_measure(walked, unsettled=F.count_if(~F.col("settled")))
-            unsettled = found["unsettled"] > 0
-
-        kept = Moments.unpack(F.col("sums"))
-        baselines = state.select(
-            *rule.keys,
-            F.col("clips").alias("rounds"),
-            kept.count.alias("kept_claims"),
-            (F.col("claims") - kept.count).alias("removed_claims"),
-            *rule.baseline_columns(kept),
+        histogram, found = scratch.stage_and_measure(counts, absurd=F.count_if(is_absurd("cents")))
+        if not found["absurd"]:
+            return stage(_clip_exactly(histogram, rule, reach_dollars, scratch))
+
+        rough = _clip_absurd_amounts(histogram, rule, scratch)
+        freed = rough.where(~is_absurd("top")).select(*rule.keys, "top", F.struct(*_TALLIES).alias("earlier"))
+        rest = lookup(histogram, freed, rule.keys).where("cents <= top").select(histogram.columns)
+        exact = _clip_exactly(rest, rule, reach_dollars, scratch)
+        tallies = {name: F.col(name) + F.col("earlier")[name] for name in _TALLIES}
+        parts = [lookup(exact, freed, rule.keys).withColumns(tallies), rough.where(is_absurd("top"))]
+        return stage(union_all(part.select(exact.columns) for part in parts))
+
+
+def _clip_absurd_amounts(histogram: DataFrame, rule: AmountRule, scratch: Scratch) -> DataFrame:
+    """Clip once per pass, in floating point, until each specialty's `top` amount is ordinary or does not stand out."""
+    state = histogram.groupBy(*rule.keys).agg(F.sum("count").alias("claims"), dollars(F.max("cents")).alias("cap"))
+    state, clipping = state.withColumn("rounds", F.lit(0)), True
+    carried = state.columns
+    mean, stddev = rough_moments(F.col("cents"), F.col("count"), rule.sample_stddev)
+    # Rounding must not push the threshold of equal amounts below them all.
+    threshold = F.greatest(mean + rule.sigmas * stddev, dollars(F.min("cents")))
+    while clipping:
+        measured = (
+            lookup(histogram, state.select(carried), rule.keys)
+            .where(dollars("cents") <= F.col("cap"))
+            .groupBy(carried)
+            .agg(
+                F.max("cents").alias("top"),
+                F.sum("count").alias("kept_claims"),
+                mean.alias("specialty_avg"),
+                stddev.alias("specialty_stddev"),
+                threshold.alias("threshold_3sigma"),
+            )
+            .withColumn("clips", is_absurd("top") & (dollars("top") > F.col("threshold_3sigma")))
+            .withColumns({"cap": F.expr("IF(clips, threshold_3sigma, cap)"), "rounds": F.expr("rounds + int(clips)")})
         )
-        return stage(baselines)
+        state, found = scratch.stage_and_measure(measured, clipping=F.count_if("clips"))
+        clipping = found["clipping"] > 0
+    return state.withColumn("removed_claims", F.col("claims") - F.col("kept_claims"))
+
+
+def _clip_exactly(histogram: DataFrame, rule: AmountRule, reach_dollars: float, scratch: Scratch) -> DataFrame:
+    histogram = histogram.withColumn("cents", F.col("cents").try_cast("long"))
+    first_cap = rule.threshold(_histogram_moments())
+    state = histogram.groupBy(*rule.keys).agg(
+        F.sum("count").alias("claims"),
+        first_cap.alias("cap"),
+        (dollars(F.max("cents")) > first_cap).cast("int").alias("clips"),
+    )
+    unsettled = True
+    while unsettled:
+        walked = _walk_down(histogram, state, rule, reach_dollars)
+        state, found = scratch.stage_and_measure(walked, unsettled=F.count_if(~F.col("settled")))
+        unsettled = found["unsettled"] > 0
+
+    kept = Moments.unpack(F.col("sums"))
+    return state.select(
+        *rule.keys,
+        F.col("clips").alias("rounds"),
+        kept.count.alias("kept_claims"),
+        (F.col("claims") - kept.count).alias("removed_claims"),
+        *rule.baseline_columns(kept),
+    )
 
 
 def _histogram_moments() -> Moments:

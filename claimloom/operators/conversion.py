@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import written_iso_date
 from claimloom.functions.hashing import assign_uniform, assign_weighted, surrogate_number
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.money import dollars, wide_cents
 from claimloom.functions.text import parse_decimal, strip, title_case
 from claimloom.operators.joins import having_keys, lookup
 
@@ -136,4 +136,4 @@ def _or_default(value: Column, name: str) -> Column:
 
 
 def _outstanding_cents() -> Column:
-    return F.zeroifnull(cents("outstandingp")) + F.zeroifnull(cents("outstanding1"))
+    return F.zeroifnull(wide_cents("outstandingp")) + F.zeroifnull(wide_cents("outstanding1"))

@@ -54,7 +54,7 @@ def specialty_scorecard(specialty_summary: DataFrame, top: int = 10) -> DataFram
     Gold keeps no billed total per specialty, so `billed` is rebuilt from the mean patient responsibility.
     `approval_rate` is the share of billed money that was paid.
     """
-    owed_by_patients = F.zeroifnull(money.cents("average_patient_responsibility")) * F.col("total_claims")
+    owed_by_patients = F.zeroifnull(money.wide_cents("average_patient_responsibility")) * F.col("total_claims")
     return (
         specialty_summary.groupBy(label_or("provider_specialty", UNKNOWN).alias("specialty"))
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import SECONDS_PER_DAY, seconds_between
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.money import dollars, wide_cents
 from claimloom.functions.text import upper_code
 from claimloom.operators.joins import having_keys, lookup
 from claimloom.operators.merge import Deliveries
@@ -38,7 +38,7 @@ def status_transitions(claims: DataFrame) -> DataFrame:
     """
     state = F.struct(
         upper_code("claim_status").alias("status"),
-        F.zeroifnull(cents("paid_amount")).alias("paid"),
+        F.zeroifnull(wide_cents("paid_amount")).alias("paid"),
         F.col("received_at"),
     )
     versions = (

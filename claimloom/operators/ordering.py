@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import ColumnOrName
-from claimloom.functions.money import cents
+from claimloom.functions.money import wide_cents
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import stage
 
 TOP_ROWS_IN_ONE_TASK = 10_000
 
 _PLACE_BITS = 33
-_BAND_BITS = 16
+_BAND_WIDTH = 65_536
 _SECONDS_PER_SLICE = 3_600
 
 
@@ -24,7 +24,7 @@ def running_totals(
 ) -> DataFrame:
     """Add `<measure>_before`, summed over all earlier values, and `<measure>_overall` to a histogram.
 
-    The histogram has one row per `by` group and integer `value`, such as an amount in cents. Values are cut
+    The histogram has one row per `by` group and whole `value`, such as an amount in cents. Values are cut
     into bands of 65,536. One window runs within each band, and another over the totals of the bands.
     """
     direction = F.desc if descending else F.asc
@@ -32,7 +32,7 @@ def running_totals(
     earlier_values = Window.partitionBy(*by, "_band").orderBy(direction(value)).rowsBetween(*earlier)
     earlier_bands = Window.partitionBy(*by).orderBy(direction("_band")).rowsBetween(*earlier)
 
-    banded = histogram.withColumn("_band", F.shiftright(value, _BAND_BITS))
+    banded = histogram.withColumn("_band", F.floor(F.col(value) / _BAND_WIDTH))
     band_totals = banded.groupBy(*by, "_band").agg(*(F.sum(name).alias(name) for name in measures))
     offsets = band_totals.select(
         *by,
@@ -52,7 +52,7 @@ def rank_by_amount(rows: DataFrame, amount: str, rank: str) -> DataFrame:
 
     `rows` is read more than once, so pass a stored or staged table.
     """
-    rows = rows.withColumn("_cents", cents(amount))
+    rows = rows.withColumn("_cents", wide_cents(amount))
     histogram = running_totals(rows.groupBy("_cents").count(), "_cents", ["count"], descending=True)
     ranks = histogram.select("_cents", (F.col("count_before") + 1).alias(rank))
     return lookup(rows, ranks, ["_cents"]).drop("_cents")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.moments import Moments
-from claimloom.functions.money import cents, dollars, rounded_quotient
+from claimloom.functions.moments import Moments, rough_moments
+from claimloom.functions.money import dollars, is_absurd, rounded_quotient, wide_cents
 from claimloom.functions.text import is_blank
 from claimloom.operators.joins import union_all
 from claimloom.operators.ordering import running_totals
@@ -63,14 +63,17 @@ def billed_distribution(claims: DataFrame) -> DataFrame:
     """One row with the count, mean, sample deviation, extremes and exact quartiles of billed amounts.
 
     Spark's exact `percentile` gathers all values in one task. Here they are counted per amount, and running
-    counts tell which amounts stand at the wanted positions.
+    counts tell which amounts stand at the wanted positions. With an absurd amount among them, the mean and the
+    deviation are taken in floating point.
     """
-    histogram = claims.select(cents("billed_amount").alias("cents")).dropna().groupBy("cents").count()
-    moments = Moments.aggregate(F.col("cents"), F.col("count"))
+    histogram = claims.select(wide_cents("billed_amount").alias("cents")).dropna().groupBy("cents").count()
+    exact = Moments.aggregate(F.when(~is_absurd("cents"), F.col("cents")).cast("long"), F.col("count"))
+    rough_mean, rough_stddev = rough_moments(F.col("cents"), F.col("count"), sample=True)
+    is_rough, exact_mean = F.bool_or(is_absurd("cents")), dollars(rounded_quotient(exact.total, exact.count))
     return running_totals(histogram, "cents", ["count"]).agg(
-        F.zeroifnull(moments.count).alias("value_count"),
-        dollars(rounded_quotient(moments.total, moments.count)).alias("mean_billed"),
-        F.round(moments.stddev(sample=True), 2).alias("stddev_billed"),
+        F.zeroifnull(F.sum("count")).alias("value_count"),
+        F.when(is_rough, F.round(rough_mean, 2)).otherwise(exact_mean).alias("mean_billed"),
+        F.round(F.when(is_rough, rough_stddev).otherwise(exact.stddev(sample=True)), 2).alias("stddev_billed"),
         dollars(F.min("cents")).alias("min_billed"),
         *(_percentile(percent).alias(f"p{percent}_billed") for percent in (25, 50, 75)),
         dollars(F.max("cents")).alias("max_billed"),
