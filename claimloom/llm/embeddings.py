@@ -6,7 +6,8 @@ this sequence are then joined recursively, and two intervals whose bounding boxe
 Spark descends from the whole sequence to pairs of *blocks*, and a task descends from there to small matrix products.
 
 The join is exact. How much it skips depends on the data: a spread along the leading axes that is small against
-epsilon proves nothing distant, and the work then grows with the square of the number of distinct vectors.
+epsilon proves nothing distant, and the work then grows with the square of the number of distinct vectors. The disk
+space does not, since the pairs of blocks are joined in *waves*, each of which frees its shuffle before the next.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.components import unite, with_component_ids
 from claimloom.llm.tasks import Batches, Workspace, map_batches, sample_by_hash
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, union_all
 from claimloom.operators.ordering import numbered
 from claimloom.sources.scratch import stage
 
 MIN_COSINE = 0.9
 GRID_AXES = 8
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 32 << 20
+WAVE_COPIES = 8
 SAMPLE_VECTORS = 4_096
 
 _FAN_OUT_BITS = 5
 _LEAF_VECTORS = 512
+_MOST_BLOCK_VECTORS = 1 << 16
 _ROUNDING_MARGIN = 1e-9
 _USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
 
@@ -43,18 +46,22 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     block_bytes: int = BLOCK_BYTES,
     sample_vectors: int = SAMPLE_VECTORS,
+    wave_copies: int = WAVE_COPIES,
 ) -> DataFrame:
     """One row per input row: `vec_id`, its `n_links`, the smallest id it reaches as `component_id`, and `kept`.
 
     Two rows are linked if the cosine of their `embedding` is at least `min_cosine` in double precision. Links are
     counted where they are found, so a dense group is never written out as pairs. The axes are fitted on at most
-    `sample_vectors` vectors. Neither they nor `block_bytes` change the result.
+    `sample_vectors` vectors, a block holds at most `block_bytes`, and a wave shuffles about `wave_copies` times the
+    vectors. None of these changes the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Equal vectors always link, also those of repeated rows. A row without an id links
     like the others, but cannot name its class and is not kept. Other columns are ignored, and an empty table gives an
     empty result.
     """
+    if wave_copies < 1:
+        raise ValueError("wave_copies must be at least 1")
     epsilon = math.sqrt(2 - 2 * min_cosine + _ROUNDING_MARGIN)
     rows = embeddings.selectExpr("CAST(vec_id AS long)", "transform(embedding, x -> double(x) + 0D) AS vector")
     rows = rows.withColumn("vector", F.when(F.expr(_USABLE), F.col("vector")))
@@ -63,20 +70,17 @@ def near_duplicate_vectors(
             F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
         )
         nodes, sizes = work.stage_and_measure(
-            copies.withColumn("node", F.monotonically_increasing_id()), longest=F.max(F.size("vector"))
+            copies.withColumn("node", F.monotonically_increasing_id()),
+            vectors=F.count("*"),
+            longest=F.max(F.size("vector")),
         )
         ranked = _in_grid_order(nodes, _principal_axes(nodes, sample_vectors), epsilon, work)
-        block_size = max(1, block_bytes // (8 * (sizes["longest"] or 1)))
+        cores = embeddings.sparkSession.sparkContext.defaultParallelism
+        block_size = vectors_per_block(sizes["vectors"], sizes["longest"] or 1, block_bytes, cores)
         sequence = ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
 
-        pairs = close_blocks(sequence, epsilon, work)
-        members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-
-        def join_blocks(vectors: pa.Table) -> pa.Table:
-            return _links(vectors, min_cosine, epsilon)
-
-        tiles = lookup(sequence, members, ["block"]).groupBy("one", "other")
-        found = work.stage(tiles.applyInArrow(join_blocks, "node long, root long, links long"))
+        waves = in_waves(close_blocks(sequence, epsilon, work), wave_copies)
+        found = union_all(work.stage(_joined_blocks(sequence, pairs, min_cosine, epsilon)) for pairs in waves)
         classes = with_component_ids(nodes, found.selectExpr("node AS one", "root AS other"), work)
         counted = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         result = lookup(rows, counted, ["vector"], "left").selectExpr(
@@ -87,6 +91,19 @@ def near_duplicate_vectors(
         return stage(result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)")))
 
 
+def vectors_per_block(vectors: int, length: int, block_bytes: int, cores: int) -> int:
+    """As many as memory allows while each core gets two pairs of blocks, since every further block is another copy."""
+    for_all_cores = max(_LEAF_VECTORS, math.ceil(vectors / math.ceil(2 * math.sqrt(cores))))
+    return max(1, min(for_all_cores, block_bytes // (8 * length), _MOST_BLOCK_VECTORS))
+
+
+def in_waves(pairs: DataFrame, copies: int) -> list[DataFrame]:
+    """Deal `close_blocks` into as few parts as hold a block at most `copies` times on average."""
+    total, blocks = pairs.selectExpr("count(*)", "count_if(one = other)").first()
+    waves = math.ceil((2 * total - blocks) / (copies * blocks)) if blocks else 1
+    return [pairs.where(F.pmod(F.xxhash64("one", "other"), F.lit(waves)) == wave) for wave in range(waves)]
+
+
 def close_blocks(sequence: DataFrame, epsilon: float, work: Workspace) -> DataFrame:
     """Pairs of blocks (`one` <= `other`) whose `point`s may lie within epsilon, found level by level from the top."""
     axes = range(GRID_AXES)
@@ -169,6 +186,17 @@ def _with_points(batches: Batches, axes: dict[int, np.ndarray]) -> Batches:
         yield batch.append_column("point", pa.array(list(points), pa.list_(pa.float64())))
 
 
+def _joined_blocks(sequence: DataFrame, pairs: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
+    """Bring the vectors of each pair of blocks together, and return their `_links`."""
+
+    def join(vectors: pa.Table) -> pa.Table:
+        return _links(vectors, min_cosine, epsilon)
+
+    members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    tiles = lookup(sequence, members, ["block"]).groupBy("one", "other")
+    return tiles.applyInArrow(join, "node long, root long, links long")
+
+
 def _links(vectors: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     """For each linked vector of a pair of blocks, how many rows it links with, and the root of its tree of links."""
     vectors = vectors.sort_by("rank")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from claimloom.llm import embeddings, queries
-from claimloom.llm.embeddings import close_blocks, close_intervals, near_duplicate_vectors
+from claimloom.llm.embeddings import close_blocks, close_intervals, in_waves, near_duplicate_vectors, vectors_per_block
 from claimloom.llm.tasks import Workspace
 from tests.llm.corpus import components, frame, in_any_order, stored_rows
 
@@ -61,6 +61,27 @@ def test_distant_blocks_and_intervals_are_skipped(spark, monkeypatch):
     assert sorted(tuple(sorted((one.start, other.start))) for one, other in leaves) == pairs
 
 
+def test_waves_hold_every_pair_once_and_few_copies_of_the_blocks(spark):
+    every_pair = [(one, other) for one in range(40) for other in range(one, 40)]
+    pairs = frame(spark, every_pair, "one long, other long").select("one", "other")
+    waves = [wave.collect() for wave in in_waves(pairs, copies=8)]
+    assert sorted(map(tuple, chain(*waves))) == every_pair
+    assert max(sum(len(set(pair)) for pair in wave) for wave in waves) < 1.25 * 8 * 40
+
+
+def test_links_of_several_waves_add_up(spark):
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.normal(size=(12, 64)), 10, axis=0) + 0.33 * random.normal(size=(120, 64))
+    assert_like_brute_force(spark, list(enumerate(vectors.tolist())), block_bytes=8 * 64 * 14, wave_copies=2)
+
+
+def test_blocks_fill_the_cores_but_never_outgrow_memory():
+    assert vectors_per_block(100_000, 64, 32 << 20, cores=25) == 10_000
+    assert vectors_per_block(10**9, 1_024, 32 << 20, cores=25) == 4_096
+    assert vectors_per_block(10**9, 2, 32 << 20, cores=25) == 65_536
+    assert vectors_per_block(10, 10**7, 32 << 20, cores=25) == 1
+
+
 def test_tables_without_usable_vectors(spark):
     assert_like_brute_force(spark, [])
     assert_like_brute_force(spark, [(1, None)])
