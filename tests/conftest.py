@@ -31,7 +31,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, each of which generates code.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
