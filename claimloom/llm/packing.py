@@ -10,7 +10,7 @@ import heapq
 import math
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import chain, count, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimloom.llm.documents import IDENTITY, identified, text_bytes
 from claimloom.llm.tasks import Batches, bundles, map_batches, rows_of
 from claimloom.llm.tokenizer import ID_BYTES, shared_encoder
+from claimloom.operators.joins import lookup
+from claimloom.sources.scratch import stage
 
 CAPACITY = 2_048
 END_ID = 1
@@ -31,6 +33,7 @@ TRIALS = 3
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _ROW_OVERHEAD_BYTES = 100
+_LOTS_PER_POOL = 16
 _SEQUENCE_BITS = 33
 # Beyond this many pools, each task packs several, one after another.
 _MOST_TASKS = 100_000
@@ -67,7 +70,8 @@ def pack_documents(
     piece, however long the text. A sequence has no gaps and at most `capacity` ids. Sequence ids are unique but not
     consecutive. Ties are broken by document, so the input's order and partitioning do not matter, and a retried task
     makes the same sequences. Repeated rows and rows without an id are packed like any other, other columns are
-    ignored, and an empty table gives an empty result. A pool has about `pool_bytes` of text.
+    ignored, and an empty table gives an empty result. A pool has about `pool_bytes` of text, and the repeats of a row
+    are dealt over as many pools as they fill.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -75,16 +79,39 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         sequence_ids = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        for pool in bundles(rows_of(batches), lambda row: len(row[1]) + _ROW_OVERHEAD_BYTES, 2 * pool_bytes):
+        documents = chain.from_iterable(repeat((doc_id, data), copies) for doc_id, data, copies in rows_of(batches))
+        for pool in bundles(documents, lambda row: len(row[1]) + _ROW_OVERHEAD_BYTES, 2 * pool_bytes):
             pieces = [piece for doc_id, data in pool for piece in _cut(doc_id, encoder.value(data) + end, capacity)]
             rows = _placed(_sequences(pieces, capacity, trials), sequence_ids)
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
-    texts = identified(docs, text_bytes())
-    volume = texts.agg(F.sum(F.length("data").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    tasks = min(math.ceil(volume / pool_bytes), _MOST_TASKS)
-    pools = texts.repartition(tasks, *IDENTITY).sortWithinPartitions(*IDENTITY)
-    return map_batches(pools.select("doc_id", "data"), pack, from_arrow_schema(_PIECES))
+    return map_batches(deal_pools(docs, pool_bytes), pack, from_arrow_schema(_PIECES))
+
+
+def deal_pools(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> DataFrame:
+    """`doc_id`, `data` and a number of `copies`, in partitions of about `pool_bytes` that are the same on every try.
+
+    No hash tells the repeats of a row apart. Where they would crowd a pool, they are counted and dealt out in lots.
+    """
+    texts, keys = identified(docs, text_bytes(), F.lit(1).cast("long").alias("copies")), list(IDENTITY)
+    weight, lot_bytes = F.length("data").cast("long") + _ROW_OVERHEAD_BYTES, pool_bytes / _LOTS_PER_POOL
+    by_id = texts.groupBy("doc_id").agg(F.sum(weight).alias("bytes"), F.count("*").alias("rows"))
+    is_crowd = (F.col("rows") > 1) & (F.col("bytes") > lot_bytes)
+    volume, has_crowds = by_id.agg(F.sum("bytes"), F.bool_or(is_crowd)).first()
+    if has_crowds:
+        crowds = stage(by_id.where(is_crowd).select("doc_id"))
+        lots = (
+            lookup(texts, crowds, ["doc_id"], "left_semi")
+            .groupBy(*IDENTITY, "data")
+            .count()
+            .withColumn("lot_size", F.ceil(lot_bytes / weight))
+            .withColumn("dealt", F.explode(F.sequence(F.lit(0), F.col("count") - 1, "lot_size")))
+            .selectExpr(*IDENTITY, "data", "least(lot_size, count - dealt) AS copies", "dealt")
+        )
+        texts = lookup(texts, crowds, ["doc_id"], "left_anti").unionByName(lots, allowMissingColumns=True)
+        keys.append("dealt")
+    tasks = min(math.ceil((volume or 1) / pool_bytes), _MOST_TASKS)
+    return texts.repartition(tasks, *keys).sortWithinPartitions(*keys).select("doc_id", "data", "copies")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
