@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_FILTER_SLOTS = 1 << 21
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, null equal to null, in a form whose hot keys Spark can split over many tasks.
@@ -26,6 +28,23 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, wanted.select(*keys).dropna().distinct(), keys, "left_semi")
 
 
+def likely_having_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], slots: int = KEY_FILTER_SLOTS
+) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and some others, picked where they are read instead of in a shuffle.
+
+    Only a Bloom filter of at most `slots` 64-bit words is broadcast, however large `wanted` is. Up to five keys a
+    slot, it lets about one in a hundred of the other rows through, and beyond that ever more.
+    """
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    slot = F.pmod(F.shiftright(digest, 18), F.lit(slots))
+    words = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word"))
+    is_marked = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_word")) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,7 +1,8 @@
 """Change the rows of some keys in a stored table, rewriting only the months that hold them.
 
 Changes that were measured to be small are broadcast, so that the stored rows are rewritten by the tasks that
-read them. Larger ones meet the stored rows in a shuffle.
+read them. Larger ones meet the stored rows in a shuffle. While their months are sought, a filter of fixed size keeps
+the other keys of the table's history out of it.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup, union_all
+from claimloom.operators.joins import likely_having_keys, lookup, union_all
 from claimloom.operators.merge import Deliveries, ReplaceIf, always, latest_versions, match, replace_matches
 from claimloom.session import at_once
+from claimloom.sources.files import reads_at_most
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set, months_in
 
@@ -154,9 +156,11 @@ def _rewrite(table: MonthlyTable, months: Collection[Month], kept: DataFrame, ad
 
 def _effects(table: MonthlyTable, incoming: DataFrame, keys: Sequence[str], replace_if: ReplaceIf) -> DataFrame:
     """Each incoming row that changes anything, once for every month that holds its key, numbered by `month_no`."""
-    month = F.col(table.month_column)
+    stored, month = table.read_with_month(), F.col(table.month_column)
+    if not reads_at_most(incoming, BROADCAST_LIMIT_BYTES):
+        stored = likely_having_keys(stored, incoming, keys)
     known = (
-        match(table.read_with_month(), incoming, keys, replace_if, "inner")
+        match(stored, incoming, keys, replace_if, "inner")
         .groupBy(*keys)
         .agg(F.collect_set(month).alias("holding"), F.collect_set(F.when(F.col("replaces"), month)).alias("outdated"))
     )

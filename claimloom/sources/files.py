@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What a finished batch write and a streaming sink leave in a folder, even without rows.
 _STREAM_LOG = "_spark_metadata"
@@ -44,6 +46,14 @@ def has_stream_log(spark: SparkSession, path: str) -> bool:
     return files.exists(log)
 
 
+def reads_at_most(frame: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows are known to come from files of at most that size in all. A stream's batch is not."""
+    found = [unquote(uri) for uri in frame.inputFiles()]
+    located = (file_system(frame.sparkSession, path) for path in found)
+    sizes = (files.getFileStatus(path).getLen() for files, path in located)
+    return bool(found) and all(total <= limit_bytes for total in accumulate(sizes))
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The few characters in a marker file. A missing marker is blank."""
     files, marker = file_system(spark, path)

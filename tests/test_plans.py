@@ -11,11 +11,13 @@ from claimloom.operators import costs, dashboard, fraud_flags
 from claimloom.operators.aggregates import monthly_cost_by_plan_state
 from claimloom.operators.enrich import member_claims
 from claimloom.operators.fraud_rules import REPORT_RULES
+from claimloom.operators.joins import likely_having_keys
 from claimloom.operators.lineage import as_bronze
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.queries import dashboard as dashboard_queries
 from claimloom.queries import fraud, quality, reports
 from claimloom.queries.shared import first_member_claims, store_with
+from claimloom.sources.files import reads_at_most
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from tests.rows import claim, landed, member, provider, write_rows
@@ -98,6 +100,26 @@ def test_a_feed_that_fills_the_cluster_is_written_by_the_tasks_that_read_it(spar
     assert (len(stored.inputFiles()), stored.count()) == (cores, 2 * cores)
 
 
+def test_a_key_filter_loses_no_match_and_shuffles_no_stored_row(spark, configure, final_plan):
+    configure(AS_ON_A_CLUSTER)
+    stored, wanted = stage(spark.range(100_000)), spark.range(5_000).selectExpr("int(id * 20) AS id")
+    passed = likely_having_keys(stored, wanted, ["id"], slots=1_000)
+    matches, others = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
+    assert matches == 5_000 and others < 0.02 * 95_000
+    above_the_scan, _ = final_plan(passed).split("FileScan")
+    assert "Exchange" not in above_the_scan
+    assert likely_having_keys(stored, wanted, ["id"], slots=1).count() == 100_000
+    assert likely_having_keys(stored, wanted.limit(0), ["id"]).count() == 0
+
+
+def test_only_rows_from_small_files_count_as_small(spark, tmp_path):
+    folder = str(tmp_path / "50% of a+b")
+    spark.range(1_000).write.parquet(folder)
+    assert reads_at_most(spark.read.parquet(folder), 1 << 20)
+    assert not reads_at_most(spark.read.parquet(folder), 100)
+    assert not reads_at_most(spark.range(1), 1 << 20)
+
+
 def test_a_month_filter_prunes_folders(spark, generated, final_plan):
     name, rows = "monthly_cost_by_plan_state", first_member_claims(spark, generated.folder)
     table = store_with("gold", name, monthly_cost_by_plan_state(rows)).table("gold", name)
