@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.bwt import suffix_array
@@ -36,6 +36,7 @@ MIN_LENGTH = 100
 COLLECTION_SIZE = 16_384
 
 _WINDOWS_AT_ONCE = 1 << 20
+_HOLDER_BITS = 40
 _SPANS = "spans array<struct<start: long, end: long>>"
 
 
@@ -94,19 +95,27 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
 
 
+def _holder() -> Column:
+    """A short hash of a document's identity, which keeps apart the texts of an id however many they are.
+
+    Documents that collide see each other's shared anchors, which changes nothing for their own.
+    """
+    return F.shiftrightunsigned(F.xxhash64(*IDENTITY), 64 - _HOLDER_BITS).alias("holder")
+
+
 def _shared_anchors(texts: DataFrame, min_length: int, work: Workspace) -> DataFrame:
-    """For each document id, its anchors that occur more than once in the corpus."""
+    """For each `holder`, its anchors that occur more than once in the corpus."""
 
     def at_most_twice(data: bytes) -> tuple[np.ndarray]:
         anchors = np.sort(_fragments(data, min_length)[0])
         return (np.concatenate([anchors[:2], anchors[2:][anchors[2:] != anchors[:-2]]]),)
 
     with Scratch(texts.sparkSession) as own:
-        listed = own.stage(derive(texts.drop("text_key"), at_most_twice, ["data"], "anchors array<long>"))
-        anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
+        listed = own.stage(derive(texts.select(_holder(), "data"), at_most_twice, ["data"], "anchors array<long>"))
+        anchors = listed.select("holder", F.explode("anchors").alias("anchor"))
         shared = own.stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"))
         held = lookup(anchors, shared, ["anchor"], "left_semi")
-        return work.stage(held.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
+        return work.stage(held.groupBy("holder").agg(F.collect_set("anchor").alias("shared")))
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, min_length: int) -> DataFrame:
@@ -123,7 +132,7 @@ def _suspects(texts: DataFrame, shared: DataFrame, min_length: int) -> DataFrame
         return *_merged(starts, ends), anchors[chosen], starts[chosen], list(earliest)
 
     return derive(
-        lookup(texts, shared, ["doc_id"]),
+        lookup(texts.select("*", _holder()), shared, ["holder"]).drop("holder"),
         pick,
         ["data", "shared"],
         "run_starts array<long>, run_ends array<long>, anchor array<long>, start array<long>, fragment array<binary>",

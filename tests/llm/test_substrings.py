@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from claimloom.llm import bwt, queries, queries_sql
+from claimloom.llm import bwt, queries, queries_sql, substrings
 from claimloom.llm.substrings import cut_repeats, remove_repeats
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import frame, in_any_order, odd_documents, prose
@@ -92,3 +92,18 @@ def test_an_empty_table(spark):
 def test_the_query_matches_its_sql(spark, generated, corpus_views):
     query = queries.repeated_substrings(spark, generated.folder)
     assert_matches_sql(query, corpus_views, queries_sql.REPEATED_SUBSTRINGS)
+
+
+def test_many_texts_under_one_id_do_not_pool_their_anchors(spark, monkeypatch):
+    texts = [prose(number, 60) for number in range(80)]
+    docs = frame(spark, [(doc_id, text) for doc_id in (1, 2) for text in texts])
+    pick_suspects, longest_lists = substrings._suspects, []
+
+    def measured(rows, shared, min_length):
+        longest_lists.append(shared.selectExpr("max(size(shared))").first()[0])
+        return pick_suspects(rows, shared, min_length)
+
+    monkeypatch.setattr(substrings, "_suspects", measured)
+    kept = sorted((row.doc_id, row.kept.decode()) for row in substrings.cut_repeats(docs).collect())
+    assert kept == [*((1, text) for text in sorted(texts)), *[(2, "")] * len(texts)]
+    assert longest_lists[0] < len(texts)
