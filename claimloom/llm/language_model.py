@@ -4,8 +4,9 @@ Documents are packed into *blocks* of a few megabytes. Each block counts its own
 which are ranges of their 64-bit hashes. A shard adds the counts up and answers every block with the totals. The block
 then builds the part of the backoff automaton that its texts can reach, and runs them through it.
 
-Nothing is pruned. A frequent n-gram reaches its shard once per block, like a rare one, so there are no hot keys.
-Two words or n-grams with the same hash would count as one.
+Nothing is pruned. A frequent n-gram is sent once per block, like a rare one. Where the blocks are too many for one task
+to hear them all, *relays* add up the questions of some and hand the answers back down, so no group grows with the
+corpus. Two words or n-grams with the same hash would count as one.
 """
 
 from __future__ import annotations
@@ -29,17 +30,20 @@ from claimloom.llm.documents import text_bytes, words
 from claimloom.llm.sliding import gram_hashes, run_starts
 from claimloom.llm.tasks import Batches, Workspace, bundles, map_batches, rows_of
 from claimloom.operators.joins import union_all
-from claimloom.sources.scratch import stage
+from claimloom.sources.scratch import Scratch, stage
 
 ORDER = 3
 BLOCK_BYTES = 4 << 20
 WAVES = 2
+FAN_IN = 16_384
 
 _END_WORD = b""
 _ROW_OVERHEAD_BYTES = 16
 # Blocks and answers are rows of up to some megabytes, so a reader must not take thousands at once.
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, size long, tokens binary, vocabulary binary"
+_QUESTIONS = "sender long, shard long, hashes binary, counts binary"
+_ANSWERS = "sender long, shard long, counts binary, total long, distinct long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -52,6 +56,7 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     waves: int = WAVES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn from the rows for which `held_out` is false, and give every row its log10 probability as `score`.
 
@@ -59,8 +64,8 @@ def score_documents(
     `n_tokens` occur among the `train_tokens`. `base_score` is the log10 probability under add-one unigrams, which is
     also where the model backs off to last. To score one corpus against another, pass their union.
 
-    Longer n-grams are exchanged in `waves`, one after another: more waves need less shuffle space. Neither they nor
-    `block_bytes` change the result.
+    Longer n-grams are exchanged in `waves`, one after another: more waves need less shuffle space. A shard or relay
+    hears from about `fan_in` senders at most. Neither these two nor `block_bytes` change the result.
 
     A null or empty text is just the end token, and a long one is scored whole. Every row counts and is scored, also a
     repeated one or one without an id. A null `held_out` means held out, and with nothing to learn from, all scores
@@ -68,20 +73,26 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), text_bytes())
     with Workspace(docs.sparkSession, _LARGE_ROWS) as work:
         packed = map_batches(texts, partial(_blocks, block_bytes=block_bytes), _BLOCKS)
         blocks, size = work.stage_and_measure(
-            packed.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size")
+            packed.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size"), blocks=F.count("*")
         )
         # Adding up half as many n-grams as a block has bytes takes about as much memory as scoring the block.
         shards = waves * math.ceil((size["tokens"] or 1) / (block_bytes / 2) / waves)
 
-        word_answers, seen = work.stage_and_measure(
-            _exchange(blocks, 1, shards, range(shards)), total=F.sum("total"), distinct=F.sum("distinct")
-        )
+        def exchange(length: int, wave: range) -> tuple[DataFrame, dict[str, int]]:
+            with Scratch(docs.sparkSession) as own:
+                answered = _answered(_asked(blocks, length, shards, wave), size["blocks"], fan_in, own)
+                by_block = answered.withColumnRenamed("sender", "block").withColumn("length", F.lit(length))
+                return work.stage_and_measure(by_block, total=F.sum("total"), distinct=F.sum("distinct"))
+
+        word_answers, seen = exchange(1, range(shards))
         answers = [word_answers] + [
-            work.stage(_exchange(blocks, length, shards, range(wave * shards // waves, (wave + 1) * shards // waves)))
+            exchange(length, range(wave * shards // waves, (wave + 1) * shards // waves))[0]
             for length in range(2, order + 1)
             for wave in range(waves)
         ]
@@ -142,17 +153,25 @@ def _blocks(batches: Batches, block_bytes: int) -> Batches:
         )
 
 
-def _exchange(blocks: DataFrame, length: int, shards: int, wave: range) -> DataFrame:
-    """For each block and each shard of the wave, the training counts of the block's n-grams of this length."""
+def _asked(blocks: DataFrame, length: int, shards: int, wave: range) -> DataFrame:
+    """What each block asks each shard of the wave about its n-grams of this length."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, held_out, tokens, vocabulary in rows_of(batches):
             yield _questions(number, _Block(tokens, vocabulary), np.array(held_out), length, shards, wave)
 
-    streams = blocks.select("block", "held_out", "tokens", "vocabulary")
-    questions = map_batches(streams, ask, "block long, shard long, hashes binary, counts binary")
-    answers = "block long, shard long, counts binary, total long, distinct long"
-    return questions.groupBy("shard").applyInArrow(_answers, answers).withColumn("length", F.lit(length))
+    return map_batches(blocks.select("block", "held_out", "tokens", "vocabulary"), ask, _QUESTIONS)
+
+
+def _answered(questions: DataFrame, senders: int, fan_in: int, work: Scratch) -> DataFrame:
+    """For each question, the counts of its n-grams over all senders, through as many levels of relays as it takes."""
+    relays = math.ceil(senders / fan_in)
+    if relays <= 1:
+        return questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    relayed = work.stage(questions.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(relays))))
+    joint = relayed.groupBy("relay", "shard").applyInArrow(_joint_question, _QUESTIONS)
+    totals = work.stage(_answered(joint, relays, fan_in, work)).groupBy("sender", "shard")
+    return relayed.groupBy("relay", "shard").cogroup(totals).applyInArrow(_handed_down, _ANSWERS)
 
 
 def _questions(
@@ -175,7 +194,7 @@ def _questions(
     cuts = run_starts(shard)
     return pa.record_batch(
         {
-            "block": np.full(len(cuts), number),
+            "sender": np.full(len(cuts), number),
             "shard": shard[cuts],
             "hashes": _packed(distinct, cuts),
             "counts": _packed_counts(counts, cuts),
@@ -185,17 +204,45 @@ def _questions(
 
 def _answers(questions: pa.Table) -> pa.Table:
     """Add up one shard's counts. Its first answer also carries the shard's `total` and `distinct` training n-grams."""
-    _, gram = np.unique(np.frombuffer(_joined(questions["hashes"]), np.uint64), return_inverse=True)
-    totals = np.bincount(gram, varints.decode(_joined(questions["counts"]))).astype(np.int64)
+    _, gram, totals = _added_up(questions)
+    return _replies(questions, totals[gram], totals.sum(), np.count_nonzero(totals))
+
+
+def _joint_question(questions: pa.Table) -> pa.Table:
+    """All that a relay's senders ask of one shard, as a single question."""
+    hashes, _, totals = _added_up(questions)
+    return pa.table(
+        {
+            "sender": questions["relay"][:1],
+            "shard": questions["shard"][:1],
+            "hashes": [hashes.tobytes()],
+            "counts": [varints.encode(totals)[0].tobytes()],
+        }
+    )
+
+
+def _handed_down(questions: pa.Table, answer: pa.Table) -> pa.Table:
+    """Split the answer to a `_joint_question` among those who asked."""
+    (joint,), (_, gram, _) = answer.to_pylist(), _added_up(questions)
+    return _replies(questions, varints.decode(joint["counts"])[gram], joint["total"], joint["distinct"])
+
+
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in rising order, which of them each asked one is, and the sums of their counts."""
+    hashes, gram = np.unique(np.frombuffer(_joined(questions["hashes"]), np.uint64), return_inverse=True)
+    return hashes, gram, np.bincount(gram, varints.decode(_joined(questions["counts"]))).astype(np.int64)
+
+
+def _replies(questions: pa.Table, counts: np.ndarray, total: int, distinct: int) -> pa.Table:
     sizes = pc.binary_length(questions["hashes"]).to_numpy() // 8
     is_first = np.arange(len(sizes)) == 0
     return pa.table(
         {
-            "block": questions["block"],
+            "sender": questions["sender"],
             "shard": questions["shard"],
-            "counts": _packed_counts(totals[gram], np.cumsum(sizes) - sizes),
-            "total": is_first * totals.sum(),
-            "distinct": is_first * np.count_nonzero(totals),
+            "counts": _packed_counts(counts, np.cumsum(sizes) - sizes),
+            "total": is_first * total,
+            "distinct": is_first * distinct,
         }
     )
 

@@ -58,6 +58,12 @@ def test_scores_follow_the_formula_however_the_work_is_split(spark, order, block
     assert_same_scores(found, brute_force(rows, lambda doc_id: doc_id is None or doc_id % 3 == 0, order))
 
 
+def test_two_levels_of_relays_leave_the_scores_as_they_are(spark):
+    rows = [(doc_id, small_vocabulary(doc_id, doc_id * 9)) for doc_id in range(14)]
+    found = score_documents(frame(spark, rows), F.expr("doc_id % 3 = 0"), 2, block_bytes=16, waves=1, fan_in=3)
+    assert_same_scores(found, brute_force(rows, lambda doc_id: doc_id % 3 == 0, order=2))
+
+
 @given(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)))
 def test_counts_survive_their_encoding(numbers):
     data, starts = varints.encode(np.array(numbers, np.int64))
