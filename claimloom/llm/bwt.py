@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from claimloom.llm.sliding import run_starts
+
 CHUNK_ROWS = 1 << 18
 
 _SYMBOLS = np.arange(256, dtype=np.uint8)
@@ -95,34 +97,75 @@ def _insert(
         inside = slice(*np.searchsorted(new.row, [low, high]))
         just_above = slice(*np.searchsorted(new.row, [low - 1, high - 1]))
         at = new.row[inside] - low
-        is_new = np.zeros(high - low, bool)
-        is_new[at] = True
+        is_old = np.ones(high - low, bool)
+        is_old[at] = False
 
         entries = np.empty(high - low, entry)
-        entries[~is_new] = np.frombuffer(source.read((len(entries) - len(at)) * entry.itemsize), entry)
+        entries[is_old] = np.frombuffer(source.read((len(entries) - len(at)) * entry.itemsize), entry)
         transform, common = entries.view(field).reshape(-1, 2).T
         transform[at] = symbols[inside]
         common[new.row[just_above] + 1 - low] = new.below[just_above]
         common[at] = new.above[inside]
         target.write(entries)
-        scan.take(transform.astype(np.uint8), _RangeMinima(common), is_new, inside)
+        scan.take(_Runs(transform.astype(np.uint8)), _RangeMinima(common), at, inside)
     return scan.next_insertions(new.string)
 
 
 class _RangeMinima:
-    """A sparse table over one chunk."""
+    """Minima over ranges of one chunk. Most are a single row, so reading the others is cheaper than any index."""
 
     def __init__(self, values: np.ndarray) -> None:
-        self._levels = np.empty((len(values).bit_length(), len(values)), values.dtype)
-        self._levels[0] = values
-        for level in range(1, len(self._levels)):
-            half, count, lower = 1 << (level - 1), len(values) - (1 << level) + 1, self._levels[level - 1]
-            np.minimum(lower[:count], lower[half : half + count], out=self._levels[level, :count])
+        self._values = np.append(values, values[:1])
 
-    def over(self, low: np.ndarray | int, high: np.ndarray | int) -> np.ndarray:
+    def over(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The minimum of each non-empty range [low, high)."""
-        level = np.frexp(high - low)[1] - 1
-        return np.minimum(self._levels[level, low], self._levels[level, high - (1 << level)]).astype(np.int64)
+        least = self._values[low]
+        # Taken from the last to the first, the ranges leave no gaps between them for `reduceat` to read.
+        longer = np.flatnonzero(high - low > 1)[::-1]
+        least[longer] = np.minimum.reduceat(self._values, np.column_stack([low[longer], high[longer]]).ravel())[::2]
+        return least
+
+
+class _Runs:
+    """Where each symbol occurs in one chunk. A transform has far fewer runs than rows, so only those are sorted."""
+
+    def __init__(self, transform: np.ndarray) -> None:
+        self.size = len(transform)
+        self._edges = np.append(run_starts(transform), self.size)
+        symbols = transform.take(self._edges[:-1])
+        self._order = np.argsort(symbols, kind="stable")
+        self._place = np.empty_like(self._order)
+        self._place[self._order] = np.arange(len(symbols))
+        self._bounds = np.append(np.searchsorted(symbols, _SYMBOLS, sorter=self._order), len(symbols))
+        self._rows_before = np.zeros(len(self._edges), np.int64)
+        np.cumsum(np.diff(self._edges).take(self._order), out=self._rows_before[1:])
+        self.counts = np.diff(self._rows_before[self._bounds])
+
+    def first_row(self, symbol: np.ndarray) -> np.ndarray:
+        """Where each of the symbols, which must occur, does so first."""
+        return self._head(self._bounds[symbol])
+
+    def last_row(self, symbol: np.ndarray) -> np.ndarray:
+        """Where each of the symbols, which must occur, does so last."""
+        return self._tail(self._bounds[symbol + 1] - 1)
+
+    def around(self, row: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each row's symbol occurs above it, and its nearest rows above and below, or -1."""
+        run = np.searchsorted(self._edges, row, "right") - 1
+        place, first, depth = self._place[run], self._bounds[symbol], row - self._edges[run]
+        earlier_run = np.where(place > first, self._tail(place - 1), -1)
+        later_run = np.where(place + 1 < self._bounds[symbol + 1], self._head(place + 1), -1)
+        return (
+            self._rows_before[place] - self._rows_before[first] + depth,
+            np.where(depth > 0, row - 1, earlier_run),
+            np.where(row + 1 < self._edges[run + 1], row + 1, later_run),
+        )
+
+    def _head(self, place: np.ndarray) -> np.ndarray:
+        return self._edges[self._order.take(place, mode="clip")]
+
+    def _tail(self, place: np.ndarray) -> np.ndarray:
+        return self._edges[self._order.take(place, mode="clip") + 1] - 1
 
 
 class _Scan:
@@ -140,36 +183,33 @@ class _Scan:
         self._least_since = np.full(256, -1)
         self._waiting = np.full(256, -1)
 
-    def take(self, transform: np.ndarray, minima: _RangeMinima, is_new: np.ndarray, inside: slice) -> None:
-        """Account for the next chunk, which holds the insertions `inside`."""
-        size, rows = len(transform), np.argsort(transform, kind="stable")
-        bounds = np.append(np.searchsorted(transform, _SYMBOLS, sorter=rows), size)
-        present = np.flatnonzero(np.diff(bounds))
+    def take(self, runs: _Runs, minima: _RangeMinima, at: np.ndarray, inside: slice) -> None:
+        """Account for the next chunk, which holds the insertions `inside` in its rows `at`."""
 
-        def shared_with_previous(place: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-            opens = place == bounds[symbol]
-            least = minima.over(np.where(opens, 0, rows[place - 1] + 1), rows[place] + 1)
-            return 1 + np.minimum(least, np.where(opens, self._least_since[symbol], self._cap - 1))
+        def shared(upper: np.ndarray, lower: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+            before_chunk = np.where(upper < 0, self._least_since[symbol], self._cap - 1)
+            return 1 + np.minimum(minima.over(upper + 1, lower + 1), before_chunk)
 
+        present = np.flatnonzero(runs.counts)
         awaited = present[self._waiting[present] >= 0]
-        self._below[self._waiting[awaited]] = shared_with_previous(bounds[awaited], awaited)
+        self._below[self._waiting[awaited]] = shared(np.full_like(awaited, -1), runs.first_row(awaited), awaited)
         self._waiting[awaited] = -1
 
-        place = np.flatnonzero(is_new.take(rows))
-        index = inside.start + np.argsort(self._symbols[inside], kind="stable")
-        symbol = self._symbols[index].astype(np.int64)
-        followed = place + 1 < bounds[symbol + 1]
-        self._rank[index] = self._seen[symbol] + place - bounds[symbol]
-        self._above[index] = shared_with_previous(place, symbol)
-        self._below[index[followed]] = shared_with_previous(place[followed] + 1, symbol[followed])
+        index, symbol = np.arange(inside.start, inside.stop), self._symbols[inside].astype(np.int64)
+        rank, previous, following = runs.around(at, symbol)
+        followed = following >= 0
+        self._rank[inside] = self._seen[symbol] + rank
+        self._above[inside] = shared(previous, at, symbol)
+        self._below[index[followed]] = shared(at[followed], following[followed], symbol[followed])
         self._waiting[symbol[~followed]] = index[~followed]
 
         after_last = np.zeros(256, np.int64)
-        after_last[present] = rows[bounds[present + 1] - 1] + 1
+        after_last[present] = runs.last_row(present) + 1
         self._least_since[present] = self._cap - 1
-        rest = after_last < size
-        self._least_since[rest] = np.minimum(self._least_since[rest], minima.over(after_last[rest], size))
-        self._seen += np.diff(bounds)
+        rest = np.flatnonzero((after_last < runs.size) & (self._least_since > 0))
+        to_the_end = minima.over(after_last[rest], np.full_like(rest, runs.size))
+        self._least_since[rest] = np.minimum(self._least_since[rest], to_the_end)
+        self._seen += runs.counts
 
     def next_insertions(self, strings: np.ndarray) -> _Insertions:
         """The suffixes that are one symbol longer. Their rows do not count the empty suffixes yet."""

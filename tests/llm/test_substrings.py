@@ -49,6 +49,19 @@ def test_the_suffix_array_equals_sorted_suffixes(tmp_path, monkeypatch, chunk_ro
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize("chunk_rows", [97, 1 << 18])
+def test_the_suffix_array_of_near_copies_whose_runs_cross_chunks(tmp_path, monkeypatch, chunk_rows):
+    monkeypatch.setattr(bwt, "CHUNK_ROWS", chunk_rows)
+    random, passage = Random(chunk_rows), prose(5, 20).encode()[:60]
+    cuts = [random.randrange(len(passage)) for _ in range(80)]
+    strings = [passage[cut // 3 : cut] + random.randbytes(cut % 2) + passage[cut:] for cut in cuts]
+    found = bwt.suffix_array(strings, 25, tmp_path.as_uri())
+    suffixes = [strings[string][offset:] for string, offset in zip(found.string, found.offset)]
+    assert suffixes == sorted(string[start:] for string in strings for start in range(len(string) + 1))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert found.common.tolist() == [0, *(min(25, length) for length in shared)]
+
+
 def test_odd_rows_and_passages_at_the_length_limit(spark):
     passage = prose(9, 60).encode("ascii", "ignore").decode()
     rows = odd_documents() + [
