@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.aggregates import claim_quality_metrics
 from claimloom.operators.changes import claim_locations, with_changed_ids
 from claimloom.operators.enrich import is_valid_claim, member_claims
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, narrowed_to
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.modes import KEEPING_MODES, refuse_existing, write_whole
 from claimloom.plans.output import Output
@@ -99,13 +99,15 @@ def _update(store: Store) -> dict[str, Output]:
             claim_months=collect_months("claim_month", where=F.col("is_valid")),
         )
         keys, months = impacted.select(*_ROW_KEY), unfinished | month_set(found["claim_months"])
-        stored = store.table("bronze", "claims").read(month_set(found["arrival_months"]))
+        stored = store.table("bronze", "claims").read(month_set(found["arrival_months"])).drop("record_hash")
+        candidates = claim_locations(narrowed_to(stored, keys, ["claim_id"]))
         claims, cleaned = scratch.stage_and_measure(
-            lookup(claim_locations(stored), keys, _ROW_KEY, "left_semi").select(stored.columns),
+            lookup(candidates, keys, _ROW_KEY, "left_semi").select(stored.columns),
             dropped=F.count_if(~is_valid_claim()),
         )
         _note(store, [store.unfinished_months, *_handed_on(store)], months)
-        members, providers = (store.table("bronze", feed).read() for feed in ("members", "providers"))
+        members = narrowed_to(store.table("bronze", "members").read(), claims, ["member_id"])
+        providers = store.table("bronze", "providers").read()
         replace_keys(store.member_claims, keys, member_claims(claims, members, providers), months, found["size"])
     return _refresh_metrics(store, months, cleaned["dropped"])
 

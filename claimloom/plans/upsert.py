@@ -1,8 +1,8 @@
 """Change the rows of some keys in a stored table, rewriting only the months that hold them.
 
 Changes that were measured to be small are broadcast, so that the stored rows are rewritten by the tasks that
-read them. Larger ones meet the stored rows in a shuffle. While their months are sought, a filter of fixed size keeps
-the other keys of the table's history out of it.
+read them. Of larger ones, only a key filter of fixed size is. The stored rows that pass it meet the changes in a
+shuffle, and all others stay where they are read.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import likely_having_keys, lookup, narrowed_to, union_all
+from claimloom.operators.joins import likely_having_keys, lookup, narrowed_to, surely_lacking_keys, union_all
 from claimloom.operators.merge import Deliveries, ReplaceIf, always, latest_versions, match, replace_matches
 from claimloom.session import at_once
 from claimloom.sources.files import reads_at_most
@@ -145,8 +145,32 @@ def replace_keys(
         return
     table.finish_swap()
     is_small = key_bytes is not None and key_bytes <= BROADCAST_LIMIT_BYTES
-    kept = lookup(table.read_with_month(months), F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
-    _rewrite(table, months, kept, rows, in_place=is_small)
+
+    def without_keys(stored: DataFrame) -> DataFrame:
+        return lookup(stored, F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
+
+    _change_months(table, months, table.read_with_month(months), without_keys, rows, None if is_small else keys)
+
+
+def _change_months(
+    table: MonthlyTable,
+    months: Collection[Month],
+    stored: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    added: DataFrame,
+    shuffled_keys: DataFrame | None,
+) -> None:
+    """Replace the months by their stored rows after a `change`, and by added rows.
+
+    A change that takes a shuffle names the keys it affects as `shuffled_keys`, and is given only their likely rows.
+    """
+    if shuffled_keys is None:
+        in_place, moved = change(stored), added
+    else:
+        keys = shuffled_keys.columns
+        in_place = surely_lacking_keys(stored, shuffled_keys, keys)
+        moved = change(likely_having_keys(stored, shuffled_keys, keys)).unionByName(table.with_month(added))
+    table.replace_months(in_place.unionByName(table.arranged(moved)), months, clustered=True)
 
 
 def _rewrite(table: MonthlyTable, months: Collection[Month], kept: DataFrame, added: DataFrame, in_place: bool) -> None:

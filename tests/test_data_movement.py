@@ -18,7 +18,7 @@ from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import claim, day, member, provider, write_inputs
+from tests.rows import claim, day, enriched, member, provider, write_inputs
 
 FEW = 20
 CLAIMS = [claim(f"C{number}", service_date=f"2025-0{number % 3 + 1}-10") for number in range(300)]
@@ -112,3 +112,13 @@ def test_holding_a_claim_back_shuffles_none_of_the_published(spark, tmp_path, la
     balance = hold_balance(costs, held, stage(states.replace(True, False)), stage(states))
     assert tuples(balance, "published_claims", "held_claims", "withdrawn_claims") == [(100, 0, 0)] * 2 + [(100, 1, 1)]
     assert all(most_rows(found) < FEW for found in (*written.values(), shuffles(states), shuffles(balance)))
+
+
+def test_a_silver_refresh_shuffles_only_the_claims_that_change(spark, store, inputs, large, watch_writes):
+    refresh_bronze(store, inputs.feeds())
+    refresh_silver(store)
+    refresh_bronze(store, {"claims": inputs.read("claim_updates")})
+    written = watch_writes()
+    refresh_silver(store)
+    assert most_rows(written["member_claims"]) < FEW
+    assert_same_rows(store.member_claims.read(), enriched(spark, [CORRECTION, *CLAIMS[1:]]))
