@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom.operators.integrity import hold_balance, hold_states
 from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
@@ -16,7 +17,7 @@ from claimloom.plans.silver import refresh_silver
 from claimloom.queries import shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
-from claimloom.sources.tables import MonthlyTable
+from claimloom.sources.tables import MonthlyTable, unsorted_writes
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import claim, day, enriched, member, provider, write_inputs
 
@@ -122,3 +123,19 @@ def test_a_silver_refresh_shuffles_only_the_claims_that_change(spark, store, inp
     refresh_silver(store)
     assert most_rows(written["member_claims"]) < FEW
     assert_same_rows(store.member_claims.read(), enriched(spark, [CORRECTION, *CLAIMS[1:]]))
+
+
+def test_months_are_written_unsorted_and_the_session_is_left_as_it_was(spark, store, inputs, monkeypatch, configure):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def watched(writer, path):
+        save(writer, path)
+        seen.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    refresh_bronze(store, inputs.feeds())
+    assert len(seen) == 3 and min(seen) > 1
+    assert spark.conf.get(setting, None) is None
+    configure({setting: "0"})
+    with unsorted_writes(spark):
+        assert spark.conf.get(setting) == "0"
