@@ -28,8 +28,12 @@ Month = date | None
 MOST_OPEN_MONTHS = 48
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Every open file holds a dictionary per column in memory.
-_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 128 * 2**10}
+_PARQUET_OPTIONS = {
+    # Snappy cannot shrink hex digests, and does little for ids.
+    "compression": "zstd",
+    # Every open file holds a dictionary per column in memory.
+    "parquet.dictionary.page.size": 128 * 2**10,
+}
 
 
 class ReadOnlyTableError(RuntimeError):

@@ -139,3 +139,9 @@ def test_months_are_written_unsorted_and_the_session_is_left_as_it_was(spark, st
     configure({setting: "0"})
     with unsorted_writes(spark):
         assert spark.conf.get(setting) == "0"
+
+
+def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("sha2(string(id), 256) AS digest", "DATE '2025-01-01' AS claim_month")
+    MonthlyTable(spark, str(tmp_path), rows.schema).append(rows)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 40
