@@ -20,13 +20,13 @@ from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.modes import KEEPING_MODES, refuse_existing, write_whole
 from claimloom.plans.output import Output
 from claimloom.plans.upsert import replace_keys, total_bytes
-from claimloom.schemas import FEEDS
+from claimloom.schemas import FEED_IDS, FEEDS
 from claimloom.session import side_by_side, small_frame
 from claimloom.settings import GateMode, WriteMode
 from claimloom.sources.notes import MonthSet
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
-from claimloom.sources.tables import Month, collect_months, in_months, month_set
+from claimloom.sources.tables import Month, collect_months, in_months, month_set, outside_months
 
 # Member claims are replaced by these columns, which tell where a row lies and all that it depends on.
 _ROW_KEY = ("claim_id", "member_id", "provider_id", "claim_month")
@@ -98,17 +98,21 @@ def _update(store: Store) -> dict[str, Output]:
             arrival_months=collect_months("arrival_month"),
             claim_months=collect_months("claim_month", where=F.col("is_valid")),
         )
-        keys, months = impacted.select(*_ROW_KEY), unfinished | month_set(found["claim_months"])
+        keys = impacted.where(outside_months("claim_month", unfinished)).select(*_ROW_KEY)
+        months = unfinished | month_set(found["claim_months"])
         stored = store.table("bronze", "claims").read(month_set(found["arrival_months"])).drop("record_hash")
-        candidates = claim_locations(narrowed_to(stored, keys, ["claim_id"]))
+        redone = lookup(claim_locations(narrowed_to(stored, keys, ["claim_id"])), keys, _ROW_KEY, "left_semi")
+        if unfinished:
+            redone = redone.union(claim_locations(stored).where(in_months("claim_month", unfinished)))
         claims, cleaned = scratch.stage_and_measure(
-            lookup(candidates, keys, _ROW_KEY, "left_semi").select(stored.columns),
+            redone.select(stored.columns),
             dropped=F.count_if(~is_valid_claim()),
         )
         _note(store, [store.unfinished_months, *_handed_on(store)], months)
         members = narrowed_to(store.table("bronze", "members").read(), claims, ["member_id"])
         providers = store.table("bronze", "providers").read()
-        replace_keys(store.member_claims, keys, member_claims(claims, members, providers), months, found["size"])
+        rows = member_claims(claims, members, providers)
+        replace_keys(store.member_claims, keys, rows, months, found["size"], unfinished)
     return _refresh_metrics(store, months, cleaned["dropped"])
 
 
@@ -116,6 +120,7 @@ def _impacted_rows(store: Store, unfinished: Collection[Month]) -> DataFrame:
     """Where the claims to redo lie. Bronze has noted that for changed claims; any other reason takes one narrow scan.
 
     The last run may have stopped while swapping the files of the `unfinished` months, so none of their rows is trusted.
+    They are rebuilt whole, so their claims are listed without ids.
     """
     noted = store.changes("claims").rows()
     # Under a composite merge key, bronze has not seen all rows of a changed claim id.
@@ -125,7 +130,8 @@ def _impacted_rows(store: Store, unfinished: Collection[Month]) -> DataFrame:
         claims = with_changed_ids(claim_locations(store.table("bronze", "claims").read_with_month()), changed)
         impacted = claims.where(F.col("is_changed") | in_months("claim_month", unfinished))
         noted = noted.union(impacted.select(noted.columns))
-    return noted.distinct()
+    ids = {name: F.when(outside_months("claim_month", unfinished), F.col(name)) for name in FEED_IDS.values()}
+    return noted.withColumns(ids).distinct()
 
 
 def _refresh_metrics(store: Store, months: set[Month] | None, dropped: int = 0) -> dict[str, Output]:

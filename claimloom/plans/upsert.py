@@ -18,7 +18,7 @@ from claimloom.operators.merge import Deliveries, ReplaceIf, always, latest_vers
 from claimloom.session import at_once
 from claimloom.sources.files import reads_at_most
 from claimloom.sources.scratch import Scratch
-from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set, months_in
+from claimloom.sources.tables import Month, MonthlyTable, Table, collect_months, month_set, months_in, outside_months
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 MOST_DELIVERIES = 32
@@ -135,11 +135,17 @@ def months_holding(table: MonthlyTable, keys: DataFrame) -> set[Month]:
 
 
 def replace_keys(
-    table: MonthlyTable, keys: DataFrame, rows: DataFrame, months: Collection[Month], key_bytes: int | None = None
+    table: MonthlyTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    months: Collection[Month],
+    key_bytes: int | None = None,
+    rebuilt: Collection[Month] = (),
 ) -> None:
     """Within the listed months, swap all rows of the keys for new ones, which may be more, fewer or none.
 
-    `key_bytes` is the `total_bytes` of the keys, if they were measured.
+    `key_bytes` is the `total_bytes` of the keys, if they were measured. Those of the months that are `rebuilt` keep no
+    stored row, whatever its key.
     """
     if not months:
         return
@@ -149,7 +155,8 @@ def replace_keys(
     def without_keys(stored: DataFrame) -> DataFrame:
         return lookup(stored, F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
 
-    _change_months(table, months, table.read_with_month(months), without_keys, rows, None if is_small else keys)
+    trusted = table.read_with_month(months).where(outside_months(table.month_column, rebuilt))
+    _change_months(table, months, trusted, without_keys, rows, None if is_small else keys)
 
 
 def _change_months(

@@ -47,6 +47,11 @@ def in_months(month: ColumnOrName, months: Collection[Month]) -> Column:
     return listed | month.isNull() if None in months else listed
 
 
+def outside_months(month: ColumnOrName, months: Collection[Month]) -> Column:
+    """Whether the month is none of those listed. Never null."""
+    return ~F.coalesce(in_months(month, months), F.lit(False))
+
+
 def collect_months(month: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the distinct months, and whether a row has none. The calendar bounds their number."""
     counts = F.lit(True) if where is None else where

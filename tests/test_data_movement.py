@@ -145,3 +145,16 @@ def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, tmp_path):
     rows = spark.range(5000).selectExpr("sha2(string(id), 256) AS digest", "DATE '2025-01-01' AS claim_month")
     MonthlyTable(spark, str(tmp_path), rows.schema).append(rows)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 40
+
+
+def test_unfinished_months_are_rebuilt_without_their_stored_rows(spark, store, tmp_path, large, watch_writes):
+    claims = [*CLAIMS, claim("undated", service_date=None)]
+    folder = write_inputs(tmp_path / "inputs", claims=claims, members=[member()], providers=[provider()])
+    refresh_bronze(store, Inputs(spark, folder).feeds())
+    refresh_silver(store)
+    store.member_claims.append(enriched(spark, [claim("left over"), claim("left over", service_date=None)]))
+    store.unfinished_months.add({month for month in store.member_claims.months() if not month or month.month == 3})
+    written = watch_writes()
+    refresh_silver(store)
+    assert_same_rows(store.member_claims.read(), enriched(spark, claims))
+    assert sum(shuffle.rows for shuffle in written["member_claims"] if "last_touched_at" in shuffle.columns) == 101
