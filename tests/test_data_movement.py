@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from claimloom.operators.integrity import hold_balance, hold_states
 from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
+from claimloom.operators.lineage import with_lineage
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
@@ -19,7 +20,7 @@ from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import claim, day, enriched, member, provider, write_inputs
+from tests.rows import claim, day, enriched, landed, member, provider, write_inputs
 
 FEW = 20
 CLAIMS = [claim(f"C{number}", service_date=f"2025-0{number % 3 + 1}-10") for number in range(300)]
@@ -158,3 +159,12 @@ def test_unfinished_months_are_rebuilt_without_their_stored_rows(spark, store, t
     refresh_silver(store)
     assert_same_rows(store.member_claims.read(), enriched(spark, claims))
     assert sum(shuffle.rows for shuffle in written["member_claims"] if "last_touched_at" in shuffle.columns) == 101
+
+
+def test_a_merge_shuffles_only_changed_rows_and_stores_every_fingerprint(spark, store, inputs, large, watch_writes):
+    refresh_bronze(store, {"claims": inputs.read("claims")})
+    written = watch_writes()
+    refresh_bronze(store, {"claims": inputs.read("claim_updates")})
+    assert most_rows(sum(written.values(), [])) < FEW
+    expected = with_lineage(landed(spark, claims=[CORRECTION, *CLAIMS[1:]])["claims"], "claims")
+    assert_same_rows(spark.read.parquet(store.table("bronze", "claims").path).select(expected.columns), expected)
