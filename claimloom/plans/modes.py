@@ -24,4 +24,4 @@ def write_whole(table: MonthlyTable, rows: DataFrame, mode: WriteMode, clustered
     refuse_existing([table], mode)
     if mode == WriteMode.OVERWRITE or not table.exists():
         return table.overwrite(rows, clustered)
-    return table.append(rows) if mode == WriteMode.APPEND else set()
+    return table.append(rows, clustered) if mode == WriteMode.APPEND else set()

@@ -21,12 +21,12 @@ from claimloom.plans.modes import KEEPING_MODES, refuse_existing, write_whole
 from claimloom.plans.output import Output
 from claimloom.plans.upsert import replace_keys, total_bytes
 from claimloom.schemas import FEED_IDS, FEEDS
-from claimloom.session import side_by_side, small_frame
+from claimloom.session import at_once, side_by_side, small_frame
 from claimloom.settings import GateMode, WriteMode
 from claimloom.sources.notes import MonthSet
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
-from claimloom.sources.tables import Month, collect_months, in_months, month_set, outside_months
+from claimloom.sources.tables import Month, MonthlyTable, collect_months, in_months, is_bulk, month_set, outside_months
 
 # Member claims are replaced by these columns, which tell where a row lies and all that it depends on.
 _ROW_KEY = ("claim_id", "member_id", "provider_id", "claim_month")
@@ -80,14 +80,23 @@ def _add_to_tables(store: Store) -> dict[str, Output]:
     bronze, tables, mode = store.read("bronze"), store.tables("silver"), store.settings.write_mode
     if mode == WriteMode.APPEND or not all(table.exists() for table in tables.values()):
         with Scratch(store.spark) as scratch:
-            claims, found = scratch.stage_and_measure(member_claims(**bronze), months=collect_months("claim_month"))
-            _note(store, _handed_on(store), month_set(found["months"]))
-            rows = {"member_claims": claims, "claim_quality_metrics": claim_quality_metrics(claims)}
-            side_by_side(store.spark, lambda name: write_whole(tables[name], rows[name], mode), tables)
+            staged = MonthlyTable(store.spark, scratch.folder, store.member_claims.schema)
+            _note(store, _handed_on(store), _enrich_all(store, staged))
+            at_once(
+                store.spark,
+                lambda: write_whole(tables["member_claims"], staged.read(), mode, clustered=True),
+                lambda: write_whole(tables["claim_quality_metrics"], claim_quality_metrics(staged.read()), mode),
+            )
     claims, metrics = store.read("silver").values()
     return {"member_claims": Output(claims, bronze["claims"]), "claim_quality_metrics": Output(metrics, claims)}
 
 
+def _enrich_all(store: Store, target: MonthlyTable) -> set[Month]:
+    """Make the table hold the member claims of all of bronze, and return their months."""
+    claims, members, providers = (store.table("bronze", feed).read() for feed in ("claims", "members", "providers"))
+    return target.overwrite(member_claims(claims, members, providers), clustered=is_bulk(claims))
+
+
 def _update(store: Store) -> dict[str, Output]:
     """Enrich the impacted claims again. Of both claims tables, only the months that hold any are read."""
     unfinished = store.unfinished_months.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from itertools import accumulate
 from urllib.parse import unquote
@@ -46,12 +47,20 @@ def has_stream_log(spark: SparkSession, path: str) -> bool:
     return files.exists(log)
 
 
+def input_sizes(frame: DataFrame) -> Iterator[int]:
+    """The size of each file that the rows are known to come from."""
+    located = (file_system(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())
+    return (files.getFileStatus(path).getLen() for files, path in located)
+
+
+def reads_over(frame: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows are known to come from files of more than that size in all."""
+    return any(total > limit_bytes for total in accumulate(input_sizes(frame)))
+
+
 def reads_at_most(frame: DataFrame, limit_bytes: int) -> bool:
     """Whether the rows are known to come from files of at most that size in all. A stream's batch is not."""
-    found = [unquote(uri) for uri in frame.inputFiles()]
-    located = (file_system(frame.sparkSession, path) for path in found)
-    sizes = (files.getFileStatus(path).getLen() for files, path in located)
-    return bool(found) and all(total <= limit_bytes for total in accumulate(sizes))
+    return bool(frame.inputFiles()) and not reads_over(frame, limit_bytes)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -20,12 +20,20 @@ from claimloom.functions.columns import ColumnOrName, as_column
 from claimloom.functions.dates import month_of, utc_date
 from claimloom.schemas import DATE, schema
 from claimloom.session import default_setting, small_frame
-from claimloom.sources.files import has_committed_output, has_match, has_stream_log, read_marker, write_marker
+from claimloom.sources.files import (
+    has_committed_output,
+    has_match,
+    has_stream_log,
+    read_marker,
+    reads_over,
+    write_marker,
+)
 
 # The first day of a month. Rows without a readable date have the month None, a partition like any other.
 Month = date | None
 
 MOST_OPEN_MONTHS = 48
+BULK_BYTES = 256 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARQUET_OPTIONS = {
@@ -70,6 +78,14 @@ def months_in(frame: DataFrame, month: ColumnOrName = "claim_month") -> set[Mont
     return {found for (found,) in frame.select(month).distinct().collect()}
 
 
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether the rows are so many that they, or their joins, are best written as if they were `clustered`.
+
+    Their tasks are full, so a file per task and month costs less than one more shuffle of every row.
+    """
+    return reads_over(rows, BULK_BYTES)
+
+
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task keep a file open per month, instead of sorting and spilling its rows. With too many it still sorts."""
     return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MOST_OPEN_MONTHS)
@@ -197,10 +213,10 @@ class MonthlyTable(Table):
         """Cluster the rows by a shuffle that gathers each small month and splits a large one over many tasks."""
         return self._as_stored(frame).hint("rebalance", self.month_column)
 
-    def append(self, frame: DataFrame) -> set[Month]:
+    def append(self, frame: DataFrame, clustered: bool = False) -> set[Month]:
         """Add rows and return their months."""
         self.finish_swap()
-        return self._write(self.arranged(frame), "append")
+        return self._write(self._as_stored(frame) if clustered else self.arranged(frame), "append")
 
     def overwrite(self, frame: DataFrame, clustered: bool = False) -> set[Month]:
         """Replace all rows and return the months of the new ones."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from typing import NamedTuple
 
@@ -69,6 +70,7 @@ def large(monkeypatch, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("claimloom.operators.joins.UNFILTERED_LIMIT_BYTES", 0)
     monkeypatch.setattr("claimloom.plans.upsert.BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr("claimloom.sources.tables.BULK_BYTES", 0)
 
 
 @pytest.fixture
@@ -168,3 +170,12 @@ def test_a_merge_shuffles_only_changed_rows_and_stores_every_fingerprint(spark,
     assert most_rows(sum(written.values(), [])) < FEW
     expected = with_lineage(landed(spark, claims=[CORRECTION, *CLAIMS[1:]])["claims"], "claims")
     assert_same_rows(spark.read.parquet(store.table("bronze", "claims").path).select(expected.columns), expected)
+
+
+def test_appended_member_claims_are_not_shuffled_after_their_joins(spark, store, inputs, large, watch_writes):
+    refresh_bronze(store, inputs.feeds())
+    refresh_silver(store)
+    written = watch_writes()
+    refresh_silver(replace(store, settings=replace(store.settings, incremental=False, write_mode="append")))
+    assert not any("is_high_cost_claim" in shuffle.columns for shuffle in sum(written.values(), []))
+    assert_same_rows(store.member_claims.read(), enriched(spark, CLAIMS * 2))
