@@ -14,7 +14,7 @@ from claimloom.functions.dates import month_of, parse_date
 from claimloom.functions.money import dollars, wide_cents
 from claimloom.operators.aggregates import COST_GROUP
 from claimloom.operators.enrich import is_valid_claim
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, narrowed_to
 from claimloom.schemas import FEED_IDS
 
 _CHANGE_FLAGS = {"claims": "claim_changed", "members": "member_changed", "providers": "provider_changed"}
@@ -66,7 +66,7 @@ def impacted_months(before: DataFrame, after: DataFrame, claim_ids: DataFrame) -
         after.selectExpr("claim_id", "claim_month", "false AS is_before")
     )
     return (
-        lookup(sides, claim_ids, ["claim_id"], "left_semi")
+        lookup(narrowed_to(sides, claim_ids, ["claim_id"]), claim_ids, ["claim_id"], "left_semi")
         .groupBy("claim_month")
         .agg(
             F.count_if("is_before").alias("claims_before"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.hashing import row_text
-from claimloom.operators.joins import having_keys, lookup
+from claimloom.operators.joins import change_matches, having_keys, lookup
 from claimloom.schemas import FEED_IDS, feed_schema
 
 # Decides whether a stored row gives way to the incoming row of its key. Both are passed as structs.
@@ -143,8 +143,9 @@ def mark_new(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
 
 def upsert(target: DataFrame, marked: DataFrame, keys: Sequence[str], replace_if: ReplaceIf = always) -> DataFrame:
     """Replace matched rows and add the new ones. `marked` has `is_new` and at most one row per non-null key."""
-    inserted = marked.where("is_new").select(target.columns)
-    return replace_matches(target, marked.where("NOT is_new"), keys, replace_if).unionByName(inserted)
+    inserted, updated = marked.where("is_new").select(target.columns), marked.where("NOT is_new")
+    kept = change_matches(target, updated, keys, lambda rows: replace_matches(rows, updated, keys, replace_if))
+    return kept.unionByName(inserted)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

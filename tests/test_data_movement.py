@@ -16,7 +16,7 @@ from claimloom.operators.lineage import with_lineage
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import shared
+from claimloom.queries import changes, shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -179,3 +179,9 @@ def test_appended_member_claims_are_not_shuffled_after_their_joins(spark, store,
     refresh_silver(replace(store, settings=replace(store.settings, incremental=False, write_mode="append")))
     assert not any("is_high_cost_claim" in shuffle.columns for shuffle in sum(written.values(), []))
     assert_same_rows(store.member_claims.read(), enriched(spark, CLAIMS * 2))
+
+
+def test_the_latest_claims_are_found_without_shuffling_the_unchanged(spark, inputs, large):
+    assert most_rows(shuffles(shared.latest_bronze(spark, inputs.folder)["claims"])) < FEW
+    pending = tuples(changes.pending_months(spark, inputs.folder))
+    assert [(month.month, before, after) for month, before, after in pending] == [(1, 1, 0), (2, 0, 1)]
