@@ -77,13 +77,17 @@ def deliveries(spark: SparkSession, data_dir: str) -> Iterator[dict[str, DataFra
 
 
 def latest_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The bronze rows after all deliveries, less their fingerprints. Only the net changes get stored."""
+    """The bronze rows after all deliveries, less their fingerprints.
+
+    Only the net changes get stored, and the providers: these are few, but Spark has to see that to broadcast them.
+    """
     backlog, updates = first_bronze(spark, data_dir), as_bronze(Inputs(spark, data_dir).updates())
 
     def merged(feed: str) -> DataFrame:
         target, delivered = backlog[feed].drop("record_hash"), Deliveries.of_bronze(updates[feed], feed)
         changes = stage(mark_new(target, net_changes(delivered).drop("record_hash"), delivered.keys))
-        return upsert(target, changes, delivered.keys, if_values_changed(delivered.content))
+        rows = upsert(target, changes, delivered.keys, if_values_changed(delivered.content))
+        return stage(rows) if feed == "providers" else rows
 
     return dict(zip(updates, side_by_side(spark, merged, updates)))
 

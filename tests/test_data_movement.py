@@ -185,3 +185,10 @@ def test_the_latest_claims_are_found_without_shuffling_the_unchanged(spark, inpu
     assert most_rows(shuffles(shared.latest_bronze(spark, inputs.folder)["claims"])) < FEW
     pending = tuples(changes.pending_months(spark, inputs.folder))
     assert [(month.month, before, after) for month, before, after in pending] == [(1, 1, 0), (2, 0, 1)]
+
+
+def test_claims_are_not_shuffled_to_meet_a_few_merged_providers(spark, inputs, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "100k"})
+    changed = changes.changed_since(spark, inputs.folder)
+    assert not any("provider_id" in shuffle.description for shuffle in shuffles(changed))
+    assert tuples(changed, "claim_id", "paid_amount", "is_removed") == [("C0", 70.0, False)]
