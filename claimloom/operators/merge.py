@@ -150,7 +150,9 @@ def upsert(target: DataFrame, marked: DataFrame, keys: Sequence[str], replace_if
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each non-null key, the row that is greatest in `order`, which lists all other columns."""
-    latest = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*order)).alias("latest"))
+    # Most keys have one row, so reducing before the shuffle would sort whole input splits for nothing.
+    by_key = rows.dropna(subset=list(keys)).repartition(*keys)
+    latest = by_key.groupBy(*keys).agg(F.max(F.struct(*order)).alias("latest"))
     return latest.select(*keys, "latest.*").select(rows.columns)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from claimloom.operators.integrity import hold_balance, hold_states
 from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
 from claimloom.operators.lineage import with_lineage
+from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
@@ -192,3 +193,11 @@ def test_claims_are_not_shuffled_to_meet_a_few_merged_providers(spark, inputs, c
     changed = changes.changed_since(spark, inputs.folder)
     assert not any("provider_id" in shuffle.description for shuffle in shuffles(changed))
     assert tuples(changed, "claim_id", "paid_amount", "is_removed") == [("C0", 70.0, False)]
+
+
+def test_versions_are_sorted_only_after_their_shuffle(inputs):
+    rows = inputs.read("claims").union(inputs.read("claim_updates")).select("claim_id", "received_at", "paid_amount")
+    latest = latest_versions(rows, ["claim_id"], ["received_at", "paid_amount"])
+    names = [step.nodeName() for step in executed(latest)]
+    assert "Sort" not in names[names.index("Exchange") :]
+    assert tuples(latest, "paid_amount") == [(70.0,)] + [(80.0,)] * 299
