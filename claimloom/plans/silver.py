@@ -19,10 +19,11 @@ from claimloom.operators.joins import lookup, narrowed_to
 from claimloom.plans.aggregate import refresh_aggregate
 from claimloom.plans.modes import KEEPING_MODES, refuse_existing, write_whole
 from claimloom.plans.output import Output
-from claimloom.plans.upsert import replace_keys, total_bytes
+from claimloom.plans.upsert import BROADCAST_LIMIT_BYTES, replace_keys, total_bytes
 from claimloom.schemas import FEED_IDS, FEEDS
 from claimloom.session import at_once, side_by_side, small_frame
 from claimloom.settings import GateMode, WriteMode
+from claimloom.sources.files import reads_at_most
 from claimloom.sources.notes import MonthSet
 from claimloom.sources.scratch import Scratch
 from claimloom.sources.store import Store
@@ -70,7 +71,7 @@ def _rebuild(store: Store) -> dict[str, Output]:
     store.unfinished_rebuild.append(_request(store))
     former_months = store.member_claims.months() | store.unfinished_months.read()
     _note(store, [store.unfinished_months, *_handed_on(store)], former_months)
-    months = store.member_claims.overwrite(member_claims(**store.read("bronze")))
+    months = store.member_claims.overwrite(member_claims(**store.read("bronze") | {"providers": _providers(store)}))
     _note(store, _handed_on(store), months - former_months)
     return _refresh_metrics(store, None)
 
@@ -93,8 +94,14 @@ def _add_to_tables(store: Store) -> dict[str, Output]:
 
 def _enrich_all(store: Store, target: MonthlyTable) -> set[Month]:
     """Make the table hold the member claims of all of bronze, and return their months."""
-    claims, members, providers = (store.table("bronze", feed).read() for feed in ("claims", "members", "providers"))
-    return target.overwrite(member_claims(claims, members, providers), clustered=is_bulk(claims))
+    claims, members = (store.table("bronze", feed).read() for feed in ("claims", "members"))
+    return target.overwrite(member_claims(claims, members, _providers(store)), clustered=is_bulk(claims))
+
+
+def _providers(store: Store) -> DataFrame:
+    """The providers, broadcast while they are few. Spark overrates them, since fingerprints fill most of the files."""
+    providers = store.table("bronze", "providers").read()
+    return F.broadcast(providers) if reads_at_most(providers, BROADCAST_LIMIT_BYTES) else providers
 
 
 def _update(store: Store) -> dict[str, Output]:
@@ -119,8 +126,7 @@ def _update(store: Store) -> dict[str, Output]:
         )
         _note(store, [store.unfinished_months, *_handed_on(store)], months)
         members = narrowed_to(store.table("bronze", "members").read(), claims, ["member_id"])
-        providers = store.table("bronze", "providers").read()
-        rows = member_claims(claims, members, providers)
+        rows = member_claims(claims, members, _providers(store))
         replace_keys(store.member_claims, keys, rows, months, found["size"], unfinished)
     return _refresh_metrics(store, months, cleaned["dropped"])
 

@@ -201,3 +201,12 @@ def test_versions_are_sorted_only_after_their_shuffle(inputs):
     names = [step.nodeName() for step in executed(latest)]
     assert "Sort" not in names[names.index("Exchange") :]
     assert tuples(latest, "paid_amount") == [(70.0,)] + [(80.0,)] * 299
+
+
+@pytest.mark.parametrize("limit, is_shuffled", [(2**20, False), (0, True)])
+def test_stored_providers_are_broadcast_while_few(store, inputs, large, watch_writes, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr("claimloom.plans.silver.BROADCAST_LIMIT_BYTES", limit)
+    refresh_bronze(store, inputs.feeds())
+    written = watch_writes()
+    refresh_silver(store)
+    assert any("provider_id" in shuffle.description for shuffle in written["member_claims"]) == is_shuffled
