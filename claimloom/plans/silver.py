@@ -71,7 +71,7 @@ def _rebuild(store: Store) -> dict[str, Output]:
     store.unfinished_rebuild.append(_request(store))
     former_months = store.member_claims.months() | store.unfinished_months.read()
     _note(store, [store.unfinished_months, *_handed_on(store)], former_months)
-    months = store.member_claims.overwrite(member_claims(**store.read("bronze") | {"providers": _providers(store)}))
+    months = _enrich_all(store, store.member_claims)
     _note(store, _handed_on(store), months - former_months)
     return _refresh_metrics(store, None)
 

@@ -17,7 +17,7 @@ from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import changes, shared
+from claimloom.queries import changes, loads, shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -210,3 +210,9 @@ def test_stored_providers_are_broadcast_while_few(store, inputs, large, watch_wr
     written = watch_writes()
     refresh_silver(store)
     assert any("provider_id" in shuffle.description for shuffle in written["member_claims"]) == is_shuffled
+
+
+def test_a_large_rebuild_is_written_by_the_tasks_that_join_it(spark, inputs, large, watch_writes):
+    written = watch_writes()
+    assert_same_rows(loads.silver_full_refresh(spark, inputs.folder), enriched(spark, CLAIMS))
+    assert not any("is_high_cost_claim" in shuffle.columns for shuffle in written["member_claims"])
