@@ -17,7 +17,7 @@ from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import changes, loads, shared
+from claimloom.queries import changes, loads, refreshes, shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -216,3 +216,11 @@ def test_a_large_rebuild_is_written_by_the_tasks_that_join_it(spark, inputs, lar
     written = watch_writes()
     assert_same_rows(loads.silver_full_refresh(spark, inputs.folder), enriched(spark, CLAIMS))
     assert not any("is_high_cost_claim" in shuffle.columns for shuffle in written["member_claims"])
+
+
+def test_storing_all_layers_shuffles_the_claims_once_after_bronze(spark, inputs, large, watch_writes):
+    written = watch_writes()
+    audit = dict(tuples(refreshes.refresh_all_layers(spark, inputs.folder), "dataset_name", "records_out"))
+    assert (audit["member_claims"], audit["monthly_cost_by_plan_state"]) == (300, 3)
+    assert not any("record_hash" in shuffle.columns for shuffle in written.pop("claims"))
+    assert [shuffle.rows for shuffle in sum(written.values(), []) if shuffle.rows > FEW] == [300]
