@@ -14,6 +14,7 @@ from claimloom.operators.aggregates import (
     provider_specialty_summary,
 )
 from claimloom.queries.shared import first_member_claims, store_with
+from claimloom.session import spread
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import Scratch, stage
 
@@ -82,5 +83,6 @@ def daily_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    store_with("gold", name, GOLD_AGGREGATES[name](first_member_claims(spark, data_dir))).register_views()
+    claims = spread(first_member_claims(spark, data_dir), "member_id", "provider_id")
+    store_with("gold", name, GOLD_AGGREGATES[name](claims)).register_views()
     return spark.table(f"gold_{name}")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimloom.sources.files import input_sizes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +35,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# In Parquet, that is about a quarter of a million claims.
+TASK_INPUT_BYTES = 4 * 2**20
+FEW_TASKS = 8
+
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
 _default_lock = Lock()
 
@@ -81,6 +87,15 @@ def fills_cluster(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by key over as many tasks as their files call for, before a step that holds most rows in memory.
+
+    Spark sizes tasks by compressed bytes, which gives each millions of narrow rows. A small input is left as it is.
+    """
+    tasks = sum(input_sizes(rows)) // TASK_INPUT_BYTES
+    return rows.repartition(tasks, *keys) if tasks > FEW_TASKS else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """Turn a few records, such as a report or a list of months, into a single-partition DataFrame."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
@@ -17,7 +18,7 @@ from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import changes, loads, refreshes, shared
+from claimloom.queries import changes, dashboard, loads, refreshes, shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -65,6 +66,17 @@ def most_rows(found):
     return max(shuffle.rows for shuffle in found)
 
 
+def fixed_task_counts(found):
+    """The partition counts of the shuffles that adaptive execution may not merge into fewer."""
+    return [int(count) for each in found for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", each.description)]
+
+
+@pytest.fixture
+def small_tasks(inputs, monkeypatch):
+    """Make the claims file worth twelve tasks."""
+    monkeypatch.setattr("claimloom.session.TASK_INPUT_BYTES", Path(inputs.path("claims")).stat().st_size // 12)
+
+
 @pytest.fixture
 def large(monkeypatch, configure):
     """Make the library and Spark take every table for a large one."""
@@ -224,3 +236,9 @@ def test_storing_all_layers_shuffles_the_claims_once_after_bronze(spark, inputs,
     assert (audit["member_claims"], audit["monthly_cost_by_plan_state"]) == (300, 3)
     assert not any("record_hash" in shuffle.columns for shuffle in written.pop("claims"))
     assert [shuffle.rows for shuffle in sum(written.values(), []) if shuffle.rows > FEW] == [300]
+
+
+def test_joined_claims_are_aggregated_in_tasks_sized_by_the_input(spark, inputs, small_tasks, watch_writes):
+    written = watch_writes()
+    assert tuples(dashboard.top_specialties_by_paid(spark, inputs.folder)) == [("Cardiology", 24000.0, 0, 300)]
+    assert min(fixed_task_counts(written["provider_specialty_summary"])) >= 12
