@@ -13,6 +13,7 @@ from claimloom.functions.dates import month_of, utc_date
 from claimloom.operators.enrich import is_denied, is_high_cost
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
+from claimloom.session import spread
 from claimloom.sources.scratch import stage
 
 TOP_PERCENTS = (1, 5, 20, 50)
@@ -159,16 +160,20 @@ def member_year_features(claims: DataFrame) -> DataFrame:
     # One bit per calendar month counts the active months without a third distinct aggregation.
     month_bits = F.bit_or(F.expr("shiftleft(1, month(service_date))"))
     year_before = Window.partitionBy("member_id").orderBy("service_year").rangeBetween(-1, -1)
+    year = ["member_id", "service_year"]
     return (
         claims.dropna(subset=["service_date"])
-        .groupBy("member_id", F.year("service_date").alias("service_year"))
+        .withColumn("service_year", F.year("service_date"))
+        .transform(_once_per_group, "provider_id", year)
+        .transform(_once_per_group, "procedure_code", year)
+        .groupBy(*year)
         .agg(
             F.count("*").alias("total_claims"),
             F.count_if(is_denied()).alias("denied_claims"),
             F.count_if(is_high_cost()).alias("high_cost_claims"),
             F.bit_count(month_bits).cast("long").alias("active_months"),
-            F.count_distinct("provider_id").alias("distinct_providers"),
-            F.count_distinct("procedure_code").alias("distinct_procedures"),
+            F.count("provider_id").alias("distinct_providers"),
+            F.count("procedure_code").alias("distinct_procedures"),
             money.total_or_zero("paid_amount").alias("total_paid"),
             money.total_or_zero("billed_amount").alias("total_billed"),
         )
@@ -237,3 +242,9 @@ def peer_performance(member_claims: DataFrame) -> DataFrame:
             F.sum(F.col("claims") * F.col("peer_denied")).alias("expected_denied"),
         )
     )
+
+
+def _once_per_group(rows: DataFrame, column: str, group: Sequence[str]) -> DataFrame:
+    """Blank the repeats of a value within its group, so that a plain count is a distinct one without a table of all."""
+    is_first = F.row_number().over(Window.partitionBy(*group, column).orderBy(column)) == 1
+    return spread(rows, *group, column).withColumn(column, F.when(is_first, F.col(column)))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from claimloom.operators.costs import member_year_features
 from claimloom.operators.integrity import hold_balance, hold_states
 from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
 from claimloom.operators.lineage import with_lineage
@@ -242,3 +243,9 @@ def test_joined_claims_are_aggregated_in_tasks_sized_by_the_input(spark, inputs,
     written = watch_writes()
     assert tuples(dashboard.top_specialties_by_paid(spark, inputs.folder)) == [("Cardiology", 24000.0, 0, 300)]
     assert min(fixed_task_counts(written["provider_specialty_summary"])) >= 12
+
+
+def test_member_features_are_counted_in_small_tasks_without_copying_claims(spark, inputs, small_tasks):
+    features = member_year_features(shared.valid_claims(spark, inputs.folder))
+    assert fixed_task_counts(shuffles(features)) == [12, 12]
+    assert "Expand" not in [step.nodeName() for step in executed(features)]
