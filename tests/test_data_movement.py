@@ -19,7 +19,7 @@ from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import changes, dashboard, loads, refreshes, shared
+from claimloom.queries import changes, dashboard, loads, refreshes, reports, shared
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -249,3 +249,11 @@ def test_member_features_are_counted_in_small_tasks_without_copying_claims(spark
     features = member_year_features(shared.valid_claims(spark, inputs.folder))
     assert fixed_task_counts(shuffles(features)) == [12, 12]
     assert "Expand" not in [step.nodeName() for step in executed(features)]
+
+
+def test_spread_features_count_repeats_once_a_year_and_nulls_never(spark, tmp_path, small_tasks):
+    claims = [claim(), claim(), claim(provider_id="P2", procedure_code=None), claim(procedure_code="")]
+    claims += [claim(service_date="2024-03-10"), claim(member_id="M2", procedure_code=None)]
+    features = reports.member_year_features(spark, write_inputs(tmp_path / "repeats", claims=claims))
+    counts = tuples(features, "member_id", "service_year", "total_claims", "distinct_providers", "distinct_procedures")
+    assert counts == [("M1", 2024, 1, 1, 1), ("M1", 2025, 4, 2, 2), ("M2", 2025, 1, 1, 0)]
