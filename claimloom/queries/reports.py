@@ -12,6 +12,7 @@ from claimloom.operators.joins import union_all
 from claimloom.operators.masking import mask_member_claims
 from claimloom.queries.shared import first_member_claims, publish, valid_claims
 from claimloom.sources.inputs import Inputs
+from claimloom.sources.tables import is_bulk
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 MASKING_SECRET_SETTING = "spark.claimloom.masking.secret"
@@ -65,7 +66,8 @@ def masked_member_claims(spark: SparkSession, data_dir: str, secret: str | None
     Pass the secret, or set it as `spark.claimloom.masking.secret`. There is no default.
     """
     secret = secret or spark.conf.get(MASKING_SECRET_SETTING, None)
-    return publish(mask_member_claims(first_member_claims(spark, data_dir), secret), "masked-member-claims")
+    masked = mask_member_claims(first_member_claims(spark, data_dir), secret)
+    return publish(masked, "masked-member-claims", clustered=is_bulk(Inputs(spark, data_dir).read("claims")))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,11 @@ def store_with(layer: str, name: str, rows: DataFrame) -> Store:
     return store
 
 
-def publish(rows: DataFrame, name: str) -> DataFrame:
+def publish(rows: DataFrame, name: str, clustered: bool = False) -> DataFrame:
     """Store the rows as a table of their own, by claim month if they have one, and read them back."""
-    kind = MonthlyTable if "claim_month" in rows.columns else Table
+    kind, layout = (MonthlyTable, {"clustered": clustered}) if "claim_month" in rows.columns else (Table, {})
     table = kind(rows.sparkSession, output_folder(rows.sparkSession, name), rows.schema)
-    table.append(rows)
+    table.append(rows, **layout)
     return table.read()
 
 

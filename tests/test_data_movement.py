@@ -257,3 +257,11 @@ def test_spread_features_count_repeats_once_a_year_and_nulls_never(spark, tmp_pa
     features = reports.member_year_features(spark, write_inputs(tmp_path / "repeats", claims=claims))
     counts = tuples(features, "member_id", "service_year", "total_claims", "distinct_providers", "distinct_procedures")
     assert counts == [("M1", 2024, 1, 1, 1), ("M1", 2025, 4, 2, 2), ("M2", 2025, 1, 1, 0)]
+
+
+def test_the_tokens_of_a_large_extract_are_never_shuffled(spark, inputs, large, watch_writes):
+    written = watch_writes()
+    # The secret is made up for the test.
+    masked = reports.masked_member_claims(spark, inputs.folder, "not a real secret")
+    assert masked.select("claim_token").distinct().count() == masked.count() == 300
+    assert not any("claim_token" in shuffle.columns for shuffle in sum(written.values(), []))
