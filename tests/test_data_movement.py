@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
@@ -265,3 +266,16 @@ def test_the_tokens_of_a_large_extract_are_never_shuffled(spark, inputs, large,
     masked = reports.masked_member_claims(spark, inputs.folder, "not a real secret")
     assert masked.select("claim_token").distinct().count() == masked.count() == 300
     assert not any("claim_token" in shuffle.columns for shuffle in sum(written.values(), []))
+
+
+def test_a_backfill_shuffles_only_the_claims_of_its_months(spark, inputs, large, watch_writes, monkeypatch):
+    written, overwrite = watch_writes(), MonthlyTable.overwrite
+
+    def first_load_unwatched(table, rows):
+        overwrite(table, rows)
+        written.clear()
+
+    monkeypatch.setattr(MonthlyTable, "overwrite", first_load_unwatched)
+    metrics = refreshes.replace_month_partitions(spark, inputs.folder, (date(2025, 2, 1),))
+    assert [count for _, count in tuples(metrics, "claim_month", "claim_count")] == [100, 101, 100]
+    assert most_rows(written["claim_quality_metrics"]) == 101
