@@ -23,7 +23,8 @@ def quarterly_costs(member_claims: DataFrame) -> DataFrame:
     """Utilization and cost by quarter, plan and state, with subtotals per plan and per quarter.
 
     Exact distinct counts at three levels would copy each claim nine times. The claims are first reduced to
-    one row per member and one per provider in each group, and only those are rolled up.
+    one row per member and one per provider in each group. At each level only the first row of a party counts, so the
+    distinct counts add up, and only the totals of the groups are rolled up.
     """
     group, party = ["claim_quarter", "plan_id", "member_state"], ["member_id", "provider_id"]
     sums = {
@@ -33,25 +34,34 @@ def quarterly_costs(member_claims: DataFrame) -> DataFrame:
         "paid": money.total_cents("paid_amount"),
     }
     parties = (
-        member_claims.dropna(subset=["service_date"])
+        spread(member_claims.dropna(subset=["service_date"]), *party)
         .withColumn("claim_quarter", F.trunc("service_date", "quarter"))
         .groupingSets([[*group, name] for name in party], *group, *party)
         .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    level = F.when(F.grouping("plan_id") == 1, "quarter").when(F.grouping("member_state") == 1, "plan")
-    parties_by_level = parties.groupingSets([[*group[:depth], *party] for depth in (1, 2, 3)], *group, *party).agg(
-        level.otherwise("state").alias("report_level"), *(F.sum(name).alias(name) for name in sums)
-    )
+    of_party = Window.partitionBy("claim_quarter", *party).orderBy("plan_id")
+    opens_quarter = F.row_number().over(of_party) == 1
+    opens_plan = opens_quarter | ~F.lag("plan_id").over(of_party).eqNullSafe(F.col("plan_id"))
+    is_first = {"in_quarter": opens_quarter, "in_plan": opens_plan, "in_state": F.lit(True)}
     # Every claim is counted in a member's row and in a provider's row; the members' rows are added up.
-    claims, denied, billed, paid = (F.sum(F.when(F.isnotnull("member_id"), F.col(name))) for name in sums)
-    return parties_by_level.groupBy("report_level", *group).agg(
-        claims.alias("total_claims"),
-        denied.alias("denied_claims"),
-        F.count("member_id").alias("distinct_members"),
-        F.count("provider_id").alias("distinct_providers"),
-        money.dollars(billed).alias("total_billed_amount"),
-        money.dollars(paid).alias("total_paid_amount"),
+    totals = [F.sum(F.when(F.isnotnull("member_id"), F.col(name))).alias(name) for name in sums]
+    firsts = [F.count_if(F.col(at) & F.isnotnull(name)).alias(f"{name}_{at}") for name in party for at in is_first]
+    states = parties.withColumns(is_first).groupBy(*group).agg(*totals, *firsts)
+
+    def by_level(quarter: Column | str, plan: Column | str, state: Column | str) -> Column:
+        return F.when(F.grouping("plan_id") == 1, quarter).when(F.grouping("member_state") == 1, plan).otherwise(state)
+
+    members, providers = (by_level(*(F.sum(f"{name}_{at}") for at in is_first)) for name in party)
+    report = states.groupingSets([group[:depth] for depth in (1, 2, 3)], *group).agg(
+        by_level("quarter", "plan", "state").alias("report_level"),
+        F.sum("claims").alias("total_claims"),
+        F.sum("denied").alias("denied_claims"),
+        members.alias("distinct_members"),
+        providers.alias("distinct_providers"),
+        money.dollars(F.sum("billed")).alias("total_billed_amount"),
+        money.dollars(F.sum("paid")).alias("total_paid_amount"),
     )
+    return report.select("report_level", *(name for name in report.columns if name != "report_level"))
 
 
 def lag_triangle(claims: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from claimloom.operators.costs import member_year_features
+from claimloom.operators.costs import member_year_features, quarterly_costs
 from claimloom.operators.integrity import hold_balance, hold_states
 from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
 from claimloom.operators.lineage import with_lineage
@@ -279,3 +279,14 @@ def test_a_backfill_shuffles_only_the_claims_of_its_months(spark, inputs, large,
     metrics = refreshes.replace_month_partitions(spark, inputs.folder, (date(2025, 2, 1),))
     assert [count for _, count in tuples(metrics, "claim_month", "claim_count")] == [100, 101, 100]
     assert most_rows(written["claim_quality_metrics"]) == 101
+
+
+def test_the_quarterly_report_rolls_up_groups_and_not_their_members(spark, tmp_path, small_tasks):
+    homes = [{"plan_id": plan, "state": state} for plan in ("PLAN_GOLD", None) for state in ("TX", None)]
+    members = [member(f"M{number}", **homes[number % 4]) for number in range(100)]
+    claims = [claim(f"C{number}", member_id=f"M{number}") for number in range(100)]
+    folder = write_inputs(tmp_path / "homes", claims=claims, members=members, providers=[provider()])
+    report = quarterly_costs(shared.first_member_claims(spark, folder))
+    assert most_rows(shuffles(report)) < 300
+    counts = tuples(report, "report_level", "total_claims", "distinct_members", "distinct_providers")
+    assert counts == [("plan", 50, 50, 1)] * 2 + [("quarter", 100, 100, 1)] + [("state", 25, 25, 1)] * 4
