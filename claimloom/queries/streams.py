@@ -8,7 +8,7 @@ from claimloom.operators.lineage import with_lineage
 from claimloom.queries.shared import first_member_claims, new_store, output_folder, publish
 from claimloom.sources.feeds import parse_feed_lines
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.tables import MonthlyTable, Table
+from claimloom.sources.tables import MonthlyTable, Table, is_bulk, unsorted_writes
 from claimloom.streaming import alerts, layers, monitor
 from claimloom.streaming.sinks import catch_up
 
@@ -31,7 +31,9 @@ def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_member_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich claims as they arrive."""
     store, inputs = new_store(spark), Inputs(spark, data_dir)
-    catch_up(layers.enrich_claims(store, inputs.stream("claims"), *_dimensions(inputs)))
+    bulk = is_bulk(inputs.read("claims"))
+    with unsorted_writes(spark):
+        catch_up(layers.enrich_claims(store, inputs.stream("claims"), *_dimensions(inputs), bulk=bulk))
     return store.member_claims.read()
 
 

@@ -115,7 +115,7 @@ class Table:
 
     def arranged(self, frame: DataFrame) -> DataFrame:
         """The rows as they are handed to the writer."""
-        return frame.selectExpr(self.schema.names)
+        return self._as_stored(frame)
 
     def append(self, frame: DataFrame) -> None:
         """Add rows."""
@@ -130,12 +130,16 @@ class Table:
         if self.exists():
             self.overwrite(small_frame(self.spark, [], self.schema))
 
-    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, stream: DataFrame, clustered: bool = False) -> DataStreamWriter:
         """A file sink that appends the stream to this table, which batch jobs can then only read."""
         self._require_writable()
         if self.exists() and not has_stream_log(self.spark, self.path):
             raise ValueError(f"A stream would hide the rows that batch jobs wrote to {self.path}")
-        return self.arranged(stream).writeStream.format(self.format).option("path", self.path)
+        rows = self._as_stored(stream) if clustered else self.arranged(stream)
+        return rows.writeStream.format(self.format).option("path", self.path)
+
+    def _as_stored(self, frame: DataFrame) -> DataFrame:
+        return frame.selectExpr(self.schema.names)
 
     def _load(self, stored: StructType, folders: str | None = None) -> DataFrame:
         if not self.exists():
@@ -235,8 +239,12 @@ class MonthlyTable(Table):
         if swapping := self._months_being_swapped():
             self._swap_in(swapping)
 
-    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super().stream_writer(stream).partitionBy(self.month_column)
+    def stream_writer(self, stream: DataFrame, clustered: bool = False) -> DataStreamWriter:
+        return super().stream_writer(stream, clustered).options(**self._file_options).partitionBy(self.month_column)
+
+    @property
+    def _file_options(self) -> Mapping[str, Any]:
+        return _PARQUET_OPTIONS if self.format == "parquet" else {}
 
     @property
     def _stored_schema(self) -> StructType:
@@ -306,9 +314,7 @@ class MonthlyTable(Table):
     def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> set[Month]:
         written = Observation()
         rows = self._completed(rows).observe(written, collect_months(self.month_column).alias("months"))
-        writer = self._writer(rows, mode).option("partitionOverwriteMode", scope)
-        if self.format == "parquet":
-            writer = writer.options(**_PARQUET_OPTIONS)
+        writer = self._writer(rows, mode).options(partitionOverwriteMode=scope, **self._file_options)
         with unsorted_writes(rows.sparkSession):
             writer.partitionBy(self.month_column).save(self.path)
         return month_set(written.get["months"])

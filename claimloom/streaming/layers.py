@@ -23,10 +23,15 @@ def ingest_bronze(store: Store, feed: str, landed: DataFrame) -> DataStreamWrite
     return append_to(with_lineage(landed, feed), store.table("bronze", feed), store.checkpoint(feed))
 
 
-def enrich_claims(store: Store, claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataStreamWriter:
-    """Clean arriving claims, join them to fixed bronze members and providers, and append them to silver."""
+def enrich_claims(
+    store: Store, claims: DataFrame, members: DataFrame, providers: DataFrame, bulk: bool = False
+) -> DataStreamWriter:
+    """Clean arriving claims, join them to fixed bronze members and providers, and append them to silver.
+
+    Batches are gathered by month to keep files few. In `bulk`, as for a large backlog, the joining tasks write them.
+    """
     enriched = member_claims(with_lineage(claims, "claims"), members, providers)
-    return append_to(enriched, store.member_claims, store.checkpoint("member_claims"))
+    return append_to(enriched, store.member_claims, store.checkpoint("member_claims"), clustered=bulk)
 
 
 def track_monthly_cost(

@@ -27,9 +27,9 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to(stream: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
+def append_to(stream: DataFrame, table: Table, checkpoint: str, clustered: bool = False) -> DataStreamWriter:
     """Append through Spark's file sink, whose commit log hides the files of a batch that did not finish."""
-    return table.stream_writer(stream).option("checkpointLocation", checkpoint)
+    return table.stream_writer(stream, clustered).option("checkpointLocation", checkpoint)
 
 
 def for_each_batch(

@@ -20,7 +20,7 @@ from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
-from claimloom.queries import changes, dashboard, loads, refreshes, reports, shared
+from claimloom.queries import changes, dashboard, loads, refreshes, reports, shared, streams
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -290,3 +290,8 @@ def test_the_quarterly_report_rolls_up_groups_and_not_their_members(spark, tmp_p
     assert most_rows(shuffles(report)) < 300
     counts = tuples(report, "report_level", "total_claims", "distinct_members", "distinct_providers")
     assert counts == [("plan", 50, 50, 1)] * 2 + [("quarter", 100, 100, 1)] + [("state", 25, 25, 1)] * 4
+
+
+def test_a_large_streamed_backlog_is_not_gathered_by_month(spark, inputs, large, monkeypatch):
+    monkeypatch.setattr(MonthlyTable, "arranged", lambda table, rows: pytest.fail("The rows were shuffled by month"))
+    assert_same_rows(streams.stream_member_claims(spark, inputs.folder), enriched(spark, CLAIMS))
