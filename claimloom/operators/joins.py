@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.sources.files import reads_at_most
@@ -68,6 +68,18 @@ def change_matches(
     return changed.unionByName(surely_lacking_keys(rows, wanted, keys), allowMissingColumns=True)
 
 
+def frequent_keys(rows: DataFrame, key: str, about: int) -> DataFrame:
+    """About that many of the most frequent non-null keys. Their hashes decide among equally frequent ones.
+
+    Only the different frequencies are ranked, of which n rows have fewer than the square root of 2n.
+    """
+    counts = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_frequency"))
+    more_frequent = F.sum("_keys").over(Window.orderBy(F.desc("_frequency"))) - F.col("_keys")
+    levels = counts.groupBy("_frequency").agg(F.count("*").alias("_keys")).withColumn("_room", about - more_frequent)
+    has_room = F.pmod(F.xxhash64(key), "_keys") < F.col("_room")
+    return counts.join(F.broadcast(levels), "_frequency").where(has_room).select(key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

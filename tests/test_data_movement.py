@@ -14,13 +14,14 @@ from pyspark.sql import DataFrameWriter
 
 from claimloom.operators.costs import member_year_features, quarterly_costs
 from claimloom.operators.integrity import hold_balance, hold_states
-from claimloom.operators.joins import likely_having_keys, surely_lacking_keys
+from claimloom.operators.joins import frequent_keys, likely_having_keys, surely_lacking_keys
 from claimloom.operators.lineage import with_lineage
 from claimloom.operators.merge import latest_versions
 from claimloom.plans.bronze import refresh_bronze
 from claimloom.plans.gold import refresh_gold
 from claimloom.plans.silver import refresh_silver
 from claimloom.queries import changes, dashboard, loads, refreshes, reports, shared, streams
+from claimloom.sources.files import input_sizes
 from claimloom.sources.inputs import Inputs
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import MonthlyTable, unsorted_writes
@@ -226,6 +227,32 @@ def test_stored_providers_are_broadcast_while_few(store, inputs, large, watch_wr
     assert any("provider_id" in shuffle.description for shuffle in written["member_claims"]) == is_shuffled
 
 
+def test_of_many_providers_only_the_quiet_have_their_claims_shuffled(spark, store, large, watch_writes, monkeypatch):
+    providers = [*(provider(f"P{number}") for number in range(600)), provider("P1", specialty="Oncology")]
+    quiet = [claim(f"Q{number}", provider_id=f"P{number}") for number in range(2, 402)]
+    claims = [*CLAIMS, *quiet, claim("unknown", provider_id="P999"), claim("keyless", provider_id=None)]
+    stored = refresh_bronze(store, landed(spark, claims=claims, members=[member()], providers=providers))
+    monkeypatch.setattr("claimloom.plans.silver.BROADCAST_LIMIT_BYTES", sum(input_sizes(stored["providers"].rows)) // 2)
+    written = watch_writes()
+    refresh_silver(store)
+    assert 0 < sum(each.rows for each in written["member_claims"] if {"claim_id", "member_name"} <= each.columns) < 150
+    assert_same_rows(store.member_claims.read(), enriched(spark, claims, [member()], providers))
+
+    moved = [provider(f"P{number}", state="VT", received_at=day(1)) for number in range(2, 600)]
+    refresh_bronze(store, landed(spark, providers=moved))
+    refresh_silver(store)
+    current = [*providers[:2], providers[-1], *moved]
+    assert_same_rows(store.member_claims.read(), enriched(spark, claims, [member()], current))
+
+
+def test_frequent_keys_come_first_and_ties_fill_the_rest(spark):
+    rows = spark.range(2000).selectExpr("CASE WHEN id < 500 THEN id % 5 WHEN id >= 1000 THEN id END AS key")
+    assert frequent_keys(rows, "key", 0).isEmpty()
+    assert tuples(frequent_keys(rows, "key", 5)) == [(key,) for key in range(5)]
+    assert 400 < frequent_keys(rows, "key", 500).count() < 600
+    assert frequent_keys(rows, "key", 1005).count() == 1005
+
+
 def test_a_large_rebuild_is_written_by_the_tasks_that_join_it(spark, inputs, large, watch_writes):
     written = watch_writes()
     assert_same_rows(loads.silver_full_refresh(spark, inputs.folder), enriched(spark, CLAIMS))
