@@ -105,6 +105,8 @@ def net_changes(deliveries: Deliveries) -> DataFrame:
     by_arrival = Window.partitionBy(*deliveries.keys).orderBy(deliveries.arrival)
     last_changes = (
         deliveries.accepted()
+        # The text is as long as its row, so it is made only after the shuffle.
+        .repartition(*deliveries.keys)
         .withColumn("text", row_text(deliveries.content))
         .withColumn("previous_text", F.lag("text").over(by_arrival))
         .where("previous_text IS DISTINCT FROM text")

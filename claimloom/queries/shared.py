@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.enrich import clean_claims, member_claims
 from claimloom.operators.fraud_flags import SCREENED_COLUMNS
+from claimloom.operators.joins import narrowed_to
 from claimloom.operators.lineage import as_bronze
 from claimloom.operators.merge import Deliveries, if_values_changed, mark_new, net_changes, upsert
 from claimloom.plans.upsert import split_deliveries
@@ -17,7 +18,7 @@ from claimloom.session import side_by_side
 from claimloom.settings import GateMode, Settings
 from claimloom.sources.feeds import FeedSource
 from claimloom.sources.inputs import Inputs
-from claimloom.sources.scratch import new_folder, stage
+from claimloom.sources.scratch import Scratch, new_folder, stage
 from claimloom.sources.store import Store
 from claimloom.sources.tables import MonthlyTable, Table
 
@@ -85,7 +86,9 @@ def latest_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
     def merged(feed: str) -> DataFrame:
         target, delivered = backlog[feed].drop("record_hash"), Deliveries.of_bronze(updates[feed], feed)
-        changes = stage(mark_new(target, net_changes(delivered).drop("record_hash"), delivered.keys))
+        with Scratch(spark) as scratch:
+            folded = scratch.stage(net_changes(delivered).drop("record_hash"))
+            changes = stage(mark_new(narrowed_to(target, folded, delivered.keys), folded, delivered.keys))
         rows = upsert(target, changes, delivered.keys, if_values_changed(delivered.content))
         return stage(rows) if feed == "providers" else rows
 

@@ -308,6 +308,21 @@ def test_a_backfill_shuffles_only_the_claims_of_its_months(spark, inputs, large,
     assert most_rows(written["claim_quality_metrics"]) == 101
 
 
+def test_a_backfill_folds_deliveries_once_and_shuffles_no_other_ids(spark, inputs, large, monkeypatch):
+    found, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        found.extend(shuffle for shuffle in shuffles(writer._df) if "claim_id" in shuffle.columns)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    metrics = refreshes.replace_month_partitions(spark, inputs.folder, (date(2025, 1, 1), date(2025, 2, 1)))
+    assert [count for _, count in tuples(metrics, "claim_month", "claim_count")] == [99, 101, 100]
+    assert most_rows(found) < FEW
+    assert not any("text" in shuffle.columns for shuffle in found)
+    assert sum("ingested_at" in shuffle.columns for shuffle in found) == 3
+
+
 def test_the_quarterly_report_rolls_up_groups_and_not_their_members(spark, tmp_path, small_tasks):
     homes = [{"plan_id": plan, "state": state} for plan in ("PLAN_GOLD", None) for state in ("TX", None)]
     members = [member(f"M{number}", **homes[number % 4]) for number in range(100)]
